@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from evenkeel.functions.folders import folder_value, percent_decoded
+
 
 def read_csv_lines(spark: SparkSession, path: str, *, in_parts: bool = False) -> DataFrame:
-    """Every line of the files at ``path``, as ``file_name``, ``is_header`` and ``line_text``.
+    """Every line of the files under ``path``, as ``file_name``, ``is_header`` and ``line_text``.
 
     Lines end in LF or CRLF; the CR stays on the text. The first line of each file is its header.
     Large files are split between tasks as usual.
@@ -16,9 +18,8 @@ def read_csv_lines(spark: SparkSession, path: str, *, in_parts: bool = False) ->
         in_parts: Each delivered file is a folder ``file_name=<name>`` of parts, and every part
             starts with the header.
     """
-    reader = spark.read.schema("value string, file_name string" if in_parts else "value string")
-    lines = reader.text(path, lineSep="\n").select(
-        F.col("file_name") if in_parts else _decoded("_metadata.file_name").alias("file_name"),
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        _file_name(in_parts).alias("file_name"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
@@ -29,6 +30,7 @@ def read_csv_lines(spark: SparkSession, path: str, *, in_parts: bool = False) ->
     return lines.select("file_name", is_header.alias("is_header"), "line_text")
 
 
-def _decoded(name: str) -> Column:
-    """Spark reports names as in a URI, where a plus sign stands for itself and not for a space."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+def _file_name(in_parts: bool) -> Column:
+    if in_parts:
+        return folder_value(percent_decoded("_metadata.file_path"), "file_name")
+    return percent_decoded("_metadata.file_name")
