@@ -10,39 +10,48 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from evenkeel.functions.values import ColumnOrName, as_column
-
 # Possessive quantifiers keep matching linear, and off the stack, for cells of any length.
-_CELL = r'"(?:[^"]++|"")*+"|[^",]*+'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_BARE_CELL = r'[^",]*+'
+_CELL = rf'"{_INSIDE_QUOTES}"|{_BARE_CELL}'
+_EMPTY_CELL = r'" *+"| *+'
+_CONTENT_AND_COMMA = rf'"?((?<="){_INSIDE_QUOTES}|{_BARE_CELL})"?,'
 _WELL_QUOTED_LINE = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
+_EMPTY_AFTER_FIRST_CELL = rf"\A(?:{_CELL})(?:,(?:{_EMPTY_CELL}))*+\z"
+
+
+def without_carriage_return(line: Column) -> Column:
+    """The line without one trailing CR. Cutting bytes spares counting its characters."""
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
-def split_cells(line: ColumnOrName) -> Column:
-    """The cells of a line, unquoted and trimmed of spaces, with null for an empty cell.
+def raw_cells(line: Column) -> Column:
+    """The cells of a line without their outer quotes, for :func:`cell_text`.
 
-    One trailing carriage return is ignored. The whole result is null if the quoting is broken:
-    a quote stays open, or a cell holds quotes without being wholly quoted.
+    Null if the quoting is broken: a quote stays open, or a cell holds quotes without being
+    wholly quoted.
     """
-    line = F.regexp_replace(line, r"\r\z", "")
-    raw_cells = F.when(~line.contains('"'), F.split(line, ",")).when(
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_WELL_QUOTED_LINE),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),")),
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_AND_COMMA)),
     )
-    contents = F.transform(raw_cells, lambda cell: F.trim(_unquoted(cell)))
-    return F.transform(contents, lambda cell: F.when(cell != "", cell))
 
 
-def strict_number(cell: ColumnOrName, data_type: DataType) -> Column:
+def is_empty_after_first_cell(line: Column) -> Column:
+    return line.rlike(_EMPTY_AFTER_FIRST_CELL)
+
+
+def cell_text(cells: str, index: int) -> Column:
+    """One of the :func:`raw_cells` in a column, trimmed of spaces; null if nothing is left."""
+    return F.expr(f"""nullif(trim(replace(get(`{cells}`, {index}), '""', '"')), '')""")
+
+
+def strict_number(cell: Column, data_type: DataType) -> Column:
     """Digits with an optional minus, as ``data_type``; null if malformed or out of range.
 
     A decimal type also takes a point followed by no more digits than its scale.
     """
-    cell = as_column(cell)
     has_scale = isinstance(data_type, DecimalType) and data_type.scale > 0
     fraction = rf"(?:\.\d{{1,{data_type.scale}}})?" if has_scale else ""
     return F.when(cell.rlike(rf"\A-?\d+{fraction}\z"), cell.try_cast(data_type))
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)

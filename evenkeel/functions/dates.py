@@ -1,7 +1,7 @@
 """Strict date parsing. Text in another form, or an impossible day, gives null and never fails.
 
-Spark's own casts accept far more than the feeds mean (``2025``, ``2025-3-4 noon``), so the form
-is checked first and the cast only decides whether the day exists.
+Spark's own parser accepts far more than the feeds mean (``2025``, ``2025-3-4 noon``), so the form
+is checked first and the parser only decides whether the day exists.
 """
 
 from __future__ import annotations
@@ -12,16 +12,24 @@ from pyspark.sql import functions as F
 from evenkeel.functions.values import ColumnOrName, as_column
 
 _YEAR = r"(?!0000)\d{4}"
-_ISO = rf"\A{_YEAR}-\d\d-\d\d\z"
 _DASHED = rf"\A(\d\d)-(\d\d)-({_YEAR})\z"
 _LONG_YEAR = rf"\A *(\d\d?)/(\d\d?)/({_YEAR}) *\z"
 _SHORT_YEAR = r"\A *(\d\d?)/(\d\d?)/(\d\d) *\z"
 
 
-def iso_day(text: ColumnOrName) -> Column:
-    """Read exactly ``yyyy-MM-dd``."""
-    text = as_column(text)
-    return F.when(text.rlike(_ISO), text.try_cast("date"))
+def iso_day(column: str) -> Column:
+    """Read exactly ``yyyy-MM-dd``.
+
+    This runs on every order, so it looks at single characters where a pattern would cost several
+    times as much: with both dashes and a last digit in place, the parser takes only digits between.
+    """
+    text = f"`{column}`"
+    return F.expr(
+        f"""CASE WHEN octet_length({text}) = 10 AND {text} >= '0001'
+            AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
+            AND contains('0123456789', substr({text}, 10, 1))
+        THEN try_to_date({text}) END"""
+    )
 
 
 def dashed_day(text: ColumnOrName) -> Column:
@@ -47,4 +55,4 @@ def slashed_day(text: ColumnOrName) -> Column:
 def _day_month_year(text: ColumnOrName, pattern: str, century: str = "") -> Column:
     text = as_column(text)
     year_first = F.regexp_replace(text, pattern, f"{century}$3-$2-$1")
-    return F.when(text.rlike(pattern), year_first.try_cast("date"))
+    return F.when(text.rlike(pattern), F.try_to_date(year_first))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from evenkeel.functions.values import ColumnOrName
-
 # The longest file name on HDFS and on common local file systems.
 _MAX_NAME_BYTES = 255
 
@@ -24,14 +22,3 @@ def fits_folder_name(column: str) -> Column:
     surely_short = F.octet_length(value) * 3 <= room
     short_enough = F.octet_length(F.regexp_replace(value, _ESCAPED, "%00")) <= room
     return (surely_short | short_enough) & (value != _NULL_FOLDER) & ~value.contains("\0")
-
-
-def folder_value(path: ColumnOrName, column: str) -> Column:
-    """The text that the last folder ``<column>=...`` of a path stands for."""
-    name = F.regexp_extract(path, f".*/{column}=([^/]*)/", 1)
-    return F.when(name == _NULL_FOLDER, "").otherwise(percent_decoded(name))
-
-
-def percent_decoded(text: ColumnOrName) -> Column:
-    """Undo escapes such as %20. In a path, unlike in a web form, a plus sign is no space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from evenkeel.functions.csv_cells import split_cells, strict_number
+from evenkeel.functions import csv_cells
 from evenkeel.functions.dates import slashed_day
 from evenkeel.operators.quarantine import Screened, write_apart
 
-# What a line can be, in the order in which the kinds are tried.
-LINE_KINDS = ("header", "bad_quote", "blank", "control", "wrong_width", "record")
+# What a line below the header can be, in the order in which the kinds are tried.
+LINE_KINDS = ("bad_quote", "blank", "control", "wrong_width", "record")
 
 
 @dataclass(frozen=True)
@@ -37,51 +37,60 @@ class CsvLayout:
             return cell
         if isinstance(data_type, T.DateType):
             return self.parse_date(cell)
-        return strict_number(cell, data_type)
+        return csv_cells.strict_number(cell, data_type)
 
 
 def with_line_kind(lines: DataFrame, width: Column, has_control_lines: Column) -> DataFrame:
-    """Add ``cells`` and ``kind``, one of :data:`LINE_KINDS`. A null ``width`` fits no line."""
-    cells = F.col("cells")
-    filled = F.size(F.array_compact(cells))
+    """Add the raw ``cells`` of ``line_text`` and its ``kind``. A null ``width`` fits no line."""
+    line = csv_cells.without_carriage_return(F.col("line_text"))
+    first_cell, rest_is_empty = csv_cells.cell_text("cells", 0), F.col("rest_is_empty")
     kind = (
-        F.when(F.col("is_header"), "header")
-        .when(cells.isNull(), "bad_quote")
-        .when(filled == 0, "blank")
-        .when(has_control_lines & cells[0].contains(";") & (filled == 1), "control")
-        .when(F.size(cells) == width, "record")
+        F.when(F.isnull("cells"), "bad_quote")
+        .when(rest_is_empty & first_cell.isNull(), "blank")
+        .when(rest_is_empty & has_control_lines & first_cell.contains(";"), "control")
+        .when(F.size("cells") == width, "record")
         .otherwise("wrong_width")
     )
-    return lines.withColumn("cells", split_cells("line_text")).withColumn("kind", kind)
+    split = {
+        "cells": csv_cells.raw_cells(line),
+        "rest_is_empty": csv_cells.is_empty_after_first_cell(line),
+    }
+    return lines.withColumns(split).withColumn("kind", kind).drop("rest_is_empty")
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Give each line its ``kind``, its typed cells and, if it must be rejected, a ``reason``."""
-    classified = with_line_kind(lines, F.lit(len(layout.schema)), F.lit(layout.has_control_lines))
-    cells = {field.name: F.get("cells", index) for index, field in enumerate(layout.schema)}
-    values = {field.name: layout.typed(cells[field.name], field.dataType) for field in layout.schema}
-    key = layout.schema.names[0]
+    names = layout.schema.names
+    texts = {f"_{name}": csv_cells.cell_text("cells", index) for index, name in enumerate(names)}
+    values = {name: layout.typed(F.col(f"_{name}"), layout.schema[name].dataType) for name in names}
     reason = (
         F.when(F.col("kind").isin("bad_quote", "wrong_width"), F.col("kind"))
         .when(F.col("kind") != "record", None)
-        .when(cells[key].isNull(), f"missing_{key}")
+        .when(F.isnull(f"_{names[0]}"), f"missing_{names[0]}")
+    )
+    for name in names:
+        if layout.schema[name].dataType != T.StringType():
+            reason = reason.when(F.isnotnull(f"_{name}") & F.isnull(name), f"invalid_{name}")
+    return (
+        with_line_kind(lines, F.lit(len(names)), F.lit(layout.has_control_lines))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("reason", reason)
+        .drop("cells", *texts)
     )
-    for field in layout.schema:
-        if not isinstance(field.dataType, T.StringType):
-            is_invalid = cells[field.name].isNotNull() & F.isnull(field.name)
-            reason = reason.when(is_invalid, f"invalid_{field.name}")
-    return classified.withColumns(values).withColumn("reason", reason).drop("cells")
 
 
-def load_lines(lines: DataFrame, layout: CsvLayout, table_path: str, quarantine_path: str) -> Screened:
+def load_lines(
+    lines: DataFrame, layout: CsvLayout, table_path: str, quarantine_path: str
+) -> Screened:
     """Append the good records to a table and the rejected lines, with reasons, to a quarantine.
 
-    Headers, blank lines and control lines go to neither.
+    ``lines`` has ``file_name`` and ``line_text``. Blank lines and control lines go to neither.
     """
     is_rejected = F.isnotnull("reason")
-    parsed = parse_lines(lines, layout).withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+    parsed = parse_lines(lines.select("file_name", "line_text"), layout)
     # Cached so that the two writes parse each line once between them.
-    parsed.persist()
+    parsed = parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text"))).persist()
     try:
         records = parsed.where((F.col("kind") == "record") & ~is_rejected)
         return write_apart(

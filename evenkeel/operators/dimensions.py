@@ -1,15 +1,18 @@
-"""Keep a stored dimension up to date from dated deliveries of new and changed records."""
+"""The rules by which dated deliveries of new and changed records update a dimension.
+
+Both kinds of dimension turn records into ``changes``, one row per key and ``delivered_on``, and
+``resolve`` stored rows together with the changes of one or more deliveries into new stored rows.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.operators.records import latest_per_key
-from evenkeel.sources.deliveries import Delivery
-from evenkeel.sources.snapshots import SnapshotTable
 
 DELIVERED_ON = "delivered_on"
 RECORD_ID = "record_id"
@@ -19,29 +22,21 @@ RECORD_ID = "record_id"
 class CurrentRecords:
     """One row per key: its latest record, with the days it was ``first_seen`` and ``last_seen``.
 
-    Deliveries may be applied in any order. Within one, the highest ``record_id`` wins.
+    Within a delivery, the highest ``record_id`` wins.
     """
 
     key: str
     attributes: tuple[str, ...]
+    takes_late_deliveries: ClassVar[bool] = True
 
-    def apply(self, table: SnapshotTable, delivery: Delivery) -> bool:
-        """Update and insert. Returns false, changing nothing, if it was applied before."""
-        return table.merge(self._changes(delivery.rows), self._resolve, str(delivery.label))
-
-    def empty(self, records: DataFrame) -> DataFrame:
-        """The table before its first delivery."""
-        return self._resolve(self._changes(records.limit(0)))
-
-    def _changes(self, records: DataFrame) -> DataFrame:
+    def changes(self, records: DataFrame) -> DataFrame:
         seen = F.col(DELIVERED_ON)
-        return _winners(records, self.key, self.attributes).select(
-            self.key, *self.attributes, seen.alias("first_seen"), seen.alias("last_seen")
-        )
+        winners = _winners(records, self.key, self.attributes)
+        return winners.withColumns({"first_seen": seen, "last_seen": seen})
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
+    def resolve(self, rows: DataFrame) -> DataFrame:
         first_seen = F.min("first_seen").alias("first_seen")
-        return latest_per_key(rows, [self.key], ["last_seen"], first_seen)
+        return latest_per_key(rows.drop(DELIVERED_ON), [self.key], ["last_seen"], first_seen)
 
 
 @dataclass(frozen=True)
@@ -56,61 +51,43 @@ class VersionedRecords:
     attributes: tuple[str, ...]
     flag: str = "track_changes"
     tracked: str = "Y"
+    takes_late_deliveries: ClassVar[bool] = False
 
-    def apply(self, table: SnapshotTable, delivery: Delivery) -> bool:
-        """Close and open versions. Returns false, changing nothing, if it was applied before.
-
-        History depends on the order of deliveries, so one that is out of turn is refused.
-        """
-        step, applied = str(delivery.label), table.applied_steps()
-        if applied and step < applied[-1] and step not in applied:
-            raise ValueError(f"delivery {step} is older than {applied[-1]}, which was applied")
-        return table.merge(self._changes(delivery.rows), self._resolve, step)
-
-    def empty(self, records: DataFrame) -> DataFrame:
-        """The table before its first delivery."""
-        return self._resolve(self._changes(records.limit(0)))
-
-    def _changes(self, records: DataFrame) -> DataFrame:
+    def changes(self, records: DataFrame) -> DataFrame:
         """The winning records in the shape of the history, recognisable by their null version."""
-        return _winners(records, self.key, (*self.attributes, self.flag)).select(
+        as_history = {
+            "version": F.lit(None).cast("int"),
+            "valid_from": F.col(DELIVERED_ON),
+            "is_tracked": F.col(self.flag).eqNullSafe(self.tracked),
+        }
+        winners = _winners(records, self.key, (*self.attributes, self.flag))
+        return winners.withColumns(as_history).drop(self.flag)
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        # A key has at most one row per delivery here, which bounds these windows.
+        in_turn = Window.partitionBy(self.key).orderBy("valid_from")
+        values, opens = F.struct(*self.attributes), F.col("opens")
+        earlier = F.lag(values).over(in_turn)
+        is_tracked_change = F.col("is_tracked") & (values != earlier)
+        marked = rows.withColumn(
+            "opens", F.isnotnull("version") | earlier.isNull() | is_tracked_change
+        )
+        valid_to = F.lead("valid_from").over(in_turn)
+        versions = marked.select(
             self.key,
-            F.lit(None).cast("int").alias("version"),
-            F.col(DELIVERED_ON).alias("valid_from"),
-            F.col(self.flag).eqNullSafe(self.tracked).alias("is_tracked"),
+            F.count_if(opens).over(in_turn).cast("int").alias("version"),
+            F.max(F.when(opens, F.col("valid_from"))).over(in_turn).alias("valid_from"),
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
             *self.attributes,
+            F.lead(opens, default=True).over(in_turn).alias("is_final"),
         )
+        return versions.where("is_final").drop("is_final")
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        # A key has at most one row per delivery here. The arriving one sorts last, directly
-        # after the open version.
-        in_turn = Window.partitionBy(self.key).orderBy(F.asc_nulls_last("version"))
-        values = F.struct(*self.attributes)
-
-        def previous(column: Column | str) -> Column:
-            return F.lag(column).over(in_turn)
-
-        def following(column: str) -> Column:
-            return F.lead(column).over(in_turn)
 
-        is_change = F.col("is_tracked") & ~values.eqNullSafe(previous(values))
-        overwrites = F.isnull("version") & F.isnotnull(previous("version")) & ~is_change
-        marked = rows.withColumn("overwrites", overwrites)
-        next_version = F.coalesce(previous("version"), F.lit(0)) + (~marked.overwrites).cast("int")
-        placed = marked.select(
-            self.key,
-            F.coalesce("version", next_version).alias("version"),
-            F.when(marked.overwrites, previous("valid_from"))
-            .otherwise(marked.valid_from)
-            .alias("valid_from"),
-            following("valid_from").alias("valid_to"),
-            F.isnull(following("valid_from")).alias("is_current"),
-            *self.attributes,
-            following("overwrites").alias("is_overwritten"),
-        )
-        return placed.where(~placed.is_overwritten.eqNullSafe(True)).drop("is_overwritten")
+Dimension = CurrentRecords | VersionedRecords
 
 
 def _winners(records: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     narrowed = records.select(key, DELIVERED_ON, RECORD_ID, *columns)
-    return latest_per_key(narrowed, [key], [DELIVERED_ON, RECORD_ID])
+    return latest_per_key(narrowed, [key, DELIVERED_ON], [RECORD_ID]).drop(RECORD_ID)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from evenkeel.reporting import log
-from evenkeel.sources.workspace import stored
+from evenkeel.sources.parquet import count_while
 
 
 @dataclass(frozen=True)
@@ -25,13 +24,12 @@ def write_apart(
     accepted: DataFrame, rejected: DataFrame, table_path: str, quarantine_path: str
 ) -> Screened:
     """Append ``accepted`` to the table and ``rejected`` to the quarantine."""
-    table, accepted_rows = _append_counted(accepted, table_path)
-    quarantine, quarantined_rows = _append_counted(rejected, quarantine_path)
+    table, accepted_rows = _append(accepted, table_path)
+    quarantine, quarantined_rows = _append(rejected, quarantine_path)
     log.info("%s: %d rows accepted, %d quarantined", table_path, accepted_rows, quarantined_rows)
     return Screened(table, quarantine, accepted_rows, quarantined_rows)
 
 
-def _append_counted(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    written = Observation()
-    table = stored(rows.observe(written, F.count("*").alias("rows")), path, mode="append")
-    return table, written.get["rows"]
+def _append(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    added = count_while(rows, lambda df: df.write.parquet(path, mode="append"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), added

@@ -2,6 +2,6 @@
 
 Each module has functions on DataFrames and paths for use in pipelines, and ready-made queries
 that take ``(spark, data_dir)`` and read their tables from that folder. A query that writes does so
-under a fresh path in the shared folder. Each package's ``sql`` module states, in plain DuckDB SQL,
-what its queries must return.
+under a fresh path in the shared folder unless it is given one. Each package's ``sql`` module
+states, in plain DuckDB SQL, what its queries must return.
 """

@@ -16,8 +16,9 @@ from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.sizing import cached_if_large
 from evenkeel.plans.feeds.customers import current_customers
 from evenkeel.plans.feeds.products import current_products
+from evenkeel.sources.parquet import stored
 from evenkeel.sources.tables import read_orders
-from evenkeel.sources.workspace import fresh_path, stored
+from evenkeel.sources.workspace import fresh_path
 
 
 def write_dimension_reports(

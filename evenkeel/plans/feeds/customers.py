@@ -58,17 +58,19 @@ def cluster_duplicates(customers: DataFrame) -> DataFrame:
     return with_group_measures(members, ["component"], per_cluster).drop("component")
 
 
-def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the typed table of current customers, delivery by delivery."""
+def customer_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Bring the typed table of current customers up to date, delivery by delivery."""
     records = customer_records(read_checked(spark, data_dir, "customer_feed"))
     typed = records.withColumn("onboard_date", long_year_day("onboard_date"))
-    return apply_deliveries(typed, CUSTOMER_TABLE, fresh_path(spark, "customers"))
+    return apply_deliveries(typed, CUSTOMER_TABLE, path or fresh_path(spark, "customers"))
 
 
-def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the versioned customer history, delivery by delivery."""
+def customer_change_history(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
+    """Bring the versioned customer history up to date, delivery by delivery."""
     records = customer_records(read_checked(spark, data_dir, "customer_feed"))
-    return apply_deliveries(records, CUSTOMER_HISTORY, fresh_path(spark, "customer_history"))
+    return apply_deliveries(records, CUSTOMER_HISTORY, path or fresh_path(spark, "customer_history"))
 
 
 def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

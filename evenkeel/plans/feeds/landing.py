@@ -1,4 +1,4 @@
-"""Audit and load the CSV files of the four feeds."""
+"""Audit and load the CSV files of the four feeds, from a folder or from their archived lines."""
 
 from __future__ import annotations
 
@@ -19,14 +19,12 @@ from evenkeel.operators.csv_loading import (
 from evenkeel.operators.quarantine import Screened
 from evenkeel.reporting import reported
 from evenkeel.sources import files, schemas
-from evenkeel.sources.csv_files import read_csv_lines
-from evenkeel.sources.replay import restore_csv_files
 from evenkeel.sources.tables import read_table
-from evenkeel.sources.workspace import fresh_path
 
 
 def _with_date(schema: StructType, name: str) -> StructType:
-    return schemas.declare(**({field.name: field.dataType for field in schema} | {name: DateType()}))
+    types = {field.name: field.dataType for field in schema}
+    return schemas.declare(**(types | {name: DateType()}))
 
 
 FEEDS = {
@@ -37,73 +35,47 @@ FEEDS = {
 }
 
 
-def load_feed(
-    spark: SparkSession, feed: str, source: str, output_dir: str, *, in_parts: bool = False
-) -> Screened:
-    """Load a feed's CSV files into ``<output_dir>/<feed>`` and ``<output_dir>/<feed>_quarantine``."""
+def load_feed(lines: DataFrame, feed: str, output_dir: str) -> Screened:
+    """Load lines into the typed table ``<output_dir>/<feed>`` and into ``<feed>_quarantine``.
+
+    They come from :func:`~evenkeel.sources.csv_files.read_csv_lines` or :func:`archived_lines`.
+    """
     with reported(f"{feed} CSV load"):
-        lines = read_csv_lines(spark, source, in_parts=in_parts)
         table_path = files.join(output_dir, feed)
         return load_lines(lines, FEEDS[feed], table_path, f"{table_path}_quarantine")
 
 
-def reload_archived_feed(spark: SparkSession, data_dir: str, feed: str) -> Screened:
-    """Restore a feed's files from the archive of landed lines, and load them into new tables."""
-    folder = fresh_path(spark, f"{feed}_load")
-    source = files.join(folder, "landed")
-    lines = read_table(spark, data_dir, "landing_lines").where(F.col("feed") == feed)
-    restore_csv_files(lines, FEEDS[feed].schema.names, source)
-    return load_feed(spark, feed, source, folder, in_parts=True)
-
-
-def product_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed product files as a typed table, without their control lines."""
-    return reload_archived_feed(spark, data_dir, "product").accepted
-
-
-def customer_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed customer files as a typed table. Postcodes and phone numbers stay text."""
-    return reload_archived_feed(spark, data_dir, "customer").accepted
-
-
-def return_order_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed return header files as a typed table, with both date forms read."""
-    return reload_archived_feed(spark, data_dir, "return_order").accepted
-
-
-def return_line_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed return line files as a typed table."""
-    return reload_archived_feed(spark, data_dir, "return_line").accepted
+def archived_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """A feed's landed lines without the headers."""
+    lines = read_table(spark, data_dir, "landing_lines")
+    return lines.where((F.col("feed") == feed) & ~_is_header())
 
 
 def csv_structure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each landed file's lines by kind, to spot a damaged file before it is loaded."""
+    widths = [F.when(F.col("feed") == feed, len(layout.schema)) for feed, layout in FEEDS.items()]
+    with_controls = [feed for feed, layout in FEEDS.items() if layout.has_control_lines]
     lines = with_line_kind(
-        _landed_lines(spark, data_dir),
-        width=_by_feed({feed: len(layout.schema) for feed, layout in FEEDS.items()}),
-        has_control_lines=_by_feed({feed: layout.has_control_lines for feed, layout in FEEDS.items()}),
+        read_table(spark, data_dir, "landing_lines"),
+        width=F.coalesce(*widths),
+        has_control_lines=F.col("feed").isin(with_controls),
     )
-    per_kind = [F.count_if(F.col("kind") == kind).alias(f"{kind}_lines") for kind in LINE_KINDS]
+    kind = F.when(_is_header(), "header").otherwise(lines.kind)
+    per_kind = [F.count_if(kind == name).alias(f"{name}_lines") for name in ("header", *LINE_KINDS)]
     return lines.groupBy("file_name", "feed").agg(F.count("*").alias("line_count"), *per_kind)
 
 
 def csv_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each landed file would lose lines, and where first, to tell its sender."""
-    lines = _landed_lines(spark, data_dir)
     verdicts = [
-        parse_lines(lines.where(F.col("feed") == feed), layout)
+        parse_lines(archived_lines(spark, data_dir, feed), layout)
         .groupBy("feed", "file_name", "reason")
         .agg(F.count("reason").alias("line_count"), F.min("line_no").alias("first_line_no"))
         for feed, layout in FEEDS.items()
     ]
+    # A filter on the reason itself would be pushed below the parsing, and repeat it many times.
     return reduce(DataFrame.union, verdicts).where(F.col("line_count") > 0)
 
 
-def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "landing_lines")
-    return lines.withColumn("is_header", F.col("line_no") == 1)
-
-
-def _by_feed(values: dict[str, object]) -> Column:
-    """The value for the line's feed; null for a feed that has no layout."""
-    return F.coalesce(*(F.when(F.col("feed") == feed, value) for feed, value in values.items()))
+def _is_header() -> Column:
+    return F.col("line_no") == 1

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.dimensions import DELIVERED_ON, RECORD_ID, CurrentRecords, VersionedRecords
+from evenkeel.operators.dimensions import DELIVERED_ON, RECORD_ID, Dimension
 from evenkeel.operators.records import latest_per_key
 from evenkeel.reporting import log, reported
 from evenkeel.sources.catalog import bucket_count
 from evenkeel.sources.deliveries import split_deliveries
-from evenkeel.sources.snapshots import SnapshotTable, read_snapshot
+from evenkeel.sources.merged import MergedTable
+from evenkeel.sources.snapshots import SnapshotTable
 
 
 def latest_records(feed: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -20,20 +21,30 @@ def latest_records(feed: DataFrame, key: str, *columns: str) -> DataFrame:
     return latest_per_key(records, [key], arrival).drop(*arrival)
 
 
-def apply_deliveries(
-    records: DataFrame, dimension: CurrentRecords | VersionedRecords, path: str
-) -> DataFrame:
+def apply_deliveries(records: DataFrame, dimension: Dimension, path: str) -> DataFrame:
     """Apply the deliveries in ``records``, oldest first, to the table at ``path`` and return it.
 
-    Deliveries that the table has seen are skipped, so this can be run on a growing feed.
+    Each delivery is committed on its own, and those that the table has seen are skipped, so this
+    can be run on a growing feed or after a failure. A dimension is joined far more often than it
+    changes, so the run ends by compacting it.
     """
     spark = records.sparkSession
-    before = read_snapshot(spark, path, if_absent=dimension.empty(records))
-    deliveries = split_deliveries(records, DELIVERED_ON)
-    most_rows = before.count() + sum(delivery.row_count for delivery in deliveries)
-    table = SnapshotTable(spark, path, [dimension.key], bucket_count(spark, most_rows))
+    store = SnapshotTable(spark, path)
+    applied = store.snapshot().applied
+    unseen = records.where(~F.col(DELIVERED_ON).isin(*applied)) if applied else records
+    changes = dimension.changes(unseen)
+    deliveries = split_deliveries(changes, DELIVERED_ON)
+    if not (applied or deliveries):
+        return dimension.resolve(changes)
+
+    buckets = bucket_count(spark, sum(delivery.row_count for delivery in deliveries))
+    table = MergedTable(store, (dimension.key,), dimension.resolve, buckets)
     for delivery in deliveries:
-        with reported(f"delivery of {delivery.label} to {path}"):
-            was_new = dimension.apply(table, delivery)
-        log.info("delivery of %s: %s", delivery.label, "applied" if was_new else "seen before")
-    return table.read(if_absent=before)
+        step = str(delivery.label)
+        with reported(f"delivery of {step} to {path}"):
+            if step < max(applied, default="") and not dimension.takes_late_deliveries:
+                raise ValueError(f"the later delivery of {max(applied)} was applied already")
+            table.merge(delivery.rows, step)
+        log.info("delivery of %s: %d keys updated or inserted", step, delivery.row_count)
+    table.compact()
+    return table.read()

@@ -109,16 +109,18 @@ def product_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_key_conflicts(product_records(read_table(spark, data_dir, "product_feed")))
 
 
-def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of current products, delivery by delivery."""
+def product_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Bring the table of current products up to date, delivery by delivery."""
     records = product_records(read_checked(spark, data_dir, "product_feed"))
-    return apply_deliveries(records, PRODUCT_TABLE, fresh_path(spark, "products"))
+    return apply_deliveries(records, PRODUCT_TABLE, path or fresh_path(spark, "products"))
 
 
-def product_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the versioned product history, delivery by delivery."""
+def product_change_history(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
+    """Bring the versioned product history up to date, delivery by delivery."""
     records = product_records(read_checked(spark, data_dir, "product_feed"))
-    return apply_deliveries(records, PRODUCT_HISTORY, fresh_path(spark, "product_history"))
+    return apply_deliveries(records, PRODUCT_HISTORY, path or fresh_path(spark, "product_history"))
 
 
 def _is_control() -> Column:

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.plans.orders import increments, loads
-from evenkeel.plans.orders.rollup import report_rollup_with_lists
+from evenkeel.plans.orders.rollup import rollup_with_lists, summarize_rollups
 from evenkeel.reporting import StepFailed, log, reported
 from evenkeel.sources import files
 from evenkeel.sources.catalog import NamedTable, unique_name
+from evenkeel.sources.parquet import count_while
 from evenkeel.sources.tables import read_checked
 from evenkeel.sources.workspace import fresh_path
 
@@ -27,6 +28,10 @@ class OrderLoadRun:
     balanced: NamedTable
     failures: list[StepFailed]
 
+    def require_complete(self) -> None:
+        if self.failures:
+            raise ExceptionGroup("the order load is incomplete", self.failures)
+
     def summary(self) -> DataFrame:
         """What each ``target`` holds per outlet, read from the written tables."""
         targets = {
@@ -35,7 +40,7 @@ class OrderLoadRun:
         }
         labelled = [rows.withColumn("target", F.lit(name)) for name, rows in targets.items()]
         both = reduce(DataFrame.unionByName, labelled)
-        return increments.summarize_rollups(both, "target", "partition_key")
+        return summarize_rollups(both, "target", "partition_key")
 
 
 def run_order_load(
@@ -70,7 +75,7 @@ def run_order_load(
         orders = spark.table(view)
         log.info("staged %d orders as %s", orders.count(), view)
         failures = _run_all(
-            lambda: report_rollup_with_lists(orders, run_time),
+            lambda: _count_list_rollup(orders),
             lambda: loads.append_partitioned(orders, partitioned, run_time),
             lambda: loads.append_balanced(orders, balanced, hot_keys, run_time),
             append_later_batches,
@@ -82,11 +87,18 @@ def order_load_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole order load into new tables and report what they hold per outlet."""
     output_dir = fresh_path(spark, "order_load")
     run = run_order_load(spark, data_dir, output_dir, name_prefix=unique_name("orders"))
-    if run.failures:
-        raise ExceptionGroup("the order load is incomplete", run.failures)
+    run.require_complete()
     return run.summary()
 
 
+def _count_list_rollup(orders: DataFrame) -> None:
+    """Compute every list without storing any. A plain count would leave the lists out."""
+    with reported("rollup with order lists"):
+        lists = rollup_with_lists(orders)
+        rows = count_while(lists, lambda df: df.write.save(format="noop", mode="append"))
+    log.info("the rollup with order lists has %d rows", rows)
+
+
 def _run_all(*stages: Callable[[], object]) -> list[StepFailed]:
     failures = []
     for stage in stages:

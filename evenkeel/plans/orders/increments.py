@@ -1,4 +1,4 @@
-"""Bring later batches of orders into tables that were loaded before."""
+"""Bring later batches of orders into a rollup table: beside its rows, or merged into them."""
 
 from __future__ import annotations
 
@@ -8,26 +8,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenkeel.functions.dates import iso_day
-from evenkeel.operators.joins import lookup_join, narrow_to_keys
-from evenkeel.plans.orders.rollup import GROUP, merge_rollups, rollup, stamped
+from evenkeel.plans.orders.rollup import GROUP, merge_rollups, rollup, stamped, summarize_rollups
 from evenkeel.reporting import log, reported
-from evenkeel.sources import files
 from evenkeel.sources.catalog import NamedTable, bucket_count
 from evenkeel.sources.deliveries import Delivery, split_deliveries
-from evenkeel.sources.schemas import ORDER_BATCHES, ORDERS, require_schema
+from evenkeel.sources.merged import MergedTable
+from evenkeel.sources.schemas import ORDER_BATCHES, require_schema
 from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.tables import read_checked
-from evenkeel.sources.workspace import fresh_path, materialize, stored
+from evenkeel.sources.workspace import fresh_path
 
-BATCH_ROLLUPS = (
-    "batch_no int, partition_key string, customer_id string, product string, "
-    "total_amount double, order_count bigint, avg_amount double, first_date date"
-)
-DAILY_TOTALS = (
-    "order_day date, partition_key string, total_amount double, order_count bigint, "
-    "restated boolean"
-)
+
+def read_batches(spark: SparkSession, data_dir: str) -> list[Delivery]:
+    """The later batches by ascending ``batch_no``."""
+    return split_deliveries(read_checked(spark, data_dir, "order_batches"), "batch_no")
 
 
 def append_batches(
@@ -38,182 +32,108 @@ def append_batches(
     *,
     keep_batch_no: bool = True,
 ) -> list[int]:
-    """Append each batch's own rollup, merging nothing. Returns the table's rows after each."""
+    """Append each batch's own rollup, merging nothing. Returns the table's rows after each.
+
+    Nothing here notices a batch that is offered twice; :func:`load_batches` does.
+    """
     totals = []
     for batch in batches:
         with reported(f"append of batch {batch.label}"):
             require_schema(batch.rows.schema, ORDER_BATCHES, f"batch {batch.label}")
             rows = stamped(rollup(batch.rows, hot_keys), run_time)
-            table.append(_under_batch_no(rows, batch.label) if keep_batch_no else rows)
-            totals.append(table.read().count())
+            added = table.append(_under_batch_no(rows, batch.label) if keep_batch_no else rows)
+            totals.append(totals[-1] + added.rows if totals else table.read().count())
         log.info("%s holds %d rows after batch %s", table.name, totals[-1], batch.label)
     return totals
 
 
-def merge_batch(table: SnapshotTable, orders: DataFrame, batch_no: int | None) -> bool:
-    """Fold orders into a stored rollup; ``None`` stands for the initial load.
-
-    Returns false, changing nothing, if this batch was merged before.
-    """
-    changes = rollup(orders).withColumn("last_batch_no", F.lit(batch_no).cast("int"))
-    last_batch_no = F.max("last_batch_no").alias("last_batch_no")
-    step = "initial" if batch_no is None else str(batch_no)
-    return table.merge(changes, lambda rows: merge_rollups(rows, last_batch_no), step)
-
+def load_batches(
+    batches: Sequence[Delivery], table: SnapshotTable, max_batches: int | None = None
+) -> list[int]:
+    """Append the rollup of each batch that the table has not seen. Returns the batches loaded.
 
-class ResumableLoad:
-    """Per-batch rollups in a folder, loaded so that a stop at any point loses and doubles nothing.
+    A batch's rows and its number are committed in one step. After a stop at any point, the next
+    run therefore skips the finished batches and writes a half-written one anew.
 
-    Each batch is written to a partition of its own and then marked as finished. A batch without
-    a mark is invisible to readers, and is written anew, over whatever it left, by the next run.
+    Args:
+        max_batches: Leave the batches beyond this many to a later run.
     """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-        self._marks = files.join(folder, "_finished")
-
-    def finished(self) -> set[int]:
-        return {int(mark.name) for mark in files.find(self._spark, self._marks, "[-0-9]*")}
-
-    def run(self, batches: Sequence[Delivery], max_batches: int | None = None) -> list[int]:
-        """Load the unfinished batches, or stop after ``max_batches``. Returns those loaded."""
-        finished = self.finished()
-        pending = [batch for batch in batches if batch.label not in finished][:max_batches]
-        for batch in pending:
-            with reported(f"load of batch {batch.label}"):
-                partition = files.join(self._folder, f"batch_no={batch.label}")
-                rollup(batch.rows).write.parquet(partition, mode="overwrite")
-                mark = files.join(self._marks, str(batch.label))
-                files.publish_text(self._spark, mark, f"{batch.row_count} orders\n")
-        log.info("loaded %d batches; %d were finished before", len(pending), len(finished))
-        return [batch.label for batch in pending]
-
-    def read(self) -> DataFrame:
-        """The rollup rows of the finished batches."""
-        files.make_folder(self._spark, self._folder)
-        rows = self._spark.read.schema(BATCH_ROLLUPS).parquet(self._folder)
-        return rows.where(F.col("batch_no").isin(self.finished()))
+    finished = table.snapshot().applied
+    pending = [batch for batch in batches if str(batch.label) not in finished][:max_batches]
+    for batch in pending:
+        with reported(f"load of batch {batch.label}"):
+            table.append(_under_batch_no(rollup(batch.rows), batch.label), str(batch.label))
+    log.info("loaded %d batches; %d were finished before", len(pending), len(finished))
+    return [batch.label for batch in pending]
 
 
-def write_daily_totals(orders: DataFrame, folder: str, *, restated: bool = False) -> None:
-    """Write each outlet's totals for the days found in ``orders``, replacing only those days."""
-    totals = orders.groupBy(iso_day("order_date").alias("order_day"), "partition_key").agg(
-        F.sum("amount").alias("total_amount"),
-        F.count("*").alias("order_count"),
-        F.lit(restated).alias("restated"),
-    )
-    writer = totals.hint("rebalance", "order_day").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy="order_day")
+class CurrentRollup:
+    """A stored rollup with one row per group, and the ``last_batch_no`` that added to it."""
 
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self._table = MergedTable(SnapshotTable(spark, path), GROUP, self._resolve, buckets)
 
-def restate_daily_totals(earlier_orders: DataFrame, late_orders: DataFrame, folder: str) -> None:
-    """Recompute the days that ``late_orders`` touch, leaving the files of other days alone.
-
-    The days are totalled from the orders, not from the stored totals, so this can be repeated.
-    """
-    order_day = iso_day("order_date").alias("order_day")
-    touched_days = late_orders.select(order_day).distinct()
-    columns = ["partition_key", "amount", "order_date"]
-    earlier = earlier_orders.select(*columns, order_day)
-    affected = lookup_join(earlier, touched_days, ["order_day"], "left_semi", null_safe=True)
-    both = affected.select(*columns).union(late_orders.select(*columns))
-    write_daily_totals(both, folder, restated=True)
+    def load(self, orders: DataFrame) -> bool:
+        """Start the table from the staged orders. False, changing nothing, if it exists."""
+        return self._table.create(self._changes(orders, None), "initial")
 
+    def merge(self, batch: Delivery) -> bool:
+        """Update and insert the batch's groups. False, changing nothing, if merged before."""
+        with reported(f"merge of batch {batch.label}"):
+            return self._table.merge(self._changes(batch.rows, batch.label), str(batch.label))
 
-def read_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    totals = spark.read.schema(DAILY_TOTALS).parquet(folder)
-    return totals.select("order_day", *totals.drop("order_day").columns)
+    def compact(self) -> None:
+        self._table.compact()
 
+    def read(self) -> DataFrame:
+        return self._table.read()
 
-def new_and_changed_rows(loaded_orders: DataFrame, batches: DataFrame) -> DataFrame:
-    """The distinct batch rows that were not loaded before, each under its first ``batch_no``.
+    @staticmethod
+    def _changes(orders: DataFrame, batch_no: int | None) -> DataFrame:
+        return rollup(orders).withColumn("last_batch_no", F.lit(batch_no).cast("int"))
 
-    A row is ``changed`` if an earlier delivery had the same order and product, else ``new``.
-    """
-    line = ["order_id", "product"]
-    before_any_batch = -(2**32)
-    relevant = narrow_to_keys(loaded_orders, batches, line)
-    deliveries = batches.select(*ORDERS.names, F.col("batch_no").cast("long").alias("arrival")).union(
-        relevant.select(*ORDERS.names, F.lit(before_any_batch))
-    )
-    first_arrivals = materialize(
-        deliveries.groupBy(*ORDERS.names).agg(F.min("arrival").alias("arrival")), "first-arrivals"
-    )
-    first_of_line = (
-        first_arrivals.where(F.isnotnull("order_id"))
-        .groupBy(*line)
-        .agg(F.min("arrival").alias("line_arrival"), F.max("arrival").alias("last_arrival"))
-        .where(F.col("line_arrival") < F.col("last_arrival"))
-    )
-    unseen = first_arrivals.where(F.col("arrival") > before_any_batch)
-    is_changed = F.col("line_arrival") < F.col("arrival")
-    return lookup_join(unseen, first_of_line, line, "left", null_safe=True).select(
-        F.col("arrival").cast("int").alias("batch_no"),
-        *ORDERS.names,
-        F.when(is_changed, "changed").otherwise("new").alias("change_kind"),
-    )
+    @staticmethod
+    def _resolve(rows: DataFrame) -> DataFrame:
+        return merge_rollups(rows, F.max("last_batch_no").alias("last_batch_no"))
 
 
 def order_rollup_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged orders' rollup, then append every later batch's rollup beside it."""
     table = NamedTable.fresh(spark, "rollup_by_batch")
-    table.append(_under_batch_no(stamped(rollup(read_checked(spark, data_dir, "raw_orders"))), None))
+    staged = stamped(rollup(read_checked(spark, data_dir, "raw_orders")))
+    table.append(_under_batch_no(staged, None))
     append_batches(read_batches(spark, data_dir), table)
     return table.read()
 
 
-def order_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged orders' rollup, then merge the later batches so each group has one row."""
+def order_rollup_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the staged orders' rollup, then merge the later batches so each group has one row.
+
+    Given the ``path`` of an earlier run, only the batches that have arrived since are merged.
+    """
     orders = read_checked(spark, data_dir, "raw_orders")
-    batches = read_batches(spark, data_dir)
-    buckets = bucket_count(spark, orders.count() + sum(batch.row_count for batch in batches))
-    table = SnapshotTable(spark, fresh_path(spark, "rollup_current"), GROUP, buckets)
-    merge_batch(table, orders, None)
-    for batch in batches:
-        merge_batch(table, batch.rows, batch.label)
-    return table.read()
+    buckets = bucket_count(spark, orders.count())
+    target = CurrentRollup(spark, path or fresh_path(spark, "rollup_current"), buckets)
+    target.load(orders)
+    for batch in read_batches(spark, data_dir):
+        target.merge(batch)
+    target.compact()
+    return target.read()
 
 
 def order_batches_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load half of the batches, resume, run once more, and report what each batch stored."""
-    batches = read_batches(spark, data_dir)
-    folder = fresh_path(spark, "rollup_resumable")
+    orders = read_checked(spark, data_dir, "order_batches")
+    batches = split_deliveries(orders, "batch_no")
+    path = fresh_path(spark, "rollup_resumable")
     for max_batches in (len(batches) // 2, None, None):
-        ResumableLoad(spark, folder).run(batches, max_batches)
-    per_batch = summarize_rollups(ResumableLoad(spark, folder).read(), "batch_no")
+        load_batches(batches, SnapshotTable(spark, path), max_batches)
+    no_rows = _under_batch_no(rollup(orders.limit(0)), None)
+    per_batch = summarize_rollups(SnapshotTable(spark, path).read(if_absent=no_rows), "batch_no")
+    # By now there is one row per batch, which a single task can order.
     so_far = Window.orderBy("batch_no")
     return per_batch.withColumn("target_records", F.sum("record_count").over(so_far))
 
 
-def daily_totals_restate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write daily totals of the staged orders, then restate the days that later batches touch."""
-    orders = read_checked(spark, data_dir, "raw_orders")
-    folder = fresh_path(spark, "daily_totals")
-    write_daily_totals(orders, folder)
-    restate_daily_totals(orders, read_checked(spark, data_dir, "order_batches"), folder)
-    return read_daily_totals(spark, folder)
-
-
-def order_batches_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store only the batch rows that bring something new, so later steps skip what was resent."""
-    orders = read_checked(spark, data_dir, "raw_orders")
-    rows = new_and_changed_rows(orders, read_checked(spark, data_dir, "order_batches"))
-    return stored(rows, fresh_path(spark, "new_order_rows"))
-
-
-def read_batches(spark: SparkSession, data_dir: str) -> list[Delivery]:
-    return split_deliveries(read_checked(spark, data_dir, "order_batches"), "batch_no")
-
-
-def summarize_rollups(rollups: DataFrame, *by: str) -> DataFrame:
-    """The stored rollup rows, the orders behind them and their amount, per value of ``by``."""
-    return rollups.groupBy(*by).agg(
-        F.count("*").alias("record_count"),
-        F.sum("order_count").alias("order_count"),
-        F.sum("total_amount").alias("total_amount"),
-    )
-
-
 def _under_batch_no(rows: DataFrame, batch_no: int | None) -> DataFrame:
     return rows.select(F.lit(batch_no).cast("int").alias("batch_no"), "*")

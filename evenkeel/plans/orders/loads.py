@@ -17,9 +17,9 @@ from evenkeel.functions.values import sum_or_zero
 from evenkeel.plans.orders.rollup import rollup, stamped
 from evenkeel.reporting import log, reported, show
 from evenkeel.sources.catalog import NamedTable, unique_name
+from evenkeel.sources.parquet import arranged_by_folder, stored
 from evenkeel.sources.schemas import ORDERS, declare, require_schema
 from evenkeel.sources.tables import read_checked
-from evenkeel.sources.workspace import stored
 
 DEFAULT_HOT_KEYS = ("web_main",)
 
@@ -55,8 +55,8 @@ def append_stamped(view: str, target: NamedTable, run_time: datetime | None = No
     with reported("stamped order load"):
         target.create(STAMPED_ORDERS)
         orders = target.spark.sql("SELECT * FROM IDENTIFIER(:view)", args={"view": view})
-        seconds = target.append(stamped(orders, run_time))
-    return Load(target.read(), seconds)
+        appended = target.append(stamped(orders, run_time))
+    return Load(target.read(), appended.seconds)
 
 
 def append_balanced(
@@ -71,14 +71,16 @@ def append_balanced(
     write would cost another shuffle only to gather the hot outlet into one file.
     """
     with reported("balanced rollup load"):
-        seconds = table.append(stamped(rollup(orders, hot_keys), run_time))
-        load = Load(table.read(), seconds)
+        appended = table.append(stamped(rollup(orders, hot_keys), run_time))
+        load = Load(table.read(), appended.seconds)
         show(f"Preview of {table.name}", load.rows)
         _report(table, load)
     return load
 
 
-def append_partitioned(orders: DataFrame, table: NamedTable, run_time: datetime | None = None) -> Load:
+def append_partitioned(
+    orders: DataFrame, table: NamedTable, run_time: datetime | None = None
+) -> Load:
     """Append the rollup to a table with one folder per outlet, for readers that filter by outlet.
 
     Folders cannot tell an empty key from null, so the two are rolled up together. A key that
@@ -95,9 +97,9 @@ def append_partitioned(orders: DataFrame, table: NamedTable, run_time: datetime
                 "partition_key": F.when(fits, key).otherwise(F.sha2(key, 256)),
             }
         )
-        # Rebalancing gathers small outlets into one file each and splits large ones over tasks.
-        seconds = table.append(filed.hint("rebalance", "partition_key"), ["partition_key"])
-        load = Load(read_partitioned(table), seconds)
+        with arranged_by_folder(filed, "partition_key") as arranged:
+            appended = table.append(arranged, ["partition_key"])
+        load = Load(read_partitioned(table), appended.seconds)
         _report(table, load)
     return load
 
@@ -125,7 +127,8 @@ def order_target_stamped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_rollup_balanced_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main load: the rollup of the staged orders in a new table of balanced files."""
     orders = read_checked(spark, data_dir, "raw_orders")
-    return append_balanced(orders, NamedTable.fresh(spark, "rollup_balanced"), DEFAULT_HOT_KEYS).rows
+    table = NamedTable.fresh(spark, "rollup_balanced")
+    return append_balanced(orders, table, DEFAULT_HOT_KEYS).rows
 
 
 def order_rollup_partitioned_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,15 @@ def merge_rollups(rollups: DataFrame, *extra: Column) -> DataFrame:
     return rollups.groupBy(*GROUP).agg(total, count, average, first_date, *extra)
 
 
+def summarize_rollups(rollups: DataFrame, *by: str) -> DataFrame:
+    """The rollup rows, the orders behind them and their amount, per value of ``by``."""
+    return rollups.groupBy(*by).agg(
+        F.count("*").alias("record_count"),
+        F.sum("order_count").alias("order_count"),
+        F.sum("total_amount").alias("total_amount"),
+    )
+
+
 def stamped(df: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Add ``processed_timestamp``: ``run_time``, or else the present moment."""
     return df.withColumn("processed_timestamp", F.lit(run_time or datetime.now(timezone.utc)))

@@ -1,11 +1,12 @@
-"""Named Parquet tables at a path of the caller's choice."""
+"""Named Parquet tables at a path of the caller's choice, and folders of hash buckets."""
 
 from __future__ import annotations
 
 import math
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,12 @@ from pyspark.sql.types import StructType
 
 from evenkeel.settings import ROWS_PER_BUCKET
 from evenkeel.sources import files
+from evenkeel.sources.parquet import count_while
 from evenkeel.sources.schemas import require_schema
 from evenkeel.sources.workspace import fresh_path
 
 # Below this many rows per bucket, more tasks cost more than they save.
-_FEWEST_ROWS_PER_BUCKET = 50_000
+_FEWEST_ROWS_PER_BUCKET = 25_000
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,12 @@ class Buckets:
         return rows.repartition(self.count, *self.keys)
 
 
-def bucket_count(spark: SparkSession, rows: int) -> int:
-    """Enough buckets to bound their size and, while they stay worthwhile, to fill the cluster."""
-    bounded = math.ceil(rows / ROWS_PER_BUCKET.of(spark))
-    parallel = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_BUCKET)
-    return min(max(1, bounded, parallel), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+@dataclass(frozen=True)
+class Appended:
+    """The rows that an append added, and the seconds that computing and writing them took."""
+
+    rows: int
+    seconds: float
 
 
 @dataclass(frozen=True)
@@ -64,29 +67,33 @@ class NamedTable:
             return
         adopting = files.exists(self.spark, self.path)
         files.make_folder(self.spark, self.path)
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        columns = schema.toNullable().toDDL()
         clauses = [f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet LOCATION :path"]
         if partition_by:
             clauses.append(f"PARTITIONED BY ({_quoted(partition_by)})")
         if buckets:
             clauses.append(f"CLUSTERED BY ({_quoted(buckets.keys)}) INTO {buckets.count} BUCKETS")
-        self.spark.sql(" ".join(clauses), args={"name": self.name, "path": self.path})
+        self.spark.sql(" ".join(clauses), args={"name": self.name, "path": self._location()})
         if partition_by and adopting:
             self.spark.catalog.recoverPartitions(self.name)
 
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None
-    ) -> float:
-        """Append by column name, creating the table if absent. Returns the seconds taken.
+    ) -> Appended:
+        """Append by column name, creating the table if absent.
 
         Rows whose columns or types differ from the table's are refused, not cast.
         """
+
+        def write(df: DataFrame) -> None:
+            writer = df.write.bucketBy(buckets.count, *buckets.keys) if buckets else df.write
+            folders = [*partition_by] or None
+            writer.saveAsTable(self.name, "parquet", "append", folders, path=self._location())
+
         started = time.perf_counter()
         self.create(rows.schema, partition_by, buckets)
         require_schema(rows.schema, self.read().schema, f"rows for table {self.name}")
-        writer = rows.write.bucketBy(buckets.count, *buckets.keys) if buckets else rows.write
-        writer.saveAsTable(self.name, "parquet", "append", [*partition_by] or None, path=self.path)
-        return time.perf_counter() - started
+        return Appended(count_while(rows, write), time.perf_counter() - started)
 
     def exists(self) -> bool:
         """Whether the name or the path is taken."""
@@ -98,10 +105,45 @@ class NamedTable:
     def unregister(self) -> None:
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": self.name})
 
+    def _location(self) -> str:
+        return files.qualified(self.spark, self.path)
+
+
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """Enough buckets to bound their size and, while they stay worthwhile, to fill the cluster."""
+    bounded = math.ceil(rows / ROWS_PER_BUCKET.of(spark))
+    parallel = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_BUCKET)
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(1, bounded, parallel), allowed)
+
+
+def write_buckets(rows: DataFrame, folder: str, buckets: Buckets) -> None:
+    """Store rows that are distributed by ``buckets`` so that :func:`read_buckets` finds them so."""
+    with _briefly_named(rows.sparkSession, folder) as table:
+        table.create(rows.schema, buckets=buckets)
+        rows.write.insertInto(table.name)
+
+
+def read_buckets(spark: SparkSession, folder: str, schema: str, buckets: Buckets) -> DataFrame:
+    """Rows that Spark can group or join by the keys of ``buckets`` without shuffling them."""
+    with _briefly_named(spark, folder) as table:
+        table.create(StructType.fromDDL(schema), buckets=buckets)
+        return table.read()
+
 
 def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
+@contextmanager
+def _briefly_named(spark: SparkSession, folder: str) -> Iterator[NamedTable]:
+    """Spark reads and writes buckets only through the catalog, so lend the folder a name."""
+    table = NamedTable(spark, unique_name("buckets"), folder)
+    try:
+        yield table
+    finally:
+        table.unregister()
+
+
 def _quoted(names: Sequence[str]) -> str:
     return ", ".join(f"`{name}`" for name in names)

@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.functions.folders import folder_value, percent_decoded
+# Unicode reserves this code point as no character of any text.
+_NO_CHARACTER = chr(0xFFFF)
 
+# Without separators and quotes, each line is a single cell. Should one hold the code point after
+# all, it arrives whole in the column for corrupt records.
+_WHOLE_LINES = {
+    "schema": "line string, corrupt_line string",
+    "columnNameOfCorruptRecord": "corrupt_line",
+    "sep": _NO_CHARACTER,
+    "quote": _NO_CHARACTER,
+    "escape": _NO_CHARACTER,
+    "lineSep": "\n",
+}
 
-def read_csv_lines(spark: SparkSession, path: str, *, in_parts: bool = False) -> DataFrame:
-    """Every line of the files under ``path``, as ``file_name``, ``is_header`` and ``line_text``.
 
-    Lines end in LF or CRLF; the CR stays on the text. The first line of each file is its header.
-    Large files are split between tasks as usual.
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files under ``path``, as ``file_name`` and ``line_text``.
 
-    Args:
-        in_parts: Each delivered file is a folder ``file_name=<name>`` of parts, and every part
-            starts with the header.
+    Each file's header is left out, as are lines of nothing but white space. Lines end in LF or
+    CRLF; the CR stays on the text. Large files are split between tasks, and nothing is shuffled.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        _file_name(in_parts).alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+    # Spark reports names with escapes such as %20. Unlike in a web form, a plus sign is no space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return spark.read.csv(path, header=True, recursiveFileLookup=True, **_WHOLE_LINES).select(
+        file_name.alias("file_name"), F.coalesce("corrupt_line", "line").alias("line_text")
     )
-    within_split = Window.partitionBy("path", "split_start").orderBy("position")
-    is_header = (F.col("split_start") == 0) & (F.row_number().over(within_split) == 1)
-    return lines.select("file_name", is_header.alias("is_header"), "line_text")
-
-
-def _file_name(in_parts: bool) -> Column:
-    if in_parts:
-        return folder_value(percent_decoded("_metadata.file_path"), "file_name")
-    return percent_decoded("_metadata.file_name")

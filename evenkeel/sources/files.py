@@ -4,24 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
-class Entry:
-    """A file or folder found by :func:`find`."""
-
-    path: str
-    size: int
-    modified_ms: int
-
-    @property
-    def name(self) -> str:
-        return self.path.rsplit("/", 1)[-1]
-
-
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
@@ -31,14 +17,10 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", str(path))
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
-    """The entries below ``folder`` that match a glob pattern, by path; none if it is absent."""
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below ``folder`` that match a glob pattern; none if it is absent."""
     file_system, target = _locate(spark, join(literal_pattern(folder), pattern))
-    entries = (
-        Entry(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in file_system.globStatus(target) or ()
-    )
-    return sorted(entries, key=lambda entry: entry.path)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(target) or ())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -51,6 +33,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full. The catalog would look for a relative one in its warehouse folder."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, target = _locate(spark, path)
     stream = file_system.open(target)
@@ -62,26 +50,29 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
-    file_system, target = _locate(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(path)
-    _, draft = _locate(spark, join(target.getParent().toString(), f".draft-{uuid.uuid4().hex}"))
-    stream = file_system.create(draft, False)
+    folder, _, _ = path.rpartition("/")
+    draft = join(folder, f".draft-{uuid.uuid4().hex}")
+    file_system, target = _locate(spark, draft)
+    stream = file_system.create(target, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, target):
-        raise OSError(f"could not publish {path}")
+    _rename(spark, draft, path)
 
 
 class OwnFolder:
     """A freshly named folder. Only folders named this way are ever removed by the library."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
         self._spark = spark
 
+    def publish_as(self, path: str) -> None:
+        """Give the finished folder its lasting name, which must be free."""
+        _rename(self._spark, self.path, path)
+
     def remove(self) -> None:
         file_system, target = _locate(self._spark, self.path)
         file_system.delete(target, True)
@@ -92,6 +83,14 @@ class OwnFolder:
         file_system.deleteOnExit(target)
 
 
+def _rename(spark: SparkSession, draft: str, path: str) -> None:
+    file_system, target = _locate(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(path)
+    if not file_system.rename(_locate(spark, draft)[1], target):
+        raise OSError(f"could not publish {path}")
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -1,34 +1,13 @@
-"""Lay archived deliveries out as the files they arrived in, to put them through a job again."""
+"""Lay archived drops out as the files they arrived in, to put them through a stream again."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from evenkeel.sources import files
 from evenkeel.sources.catalog import bucket_count
 from evenkeel.sources.deliveries import split_deliveries
 
-LINES_PER_PART = 10_000
-
-
-def restore_csv_files(lines: DataFrame, header: Sequence[str], folder: str) -> None:
-    """Write archived lines back as CSV files, for ``read_csv_lines(..., in_parts=True)``.
-
-    ``lines`` has ``file_name``, ``line_text`` and a ``line_no`` that is unique within a file and
-    1 for the header. A long file is cut into parts, so no task holds more than one part's lines.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text
-    (
-        lines.where(F.col("line_no") != 1)
-        .groupBy("file_name", F.floor(F.col("line_no") / LINES_PER_PART).alias("part"))
-        .agg(F.concat_ws("\n", F.lit(",".join(header)), in_order).alias("content"))
-        .write.partitionBy("file_name", "part")
-        .text(folder)
-    )
-
 
 def restore_drops(rows: DataFrame, drop_column: str, folder: str) -> int:
     """Write one drop after another into a watched folder. Returns the files per drop.

@@ -1,144 +1,128 @@
-"""Keyed Parquet tables that can be updated without ever being unreadable.
+"""Parquet tables that take every update exactly once and are never unreadable.
 
-Parquet cannot be changed in place, so an update writes the next version into a new folder and
-then publishes a small commit file in it. Readers take the newest folder that has one; a failed
-update is never seen. Versions are bucketed by key, so a merge shuffles only the changes.
+Parquet cannot be changed in place, so an update writes a new folder and then publishes a small
+commit file in it, which names the folders that now make up the table. Readers follow the newest
+commit, and so never see an update that failed or is still running.
 """
 
 from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from evenkeel.sources import files
-from evenkeel.sources.catalog import Buckets, NamedTable, unique_name
+from evenkeel.sources.catalog import Buckets, write_buckets
+from evenkeel.sources.parquet import count_while
 
-COMMIT_FILE = "_commit.json"
+_COMMIT_FILE = "_commit.json"
+
+# Replaced folders outlive this many further rewrites, for readers that are still at work.
+_GRACE_REWRITES = 2
 
 
 @dataclass(frozen=True)
-class _Version:
-    folder: str
-    number: int
-    buckets: int
-    schema: dict
-    applied: list[str]
+class Part:
+    """One folder of a table. ``buckets`` is the number of hash buckets, if its files are such."""
+
+    name: str
+    schema: str
+    rows: int
+    buckets: int | None
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table after ``number`` commits: its folders and the steps applied, both oldest first."""
+
+    number: int = 0
+    parts: Sequence[Part] = ()
+    applied: Sequence[str] = ()
 
 
 class SnapshotTable:
-    """A versioned table with one writer at a time.
+    """A table with one writer at a time and any number of readers.
 
     Every update is labelled with a ``step``, such as a batch number. The labels are committed
     together with the rows, which is what lets a step be offered twice and applied once.
 
+    The writer removes the folders that it wrote itself and later replaced. What earlier runs
+    replaced or left half-written is ignored, and never removed.
+
     Args:
-        keys: The columns that identify the rows an update may affect.
-        buckets: Files per version. It may change between runs, at the price of one full shuffle.
         remembered_steps: How many of the latest labels to keep; all of them by default.
-        kept_versions: How many of the versions written by this object stay on disk for readers
-            that are still at work. Versions left by earlier runs are never removed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        buckets: int = 1,
-        *,
-        remembered_steps: int | None = None,
-        kept_versions: int = 3,
-    ):
-        if kept_versions < 1:
-            raise ValueError("at least the current version must be kept")
+    def __init__(self, spark: SparkSession, path: str, *, remembered_steps: int | None = None):
         self.spark = spark
         self.path = path
-        self._buckets = Buckets(buckets, tuple(keys))
         self._remembered_steps = remembered_steps
-        self._kept_versions = kept_versions
-        self._written: deque[files.OwnFolder] = deque()
+        self._in_use: list[files.OwnFolder] = []
+        self._replaced: deque[list[files.OwnFolder]] = deque()
 
-    def applied_steps(self) -> list[str]:
-        """The labels of the committed updates, oldest first."""
-        version = _latest_version(self.spark, self.path)
-        return version.applied if version else []
+    def snapshot(self) -> Snapshot:
+        commits = files.find(self.spark, self.path, f"v*/{_COMMIT_FILE}")
+        if not commits:
+            return Snapshot()
+        record = json.loads(files.read_text(self.spark, commits[-1]))
+        parts = [Part(**part) for part in record["parts"]]
+        return Snapshot(record["number"], parts, record["applied"])
 
     def read(self, if_absent: DataFrame | None = None) -> DataFrame:
-        return read_snapshot(self.spark, self.path, if_absent)
-
-    def replace(self, rows: DataFrame, step: str) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._commit(self._buckets.distribute(rows), step, _latest_version(self.spark, self.path))
-
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], step: str) -> bool:
-        """Apply ``changes`` unless ``step`` was applied before. Returns whether it did.
-
-        ``resolve`` gets the stored rows and the changes in one frame, clustered by key, and
-        returns the new content. Reduce the changes to a few rows per key first.
-        """
-        current = _latest_version(self.spark, self.path)
-        if current and step in current.applied:
+        """The committed rows, or ``if_absent`` before the first commit."""
+        return self.read_parts(self.snapshot().parts, if_absent)
+
+    def read_parts(self, parts: Sequence[Part], if_absent: DataFrame | None = None) -> DataFrame:
+        if parts:
+            return self.spark.read.schema(parts[0].schema).parquet(*map(self.folder_of, parts))
+        if if_absent is None:
+            raise FileNotFoundError(f"nothing was committed under {self.path}")
+        return if_absent
+
+    def folder_of(self, part: Part) -> str:
+        return files.join(self.path, part.name)
+
+    def append(self, rows: DataFrame, step: str) -> bool:
+        """Add ``rows`` unless ``step`` was applied before. Returns whether it did."""
+        current = self.snapshot()
+        if step in current.applied:
             return False
-        with ExitStack() as registered:
-            rows = self._buckets.distribute(changes)
-            if current:
-                table = registered.enter_context(_briefly_named(self.spark, current.folder))
-                layout = Buckets(current.buckets, self._buckets.keys)
-                table.create(StructType.fromJson(current.schema), buckets=layout)
-                # Spark skips this shuffle when both sides already have these buckets.
-                rows = self._buckets.distribute(rows.unionByName(table.read(), True))
-            self._commit(resolve(rows), step, current)
+        self._in_use.append(self._commit(rows, step, current, kept=current.parts))
         return True
 
-    def _commit(self, rows: DataFrame, step: str, current: _Version | None) -> None:
-        number = current.number + 1 if current else 1
-        applied = [*current.applied, step] if current else [step]
+    def replace(self, rows: DataFrame, step: str | None, buckets: Buckets | None = None) -> None:
+        """Make ``rows`` the table's whole content. Pass no ``step`` if they say nothing new."""
+        folder = self._commit(rows, step, self.snapshot(), kept=(), buckets=buckets)
+        self._replaced.append(self._in_use)
+        self._in_use = [folder]
+        if len(self._replaced) > _GRACE_REWRITES:
+            for expired in self._replaced.popleft():
+                expired.remove()
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        step: str | None,
+        current: Snapshot,
+        kept: Sequence[Part],
+        buckets: Buckets | None = None,
+    ) -> files.OwnFolder:
+        number = current.number + 1
         folder = files.OwnFolder(self.spark, self.path, f"v{number:010d}")
-        with _briefly_named(self.spark, folder.path) as table:
-            writer = rows.write.bucketBy(self._buckets.count, *self._buckets.keys)
-            writer.saveAsTable(table.name, "parquet", path=table.path)
-        record = {
-            "number": number,
-            "buckets": self._buckets.count,
-            "schema": rows.schema.jsonValue(),
-            "applied": applied[-(self._remembered_steps or len(applied)) :],
-        }
-        files.publish_text(self.spark, files.join(folder.path, COMMIT_FILE), json.dumps(record))
-        self._written.append(folder)
-        if len(self._written) > self._kept_versions:
-            self._written.popleft().remove()
-
-
-def read_snapshot(spark: SparkSession, path: str, if_absent: DataFrame | None = None) -> DataFrame:
-    """The newest committed version of a table, or ``if_absent`` when there is none yet."""
-    version = _latest_version(spark, path)
-    if version:
-        return spark.read.schema(StructType.fromJson(version.schema)).parquet(version.folder)
-    if if_absent is None:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return if_absent
-
-
-def _latest_version(spark: SparkSession, path: str) -> _Version | None:
-    commits = files.find(spark, path, f"v*/{COMMIT_FILE}")
-    if not commits:
-        return None
-    newest = commits[-1].path
-    record = json.loads(files.read_text(spark, newest))
-    return _Version(folder=newest.removesuffix(f"/{COMMIT_FILE}"), **record)
-
-
-@contextmanager
-def _briefly_named(spark: SparkSession, folder: str) -> Iterator[NamedTable]:
-    """Spark reads and writes buckets only through the catalog, so lend the folder a name."""
-    table = NamedTable(spark, unique_name("snapshot"), folder)
-    try:
-        yield table
-    finally:
-        table.unregister()
+        if buckets:
+            row_count = count_while(rows, lambda df: write_buckets(df, folder.path, buckets))
+        else:
+            row_count = count_while(rows, lambda df: df.write.parquet(folder.path))
+        if files.find(self.spark, self.path, f"v{number:010d}-*/{_COMMIT_FILE}"):
+            raise RuntimeError(f"another writer has updated {self.path} in the meantime")
+
+        part = Part(folder.name, rows.schema.toDDL(), row_count, buckets and buckets.count)
+        applied = deque(current.applied, maxlen=self._remembered_steps)
+        if step is not None:
+            applied.append(step)
+        record = json.dumps(asdict(Snapshot(number, [*kept, part], list(applied))))
+        files.publish_text(self.spark, files.join(folder.path, _COMMIT_FILE), record)
+        return folder

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.sources.files import OwnFolder
+from evenkeel.sources.parquet import stored
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,14 +33,6 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, shared_folder(spark), label).path
 
 
-def stored(
-    df: DataFrame, path: str, *, mode: str = "errorifexists", partition_by: str | None = None
-) -> DataFrame:
-    """Write snappy-compressed Parquet and return the folder as read back."""
-    df.write.parquet(path, mode, partition_by, compression="snappy")
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder, cutting its lineage.
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from evenkeel.functions.skew import alert_level, skew_ratio, standing
 from evenkeel.operators.profiling import key_counts
 from evenkeel.sources.schemas import ORDER_EVENTS
-from evenkeel.sources.snapshots import read_snapshot
 from evenkeel.streaming.jobs import StreamJob
 
 
@@ -48,11 +47,11 @@ def cumulative_skew(counts: DataFrame) -> DataFrame:
 def start_skew_alerts(job: StreamJob) -> StreamingQuery:
     """Keep a log with one row and alert level per drop, however drops fall into micro-batches."""
     counts = key_counts(job.read(ORDER_EVENTS), ["drop_no", "partition_key"])
-    return job.publish(counts, ["drop_no"], cumulative_skew)
+    return job.publish(counts, cumulative_skew)
 
 
 def stream_skew_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order events and return the skew log, one row per drop."""
     job = StreamJob.over_table(spark, data_dir, "order_stream")
     start_skew_alerts(job).awaitTermination()
-    return read_snapshot(spark, job.target)
+    return job.target_table().read()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from evenkeel.sources import files
+from evenkeel.sources.parquet import write_once
 from evenkeel.sources.schemas import ORDER_EVENTS
 from evenkeel.streaming.jobs import StreamJob
 
@@ -19,6 +20,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,7 +41,7 @@ def start_distinct_events(job: StreamJob) -> StreamingQuery:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(files.join(job.target, f"micro_batch={batch_id}"), mode="overwrite")
+        write_once(batch, job.target, f"micro_batch={batch_id}")
 
     files.make_folder(job.spark, job.target)
     writer = first_arrivals.writeStream.outputMode("update").foreachBatch(write)

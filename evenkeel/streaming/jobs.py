@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from evenkeel.settings import overridden
 from evenkeel.sources import files
 from evenkeel.sources.catalog import bucket_count
+from evenkeel.sources.merged import MergedTable
 from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.tables import read_table, table_pattern
 from evenkeel.sources.workspace import fresh_path
@@ -72,16 +73,13 @@ class StreamJob:
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def publish(
-        self,
-        totals: DataFrame,
-        keys: Sequence[str],
-        report: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+        self, totals: DataFrame, report: Callable[[DataFrame], DataFrame] = lambda totals: totals
     ) -> StreamingQuery:
-        """Keep a ``report`` on a running aggregation as a snapshot table with these ``keys``.
+        """Keep a ``report`` on a running aggregation in the target, as a snapshot table.
 
         Every micro-batch publishes the whole report, so repeating one after a crash is harmless.
         """
-        table = self._table(keys)
+        table = self.target_table()
 
         def write(state: DataFrame, batch_id: int) -> None:
             table.replace(report(state), str(batch_id))
@@ -89,25 +87,21 @@ class StreamJob:
         return self.start(totals.writeStream.outputMode("complete").foreachBatch(write))
 
     def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        summarize: Callable[[DataFrame], DataFrame],
-        resolve: Callable[[DataFrame], DataFrame],
+        self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: MergedTable
     ) -> StreamingQuery:
-        """Merge a summary of each micro-batch into a snapshot table, which is the only state.
+        """Merge a summary of each micro-batch into ``table``, which is the job's only state.
 
         The batch id is committed with the rows, so a batch repeated after a crash is skipped.
         """
-        table = self._table(keys)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            last_id = max(map(int, table.applied_steps()), default=-1)
+            last_id = max(map(int, table.store.snapshot().applied), default=-1)
             if batch_id - last_id not in (0, 1):
                 raise RuntimeError(f"{self.target} was not written from {self.checkpoint}")
-            table.merge(summarize(batch), resolve, str(batch_id))
+            table.merge(summarize(batch), str(batch_id))
 
         return self.start(rows.writeStream.foreachBatch(write))
 
-    def _table(self, keys: Sequence[str]) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.target, keys, self.partition_count, remembered_steps=1)
+    def target_table(self) -> SnapshotTable:
+        """The target as a snapshot table. Spark repeats no micro-batch but the latest."""
+        return SnapshotTable(self.spark, self.target, remembered_steps=1)

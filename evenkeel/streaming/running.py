@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.plans.orders.rollup import GROUP, merge_rollups, rollup
+from evenkeel.sources.merged import MergedTable
 from evenkeel.sources.schemas import ORDER_EVENTS, ORDERS
-from evenkeel.sources.snapshots import read_snapshot
 from evenkeel.sources.tables import read_table
 from evenkeel.streaming.jobs import StreamJob
 
@@ -17,7 +17,7 @@ def start_key_totals(job: StreamJob) -> StreamingQuery:
     """Keep each outlet's total amount. There is no watermark, so no event is too late."""
     events = job.read(ORDER_EVENTS)
     totals = events.groupBy("partition_key").agg(F.sum("amount").alias("total_amount"))
-    return job.publish(totals, ["partition_key"])
+    return job.publish(totals)
 
 
 def start_district_totals(job: StreamJob, key_lookup: DataFrame) -> StreamingQuery:
@@ -44,7 +44,7 @@ def start_district_totals(job: StreamJob, key_lookup: DataFrame) -> StreamingQue
             .agg(F.sum("amount").alias("total_amount"), F.sum("events").alias("order_count"))
         )
 
-    return job.publish(per_outlet, ["district"], per_district)
+    return job.publish(per_outlet, per_district)
 
 
 def start_rollup_upsert(job: StreamJob) -> StreamingQuery:
@@ -53,25 +53,30 @@ def start_rollup_upsert(job: StreamJob) -> StreamingQuery:
     The rollup is nearly as large as the orders, so it is merged in its table instead of being
     held a second time in Spark's state store.
     """
-    return job.merge(job.read(ORDERS), GROUP, summarize=rollup, resolve=merge_rollups)
+    return job.merge(job.read(ORDERS), rollup, streamed_rollup(job))
+
+
+def streamed_rollup(job: StreamJob) -> MergedTable:
+    """The table that :func:`start_rollup_upsert` keeps. It can be read while the job runs."""
+    return MergedTable(job.target_table(), GROUP, merge_rollups, job.partition_count)
 
 
 def stream_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order events into a running total per outlet."""
     job = StreamJob.over_table(spark, data_dir, "order_stream")
     start_key_totals(job).awaitTermination()
-    return read_snapshot(spark, job.target)
+    return job.target_table().read()
 
 
 def stream_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order events into running totals per sales district."""
     job = StreamJob.over_table(spark, data_dir, "order_stream")
     start_district_totals(job, read_table(spark, data_dir, "key_lookup")).awaitTermination()
-    return read_snapshot(spark, job.target)
+    return job.target_table().read()
 
 
 def stream_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the later order batches into a rollup table with one current row per group."""
     job = StreamJob.over_table(spark, data_dir, "order_batches")
     start_rollup_upsert(job).awaitTermination()
-    return read_snapshot(spark, job.target)
+    return streamed_rollup(job).read()

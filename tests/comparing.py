@@ -3,31 +3,44 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from evenkeel.sources.schemas import TABLES
 
 
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB that holds the input tables of a folder."""
-    connection = duckdb.connect()
-    for table in TABLES:
-        connection.from_arrow(pq.read_table(Path(data_dir, f"{table}.parquet"))).create(table)
-    return connection
+class Tables:
+    """The input tables of a folder, also loaded into an in-process DuckDB."""
 
+    def __init__(self, folder: str):
+        self.folder = folder
+        # With this optimizer, DuckDB fails on some joins of empty tables.
+        self._database = duckdb.connect(config={"disabled_optimizers": "statistics_propagation"})
+        for table in TABLES:
+            self._database.from_arrow(pq.read_table(Path(folder, f"{table}.parquet"))).create(table)
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The result has the columns, types and rows that the statement gives."""
-    expected = pa.table(connection.sql(sql))
-    expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert result.schema.simpleString() == expected_schema.simpleString()
-    assert_same_rows(result, expected)
+    def rows(self, sql: str) -> list[tuple]:
+        return self._database.sql(sql).fetchall()
+
+    def assert_matches(self, result: DataFrame, sql: str) -> None:
+        """The result has the columns, types and rows that the statement gives."""
+        expected = pa.table(self._database.sql(sql))
+        expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+        found, wanted = result.schema.simpleString(), expected_schema.simpleString()
+        assert found == wanted, f"{found} != {wanted}"
+        assert_same_rows(result, expected)
+
+
+def query_cases(*pairs: tuple[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test once for each ``query`` and the ``sql`` that states its result."""
+    return pytest.mark.parametrize("query, sql", pairs, ids=[query.__name__ for query, _ in pairs])
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -35,7 +48,7 @@ def assert_same_rows(actual, expected) -> None:
     actual, expected = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))
     for found, wanted in zip(actual, expected):
         assert found == wanted or _is_close(found, wanted), f"{found} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
 def rows_of(source) -> list[tuple]:
@@ -51,6 +64,11 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def stored_files(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding noise in a float cannot pair up the wrong rows."""
     exact, floats = [], []
