@@ -21,6 +21,9 @@ class SortKey:
     descending: bool = False
     nulls_last: bool = False
 
+    def reversed(self) -> SortKey:
+        return SortKey(self.name, not self.descending, not self.nulls_last)
+
     def sort_column(self) -> Column:
         column = F.col(self.name)
         if self.descending:

@@ -6,6 +6,8 @@ lost and doubled. ``rand()`` depends on the order in which rows reach the task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
@@ -39,6 +41,17 @@ def row_hash(schema: StructType) -> Column:
     return F.xxhash64(*values, *(value.isNull() for value in values))
 
 
+def key_hash(schema: StructType, keys: Sequence[str]) -> Column:
+    """Eight bytes that stand for a key of any length. Keys that are equal have equal hashes.
+
+    That does not hold for text under a collation, which is therefore refused.
+    """
+    for key in keys:
+        if " collate " in schema[key].dataType.simpleString():
+            raise TypeError(f"{key} has a collation; keys must compare exactly")
+    return F.xxhash64(*keys)
+
+
 def salted_key(key: str, salt: str = "salt") -> Column:
     """``key_salt`` as text, null for a null key. A label only: keys may hold underscores."""
     return F.concat(F.col(key).cast("string"), F.lit("_"), F.col(salt).cast("string"))

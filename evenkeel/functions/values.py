@@ -63,6 +63,11 @@ def ascii_upper(text: ColumnOrName) -> Column:
     return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 
+def sum_of(left: Column, right: Column) -> Column:
+    """A sum that skips a null side, as the ``sum`` aggregate does."""
+    return F.coalesce(left + right, right, left)
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     """An aggregate sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

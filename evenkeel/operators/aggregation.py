@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -18,19 +18,35 @@ from evenkeel.functions.values import is_among
 from evenkeel.operators.measures import Measure
 
 
-def aggregate(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """Group by ``keys`` with one shuffle."""
-    _require_measures(measures)
-    return df.groupBy(*keys).agg(*(measure.whole.alias(name) for name, measure in measures.items()))
+def aggregate(
+    df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure | Column]
+) -> DataFrame:
+    """Group by ``keys`` with one shuffle. Any of Spark's aggregates can stand for a measure."""
+    columns = [
+        (measure.whole if isinstance(measure, Measure) else measure).alias(name)
+        for name, measure in measures.items()
+    ]
+    return df.groupBy(*keys).agg(*columns)
 
 
 def salted_aggregate(
-    df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], salts: int = 100
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Measure],
+    salts: int = 100,
+    *,
+    salt_column: str | None = None,
 ) -> DataFrame:
-    """Group by ``keys`` and a salt, then merge the at most ``salts`` parts of each group."""
+    """Group by ``keys`` and a salt, then merge the at most ``salts`` parts of each group.
+
+    Args:
+        salt_column: Use the salt that the rows were given by :mod:`evenkeel.operators.salting`.
+    """
+    if names := without_merge_rule(measures):
+        raise TypeError(f"no merge rule for {', '.join(names)}; see evenkeel.operators.measures")
     plain = aggregate(df, keys, measures).schema
     merged = (
-        df.withColumn("_salt", task_salt(salts))
+        df.withColumn("_salt", F.col(salt_column) if salt_column else task_salt(salts))
         .groupBy(*keys, "_salt")
         .agg(*(measure.partial.alias(name) for name, measure in measures.items()))
         .groupBy(*keys)
@@ -56,7 +72,6 @@ def isolated_aggregate(
     return aggregate(regular, [key], measures).unionByName(hot_totals)
 
 
-def _require_measures(measures: Mapping[str, Measure]) -> None:
-    for name, measure in measures.items():
-        if not isinstance(measure, Measure):
-            raise TypeError(f"{name} has no merge rule; build it with evenkeel.operators.measures")
+def without_merge_rule(measures: Mapping[str, Measure | Column]) -> list[str]:
+    """The names of the aggregates that cannot be computed in salted parts."""
+    return [name for name, measure in measures.items() if not isinstance(measure, Measure)]

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.salts import key_hash
 from evenkeel.functions.values import any_of, is_among
-from evenkeel.operators.joins import heavy_key_hashes, key_hash, many_to_many_join, plain_join
+from evenkeel.operators.joins import heavy_key_hashes, many_to_many_join, plain_join
 from evenkeel.sources.catalog import Buckets, NamedTable
 
 KEY_CLASS = "key_class"
@@ -38,15 +39,15 @@ class BucketedPair:
         hot_hashes = heavy_key_hashes(left_rows, right_rows, keys, self.buckets.count)
         key_class = (
             F.when(any_of(F.isnull(key) for key in keys), "unkeyed")
-            .when(is_among(key_hash(keys), hot_hashes), "hot")
+            .when(is_among(key_hash(left_rows.schema, keys), hot_hashes), "hot")
             .otherwise("regular")
         )
         for table, rows in ((self.left, left_rows), (self.right, right_rows)):
             rows = rows.withColumn(KEY_CLASS, key_class)
             is_regular = F.col(KEY_CLASS) == "regular"
+            regular = self.buckets.distribute(rows.where(is_regular))
             # The other rows are written by the tasks that read them instead of meeting in one.
-            laid_out = self.buckets.distribute(rows.where(is_regular)).union(rows.where(~is_regular))
-            table.append(laid_out, [KEY_CLASS], self.buckets)
+            table.append(regular.union(rows.where(~is_regular)), [KEY_CLASS], self.buckets)
 
     def join(self) -> DataFrame:
         """The inner join of the stored tables, read by name."""

@@ -8,68 +8,69 @@ and Todor, "In-database connected component analysis" (ICDE 2020).
 
 from __future__ import annotations
 
-from itertools import count
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import lookup_join
-from evenkeel.operators.sizing import Size, measure
-from evenkeel.sources.workspace import materialize
+from evenkeel.operators.sizing import Size, materialize_measured
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` that is linked to another with one node of its ``component``.
+@dataclass(frozen=True)
+class Labels:
+    """A stored table that gives each ``node`` in it another node as its ``label``."""
+
+    rows: DataFrame
+    size: Size
+
+    @classmethod
+    def stored(cls, rows: DataFrame) -> Labels:
+        return cls(*materialize_measured(rows, "node-labels"))
+
+    def relabel(self, df: DataFrame, *columns: str) -> DataFrame:
+        """Replace the nodes in ``columns`` by their labels, keeping those that have none."""
+        rows = df
+        for column in columns:
+            lookup = self.rows.toDF(column, "_label")
+            rows = lookup_join(rows, lookup, [column], "left", lookup_size=self.size, key_source=df)
+            rows = rows.withColumn(column, F.coalesce("_label", column)).drop("_label")
+        return rows
+
+
+def connected_components(edges: DataFrame) -> Labels:
+    """Label every node that is linked to another with one and the same node of its component.
 
     ``edges`` has the columns ``a`` and ``b`` and is read several times. Direction, repeats, loops
     and null ends do not matter. A node with very many edges is handled like any hot join key.
     """
-    edges = edges.select("a", "b").where(F.col("a") != F.col("b"))
-    passes: list[tuple[DataFrame, Size]] = []
-    for seed in count():
-        merged_into = materialize(_smallest_neighbours(edges, seed), "contracted-nodes")
-        size = measure(merged_into)
-        if not size.rows:
-            break
-        passes.append((merged_into, size))
-        edges = materialize(_contract(edges, merged_into, size), "contracted-edges")
+    edges = edges.select("a", "b").where("a != b")
+    passes: list[Labels] = []
+    edges_remain = True
+    while edges_remain:
+        merges = Labels.stored(_smallest_neighbours(edges, seed=len(passes)))
+        passes.append(merges)
+        moved = merges.relabel(edges, "a", "b").where("a != b")
+        contracted = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges, size = materialize_measured(contracted.distinct(), "contracted-edges")
+        edges_remain = size.rows > 0
 
     # Hand the labels down from the last and smallest graph to the original nodes.
-    labels = merged_into
-    for merged_into, _ in reversed(passes):
-        labels = materialize(_follow(merged_into, "component", labels), "components")
+    labels = passes.pop()
+    for merges in reversed(passes):
+        labels = Labels.stored(labels.relabel(merges.rows, "label"))
     return labels
 
 
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbours that has the smallest hash."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("smaller"))
-        .groupBy("node")
-        .agg(F.min("smaller").id.alias("component"))
-    )
 
+    def hashed(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(str(seed)), end).alias("hash"), F.col(end).alias("id"))
 
-def _contract(edges: DataFrame, merged_into: DataFrame, size: Size) -> DataFrame:
-    moved = edges
-    for end in "ab":
-        moved = _follow(moved, end, merged_into, size, key_source=edges)
+    smaller = F.least(hashed("a"), hashed("b")).alias("smaller")
     return (
-        moved.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+        edges.select(F.explode(F.array("a", "b")).alias("node"), smaller)
+        .groupBy("node")
+        .agg(F.min("smaller").id.alias("label"))
     )
-
-
-def _follow(
-    df: DataFrame,
-    column: str,
-    labels: DataFrame,
-    size: Size | None = None,
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, keeping those that have none."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = lookup_join(df, lookup, [column], "left", lookup_size=size, key_source=key_source)
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 
-from evenkeel.functions.ordering import SortKey
+from evenkeel.functions.ordering import SortKey, sort_keys
 from evenkeel.functions.skew import TREATMENT_RATIO
-from evenkeel.operators.aggregation import aggregate, salted_aggregate
+from evenkeel.operators.aggregation import aggregate, salted_aggregate, without_merge_rule
 from evenkeel.operators.joins import lookup_join, plain_join
 from evenkeel.operators.measures import Measure
 from evenkeel.operators.profiling import count_statistics, key_counts, top_key
@@ -53,14 +53,21 @@ class SkewHandler:
         return known.get(operation, self.split_hottest_key)(df, **request)
 
     def aggregation(
-        self, df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
+        self, df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure | Column]
     ) -> Outcome:
+        """Group by ``keys``. Spark's own aggregates are accepted, but cannot be salted."""
         ratio = _statistics(df, keys).skew_ratio
-        if self._decide("aggregation", keys, ratio):
-            return Outcome(salted_aggregate(df, keys, measures, self.salts), ratio, True)
-        return Outcome(aggregate(df, keys, measures), ratio, False)
-
-    def join(self, df: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> Outcome:
+        skewed = self._decide("aggregation", keys, ratio)
+        if skewed and (names := without_merge_rule(measures)):
+            log.warning("no merge rule for %s; aggregating without salt", ", ".join(names))
+        elif skewed:
+            return Outcome(salted_aggregate(df, keys, measures, self.salts), ratio, skewed)
+        return Outcome(aggregate(df, keys, measures), ratio, skewed)
+
+    def join(
+        self, df: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+    ) -> Outcome:
+        """Join with ``other``, which under skew is broadcast if small and salted if not."""
         ratio = _statistics(df, on).skew_ratio
         skewed = self._decide("join", on, ratio)
         return Outcome((lookup_join if skewed else plain_join)(df, other, on, how), ratio, skewed)
@@ -70,13 +77,21 @@ class SkewHandler:
         df: DataFrame,
         partition_by: Sequence[str],
         order_by: Sequence[SortKey | str],
-        calculation: Calculation,
+        calculation: Calculation | Column,
         result: str = "window_result",
     ) -> Outcome:
+        """Add ``result``. Spark's own window functions are accepted, but need whole groups."""
         ratio = _statistics(df, partition_by).skew_ratio
         skewed = self._decide("window", partition_by, ratio, must_exceed=True)
-        rows = with_windows(df, partition_by, order_by, {result: calculation}, split_hot_groups=skewed)
-        return Outcome(rows, ratio, skewed)
+        if isinstance(calculation, Calculation):
+            wanted = {result: calculation}
+            rows = with_windows(df, partition_by, order_by, wanted, split_hot_groups=skewed)
+            return Outcome(rows, ratio, skewed)
+        if skewed:
+            log.warning("%s cannot be split, so each group takes a single task", calculation)
+        order = [key.sort_column() for key in sort_keys(order_by)]
+        whole_group = Window.partitionBy(*partition_by).orderBy(*order)
+        return Outcome(df.withColumn(result, calculation.over(whole_group)), ratio, skewed)
 
     def split_hottest_key(self, df: DataFrame, key: str, stable_order: bool = False) -> Outcome:
         """Add ``salt`` and ``salted_key``, splitting the most frequent key if it is skewed."""

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.salts import row_salt
+from evenkeel.functions.salts import key_hash, row_salt
 from evenkeel.functions.values import all_of
 from evenkeel.operators.sizing import Size, measure
 from evenkeel.operators.task_share import (
@@ -73,7 +73,7 @@ def salted_join(
     if sample is None:
         return plain_join(rows, lookup, on, how, null_safe=null_safe)
     grid = (
-        sample.rows.groupBy(key_hash(on).alias(_KEY_HASH))
+        sample.rows.groupBy(key_hash(rows.schema, on).alias(_KEY_HASH))
         .count()
         .where(F.col("count") > sample.per_share)
         .select(
@@ -139,8 +139,8 @@ def narrow_to_keys(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> Data
     row_count = other.count()
     if not Size(row_count, 8 * row_count).fits_broadcast(rows.sparkSession):
         return rows
-    hashes = F.broadcast(other.select(key_hash(on).alias(_KEY_HASH)))
-    return rows.join(hashes, key_hash(on) == F.col(_KEY_HASH), "left_semi")
+    hashes = F.broadcast(other.select(key_hash(other.schema, on).alias(_KEY_HASH)))
+    return rows.join(hashes, key_hash(rows.schema, on) == F.col(_KEY_HASH), "left_semi")
 
 
 def join_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -158,15 +158,10 @@ def join_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     )
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """Eight bytes that stand for a key of any length. A collision only splits a key needlessly."""
-    return F.xxhash64(*keys)
-
-
 def heavy_key_hashes(
     left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int
 ) -> list[int]:
-    """The :func:`key_hash` of each key that is more than one task's share of an inner join."""
+    """The hash of each key that is more than one task's share of an inner join."""
     grid = _balanced_grid(left, right, on, min(tasks, MAX_HOT_KEYS))
     return [row[_KEY_HASH] for row in grid.collect()]
 
@@ -178,7 +173,8 @@ def _balanced_grid(left: DataFrame, right: DataFrame, on: Sequence[str], tasks:
     in proportion to the sides' rows.
     """
     m, n = F.col("left_rows").cast("double"), F.col("right_rows").cast("double")
-    hashes = [_keyed(side, on).select(key_hash(on).alias(_KEY_HASH)) for side in (left, right)]
+    hashed = key_hash(left.schema, on).alias(_KEY_HASH)
+    hashes = [_keyed(side, on).select(hashed) for side in (left, right)]
     keys = join_sizes(*hashes, [_KEY_HASH]).withColumn("work", m * n + m + n)
     fair_share = keys.select(F.sum("work") / tasks).scalar()
     shares = F.col("work") / F.greatest(fair_share, F.lit(MIN_HOT_ROWS.of(left.sparkSession)))
@@ -221,15 +217,18 @@ def _grid_join(
     return joined.drop(_LEFT, _RIGHT)
 
 
-def _spread(side: DataFrame, on: Sequence[str], grid: DataFrame, drawn: str, copied: str) -> DataFrame:
+def _spread(
+    side: DataFrame, on: Sequence[str], grid: DataFrame, drawn: str, copied: str
+) -> DataFrame:
     """Draw one of this side's salts and copy the row to all of the other side's.
 
     Any left row then meets any right row of its key in exactly one cell of the grid.
     """
+    own_salts = F.col(drawn)
     return (
-        side.withColumn(_KEY_HASH, key_hash(on))
+        side.withColumn(_KEY_HASH, key_hash(side.schema, on))
         .join(grid, _KEY_HASH, "left")
-        .withColumn(drawn, F.when(F.col(drawn) > 1, row_salt(side.schema, F.col(drawn))).otherwise(0))
+        .withColumn(drawn, F.when(own_salts > 1, row_salt(side.schema, own_salts)).otherwise(0))
         .withColumn(copied, F.explode(F.sequence(F.lit(0), F.coalesce(copied, F.lit(1)) - 1)))
         .drop(_KEY_HASH)
     )

@@ -50,7 +50,9 @@ def maximum(value: ColumnOrName) -> Measure:
 def mean(value: ColumnOrName) -> Measure:
     value = as_column(value).cast("double")
     partial = F.struct(F.sum(value).alias("total"), F.count(value).alias("n"))
-    return Measure(F.avg(value), partial, lambda part: F.try_divide(F.sum(part.total), F.sum(part.n)))
+    return Measure(
+        F.avg(value), partial, lambda part: F.try_divide(F.sum(part.total), F.sum(part.n))
+    )
 
 
 def stddev(value: ColumnOrName) -> Measure:

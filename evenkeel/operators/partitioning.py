@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -89,13 +90,34 @@ def frequency_bins(df: DataFrame, key: str, bins: int = 100) -> DataFrame:
 
 
 def repartition_by_frequency(df: DataFrame, key: str, bins: int = 100) -> DataFrame:
-    """Add each row's ``bin_id`` from :func:`frequency_bins` and give every bin a partition.
+    """Add each row's ``bin_id`` from :func:`frequency_bins` and give every bin its own partition.
 
-    Keys stay whole, so a hot key fills a partition alone; :func:`spread_evenly` splits keys.
+    A key stays whole unless it fills a bin more than once by itself. Its bin then gets as many
+    partitions as it needs, and the key is spread over them.
     """
-    assigned = materialize(frequency_bins(df, key, bins).select(key, "bin_id"), "key-bins")
-    last_bin = assigned.agg(F.max("bin_id")).first()[0] or 0
-    return lookup_join(df, assigned, [key], null_safe=True).repartitionById(last_bin + 1, "bin_id")
+    assigned = materialize(frequency_bins(df, key, bins), "key-bins")
+    bin_sizes = assigned.select("bin_id", "bin_rows").distinct().toArrow().sort_by("bin_id")
+    bin_rows = bin_sizes["bin_rows"].to_pylist()
+    quota = _quota(sum(bin_rows), bins)
+    spans = [max(1, rows // quota) for rows in bin_rows]
+    starts = list(accumulate(spans, initial=0))
+    places = assigned.select(
+        key,
+        "bin_id",
+        F.get(_longs(starts), "bin_id").alias("_partition"),
+        F.when(F.col("row_count") > quota, F.get(_longs(spans), "bin_id")).alias("_span"),
+    )
+    offset = F.coalesce(row_salt(df.schema, F.col("_span")), F.lit(0))
+    return (
+        lookup_join(df, places, [key], null_safe=True)
+        .withColumn("_partition", (F.col("_partition") + offset).cast("int"))
+        .repartitionById(max(1, starts[-1]), "_partition")
+        .drop("_partition", "_span")
+    )
+
+
+def _quota(all_rows: int, bins: int) -> int:
+    return max(1, all_rows // bins)
 
 
 def _pack(key_sizes: np.ndarray, key_counts: np.ndarray, bins: int) -> tuple[list[int], list[int]]:
@@ -103,7 +125,7 @@ def _pack(key_sizes: np.ndarray, key_counts: np.ndarray, bins: int) -> tuple[lis
     rows_through = np.cumsum(key_sizes * key_counts)
     keys_through = np.cumsum(key_counts)
     all_rows = int(rows_through[-1]) if len(rows_through) else 0
-    quota = max(1, all_rows // bins)
+    quota = _quota(all_rows, bins)
     last_positions, bin_rows, packed = [], [], 0
     while packed < all_rows:
         goal = min(packed + quota, all_rows)
@@ -117,7 +139,7 @@ def _pack(key_sizes: np.ndarray, key_counts: np.ndarray, bins: int) -> tuple[lis
 
 
 def _longs(values: list[int]) -> Column:
-    return F.lit(values).cast("array<bigint>")
+    return F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>")
 
 
 def _with_empty_partitions(per_partition: DataFrame, partitions: int) -> DataFrame:

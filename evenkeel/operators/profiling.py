@@ -24,7 +24,8 @@ def key_frequency(df: DataFrame, key: str) -> DataFrame:
     """Every key with ``row_count``, ``row_share`` and ``position``, most frequent first."""
     counts = materialize(key_counts(df, [key]), "key-counts")
     all_rows = counts.select(F.sum("row_count")).scalar()
-    ranked = windows.with_windows(counts, [], _by_frequency(key), {"position": windows.row_number()})
+    position = {"position": windows.row_number()}
+    ranked = windows.with_windows(counts, [], _by_frequency(key), position)
     row_share = (F.col("row_count") / all_rows).alias("row_share")
     return ranked.select(key, "row_count", row_share, "position").orderBy("position")
 
@@ -36,17 +37,6 @@ def most_frequent(counts: DataFrame, key: str, limit: int = 20) -> DataFrame:
     return counts.orderBy(*order).limit(limit).select(position, key, "row_count")
 
 
-def top_per_group(
-    df: DataFrame, group_by: Sequence[str], order_by: Sequence[SortKey], limit: int
-) -> DataFrame:
-    """The first ``limit`` rows of each group, with their ``position``.
-
-    Spark applies the limit in every task before the shuffle, so a hot group arrives cut down.
-    """
-    order = Window.partitionBy(*group_by).orderBy(*(key.sort_column() for key in order_by))
-    return df.withColumn("position", F.row_number().over(order)).where(F.col("position") <= limit)
-
-
 def count_statistics(counts: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
     """Summarise :func:`key_counts` in one row, or in one row per value of ``by``."""
     return (

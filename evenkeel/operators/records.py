@@ -1,4 +1,4 @@
-"""Pick, from several records of a key, the one that is in force."""
+"""Pick from the rows of a key: the latest, the first few, or the one in force on a day."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenkeel.functions.ordering import SortKey
+
 
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], *summaries: Column
@@ -23,6 +25,22 @@ def latest_per_key(
     return found.select(*df.columns, *(name for name in found.columns if name not in df.columns))
 
 
+def top_per_group(
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[SortKey],
+    limit: int,
+    position: str = "position",
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered in the column ``position``.
+
+    Spark applies a limit of up to 1000 in every task before the shuffle, so a hot group arrives
+    cut down.
+    """
+    order = Window.partitionBy(*group_by).orderBy(*(key.sort_column() for key in order_by))
+    return df.withColumn(position, F.row_number().over(order)).where(F.col(position) <= limit)
+
+
 def as_of_join(
     events: DataFrame, records: DataFrame, key: str, event_day: str, record_day: str
 ) -> DataFrame:

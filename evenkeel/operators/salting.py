@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.salts import require_salts, row_hash, salted_key
 from evenkeel.functions.values import is_among
 from evenkeel.operators.joins import lookup_join
-from evenkeel.sources.workspace import materialize
+from evenkeel.operators.sizing import materialize_measured
 
 
 def with_even_draw(
@@ -24,7 +24,8 @@ def with_even_draw(
     """
     if not stable_order:
         df = df.sortWithinPartitions(row_hash(df.schema))
-    return df.withColumn(name, F.pmod(F.xxhash64(F.monotonically_increasing_id()), choices).cast("int"))
+    draw = F.pmod(F.xxhash64(F.monotonically_increasing_id()), choices)
+    return df.withColumn(name, draw.cast("int"))
 
 
 def salt_hot_keys(
@@ -53,9 +54,9 @@ def salt_by_size(
     )
     # Drawn before the join, which may shuffle the rows out of their stable order.
     drawn = with_even_draw(df, "_draw", F.lit(2**31 - 1), stable_order=stable_order)
-    ranges = materialize(ranges, "salt-ranges")
+    ranges, size = materialize_measured(ranges, "salt-ranges")
     return (
-        lookup_join(drawn, ranges, [key], "left", null_safe=True, key_source=df)
+        lookup_join(drawn, ranges, [key], "left", null_safe=True, lookup_size=size, key_source=df)
         .withColumn("salt_range", F.coalesce("salt_range", F.lit(1)))
         .withColumn("salt", F.col("_draw") % F.col("salt_range"))
         .withColumn("salted_key", salted_key(key))

@@ -6,12 +6,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evenkeel.functions.values import sum_or_zero
 from evenkeel.settings import BROADCAST_BYTES, BROADCAST_ROWS, MIB
+from evenkeel.sources.workspace import materialize
 
 # Bytes per value of the types that take fewer than eight.
 _NARROW_TYPES = {
@@ -39,8 +40,13 @@ class Size:
 
 def measure(df: DataFrame) -> Size:
     """Count the rows of ``df`` and the bytes of their values. Runs one job."""
-    row_bytes = sum(_value_bytes(df[field.name], field.dataType) for field in df.schema)
-    return Size(*df.agg(F.count("*"), sum_or_zero(row_bytes)).collect()[0])
+    return Size(*df.agg(*_rows_and_bytes(df)).collect()[0])
+
+
+def materialize_measured(df: DataFrame, label: str) -> tuple[DataFrame, Size]:
+    """Compute ``df`` once into the shared folder, measuring it on the way."""
+    size = Observation()
+    return materialize(df.observe(size, *_rows_and_bytes(df)), label), Size(**size.get)
 
 
 def column_sizes(df: DataFrame) -> DataFrame:
@@ -73,6 +79,11 @@ def cached_if_large(df: DataFrame, min_rows: int) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _rows_and_bytes(df: DataFrame) -> list[Column]:
+    row_bytes = sum(_value_bytes(df[field.name], field.dataType) for field in df.schema)
+    return [F.count("*").alias("rows"), sum_or_zero(row_bytes).alias("bytes")]
+
+
 def _value_bytes(value: Column, data_type: T.DataType) -> Column:
     """Text and bytes count their length, null as 0; fixed-width values count null or not."""
     zero = F.lit(0).cast("long")

@@ -1,34 +1,43 @@
 """Cut the hot groups of an ordered window into consecutive slices of bounded size.
 
-Cut points are rows of a planning sample. Every row of a hot group gets two numbers from them:
+Cut points are rows of a planning sample. Every row of a hot group gets three numbers from them:
 
-``SLICE``
-    How many cut points sort before the row.
+``HOT_GROUP``
+    Which of the hot groups it belongs to.
 ``RUN``
-    Which stretch of *order values* the row lies in. Even runs are a single order value that some
-    cut point has; their rows are all peers and may span many slices. Odd runs are the values in
+    Which stretch of *order values* it lies in. Even runs are a single order value that some cut
+    point has; their rows are all peers and may span many slices. Odd runs are the values in
     between, and always lie in one slice. So peers never straddle two runs.
+``SLICE``
+    Its slice. No two groups share a number, and within a group the numbers ascend in window order.
+
+With the cut points 5, 5 and 9, the values 1 2 | 5 5 | 5 5 | 5 | 7 8 | 9 | 12 fall into the runs
+1, 2, 2, 2, 3, 4 and 5, and into seven slices.
 
-Sorting a group by (``RUN``, ``SLICE``) agrees with its window order.
+In all other groups ``HOT_GROUP`` is null and ``SLICE`` is a negative hash of the group's key,
+which is quicker to sort by than the key itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.ordering import SortKey, sort_tuple
+from evenkeel.functions.salts import key_hash
 from evenkeel.operators.joins import plain_join
 from evenkeel.operators.task_share import PlanningSample, planning_sample
 from evenkeel.sources.workspace import materialize
 
-IS_HOT, RUN, SLICE = "_is_hot", "_run", "_slice"
+HOT_GROUP, RUN, SLICE = "_hot_group", "_run", "_slice"
 
-_PLACE, _DRAW, _CUTS = "_place", "_draw", "_cuts"
+_PLACE, _DRAW, _CUTS, _CUTS_BEFORE = "_place", "_draw", "_cuts", "_cuts_before"
 _DRAW_SEED = 7_919_000
+_SIGN_BIT = -(2**63)
 
 
 def slice_hot_groups(
@@ -37,10 +46,7 @@ def slice_hot_groups(
     order_by: Sequence[SortKey],
     tie_break: Sequence[SortKey],
 ) -> DataFrame | None:
-    """Add ``IS_HOT``, ``RUN`` and ``SLICE`` to ``df``; ``None`` if it has no hot group.
-
-    ``RUN`` and ``SLICE`` are constant in groups that are not hot.
-    """
+    """Add ``HOT_GROUP``, ``RUN`` and ``SLICE`` to ``df``; ``None`` if it has no hot group."""
     peers = sort_tuple(df.schema, order_by).alias("peers")
     ties = sort_tuple(df.schema, tie_break).alias("ties")
     sample = planning_sample(df)
@@ -57,16 +63,16 @@ def slice_hot_groups(
         # pass over the rows, and every retried task, puts a row into the same slice.
         df, draw = materialize(df.withColumn(_DRAW, F.rand()), "drawn-rows"), F.col(_DRAW)
 
-    cuts = df.sparkSession.createDataFrame(groups).select(*partition_by, _CUTS)
+    place = F.when(F.isnotnull(HOT_GROUP), F.struct(peers, ties, draw.alias("draw")))
+    rows = _with_cut_points(df, groups, partition_by).withColumn(_PLACE, place)
+    rows = _with_cuts_before(rows, most_cuts=pc.max(groups["_cut_count"]).as_py())
+    # Neither of the last two terms ever falls along the window order, so their sum tells all
+    # slices of a group apart.
+    slice_no = F.col(HOT_GROUP) * 2**32 + F.col(RUN) + F.col(_CUTS_BEFORE)
     if partition_by:
-        rows = plain_join(df, F.broadcast(cuts), partition_by, "left", null_safe=True)
-    else:
-        rows = df.withColumn(_CUTS, cuts.scalar())
-    rows = rows.withColumn(IS_HOT, F.isnotnull(_CUTS)).withColumn(
-        _PLACE, F.when(F.col(IS_HOT), F.struct(peers, ties, draw.alias("draw")))
-    )
-    rows = _with_slice(rows, most_cuts=pc.max(groups["_cut_count"]).as_py())
-    return rows.withColumn(RUN, _run()).drop(_CUTS, _PLACE, _DRAW)
+        slice_no = F.coalesce(slice_no, key_hash(df.schema, partition_by).bitwiseOR(_SIGN_BIT))
+    rows = rows.withColumn(RUN, _run()).withColumn(SLICE, slice_no)
+    return rows.drop(_CUTS, _CUTS_BEFORE, _PLACE, _DRAW)
 
 
 def in_single_value_run() -> Column:
@@ -97,25 +103,33 @@ def _cut_points(sample: PlanningSample, partition_by: Sequence[str], place: Colu
     )
 
 
-def _with_slice(rows: DataFrame, most_cuts: int) -> DataFrame:
-    """Binary search in the cut points, one projection per step.
+def _with_cut_points(df: DataFrame, groups: pa.Table, partition_by: Sequence[str]) -> DataFrame:
+    numbered = groups.append_column(HOT_GROUP, pa.array(range(groups.num_rows), pa.int64()))
+    cuts = df.sparkSession.createDataFrame(numbered.select([*partition_by, HOT_GROUP, _CUTS]))
+    if partition_by:
+        return plain_join(df, F.broadcast(cuts), partition_by, "left", null_safe=True)
+    return df.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+
+
+def _with_cuts_before(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Count the cut points that sort before each row by binary search, one projection per step.
 
     A higher-order function would leave generated code and copy the whole array into every row.
     """
-    found = F.col(SLICE)
-    rows = rows.withColumn(SLICE, F.lit(0))
+    rows = rows.withColumn(_CUTS_BEFORE, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
-        further = found + 2**power
-        is_past = F.get(_CUTS, further - 1).place < F.col(_PLACE)
-        rows = rows.withColumn(SLICE, F.when(is_past, further).otherwise(found))
+        further = f"{_CUTS_BEFORE} + {2**power}"
+        is_past = f"get({_CUTS}, {further} - 1).place < {_PLACE}"
+        rows = rows.withColumn(_CUTS_BEFORE, F.expr(f"if({is_past}, {further}, {_CUTS_BEFORE})"))
     return rows
 
 
 def _run() -> Column:
-    peers = F.col(_PLACE).peers
-    before, after = F.get(_CUTS, F.col(SLICE) - 1), F.get(_CUTS, F.col(SLICE))
-    return (
-        F.when(after.place.peers == peers, 2 * after.value_no)
-        .when(before.place.peers == peers, 2 * before.value_no)
-        .otherwise(2 * F.coalesce(before.value_no, F.lit(0)) + 1)
+    before, after = f"get({_CUTS}, {_CUTS_BEFORE} - 1)", f"get({_CUTS}, {_CUTS_BEFORE})"
+    return F.expr(
+        f"""CASE {_PLACE}.peers
+            WHEN {after}.place.peers THEN 2 * {after}.value_no
+            WHEN {before}.place.peers THEN 2 * {before}.value_no
+            ELSE 2 * coalesce({before}.value_no, 0) + 1
+        END"""
     )

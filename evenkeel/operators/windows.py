@@ -14,80 +14,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.ordering import SortKey, sort_keys, sort_tuple
-from evenkeel.functions.values import ColumnOrName, as_column
+from evenkeel.functions.ordering import SortKey, sort_keys
+from evenkeel.functions.values import ColumnOrName, as_column, sum_of
 from evenkeel.operators.aggregation import aggregate
-from evenkeel.operators.joins import lookup_join, plain_join
+from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.measures import Measure
-from evenkeel.operators.slicing import IS_HOT, RUN, SLICE, in_single_value_run, slice_hot_groups
-from evenkeel.sources.workspace import materialize
-
-_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
-
-
-class Frame:
-    """What a calculation can see: the rows of its own slice, and summaries of the other slices.
-
-    Attributes:
-        is_sliced: Whether any group was cut. If not, every slice is a whole group.
-        by_row: The own slice, ordered down to the tie-breakers.
-        by_value: The own slice, ordered by the order columns alone, so that peers tie.
-        slices: The summaries of a group in slice order.
-        runs: The same summaries, with the slices that share an order value tying.
-        order_value: A row's order columns as one comparable value.
-        place: Its order columns and tie-breakers as one comparable value.
-    """
-
-    def __init__(
-        self,
-        df: DataFrame,
-        partition_by: Sequence[str],
-        order_by: Sequence[SortKey],
-        tie_break: Sequence[SortKey],
-        is_sliced: bool,
-    ):
-        self._df = df
-        self.is_sliced = is_sliced
-        self._slice_keys = [RUN, SLICE, *partition_by] if is_sliced else [*partition_by]
-        self._summaries: dict[str, Column] = {}
-        self._carries: dict[str, Column] = {}
-        own_slice = Window.partitionBy(*self._slice_keys)
-        self.by_row = own_slice.orderBy(*(key.sort_column() for key in [*order_by, *tie_break]))
-        self.by_value = own_slice.orderBy(*(key.sort_column() for key in order_by))
-        self.slices = Window.partitionBy(*partition_by).orderBy(RUN, SLICE)
-        self.runs = Window.partitionBy(*partition_by).orderBy(RUN)
-        self.order_value = sort_tuple(df.schema, order_by)
-        self.place = sort_tuple(df.schema, [*order_by, *tie_break])
-
-    def carry(self, summary: Column, combine: Callable[[Column], Column]) -> Column:
-        """Aggregate each slice to ``summary`` and ``combine`` those with a window function.
-
-        Returns the combined value for the row's slice, which is null in a group that is not hot.
-        """
-        if not self.is_sliced:
-            return F.lit(None)
-        name = f"_carry_{len(self._carries)}"
-        self._summaries[name] = summary
-        self._carries[name] = combine(F.col(name))
-        return F.col(name)
-
-    def carry_sum(self, summary: Column, over: WindowSpec) -> Column:
-        return self.carry(summary, lambda summaries: F.sum(summaries).over(over))
-
-    def rows_with_carries(self) -> DataFrame:
-        """The rows joined with what was asked of :meth:`carry`: a few rows per cut point."""
-        if not self._carries:
-            return self._df
-        carries = (
-            self._df.where(IS_HOT)
-            .groupBy(*self._slice_keys)
-            .agg(*(summary.alias(name) for name, summary in self._summaries.items()))
-            .withColumns(self._carries)
-        )
-        return plain_join(self._df, F.broadcast(carries), self._slice_keys, "left", null_safe=True)
+from evenkeel.operators.sizing import materialize_measured
+from evenkeel.operators.slicing import in_single_value_run, slice_hot_groups
+from evenkeel.operators.window_frame import START, Frame
 
 
 @dataclass(frozen=True)
@@ -96,13 +33,11 @@ class Calculation:
 
     Attributes:
         build: Makes the result column.
-        needs_row_order: It tells peers apart, and so needs the longer of the two sorts.
         reads: Columns that it reads from other rows. They become the last tie-breakers, so that
             a slice and its summary agree on which of several tied rows comes first.
     """
 
     build: Callable[[Frame], Column]
-    needs_row_order: bool = False
     reads: tuple[str, ...] = ()
 
 
@@ -122,7 +57,7 @@ def with_windows(
 
     Args:
         order_by: Rows equal in these columns are peers: they share ranks and running totals.
-        tie_break: Orders peers for row numbers, tiles and neighbours.
+        tie_break: Orders peers for row numbers, tiles, first values and neighbours.
         split_hot_groups: Pass false if the groups are known to be small, to skip the planning.
     """
     if not order_by:
@@ -137,28 +72,25 @@ def with_windows(
     ties += sort_keys(sorted(reads - sorted_names))
 
     sliced = slice_hot_groups(df, partition_by, order, ties) if split_hot_groups else None
-    frame = Frame(df if sliced is None else sliced, partition_by, order, ties, sliced is not None)
-    # With the longer sort first, Spark finds the rows already in order for the shorter one.
-    names = sorted(calculations, key=lambda name: not calculations[name].needs_row_order)
-    results = {name: calculations[name].build(frame) for name in names}
-    kept = [name for name in df.columns if name not in calculations]
-    return frame.rows_with_carries().withColumns(results).select(*kept, *calculations)
+    frame = Frame(df if sliced is None else sliced, partition_by, order, ties)
+    results = [calculation.build(frame).alias(name) for name, calculation in calculations.items()]
+    return frame.rows().select(*(name for name in df.columns if name not in calculations), *results)
 
 
 def with_group_measures(
-    df: DataFrame, partition_by: Sequence[str], measures: Mapping[str, Measure]
+    df: DataFrame, partition_by: Sequence[str], measures: Mapping[str, Measure | Column]
 ) -> DataFrame:
     """Give every row aggregates over its whole group, without sorting or gathering any group."""
-    per_group = materialize(aggregate(df, partition_by, measures), "group-measures")
-    return lookup_join(df, per_group, partition_by, null_safe=True)
+    per_group, size = materialize_measured(aggregate(df, partition_by, measures), "group-measures")
+    return lookup_join(df, per_group, partition_by, null_safe=True, lookup_size=size)
 
 
 def row_number() -> Calculation:
-    return Calculation(_row_number, needs_row_order=True)
+    return Calculation(lambda frame: frame.row_number)
 
 
 def rank() -> Calculation:
-    return Calculation(_rank)
+    return Calculation(lambda frame: frame.rank)
 
 
 def dense_rank() -> Calculation:
@@ -166,21 +98,21 @@ def dense_rank() -> Calculation:
         # Count one value per earlier run plus the further values of each slice: the slices of a
         # single-value run add nothing, however many they are.
         def values_before(values: Column) -> Column:
-            further = F.sum(values - 1).over(frame.runs.rangeBetween(_START, -1))
+            further = F.sum(values - 1).over(frame.runs.rangeBetween(START, -1))
             return further + F.dense_rank().over(frame.runs) - 1
 
         before = frame.carry(F.count_distinct(frame.order_value), values_before)
-        return _plus(before, F.dense_rank().over(frame.by_value).cast("long"))
+        return sum_of(before, frame.by_value(F.dense_rank()).cast("long"))
 
     return Calculation(build)
 
 
 def percent_rank() -> Calculation:
-    return Calculation(lambda frame: (_rank(frame) - 1) / F.greatest(_size(frame) - 1, F.lit(1)))
+    return Calculation(lambda frame: (frame.rank - 1) / F.greatest(frame.group_size - 1, F.lit(1)))
 
 
 def cume_dist() -> Calculation:
-    return Calculation(lambda frame: running_count().build(frame) / _size(frame))
+    return Calculation(lambda frame: running_count().build(frame) / frame.group_size)
 
 
 def ntile(tiles: int) -> Calculation:
@@ -189,20 +121,20 @@ def ntile(tiles: int) -> Calculation:
         raise ValueError(f"the number of tiles must be at least 1, not {tiles}")
 
     def build(frame: Frame) -> Column:
-        index, size = _row_number(frame) - 1, _size(frame)
+        index, size = frame.row_number - 1, frame.group_size
         short, long_tiles = _whole_part(size, F.lit(tiles)), size % tiles
         tile = F.when(index < long_tiles * (short + 1), _whole_part(index, short + 1))
         return (tile.otherwise(_whole_part(index - long_tiles, short)) + 1).cast("int")
 
-    return Calculation(build, needs_row_order=True)
+    return Calculation(build)
 
 
 def running_sum(value: ColumnOrName) -> Calculation:
-    return _running(F.sum(value), F.sum, _plus)
+    return _running(F.sum(value), F.sum, sum_of)
 
 
 def running_count(value: ColumnOrName = "*") -> Calculation:
-    return _running(F.count(value), F.sum, _plus)
+    return _running(F.count(value), F.sum, sum_of)
 
 
 def running_min(value: ColumnOrName) -> Calculation:
@@ -218,29 +150,28 @@ def running_mean(value: ColumnOrName) -> Calculation:
     return Calculation(lambda frame: F.try_divide(total.build(frame), count.build(frame)))
 
 
-def lag(column: str) -> Calculation:
-    """The previous row's value; null in the group's first row."""
-    return _neighbour(column, F.lag, facing_edge=F.max)
-
-
-def lead(column: str) -> Calculation:
-    """The next row's value; null in the group's last row."""
-    return _neighbour(column, F.lead, facing_edge=F.min)
+def first_value(column: str) -> Calculation:
+    """The value, null or not, of the group's first row."""
 
+    def build(frame: Frame) -> Column:
+        own = frame.by_row(F.first(column))
+        if not frame.is_sliced:
+            return own
+        first_of_slice = F.min(_placed(frame, column))
+        first_of_group = frame.carry(first_of_slice, lambda rows: F.first(rows).over(frame.slices))
+        return F.when(first_of_group.isNull(), own).otherwise(first_of_group.value)
 
-def _row_number(frame: Frame) -> Column:
-    before = frame.carry_sum(F.count("*"), frame.slices.rowsBetween(_START, -1))
-    return _plus(before, F.row_number().over(frame.by_row).cast("long"))
+    return Calculation(build, reads=(column,))
 
 
-def _rank(frame: Frame) -> Column:
-    before = frame.carry_sum(F.count("*"), frame.runs.rangeBetween(_START, -1))
-    return _plus(before, F.rank().over(frame.by_value).cast("long"))
+def lag(column: str, offset: int = 1) -> Calculation:
+    """The value ``offset`` rows earlier; null where the group has no such row."""
+    return _neighbour(column, offset, earlier=True)
 
 
-def _size(frame: Frame) -> Column:
-    hot_size = frame.carry_sum(F.count("*"), frame.runs.rowsBetween(_START, _END))
-    return F.coalesce(hot_size, F.count("*").over(frame.by_value.rowsBetween(_START, _END)))
+def lead(column: str, offset: int = 1) -> Calculation:
+    """The value ``offset`` rows later; null where the group has no such row."""
+    return _neighbour(column, offset, earlier=False)
 
 
 def _running(
@@ -251,33 +182,51 @@ def _running(
     """An aggregate over all earlier rows and the row's peers."""
 
     def build(frame: Frame) -> Column:
-        def up_to(end: int) -> Column:
-            span = frame.runs.rangeBetween(_START, end)
-            return frame.carry(summary, lambda summaries: merge(summaries).over(span))
-
-        own = summary.over(frame.by_value)
+        def other_slices(summaries: Column) -> Column:
+            before = merge(summaries).over(frame.runs.rangeBetween(START, -1))
+            with_peers = merge(summaries).over(frame.runs)
+            is_whole = in_single_value_run()
+            value = F.when(is_whole, with_peers).otherwise(before)
+            return F.struct(is_whole.alias("is_whole"), value.alias("value"))
+
+        own = frame.by_value(summary)
         if not frame.is_sliced:
             return own
-        return F.when(in_single_value_run(), up_to(0)).otherwise(combine(up_to(-1), own))
+        carried = frame.carry(summary, other_slices)
+        return F.when(carried.is_whole, carried.value).otherwise(combine(carried.value, own))
 
     return Calculation(build)
 
 
-def _neighbour(
-    column: str, shift: Callable[[Column], Column], facing_edge: Callable[[Column], Column]
-) -> Calculation:
+def _neighbour(column: str, offset: int, earlier: bool) -> Calculation:
+    if offset < 1:
+        raise ValueError(f"the offset must be at least 1, not {offset}")
+    shift, facing_edge = (F.lag, F.max) if earlier else (F.lead, F.min)
+
+    def across_the_edge(frame: Frame) -> Column:
+        if offset == 1:
+            # A single row can be found in the same pass as the other summaries.
+            edge = facing_edge(_placed(frame, column))
+            return frame.carry(edge, lambda edges: shift(edges.value).over(frame.slices))
+        rows_to_edge = frame.by_row(F.row_number()) - 1
+        if not earlier:
+            rows_to_edge = frame.by_value(F.count("*"), whole_slice=True) - 1 - rows_to_edge
+        beyond = frame.carry_neighbours(column, offset, earlier=earlier)
+        return F.get(beyond, (offset - 1 - rows_to_edge).cast("int"))
+
     def build(frame: Frame) -> Column:
-        edge = facing_edge(F.struct(frame.place.alias("place"), F.col(column).alias("value")))
-        across = frame.carry(edge, lambda edges: shift(edges.value).over(frame.slices))
-        is_inside = shift(F.lit(True)).over(frame.by_row)
-        return F.when(is_inside, shift(F.col(column)).over(frame.by_row)).otherwise(across)
+        own = frame.by_row(shift(column, offset))
+        if not frame.is_sliced:
+            return own
+        is_inside = frame.by_row(shift(F.lit(True), offset))
+        return F.when(is_inside, own).otherwise(across_the_edge(frame))
 
-    return Calculation(build, needs_row_order=True, reads=(column,))
+    return Calculation(build, reads=(column,))
 
 
-def _plus(carried: Column, own: Column) -> Column:
-    """A sum that skips a null side, as the ``sum`` aggregate does."""
-    return F.coalesce(carried + own, own, carried)
+def _placed(frame: Frame, column: str) -> Column:
+    """A row's ``value`` in a struct that sorts as the row does."""
+    return F.struct(frame.place.alias("place"), F.col(column).alias("value"))
 
 
 def _whole_part(dividend: Column, divisor: Column) -> Column:

@@ -10,7 +10,6 @@ from evenkeel.functions.values import ascii_lower
 from evenkeel.operators import measures
 from evenkeel.operators.components import connected_components
 from evenkeel.operators.dimensions import CurrentRecords, VersionedRecords
-from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.windows import with_group_measures
 from evenkeel.plans.feeds.maintenance import apply_deliveries, latest_records
 from evenkeel.sources.schemas import CUSTOMER
@@ -49,12 +48,10 @@ def cluster_duplicates(customers: DataFrame) -> DataFrame:
         F.when(digits.rlike("[1-9]"), F.concat(F.lit("p"), digits)).alias("b"),
     )
     contacts = materialize(contacts, "customer-contacts")
-    own_node = F.coalesce("a", "b", F.concat(F.lit("c"), "customer_id")).alias("node")
-    members = lookup_join(
-        contacts.select("customer_id", own_node), connected_components(contacts), ["node"], "left"
-    ).select("customer_id", F.coalesce("component", "node").alias("component"))
+    own_node = F.coalesce("a", "b", F.concat(F.lit("c"), "customer_id")).alias("component")
+    members = contacts.select("customer_id", own_node)
+    members = materialize(connected_components(contacts).relabel(members, "component"), "members")
     per_cluster = {"cluster_id": measures.minimum("customer_id"), "cluster_size": measures.count()}
-    members = materialize(members, "cluster-members")
     return with_group_measures(members, ["component"], per_cluster).drop("component")
 
 

@@ -11,6 +11,7 @@ from evenkeel.functions.skew import TREATMENT_RATIO, alert_level, severity
 from evenkeel.operators import profiling
 from evenkeel.operators.joins import join_sizes, plain_join
 from evenkeel.operators.partitioning import key_placement, partition_sizes
+from evenkeel.operators.records import top_per_group
 from evenkeel.operators.sizing import column_sizes
 from evenkeel.reporting import show
 from evenkeel.sources.tables import read_all_orders, read_orders, read_table
@@ -52,8 +53,9 @@ def daily_skew(orders: DataFrame) -> DataFrame:
 def forecast_next_day(daily_counts: DataFrame, key: str) -> DataFrame:
     """Extend each key's least-squares line through its daily counts by one day.
 
-    With days numbered 0 to n - 1, the line's value on day n is (6 Σxy - 2 (n - 1) Σy) / (n (n - 1)).
-    Days without rows add nothing to either sum, so they never have to be generated.
+    With days x from 0 to n - 1 and counts y, the line's value on day n is
+    (6 Σxy - 2 (n - 1) Σy) / (n (n - 1)). Days without rows add nothing to either sum, so they
+    never have to be generated.
     """
     first_day, last_day = daily_counts.agg(F.min("order_day"), F.max("order_day")).collect()[0]
     days = (last_day - first_day).days + 1 if first_day else 1
@@ -124,7 +126,7 @@ def top_customers_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("order_count"), F.sum("amount").alias("total_amount")
     )
     busiest_first = [desc("order_count"), asc("customer_id", nulls_last=True)]
-    top = profiling.top_per_group(per_customer, ["partition_key"], busiest_first, limit=20)
+    top = top_per_group(per_customer, ["partition_key"], busiest_first, limit=20)
     outlet_rows = profiling.key_counts(orders, ["partition_key"])
     return plain_join(top, outlet_rows, ["partition_key"], null_safe=True).select(
         "partition_key",
@@ -138,7 +140,8 @@ def top_customers_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_size_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that joining orders and return lines on product would give, without joining."""
-    returned = read_table(spark, data_dir, "return_lines").withColumnRenamed("product_id", "product")
+    lines = read_table(spark, data_dir, "return_lines")
+    returned = lines.withColumnRenamed("product_id", "product")
     sizes = (
         join_sizes(read_orders(spark, data_dir), returned, ["product"])
         .withColumn("joined_rows", F.col("left_rows") * F.col("right_rows"))

@@ -41,7 +41,7 @@ def frequency_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequency_bin_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders moved into one partition per frequency bin of their customer."""
+    """The orders partitioned by their customer's frequency bin, only oversized customers split."""
     return partitioning.repartition_by_frequency(read_orders(spark, data_dir), "customer_id", 100)
 
 

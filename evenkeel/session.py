@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line behind every column expression makes building plans much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

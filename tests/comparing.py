@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from evenkeel.settings import overridden
 from evenkeel.sources.schemas import TABLES
 
 
@@ -64,6 +66,13 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def partition_rows(df: DataFrame) -> list[int]:
+    """The rows in each non-empty partition, with none of them merged by adaptive execution."""
+    with overridden(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        ids = df.withColumn("_id", F.spark_partition_id()).toArrow()["_id"]
+    return ids.value_counts().field("counts").to_pylist()
+
+
 def stored_files(folder: Path) -> dict[Path, int]:
     """When each file below a folder was last changed."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -31,6 +31,5 @@ def local_session(folder: Path) -> SparkSession:
             "spark.sql.warehouse.dir": folder / "warehouse",
             "spark.sql.session.timeZone": "Europe/London",
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
