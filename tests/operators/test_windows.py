@@ -101,7 +101,8 @@ def test_row_numbers_stay_whole_when_tasks_are_retried(rows):
 
 
 def test_evenly_spread_groups_get_the_plain_plan(rows):
-    plan = plan_of(windows.with_windows(rows, ["id"], ["value"], {"rank": windows.rank()}))
+    rows = rows.withColumn("key", F.col("id") % 600)
+    plan = plan_of(windows.with_windows(rows, ["key"], ["value"], {"rank": windows.rank()}))
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
