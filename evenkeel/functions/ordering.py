@@ -76,7 +76,7 @@ def _mirrored(value: Column, data_type: T.DataType) -> list[Column]:
     if isinstance(data_type, T.TimestampType):
         return [F.bitwise_not(F.unix_micros(value))]
     if isinstance(data_type, T.TimestampNTZType):
-        return [F.timestamp_diff("MICROSECOND", value, F.lit("1970-01-01").cast(data_type))]
+        return [F.lit("1970-01-01").cast(data_type) - value]
     if data_type in (T.StringType(), T.BinaryType()):
         # The closing letter sorts after every hex digit, which puts "ab" before "a".
         mirrored = F.translate(F.hex(value), "0123456789ABCDEF", "FEDCBA9876543210")

@@ -38,7 +38,10 @@ def standing(key: ColumnOrName, count: ColumnOrName) -> Column:
     """
     key, count = as_column(key), as_column(count)
     return F.struct(
-        (-count).alias("rarity"), key.isNull().alias("unnamed"), key.alias("key"), count.alias("rows")
+        (-count).alias("rarity"),
+        key.isNull().alias("unnamed"),
+        key.alias("key"),
+        count.alias("rows"),
     )
 
 

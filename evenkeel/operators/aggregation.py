@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from evenkeel.functions.salts import task_salt
+from evenkeel.functions.salts import key_hash, task_salt
 from evenkeel.functions.values import is_among
 from evenkeel.operators.measures import Measure
 
@@ -29,6 +29,18 @@ def aggregate(
     return df.groupBy(*keys).agg(*columns)
 
 
+def sorted_aggregate(
+    df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure | Column]
+) -> DataFrame:
+    """:func:`aggregate` for measures that Spark computes by sorting, such as lists and sets.
+
+    A sort is quick only where the first eight bytes of the first key differ, which on a skewed key
+    they seldom do. Grouping by a hash of all keys first makes them differ.
+    """
+    hashed = df.withColumn("_hash", key_hash(df.schema, keys))
+    return aggregate(hashed, ["_hash", *keys], measures).drop("_hash")
+
+
 def salted_aggregate(
     df: DataFrame,
     keys: Sequence[str],

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.salts import key_hash, row_salt
@@ -158,9 +158,7 @@ def join_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     )
 
 
-def heavy_key_hashes(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int
-) -> list[int]:
+def heavy_key_hashes(left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
     """The hash of each key that is more than one task's share of an inner join."""
     grid = _balanced_grid(left, right, on, min(tasks, MAX_HOT_KEYS))
     return [row[_KEY_HASH] for row in grid.collect()]

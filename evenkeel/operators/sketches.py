@@ -47,7 +47,7 @@ def approx_hot_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.
         _sketch_columns(df, columns, top=math.ceil(1 / (cutoff - _COUNT_ERROR)), count_keys=False)
         .select("key_column", "row_count", F.inline("top"))
         .where(F.col("count") >= F.col("row_count") * cutoff)
-        .select("key_column", F.col("item").alias("key_value"), F.col("count").alias("estimated_count"))
+        .selectExpr("key_column", "item AS key_value", "count AS estimated_count")
     )
 
 

@@ -23,7 +23,7 @@ def small_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with its outlet's districts in force. The lookup is cut down before it is sent."""
+    """Every order with its outlet's districts in force. The lookup is filtered before it moves."""
     active = read_table(spark, data_dir, "key_lookup").where("active").drop("active")
     return many_to_many_join(read_orders(spark, data_dir), active, ["partition_key"])
 
@@ -66,7 +66,8 @@ def hot_key_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def salted_customer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer's delivery address, joined without broadcasting customers."""
     addresses = current_customers(spark, data_dir, "address1", "postcode", "city", "country")
-    return salted_join(read_orders(spark, data_dir), addresses.hint("merge"), ["customer_id"], "left")
+    orders = read_orders(spark, data_dir)
+    return salted_join(orders, addresses.hint("merge"), ["customer_id"], "left")
 
 
 def orders_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,9 @@ WINDOW by_amount AS (PARTITION BY partition_key ORDER BY amount),
     by_row AS (PARTITION BY partition_key ORDER BY amount, order_id NULLS LAST)
 """
 
-_DATED_AMOUNTS = f"(SELECT partition_key, {ORDER_DAY} AS order_day, order_id, amount FROM raw_orders)"
+_DATED_AMOUNTS = f"""(
+    SELECT partition_key, {ORDER_DAY} AS order_day, order_id, amount FROM raw_orders
+)"""
 
 RUNNING_TOTALS = f"""
 SELECT *, sum(amount) OVER so_far AS running_amount, count(*) OVER so_far AS running_count

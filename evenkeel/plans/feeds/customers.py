@@ -67,7 +67,8 @@ def customer_change_history(
 ) -> DataFrame:
     """Bring the versioned customer history up to date, delivery by delivery."""
     records = customer_records(read_checked(spark, data_dir, "customer_feed"))
-    return apply_deliveries(records, CUSTOMER_HISTORY, path or fresh_path(spark, "customer_history"))
+    path = path or fresh_path(spark, "customer_history")
+    return apply_deliveries(records, CUSTOMER_HISTORY, path)
 
 
 def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ class CurrentRollup:
 
     @staticmethod
     def _resolve(rows: DataFrame) -> DataFrame:
-        return merge_rollups(rows, F.max("last_batch_no").alias("last_batch_no"))
+        return merge_rollups(rows, last_batch_no=F.max("last_batch_no"))
 
 
 def order_rollup_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,15 +61,15 @@ def fault_counts(orders: DataFrame, delivery: str) -> DataFrame:
     """Per ``delivery``: its rows, those with each fault, and those that repeat another."""
     copies = F.col("count")
     faults = order_faults()
+    per_fault = [
+        sum_or_zero(F.when(faults[fault], copies)).alias(name)
+        for fault, name in _FAULT_COUNTS.items()
+    ]
     return (
         orders.groupBy(delivery, *ORDERS.names)
         .count()
         .groupBy(delivery)
-        .agg(
-            F.sum(copies).alias("row_count"),
-            *(sum_or_zero(F.when(faults[fault], copies)).alias(name) for fault, name in _FAULT_COUNTS.items()),
-            F.sum(copies - 1).alias("repeated_rows"),
-        )
+        .agg(F.sum(copies).alias("row_count"), *per_fault, F.sum(copies - 1).alias("repeated_rows"))
     )
 
 
@@ -78,13 +78,13 @@ def link_counts(children: DataFrame, parents: DataFrame) -> DataFrame:
 
     Both sides are counted per value in one aggregation, so no rows are joined.
     """
-    value, rows = F.col("value"), F.col("rows")
-    sides = children.withColumn("is_parent", F.lit(False)).union(parents.withColumn("is_parent", F.lit(True)))
+    value, rows, is_parent = F.col("value"), F.col("rows"), F.col("is_parent")
+    sides = children.select("*", F.lit(False)).union(parents.select("*", F.lit(True)))
     is_orphan = value.isNotNull() & ~F.col("has_parent")
     return (
         sides.toDF("value", "is_parent")
         .groupBy(value)
-        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("has_parent"))
+        .agg(F.count_if(~is_parent).alias("rows"), F.bool_or(is_parent).alias("has_parent"))
         .agg(
             sum_or_zero(rows).alias("child_rows"),
             sum_or_zero(F.when(value.isNull(), rows)).alias("null_rows"),

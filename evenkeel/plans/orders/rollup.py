@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.dates import iso_day
 from evenkeel.functions.salts import task_salt
 from evenkeel.operators import measures, windows
-from evenkeel.operators.aggregation import aggregate, split_hot
+from evenkeel.operators.aggregation import aggregate, sorted_aggregate, split_hot
 from evenkeel.reporting import log, reported, show
 from evenkeel.sources.tables import read_checked, read_orders
 from evenkeel.sources.workspace import materialize
@@ -29,16 +29,14 @@ def rollup(orders: DataFrame, hot_keys: Collection[str] = (), salts: int = 10) -
     partials = _single_order_rollups(orders)
     if hot_keys:
         hot, regular = split_hot(partials, "partition_key", hot_keys)
-        folded = hot.withColumn("salt", task_salt(salts)).groupBy(*GROUP, "salt").agg(*_merged())
-        partials = regular.unionByName(folded.drop("salt"))
+        folded = aggregate(hot.withColumn("salt", task_salt(salts)), [*GROUP, "salt"], _merged())
+        partials = regular.union(folded.select(*regular.columns))
     return merge_rollups(partials)
 
 
-def merge_rollups(rollups: DataFrame, *extra: Column) -> DataFrame:
+def merge_rollups(rollups: DataFrame, **extra: Column) -> DataFrame:
     """Fold rollup rows of the same group into one, with any ``extra`` aggregates at the end."""
-    total, count, first_date = _merged()
-    average = (F.sum("total_amount") / F.sum("order_count")).alias("avg_amount")
-    return rollups.groupBy(*GROUP).agg(total, count, average, first_date, *extra)
+    return aggregate(rollups, GROUP, _merged() | extra)
 
 
 def summarize_rollups(rollups: DataFrame, *by: str) -> DataFrame:
@@ -60,8 +58,8 @@ def rollup_with_lists(orders: DataFrame) -> DataFrame:
 
     A list has to fit in one row. Use :func:`order_id_pages` where a group can outgrow that.
     """
-    order_list = F.sort_array(F.collect_list("order_id")).alias("order_list")
-    return merge_rollups(_single_order_rollups(orders, "order_id"), order_list)
+    with_list = _merged() | {"order_list": measures.sorted_list("order_id")}
+    return sorted_aggregate(_single_order_rollups(orders, "order_id"), GROUP, with_list)
 
 
 def order_id_pages(orders: DataFrame, page_size: int = 10_000) -> DataFrame:
@@ -99,7 +97,7 @@ def order_rollup_with_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_count": measures.count(),
         "order_set": measures.sorted_set("order_id"),
     }
-    sets = aggregate(read_orders(spark, data_dir), GROUP, per_group)
+    sets = sorted_aggregate(read_orders(spark, data_dir), GROUP, per_group)
     return sets.withColumn("distinct_orders", F.size("order_set").cast("long"))
 
 
@@ -119,9 +117,11 @@ def _single_order_rollups(orders: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _merged() -> list[Column]:
-    return [
-        F.sum("total_amount").alias("total_amount"),
-        F.sum("order_count").alias("order_count"),
-        F.min("first_date").alias("first_date"),
-    ]
+def _merged() -> dict[str, Column]:
+    total, count = F.sum("total_amount"), F.sum("order_count")
+    return {
+        "total_amount": total,
+        "order_count": count,
+        "avg_amount": total / count,
+        "first_date": F.min("first_date"),
+    }

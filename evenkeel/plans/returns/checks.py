@@ -74,7 +74,9 @@ def return_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bucketed_return_join(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+def bucketed_return_join(
+    spark: SparkSession, data_dir: str, buckets: int | None = None
+) -> DataFrame:
     """Store headers and lines in matching buckets, then join them without a shuffle.
 
     The number of ``buckets`` follows from the number of lines unless it is given.

@@ -63,7 +63,8 @@ def value_by_supplier(lines: DataFrame, product_feed: DataFrame) -> DataFrame:
     )
     terms = ["supplier_number", "selling_price", "cost_price"]
     records = product_feed.select("product_id", "delivered_on", "record_id", *terms)
-    prices = latest_per_key(records, ["product_id", "delivered_on"], ["record_id"]).drop("record_id")
+    winners = latest_per_key(records, ["product_id", "delivered_on"], ["record_id"])
+    prices = winners.drop("record_id")
     priced_lines = F.when(F.isnotnull("selling_price"), F.col("lines_with_units")).otherwise(0)
     return (
         as_of_join(dispatches, prices, "product_id", "dispatch_day", "delivered_on")

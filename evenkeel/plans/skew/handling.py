@@ -31,7 +31,9 @@ def skew_handler_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skew_handler_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return lines with their product's supplier and cost, and whether the key was treated."""
-    lines = read_table(spark, data_dir, "return_lines").select("return_line_id", "product_id", "quantity")
+    lines = read_table(spark, data_dir, "return_lines").select(
+        "return_line_id", "product_id", "quantity"
+    )
     products = current_products(spark, data_dir, "supplier_number", "cost_price")
     outcome = SkewHandler().handle(lines, "join", other=products, on=["product_id"])
     return outcome.rows.withColumn("skewed", F.lit(outcome.skewed))

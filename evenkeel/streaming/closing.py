@@ -61,5 +61,5 @@ def _clock(wall_time: str) -> Column:
     ahead of the initial watermark, which would drop days before 1970; progress reports show the
     watermark 1969 years late for it.
     """
-    origin = F.lit("0001-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", origin, wall_time))
+    elapsed = F.col(wall_time) - F.lit("0001-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(elapsed.cast("decimal(19,6)"))

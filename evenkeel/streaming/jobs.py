@@ -18,6 +18,13 @@ from evenkeel.sources.tables import read_table, table_pattern
 from evenkeel.sources.workspace import fresh_path
 
 
+class ForeignTarget(RuntimeError):
+    """A job's target and checkpoint do not belong together, so going on would lose rows."""
+
+    def __init__(self, job: StreamJob):
+        super().__init__(f"{job.target} was not written from {job.checkpoint}")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """The locations and pace of a job. ``target`` and ``checkpoint`` belong together for good.
@@ -66,7 +73,14 @@ class StreamJob:
     def start(
         self, writer: DataStreamWriter, settings: Mapping[str, object] | None = None
     ) -> StreamingQuery:
-        """Start ``writer``. The query keeps the session settings that it is started with."""
+        """Start ``writer``. The query keeps the session settings that it is started with.
+
+        A new checkpoint is refused for a target in use: it would number its batches from zero
+        again, and they would be taken for written.
+        """
+        has_output = files.find(self.spark, self.target, "[^_.]*")
+        if has_output and not files.find(self.spark, self.checkpoint, "offsets/*"):
+            raise ForeignTarget(self)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         own_settings = {"spark.sql.shuffle.partitions": self.partition_count, **(settings or {})}
         with overridden(self.spark, own_settings):
@@ -97,7 +111,7 @@ class StreamJob:
         def write(batch: DataFrame, batch_id: int) -> None:
             last_id = max(map(int, table.store.snapshot().applied), default=-1)
             if batch_id - last_id not in (0, 1):
-                raise RuntimeError(f"{self.target} was not written from {self.checkpoint}")
+                raise ForeignTarget(self)
             table.merge(summarize(batch), str(batch_id))
 
         return self.start(rows.writeStream.foreachBatch(write))

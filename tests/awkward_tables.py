@@ -25,7 +25,11 @@ ODD_KEYS = [
     *["__HIVE_DEFAULT_PARTITION__", "long" * 100, "/" * 90],
 ]
 CUSTOMERS = [None, "", "  ", "c", "bc", "k1", "K1 ", *(f"K{number}" for number in range(1, 120))]
-PRODUCTS = [None, "", " ", "p1", "x" * 2000, "01-01-2025;3", *(f"P{number}" for number in range(1, 25))]
+PRODUCTS = [
+    *[None, "", " ", "p1", "x" * 2000, "01-01-2025;3"],
+    *(f"P{number}" for number in range(1, 25)),
+]
+DISTRICTS = [None, "Nord", "Süd", "😀", "￮"]
 AMOUNTS = [None, 0.0, -0.0, -12.5, 0.125, 10.0, 10.0, 99.75, 1e9]
 ORDER_DATES = [
     *[None, "", "2025-02-30", "2025-3-4", "2025-01-02 ", "2025-01-02\n", "2025-01-02T09:30:00"],
@@ -71,16 +75,12 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         ],
         "order_stream": _events(chance),
         "key_lookup": [
-            (key, chance.choice([None, "Nord", "Süd", "😀", "￮"]), chance.choice([True, False, None]))
+            (key, chance.choice(DISTRICTS), chance.choice([True, False, None]))
             for key in ["web_main"] * 6 + chance.choices(ODD_KEYS, k=60)
         ],
         "product_feed": _product_feed(chance),
         "customer_feed": _customer_feed(chance),
-        "return_orders": [
-            (chance.choice([None, 1, *range(1, 40)]), chance.choice([None, 5, 6]), chance.choice(SLASHED_DATES))
-            for _ in range(80)
-        ]
-        + [(1, 9, "2/1/25")] * 2,
+        "return_orders": _return_orders(chance),
         "return_lines": _return_lines(chance),
         "landing_lines": _landing_lines(chance),
     }
@@ -129,7 +129,8 @@ def _events(chance: random.Random) -> list[tuple]:
         for _ in range(90):
             key = _key(chance)
             time = chance.choice([None, *[end - timedelta(minutes=chance.randrange(4000))] * 9])
-            events.append((chance.choice([None, *range(50)]), key, _amount(chance, key), time, drop_no))
+            event_id = chance.choice([None, *range(50)])
+            events.append((event_id, key, _amount(chance, key), time, drop_no))
         events += [(*event[:-1], drop_no) for event in chance.choices(events, k=20)]
     chance.shuffle(events)
     return events
@@ -175,7 +176,8 @@ def _customer_feed(chance: random.Random) -> list[tuple]:
             phone,
         )
 
-    emails = [None, "", " ", "x@shop.example", " X@SHOP.example", "é@shop.example", "É@shop.example", "123"]
+    emails = [None, "", " "]
+    emails += ["x@shop.example", " X@SHOP.example", "é@shop.example", "É@shop.example", "123"]
     phones = [None, None, None, "", "none", "000-000", "(1) 23", "123", "0123", "١٢٣"]
     rows = [
         record(chance.choice(CUSTOMERS[:40]), chance.choice(emails), chance.choice(phones))
@@ -186,11 +188,18 @@ def _customer_feed(chance: random.Random) -> list[tuple]:
         record(f"K{number}", f"chain{link // 2}@shop.example", f"555-{(link + 1) // 2}")
         for link, number in enumerate(chain)
     ]
-    rows += [record(f"K{number}", f"own{number}@shop.example", "111-111") for number in range(75, 140)]
+    rows += [
+        record(f"K{number}", f"own{number}@shop.example", "111-111") for number in range(75, 140)
+    ]
     chance.shuffle(rows)
     return [(record_id, *row) for record_id, row in enumerate(rows)]
 
 
+def _return_orders(chance: random.Random) -> list[tuple]:
+    cells = [[None, 1, *range(1, 40)], [None, 5, 6], SLASHED_DATES]
+    return [tuple(map(chance.choice, cells)) for _ in range(80)] + [(1, 9, "2/1/25")] * 2
+
+
 def _return_lines(chance: random.Random) -> list[tuple]:
     lines = [
         (
@@ -212,15 +221,17 @@ def _return_lines(chance: random.Random) -> list[tuple]:
 def _landing_lines(chance: random.Random) -> list[tuple]:
     good_cells = {
         "product": "P1,Lamp,Y,3,Red,Stocked,Depot,Home,40,600,9.99,5".split(","),
-        "customer": "K1,Dr,Ada,Quill,a@shop.example,1 Row,Y,Town,007,Norvia,3/2/2024,012".split(","),
+        "customer": "K1,Dr,Ada,Quill,a@shop.example,1 Row,Y,Ely,007,Norvia,3/2/2024,012".split(","),
         "return_order": ["1", "2", "03/02/25"],
         "return_line": "L1,1,P1,2,3,4,RC10,Too big,3/2/2025".split(","),
         "unknown": ["a", "b", "c"],
     }
     odd_cells = [
-        *["", " ", '""', '" "', '"a,b"', '"a ""b"" c"', '""""', ' "a"', '"a" ', 'a"b', '"a', '"a"b"'],
+        *["", " ", '""', '" "', '"a,b"', '"a ""b"" c"', '""""'],
+        *[' "a"', '"a" ', 'a"b', '"a', '"a"b"'],
         *[" 7 ", '" 7"', "-0", "007", "+1", "1e3", "1.", ".5", "1.5", "-1.25", "1.255", "--1", "-"],
-        *["2147483647", "2147483648", "-9223372036854775808", "9223372036854775808", "0" * 45 + "1"],
+        *["2147483647", "2147483648", "-9223372036854775808", "9223372036854775808"],
+        "0" * 45 + "1",
         *["9999999999.99", "10000000000", "\t7", "٣", "é😀", "a\rb", "a\\", "a;b", " "],
         '"' + 'long "" text, ' * 3000 + '"',
         *filter(None, SLASHED_DATES),

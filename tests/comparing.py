@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
 
@@ -31,6 +32,10 @@ class Tables:
     def rows(self, sql: str) -> list[tuple]:
         return self._database.sql(sql).fetchall()
 
+    def order_counts(self, column: str) -> Counter:
+        """The staged orders per value of a column."""
+        return Counter(dict(self.rows(f"SELECT {column}, count(*) FROM raw_orders GROUP BY 1")))
+
     def assert_matches(self, result: DataFrame, sql: str) -> None:
         """The result has the columns, types and rows that the statement gives."""
         expected = pa.table(self._database.sql(sql))
@@ -73,9 +78,9 @@ def partition_rows(df: DataFrame) -> list[int]:
     return ids.value_counts().field("counts").to_pylist()
 
 
-def stored_files(folder: Path) -> dict[Path, int]:
+def stored_files(folder: Path, pattern: str = "*") -> dict[Path, int]:
     """When each file below a folder was last changed."""
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -28,6 +29,13 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def reports(caplog) -> pytest.LogCaptureFixture:
+    """What the jobs log."""
+    caplog.set_level(logging.INFO, "evenkeel")
+    return caplog
+
+
 @pytest.fixture(scope="session")
 def sample() -> Tables:
     return Tables(str(Path(os.environ["TEST_DATA_DIR"], "sf0.001")))

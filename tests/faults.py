@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest import mock
 
 from pyspark import TaskContext
@@ -31,6 +32,14 @@ def crash_before_commit(number: int = 1) -> Iterator[None]:
         yield
 
 
+def forget_last_batch(checkpoint: str) -> None:
+    """Put a stopped stream in the state of having crashed just after writing its last output."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def failing_once(df: DataFrame) -> DataFrame:
     """The same rows, from tasks of which every other one dies on its first attempt.
 

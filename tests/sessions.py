@@ -14,6 +14,7 @@ TINY_LIMITS = {
     settings.BROADCAST_ROWS.key: 0,
     settings.MIN_HOT_ROWS.key: 8,
     settings.ROWS_PER_BUCKET.key: 250,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
 
@@ -31,5 +32,6 @@ def local_session(folder: Path) -> SparkSession:
             "spark.sql.warehouse.dir": folder / "warehouse",
             "spark.sql.session.timeZone": "Europe/London",
             "spark.driver.memory": "4g",
+            "spark.log.level": "ERROR",
         },
     )
