@@ -35,7 +35,10 @@ from evenkeel.sources.workspace import materialize
 
 HOT_GROUP, RUN, SLICE = "_hot_group", "_run", "_slice"
 
-_PLACE, _DRAW, _CUTS, _CUTS_BEFORE = "_place", "_draw", "_cuts", "_cuts_before"
+_PLACE, _DRAW, _CUTS = "_place", "_draw", "_cuts"
+_PAGE, _ENTRY, _POSITION = "_page", "_entry", "_position"
+_PAGE_BITS = 5
+_SLICES_PER_GROUP = 2**32
 _DRAW_SEED = 7_919_000
 _SIGN_BIT = -(2**63)
 
@@ -63,16 +66,13 @@ def slice_hot_groups(
         # pass over the rows, and every retried task, puts a row into the same slice.
         df, draw = materialize(df.withColumn(_DRAW, F.rand()), "drawn-rows"), F.col(_DRAW)
 
-    place = F.when(F.isnotnull(HOT_GROUP), F.struct(peers, ties, draw.alias("draw")))
-    rows = _with_cut_points(df, groups, partition_by).withColumn(_PLACE, place)
-    rows = _with_cuts_before(rows, most_cuts=pc.max(groups["_cut_count"]).as_py())
-    # Neither of the last two terms ever falls along the window order, so their sum tells all
-    # slices of a group apart.
-    slice_no = F.col(HOT_GROUP) * 2**32 + F.col(RUN) + F.col(_CUTS_BEFORE)
+    rows = _locate(df, groups, partition_by, F.struct(peers, ties, draw.alias("draw")))
+    # Neither term ever falls along the window order, so their sum tells all slices apart.
+    slice_no = F.col(_POSITION) + F.col(RUN)
     if partition_by:
         slice_no = F.coalesce(slice_no, key_hash(df.schema, partition_by).bitwiseOR(_SIGN_BIT))
     rows = rows.withColumn(RUN, _run()).withColumn(SLICE, slice_no)
-    return rows.drop(_CUTS, _CUTS_BEFORE, _PLACE, _DRAW)
+    return rows.drop(_PAGE, _ENTRY, _POSITION, _PLACE, _DRAW)
 
 
 def in_single_value_run() -> Column:
@@ -103,29 +103,59 @@ def _cut_points(sample: PlanningSample, partition_by: Sequence[str], place: Colu
     )
 
 
-def _with_cut_points(df: DataFrame, groups: pa.Table, partition_by: Sequence[str]) -> DataFrame:
+def _locate(
+    df: DataFrame, groups: pa.Table, partition_by: Sequence[str], place: Column
+) -> DataFrame:
+    """Find each hot row's ``_POSITION``: its group's base plus the cut points that sort before it.
+
+    The search descends through pages of cut points, from every 1024th to every 32nd to each one,
+    with a broadcast join per level. Searching a group's whole array instead would have every row
+    carry it, and Spark takes exponentially long to optimize a long chain of search steps.
+    """
     numbered = groups.append_column(HOT_GROUP, pa.array(range(groups.num_rows), pa.int64()))
-    cuts = df.sparkSession.createDataFrame(numbered.select([*partition_by, HOT_GROUP, _CUTS]))
+    cuts = df.sparkSession.createDataFrame(numbered)
+    bits = pc.max(groups["_cut_count"]).as_py().bit_length()
+    top, *lower = reversed(range(0, bits, _PAGE_BITS))
+
+    pages = cuts.select(*partition_by, HOT_GROUP, _pages(2**top))
     if partition_by:
-        return plain_join(df, F.broadcast(cuts), partition_by, "left", null_safe=True)
-    return df.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+        rows = plain_join(df, F.broadcast(pages), partition_by, "left", null_safe=True)
+    else:
+        rows = df.withColumns({name: pages.select(name).scalar() for name in pages.columns})
+    rows = rows.withColumn(_PLACE, F.when(F.isnotnull(HOT_GROUP), place))
+    rows = _search_page(rows, 2**top, steps=bits - top)
+    for level in lower:
+        rows = rows.drop(_PAGE).join(F.broadcast(cuts.select(_pages(2**level))), _POSITION, "left")
+        rows = _search_page(rows, 2**level, steps=_PAGE_BITS)
+    return rows
 
 
-def _with_cuts_before(rows: DataFrame, most_cuts: int) -> DataFrame:
-    """Count the cut points that sort before each row by binary search, one projection per step.
+def _pages(stride: int) -> Column:
+    """Pages of every ``stride``-th cut point, each opened by the last point of the page before."""
+    size = 2**_PAGE_BITS
+    return F.expr(
+        f"""inline(transform(sequence(0, size({_CUTS}), {size * stride}), start -> struct(
+            {HOT_GROUP} * {_SLICES_PER_GROUP} + start AS {_POSITION},
+            transform(sequence(0, {size}), n -> get({_CUTS}, start + n * {stride} - 1)) AS {_PAGE}
+        )))"""
+    )
+
 
-    A higher-order function would leave generated code and copy the whole array into every row.
+def _search_page(rows: DataFrame, stride: int, steps: int) -> DataFrame:
+    """Find the last ``_ENTRY`` of the page that sorts before the row, and advance the position.
+
+    Each step of the binary search is a projection, which keeps it inside generated code.
     """
-    rows = rows.withColumn(_CUTS_BEFORE, F.lit(0))
-    for power in reversed(range(most_cuts.bit_length())):
-        further = f"{_CUTS_BEFORE} + {2**power}"
-        is_past = f"get({_CUTS}, {further} - 1).place < {_PLACE}"
-        rows = rows.withColumn(_CUTS_BEFORE, F.expr(f"if({is_past}, {further}, {_CUTS_BEFORE})"))
-    return rows
+    rows = rows.withColumn(_ENTRY, F.lit(0))
+    for power in reversed(range(steps)):
+        further = f"{_ENTRY} + {2**power}"
+        is_past = f"get({_PAGE}, {further}).place < {_PLACE}"
+        rows = rows.withColumn(_ENTRY, F.expr(f"if({is_past}, {further}, {_ENTRY})"))
+    return rows.withColumn(_POSITION, F.col(_POSITION) + F.col(_ENTRY) * stride)
 
 
 def _run() -> Column:
-    before, after = f"get({_CUTS}, {_CUTS_BEFORE} - 1)", f"get({_CUTS}, {_CUTS_BEFORE})"
+    before, after = f"get({_PAGE}, {_ENTRY})", f"get({_PAGE}, {_ENTRY} + 1)"
     return F.expr(
         f"""CASE {_PLACE}.peers
             WHEN {after}.place.peers THEN 2 * {after}.value_no

@@ -94,6 +94,18 @@ def test_a_hot_group_is_shared_among_tasks(spark, rows):
         assert max(partition_rows(ranked)) < ROWS / 8
 
 
+@pytest.mark.parametrize("partition_by", [["key"], []])
+def test_a_plan_for_thousands_of_tasks_is_exact(spark, partition_by):
+    rows = spark.range(60_000).selectExpr("id % 2 AS key", "pmod(hash(id), 20000) AS value", "id")
+    wanted = {"rank": windows.rank(), "sum": windows.running_sum("id")}
+    with overridden(spark, {"spark.sql.shuffle.partitions": 2_000}):
+        sliced = slice_hot_groups(rows, partition_by, [asc("value")], [])
+        result = windows.with_windows(rows, partition_by, ["value"], wanted)
+    assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 60_000 / 2_000
+    by_value = Window.partitionBy(*partition_by).orderBy("value")
+    assert_same_rows(result, rows.select("*", F.rank().over(by_value), F.sum("id").over(by_value)))
+
+
 def test_row_numbers_stay_whole_when_tasks_are_retried(rows):
     copies = failing_once(rows.select("constant"))
     numbered = windows.with_windows(copies, [], ["constant"], {"n": windows.row_number()})
