@@ -18,6 +18,7 @@ from evenkeel.session import build_session
 from evenkeel.sources import files
 from evenkeel.sources.csv_files import read_csv_lines
 from evenkeel.sources.samples import sample_orders
+from evenkeel.sources.tables import read_checked
 from evenkeel.streaming import alerts, closing, events, running
 from evenkeel.streaming.jobs import StreamJob
 
@@ -80,6 +81,10 @@ def build_parser() -> ArgumentParser:
     add("data_dir", help="folder of the input tables")
     add("target", help="folder of the rollup table")
 
+    add = command(_rewrite_orders)
+    add("data_dir", help="folder of the input tables")
+    add("target", help="a new folder, or one that holds an earlier copy")
+
     add = command(_load_csv)
     add("feed", choices=landing.FEEDS)
     add("source", help="a CSV file, or a folder of them")
@@ -135,6 +140,11 @@ def _merge_orders(spark: SparkSession, args: Namespace) -> None:
     log.info("%s holds %d groups", args.target, table.count())
 
 
+def _rewrite_orders(spark: SparkSession, args: Namespace) -> None:
+    """Replace a copy of the staged orders by compressed Parquet with real dates."""
+    loads.overwrite_typed(read_checked(spark, args.data_dir, "raw_orders"), args.target)
+
+
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load a feed's CSV files into a typed table, quarantining bad lines."""
     landing.load_feed(read_csv_lines(spark, args.source), args.feed, args.output_dir)

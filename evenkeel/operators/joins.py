@@ -198,7 +198,7 @@ def _grid_join(
 ) -> DataFrame:
     """Join with the salts per key hash that ``grid`` holds for the hot keys.
 
-    The grid has fewer rows than there are fair shares. It is fetched once so that both sides are
+    The grid has fewer rows than there are shares. It is fetched once so that both sides are
     certain to see the same one.
     """
     hot_keys = grid.toArrow()

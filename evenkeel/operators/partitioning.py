@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -11,22 +12,25 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.ordering import asc
 from evenkeel.functions.salts import row_salt
+from evenkeel.functions.skew import skew_ratio
 from evenkeel.operators import windows
 from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.profiling import key_counts
 from evenkeel.operators.salting import with_even_draw
-from evenkeel.operators.sizing import Size, measure
+from evenkeel.operators.sizing import Size, measure, row_bytes
 from evenkeel.sources.workspace import materialize
 
 
 def partition_sizes(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``row_count`` per ``partition_id`` of ``df`` as it lies, empty partitions included.
+    """``row_count`` and ``size_bytes`` per ``partition_id`` of ``df``, empty partitions included.
 
     Pass the number of ``partitions`` if it is known; finding it out runs the shuffles of ``df``.
     """
     partitions = df.rdd.getNumPartitions() if partitions is None else partitions
-    counts = key_counts(df.select(F.spark_partition_id().alias("partition_id")), ["partition_id"])
-    return _with_empty_partitions(counts, partitions)
+    sizes = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(
+        F.count("*").alias("row_count"), F.sum(row_bytes(df)).alias("size_bytes")
+    )
+    return _with_empty_partitions(sizes, partitions)
 
 
 def key_placement(df: DataFrame, key: str, partitions: int) -> DataFrame:
@@ -34,12 +38,11 @@ def key_placement(df: DataFrame, key: str, partitions: int) -> DataFrame:
 
     Only key counts are shuffled, so the overloaded task that this may reveal is never run.
     """
-    partition_id = F.pmod(F.hash(key), partitions).alias("partition_id")
     # Wrapped in a struct because collect_list drops nulls.
     keys = F.array_sort(F.collect_list(F.struct(key)).getField(key))
     placed = (
         key_counts(df, [key])
-        .groupBy(partition_id)
+        .groupBy(_hash_partition([key], partitions))
         .agg(keys.alias("partition_keys"), F.sum("row_count").alias("row_count"))
     )
     return _with_empty_partitions(placed, partitions).withColumn(
@@ -47,6 +50,19 @@ def key_placement(df: DataFrame, key: str, partitions: int) -> DataFrame:
     )
 
 
+def shuffle_balance(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """One row on how even ``df.repartition(partitions, *keys)`` would be, without running it.
+
+    ``imbalance`` is the largest partition's rows over an even share; 1 is perfect.
+    """
+    sizes = key_counts(df.select(_hash_partition(keys, partitions)), ["partition_id"])
+    return sizes.agg(
+        F.count("*").alias("used_partitions"),
+        F.max("row_count").alias("largest_partition"),
+        skew_ratio(F.max("row_count"), F.lit(partitions), F.sum("row_count")).alias("imbalance"),
+    )
+
+
 def spread_evenly(df: DataFrame, partitions: int = 100, *, stable_order: bool = False) -> DataFrame:
     """Add an evenly drawn ``partition_id`` and move every row to that very partition.
 
@@ -117,14 +133,18 @@ def repartition_by_frequency(df: DataFrame, key: str, bins: int = 100) -> DataFr
     )
 
 
+def _hash_partition(keys: Sequence[str], partitions: int) -> Column:
+    return F.pmod(F.hash(*keys), partitions).alias("partition_id")
+
+
 def _quota(all_rows: int, bins: int) -> int:
     return max(1, all_rows // bins)
 
 
-def _pack(key_sizes: np.ndarray, key_counts: np.ndarray, bins: int) -> tuple[list[int], list[int]]:
-    """The position of each bin's last key and the bin's rows, in one step per bin."""
-    rows_through = np.cumsum(key_sizes * key_counts)
-    keys_through = np.cumsum(key_counts)
+def _pack(key_sizes: np.ndarray, keys: np.ndarray, bins: int) -> tuple[list[int], list[int]]:
+    """Each bin's last position and its rows, from the number of ``keys`` of each size."""
+    rows_through = np.cumsum(key_sizes * keys)
+    keys_through = np.cumsum(keys)
     all_rows = int(rows_through[-1]) if len(rows_through) else 0
     quota = _quota(all_rows, bins)
     last_positions, bin_rows, packed = [], [], 0
@@ -146,4 +166,4 @@ def _longs(values: list[int]) -> Column:
 def _with_empty_partitions(per_partition: DataFrame, partitions: int) -> DataFrame:
     ids = per_partition.sparkSession.range(partitions, numPartitions=1)
     all_ids = ids.select(F.col("id").cast("int").alias("partition_id"))
-    return all_ids.join(per_partition, "partition_id", "full").fillna(0, ["row_count"])
+    return all_ids.join(per_partition, "partition_id", "full").fillna(0)

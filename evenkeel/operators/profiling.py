@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.ordering import SortKey, asc, desc
-from evenkeel.functions.skew import alert_level, skew_ratio, standing
+from evenkeel.functions.skew import alert_level, severity, skew_ratio, standing
 from evenkeel.functions.values import sum_or_zero
 from evenkeel.operators import windows
-from evenkeel.reporting import log
+from evenkeel.reporting import log, show
 from evenkeel.sources.workspace import materialize
 
 
@@ -54,6 +54,13 @@ def count_statistics(counts: DataFrame, by: Sequence[str] = (), *extra: Column)
     )
 
 
+def grade_skew(df: DataFrame, key: str) -> DataFrame:
+    """One row of :func:`count_statistics` with the ``severity``. Also logs the busiest keys."""
+    counts = materialize(key_counts(df, [key]), "key-counts")
+    show(f"Most frequent values of {key}", most_frequent(counts, key))
+    return count_statistics(counts).withColumn("severity", severity("skew_ratio"))
+
+
 def top_key(key: str) -> Column:
     """An aggregate over :func:`key_counts`: the most frequent key, the smallest on a tie."""
     return F.min(standing(key, "row_count")).key.alias("top_key")

@@ -79,9 +79,13 @@ def cached_if_large(df: DataFrame, min_rows: int) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """The bytes of all values of a row."""
+    return sum(_value_bytes(df[field.name], field.dataType) for field in df.schema)
+
+
 def _rows_and_bytes(df: DataFrame) -> list[Column]:
-    row_bytes = sum(_value_bytes(df[field.name], field.dataType) for field in df.schema)
-    return [F.count("*").alias("rows"), sum_or_zero(row_bytes).alias("bytes")]
+    return [F.count("*").alias("rows"), sum_or_zero(row_bytes(df)).alias("bytes")]
 
 
 def _value_bytes(value: Column, data_type: T.DataType) -> Column:

@@ -1,8 +1,8 @@
 """When a key is too large for one task, and into how many slices it is cut.
 
-A key is hot when it outweighs the fair share of one shuffle partition. There are therefore fewer
-hot keys than partitions whatever the size of the data, and that bounds every plan that the joins
-and windows collect and broadcast.
+The rows of a shuffle are divided into equal shares, a few per partition, and a key is hot when it
+outweighs one. There are therefore fewer hot keys than shares whatever the size of the data, and
+that bounds every plan that the joins and windows collect and broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.settings import MIN_HOT_ROWS, shuffle_partitions
 
-# Slices are hashed to partitions, so they are cut smaller than a fair share to even out.
+# Keys and slices are hashed to partitions, which come out even only if each gets many small ones.
+_SHARES_PER_PARTITION = 4
 SLICES_PER_SHARE = 4
 
 MAX_HOT_KEYS = 16_384
@@ -23,8 +24,8 @@ _SAMPLE_SEED = 1
 
 
 def share_count(spark: SparkSession) -> int:
-    """Into how many fair shares a shuffle is divided."""
-    return min(shuffle_partitions(spark), MAX_HOT_KEYS)
+    """Into how many shares a shuffle is divided."""
+    return min(shuffle_partitions(spark) * _SHARES_PER_PARTITION, MAX_HOT_KEYS)
 
 
 @dataclass(frozen=True)

@@ -83,6 +83,12 @@ class Frame:
         )
         return F.col(name)
 
+    def group_total(self, summary: Column) -> Column:
+        """A sum or count over the whole group."""
+        whole_group = self.runs.rowsBetween(START, END)
+        all_slices = self.carry(summary, lambda summaries: F.sum(summaries).over(whole_group))
+        return F.coalesce(all_slices, self.by_value(summary, whole_slice=True))
+
     @cached_property
     def order_value(self) -> Column:
         """A row's order columns as one comparable value."""
@@ -105,8 +111,7 @@ class Frame:
 
     @cached_property
     def group_size(self) -> Column:
-        all_slices = self._carry_count(self.runs.rowsBetween(START, END))
-        return F.coalesce(all_slices, self.by_value(F.count("*"), whole_slice=True))
+        return self.group_total(F.count("*"))
 
     def rows(self) -> DataFrame:
         """The rows with all requested columns. What is broadcast has one row per slice."""

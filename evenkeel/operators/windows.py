@@ -150,6 +150,11 @@ def running_mean(value: ColumnOrName) -> Calculation:
     return Calculation(lambda frame: F.try_divide(total.build(frame), count.build(frame)))
 
 
+def group_sum(value: ColumnOrName) -> Calculation:
+    """The sum over the whole group. Without other calculations, use :func:`with_group_measures`."""
+    return Calculation(lambda frame: frame.group_total(F.sum(value)))
+
+
 def first_value(column: str) -> Calculation:
     """The value, null or not, of the group's first row."""
 

@@ -12,6 +12,13 @@ SELECT partition_key, count(*) AS order_count, count(amount) AS amount_count,
 FROM raw_orders GROUP BY partition_key
 """
 
+AMOUNT_PERCENTILES = """
+SELECT partition_key,
+    quantile_disc(amount, 0.25) AS p25_amount, quantile_disc(amount, 0.5) AS median_amount,
+    quantile_disc(amount, 0.75) AS p75_amount, quantile_disc(amount, 0.99) AS p99_amount
+FROM raw_orders WHERE amount IS NOT NULL GROUP BY partition_key
+"""
+
 HOT_AND_REGULAR_TOTALS = """
 SELECT partition_key, coalesce(partition_key IN ('web_main', 'app_phone'), false) AS is_hot,
     sum(amount) AS total_amount, count(*) AS order_count

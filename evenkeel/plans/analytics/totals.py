@@ -13,6 +13,7 @@ from evenkeel.functions.values import is_among, is_positive
 from evenkeel.operators import measures
 from evenkeel.operators.aggregation import aggregate, isolated_aggregate, salted_aggregate
 from evenkeel.operators.joins import lookup_join
+from evenkeel.operators.percentiles import exact_percentiles
 from evenkeel.operators.sizing import cached_if_large
 from evenkeel.plans.feeds.customers import current_customers
 from evenkeel.plans.feeds.products import current_products
@@ -55,6 +56,12 @@ def key_amount_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return salted_aggregate(read_orders(spark, data_dir), ["partition_key"], statistics)
 
 
+def key_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's exact quartiles and 99th percentile, which a few huge amounts do not sway."""
+    percents = {"p25_amount": 25, "median_amount": 50, "p75_amount": 75, "p99_amount": 99}
+    return exact_percentiles(read_orders(spark, data_dir), ["partition_key"], "amount", percents)
+
+
 def isolated_hot_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per outlet, with the two busiest outlets salted apart from all others."""
     hot_keys = ["web_main", "app_phone"]

@@ -17,7 +17,7 @@ from evenkeel.functions.values import sum_or_zero
 from evenkeel.plans.orders.rollup import rollup, stamped
 from evenkeel.reporting import log, reported, show
 from evenkeel.sources.catalog import NamedTable, unique_name
-from evenkeel.sources.parquet import arranged_by_folder, stored
+from evenkeel.sources.parquet import arranged_by_folder, overwritten
 from evenkeel.sources.schemas import ORDERS, declare, require_schema
 from evenkeel.sources.tables import read_checked
 
@@ -114,7 +114,7 @@ def read_partitioned(table: NamedTable) -> DataFrame:
 def overwrite_typed(orders: DataFrame, folder: str) -> DataFrame:
     """Replace a folder's content with the orders as compressed Parquet, their day a real date."""
     typed = orders.withColumn("order_day", iso_day("order_date")).drop("order_date")
-    return stored(typed, folder, mode="overwrite")
+    return overwritten(typed, folder)
 
 
 def order_target_stamped_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.dates import iso_day
 from evenkeel.functions.ordering import asc, desc
-from evenkeel.functions.skew import TREATMENT_RATIO, alert_level, severity
+from evenkeel.functions.skew import TREATMENT_RATIO, alert_level
 from evenkeel.operators import profiling
 from evenkeel.operators.joins import join_sizes, plain_join
 from evenkeel.operators.partitioning import key_placement, partition_sizes
 from evenkeel.operators.records import top_per_group
 from evenkeel.operators.sizing import column_sizes
-from evenkeel.reporting import show
 from evenkeel.sources.tables import read_all_orders, read_orders, read_table
 from evenkeel.sources.workspace import materialize
 
@@ -83,11 +82,7 @@ def top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skew_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that grades the skew over the outlets. Also logs the 20 busiest."""
-    counts = profiling.key_counts(read_orders(spark, data_dir), ["partition_key"])
-    counts = materialize(counts, "key-counts")
-    show("Most frequent outlets", profiling.most_frequent(counts, "partition_key"))
-    statistics = profiling.count_statistics(counts).drop("row_count")
-    return statistics.withColumn("severity", severity("skew_ratio"))
+    return profiling.grade_skew(read_orders(spark, data_dir), "partition_key").drop("row_count")
 
 
 def skew_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +152,7 @@ def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows in each input split of the orders, to find uneven files before any shuffle."""
+    """The rows and bytes in each input split of the orders, to find uneven files."""
     return partition_sizes(read_orders(spark, data_dir))
 
 

@@ -30,6 +30,24 @@ def adaptive_salting(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, settings)
 
 
+def salting_effect(spark: SparkSession, data_dir: str, partitions: int = 200) -> DataFrame:
+    """How even a shuffle by outlet gets under each kind of salting, to choose one beforehand."""
+    key = "partition_key"
+    outlets = read_orders(spark, data_dir).select(key)
+    quarter_share = max(1, outlets.count() // (4 * partitions))
+    salted = {
+        "named_hot_key": salt_hot_keys(outlets, key, ["web_main"], stable_order=True),
+        "by_key_size": salt_by_size(outlets, key, quarter_share, stable_order=True),
+    }
+
+    def balance(salting: str, rows: DataFrame, *keys: str) -> DataFrame:
+        report = partitioning.shuffle_balance(rows, keys, partitions)
+        return report.select(F.lit(salting).alias("salting"), "*")
+
+    reports = [balance(salting, rows, key, "salt") for salting, rows in salted.items()]
+    return reduce(DataFrame.union, reports, balance("none", outlets, key))
+
+
 def even_row_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in 100 partitions of about equal size, hot outlets split between them."""
     return partitioning.spread_evenly(read_orders(spark, data_dir), 100, stable_order=True)

@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, target = _locate(spark, path)
+    return file_system.isFile(target)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, target = _locate(spark, path)
     file_system.mkdirs(target)

@@ -21,6 +21,24 @@ def stored(
     return rows.select(*df.columns) if partition_by else rows
 
 
+def overwritten(df: DataFrame, folder: str) -> DataFrame:
+    """Let Spark's overwrite mode replace an earlier copy, and return the folder as read back.
+
+    That mode empties the folder before it writes. A folder is therefore refused if it holds
+    anything but Parquet files that Spark wrote, or if ``df`` is read from it.
+    """
+    spark = df.sparkSession
+    content = files.find(spark, folder, "[^.]*")
+    if foreign := set(content) - set(files.find(spark, folder, "{part-*.parquet,_SUCCESS}")):
+        raise FileExistsError(f"{min(foreign)} is not part of an earlier copy")
+    if files.is_file(spark, folder):
+        raise NotADirectoryError(folder)
+    earlier_files = spark.read.schema(df.schema).parquet(folder).inputFiles() if content else []
+    if set(earlier_files) & set(df.inputFiles()):
+        raise ValueError(f"{folder} cannot be overwritten with rows that are read from it")
+    return stored(df, folder, mode="overwrite")
+
+
 def count_while(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     """Hand ``rows`` to ``write`` and return how many it wrote, without a job to count them."""
     written = Observation()

@@ -49,7 +49,8 @@ def stream_closed_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = fresh_path(spark, "order_drops")
     files_per_drop = restore_drops(read_table(spark, data_dir, "order_stream"), "drop_no", inbox)
     job = StreamJob.over_table(spark, data_dir, "order_stream")
-    job = replace(job, source=inbox, files_per_trigger=files_per_drop, partitions=files_per_drop)
+    partitions = min(files_per_drop, job.partition_count)
+    job = replace(job, source=inbox, files_per_trigger=files_per_drop, partitions=partitions)
     start_closed_daily_totals(job).awaitTermination()
     return read_closed_days(spark, job.target)
 

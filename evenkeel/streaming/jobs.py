@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from evenkeel.settings import overridden
+from evenkeel.settings import overridden, shuffle_partitions
 from evenkeel.sources import files
 from evenkeel.sources.catalog import bucket_count
 from evenkeel.sources.merged import MergedTable
@@ -49,18 +49,19 @@ class StreamJob:
     def over_table(cls, spark: SparkSession, data_dir: str, table: str) -> StreamJob:
         """A job that consumes the files of an input table into a fresh target, and then stops."""
         folder = fresh_path(spark, f"{table}_job")
+        worthwhile = bucket_count(spark, read_table(spark, data_dir, table).count())
         return cls(
             spark,
             source=table_pattern(data_dir, table),
             target=files.join(folder, "target"),
             checkpoint=files.join(folder, "checkpoint"),
             interval=None,
-            partitions=bucket_count(spark, read_table(spark, data_dir, table).count()),
+            partitions=min(worthwhile, shuffle_partitions(spark)),
         )
 
     @property
     def partition_count(self) -> int:
-        return self.partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.partitions or shuffle_partitions(self.spark)
 
     def read(self, schema: StructType) -> DataFrame:
         # By default Spark skips files that are a week older than the newest it has seen.

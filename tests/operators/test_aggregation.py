@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.operators import aggregation, measures
+from evenkeel.operators.percentiles import exact_percentiles
 from evenkeel.operators.salting import salt_by_size
 from evenkeel.sources.tables import read_orders
 from tests.comparing import assert_same_rows
@@ -68,6 +69,13 @@ def test_spread_of_large_close_values_is_not_lost_in_the_merge(spark):
     assert merged.first().spread == pytest.approx(statistics.stdev(n % 7 for n in range(1000)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_percentiles_of_a_whole_table_are_values_that_it_holds(spark):
+    values = spark.range(2000).selectExpr("id DIV 2 + 1 AS value")
+    percents = {"least": 0, "seventh": 7, "median": 50, "top": 99.9, "most": 100}
+    assert_same_rows(exact_percentiles(values, [], "value", percents), [(1, 70, 500, 999, 1000)])
+
+
 def test_hot_and_regular_rows_together_are_the_input(orders):
     hot, regular = aggregation.split_hot(orders, KEY, ["web_main"])
     assert {row[KEY] for row in hot.collect()} == {"web_main"}

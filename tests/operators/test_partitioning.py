@@ -49,7 +49,12 @@ def test_placing_by_frequency_splits_only_an_oversized_key(spark):
 def test_predicted_placement_is_that_of_a_real_shuffle(spark):
     rows = keyed_rows(spark, {None: 3, -5: 1, 0: 40, 7: 2, 8: 2})
     predicted = partitioning.key_placement(rows, "key", 9).drop("partition_keys")
-    assert_same_rows(predicted, partitioning.partition_sizes(rows.repartition(9, "key")))
+    shuffled = rows.repartition(9, "key")
+    four_bytes_each = F.col("row_count") * 4
+    assert_same_rows(predicted.select("*", four_bytes_each), partitioning.partition_sizes(shuffled))
+    sizes = partition_rows(shuffled)
+    balance = (len(sizes), max(sizes), max(sizes) * 9 / sum(sizes))
+    assert_same_rows(partitioning.shuffle_balance(rows, ["key"], 9), [balance])
 
 
 def test_the_number_of_partitions_follows_the_size(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.ordering import asc, desc, sort_keys
 from evenkeel.operators import measures, windows
 from evenkeel.operators.slicing import HOT_GROUP, SLICE, slice_hot_groups
+from evenkeel.operators.window_frame import END, START
 from evenkeel.settings import overridden
 from tests.comparing import assert_same_rows, partition_rows, plan_of
 from tests.faults import failing_once
@@ -44,6 +45,7 @@ def calculations_and_equivalents(by_value, by_row):
         "min": (windows.running_min("units"), F.min("units").over(by_value)),
         "max": (windows.running_max("units"), F.max("units").over(by_value)),
         "mean": (windows.running_mean("units"), F.avg("units").over(by_value)),
+        "all": (windows.group_sum("units"), F.sum("units").over(by_row.rowsBetween(START, END))),
         "first": (windows.first_value("units"), F.first("units").over(by_row)),
         "lag": (windows.lag("units"), F.lag("units").over(by_row)),
         "lead": (windows.lead("units"), F.lead("units").over(by_row)),

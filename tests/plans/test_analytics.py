@@ -10,6 +10,7 @@ from tests.comparing import plan_of, query_cases
 
 @query_cases(
     (totals.key_amount_statistics, expected.AMOUNT_STATISTICS),
+    (totals.key_amount_percentiles, expected.AMOUNT_PERCENTILES),
     (totals.isolated_hot_key_totals, expected.HOT_AND_REGULAR_TOTALS),
     (totals.multi_measure_totals, expected.PRODUCT_GROUP_MEASURES),
     (totals.customer_value_summary, expected.CUSTOMER_VALUES),

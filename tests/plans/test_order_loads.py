@@ -135,6 +135,18 @@ def test_typed_overwrite_leaves_nothing_of_the_earlier_copy(spark, tmp_path):
     assert pq.read_metadata(largest).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_typed_overwrite_spares_its_own_input_and_whatever_is_no_copy(spark, tmp_path):
+    sample_orders(spark, 50).write.parquet(f"{tmp_path}/raw_orders.parquet")
+    orders, before = read_orders(spark, str(tmp_path)), stored_files(tmp_path)
+    with pytest.raises(ValueError, match="read from it"):
+        loads.overwrite_typed(orders, f"{tmp_path}/raw_orders.parquet")
+    with pytest.raises(FileExistsError, match="not part of an earlier copy"):
+        loads.overwrite_typed(orders, str(tmp_path))
+    with pytest.raises(NotADirectoryError):
+        loads.overwrite_typed(orders, str(max(before)))
+    assert stored_files(tmp_path) == before
+
+
 def test_write_timing_describes_both_layouts(spark, awkward):
     timing = loads.rollup_write_timing(spark, awkward.folder)
     layouts = {row.layout: row for row in timing.collect()}

@@ -49,7 +49,7 @@ def test_every_outlet_is_listed_in_one_of_the_200_partitions(spark, tables):
 
 
 def test_input_splits_account_for_every_order(spark, tables):
-    sizes = dict(rows_of(diagnostics.scan_partition_sizes(spark, tables.folder)))
+    sizes = dict(rows_of(diagnostics.scan_partition_sizes(spark, tables.folder).drop("size_bytes")))
     assert sorted(sizes) == list(range(len(sizes)))
     assert sum(sizes.values()) == tables.order_counts("partition_key").total()
 

@@ -63,6 +63,12 @@ def test_outlets_get_as_many_salts_as_their_size_calls_for(spark, tables):
             assert 0 <= salt < ranges[key] and rows <= 1.5 * counts[key] / ranges[key]
 
 
+def test_each_kind_of_salting_evens_the_shuffle_out_further(spark, awkward):
+    effect = spreading.salting_effect(spark, awkward.folder).orderBy("imbalance").collect()
+    assert [row.salting for row in effect] == ["by_key_size", "named_hot_key", "none"]
+    assert effect[-1].largest_partition >= awkward.order_counts("partition_key")["web_main"]
+
+
 def test_rows_lie_evenly_in_the_partitions_that_they_name(spark, tables):
     spread = spreading.even_row_spread(spark, tables.folder)
     tables.assert_matches(spread.drop("partition_id"), STAGED_ORDERS)
