@@ -80,6 +80,7 @@ def build_parser() -> ArgumentParser:
     add = command(_merge_orders)
     add("data_dir", help="folder of the input tables")
     add("target", help="folder of the rollup table")
+    add("--compact", action="store_true", help="rewrite it now, so that reading is a plain scan")
 
     add = command(_rewrite_orders)
     add("data_dir", help="folder of the input tables")
@@ -136,8 +137,9 @@ def _load_orders(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_orders(spark: SparkSession, args: Namespace) -> None:
     """Bring a rollup table up to date with the batches that it has not seen."""
-    table = increments.order_rollup_merge(spark, args.data_dir, args.target)
-    log.info("%s holds %d groups", args.target, table.count())
+    table = increments.merge_new_batches(spark, args.data_dir, args.target)
+    if args.compact:
+        table.compact()
 
 
 def _rewrite_orders(spark: SparkSession, args: Namespace) -> None:

@@ -20,9 +20,9 @@ from evenkeel.functions.values import all_of
 from evenkeel.operators.sizing import Size, measure
 from evenkeel.operators.task_share import (
     MAX_HOT_KEYS,
-    SLICES_PER_SHARE,
     planning_sample,
     share_count,
+    slices_per_share,
 )
 from evenkeel.settings import MIN_HOT_ROWS
 from evenkeel.sources.schemas import require_schema
@@ -176,7 +176,7 @@ def _balanced_grid(left: DataFrame, right: DataFrame, on: Sequence[str], tasks:
     keys = join_sizes(*hashes, [_KEY_HASH]).withColumn("work", m * n + m + n)
     fair_share = keys.select(F.sum("work") / tasks).scalar()
     shares = F.col("work") / F.greatest(fair_share, F.lit(MIN_HOT_ROWS.of(left.sparkSession)))
-    cells = F.ceil(F.col("shares") * SLICES_PER_SHARE)
+    cells = F.ceil(F.col("shares") * slices_per_share(tasks))
     left_salts = F.least(cells, F.ceil(F.sqrt(cells * (m + 1) / (n + 1))))
     return (
         keys.withColumn("shares", shares)
@@ -198,7 +198,7 @@ def _grid_join(
 ) -> DataFrame:
     """Join with the salts per key hash that ``grid`` holds for the hot keys.
 
-    The grid has fewer rows than there are shares. It is fetched once so that both sides are
+    The grid has fewer rows than there are fair shares. It is fetched once so that both sides are
     certain to see the same one.
     """
     hot_keys = grid.toArrow()

@@ -1,8 +1,8 @@
 """When a key is too large for one task, and into how many slices it is cut.
 
-The rows of a shuffle are divided into equal shares, a few per partition, and a key is hot when it
-outweighs one. There are therefore fewer hot keys than shares whatever the size of the data, and
-that bounds every plan that the joins and windows collect and broadcast.
+A key is hot when it outweighs the fair share of one shuffle partition. There are therefore fewer
+hot keys than partitions whatever the size of the data, and that bounds every plan that the joins
+and windows collect and broadcast.
 """
 
 from __future__ import annotations
@@ -13,19 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.settings import MIN_HOT_ROWS, shuffle_partitions
 
-# Keys and slices are hashed to partitions, which come out even only if each gets many small ones.
-_SHARES_PER_PARTITION = 4
-SLICES_PER_SHARE = 4
-
 MAX_HOT_KEYS = 16_384
+_MAX_SLICES = 65_536
+
+# Slices are hashed to partitions, which come out even only if each gets many small ones.
+_FINEST_SLICES_PER_SHARE = 16
 
 _SAMPLED_ROWS_PER_SLICE = 48
 _SAMPLE_SEED = 1
 
 
 def share_count(spark: SparkSession) -> int:
-    """Into how many shares a shuffle is divided."""
-    return min(shuffle_partitions(spark) * _SHARES_PER_PARTITION, MAX_HOT_KEYS)
+    """Into how many fair shares a shuffle is divided."""
+    return min(shuffle_partitions(spark), MAX_HOT_KEYS)
+
+
+def slices_per_share(shares: int) -> int:
+    return min(_FINEST_SLICES_PER_SHARE, _MAX_SLICES // shares)
 
 
 @dataclass(frozen=True)
@@ -35,24 +39,22 @@ class PlanningSample:
     Attributes:
         rows: The sampled rows.
         per_slice: How many of them stand for one slice of the full table.
+        per_share: A key with more of them than this is hot.
     """
 
     rows: DataFrame
     per_slice: int
-
-    @property
-    def per_share(self) -> int:
-        """A key with more sampled rows than this is hot."""
-        return self.per_slice * SLICES_PER_SHARE
+    per_share: int
 
 
 def planning_sample(df: DataFrame) -> PlanningSample | None:
     """Count ``df`` and size a sample for it; ``None`` if no key of it can be hot."""
-    spark = df.sparkSession
-    row_count = df.count()
-    share = max(MIN_HOT_ROWS.of(spark), SLICES_PER_SHARE, row_count / share_count(spark))
+    row_count, shares = df.count(), share_count(df.sparkSession)
+    share = max(1, MIN_HOT_ROWS.of(df.sparkSession), row_count // shares)
     if row_count <= share:
         return None
-    slice_rows = int(share // SLICES_PER_SHARE)
+    slices = min(share, slices_per_share(shares))
+    slice_rows = share // slices
     per_slice = min(slice_rows, _SAMPLED_ROWS_PER_SLICE)
-    return PlanningSample(df.sample(per_slice / slice_rows, _SAMPLE_SEED), per_slice)
+    sampled = df.sample(per_slice / slice_rows, _SAMPLE_SEED)
+    return PlanningSample(sampled, per_slice, per_share=per_slice * slices)

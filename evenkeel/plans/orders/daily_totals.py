@@ -67,7 +67,8 @@ class DailyTotals:
             .groupBy("order_day", "partition_key", "restated")
             .agg(*(F.sum(name).alias(name) for name in ("total_amount", "order_count")))
         )
-        with arranged_by_folder(totals, "order_day") as rows:
+        most_rows = self._deliveries.snapshot().rows
+        with arranged_by_folder(totals, "order_day", most_rows) as rows:
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self._folder, mode="overwrite", partitionBy="order_day")
 

@@ -97,6 +97,16 @@ class CurrentRollup:
         return merge_rollups(rows, last_batch_no=F.max("last_batch_no"))
 
 
+def merge_new_batches(spark: SparkSession, data_dir: str, path: str) -> CurrentRollup:
+    """Merge the batches that the table at ``path`` has not seen, starting it if it is absent."""
+    orders = read_checked(spark, data_dir, "raw_orders")
+    target = CurrentRollup(spark, path, bucket_count(spark, orders.count()))
+    target.load(orders)
+    for batch in read_batches(spark, data_dir):
+        target.merge(batch)
+    return target
+
+
 def order_rollup_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged orders' rollup, then append every later batch's rollup beside it."""
     table = NamedTable.fresh(spark, "rollup_by_batch")
@@ -106,17 +116,9 @@ def order_rollup_incremental_append(spark: SparkSession, data_dir: str) -> DataF
     return table.read()
 
 
-def order_rollup_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Load the staged orders' rollup, then merge the later batches so each group has one row.
-
-    Given the ``path`` of an earlier run, only the batches that have arrived since are merged.
-    """
-    orders = read_checked(spark, data_dir, "raw_orders")
-    buckets = bucket_count(spark, orders.count())
-    target = CurrentRollup(spark, path or fresh_path(spark, "rollup_current"), buckets)
-    target.load(orders)
-    for batch in read_batches(spark, data_dir):
-        target.merge(batch)
+def order_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged orders' rollup, then merge the later batches so each group has one row."""
+    target = merge_new_batches(spark, data_dir, fresh_path(spark, "rollup_current"))
     target.compact()
     return target.read()
 

@@ -97,7 +97,7 @@ def append_partitioned(
                 "partition_key": F.when(fits, key).otherwise(F.sha2(key, 256)),
             }
         )
-        with arranged_by_folder(filed, "partition_key") as arranged:
+        with arranged_by_folder(filed, "partition_key", orders.count()) as arranged:
             appended = table.append(arranged, ["partition_key"])
         load = Load(read_partitioned(table), appended.seconds)
         _report(table, load)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import lookup_join, narrow_to_keys
+from evenkeel.operators.sizing import materialize_measured
 from evenkeel.sources.parquet import stored
 from evenkeel.sources.schemas import ORDERS
 from evenkeel.sources.tables import read_checked
-from evenkeel.sources.workspace import fresh_path, materialize
+from evenkeel.sources.workspace import fresh_path
 
 _LINE = ["order_id", "product"]
 
@@ -27,17 +28,16 @@ def new_and_changed_rows(loaded_orders: DataFrame, batches: DataFrame) -> DataFr
     deliveries = loaded.select(*ORDERS.names, F.lit(_BEFORE_ANY_BATCH).alias("arrival")).union(
         batches.select(*ORDERS.names, "batch_no")
     )
-    first_arrivals = materialize(
-        deliveries.groupBy(*ORDERS.names).agg(F.min(arrival).alias("arrival")), "first-arrivals"
+    unseen = (
+        deliveries.groupBy(*ORDERS.names)
+        .agg(F.min(arrival).alias("arrival"))
+        .where(arrival > _BEFORE_ANY_BATCH)
     )
-    revised_lines = (
-        first_arrivals.where(F.isnotnull("order_id"))
-        .groupBy(*_LINE)
-        .agg(F.min(arrival).alias("line_arrival"), F.max(arrival).alias("last_arrival"))
-        .where(F.col("line_arrival") < F.col("last_arrival"))
+    resent_lines, size = materialize_measured(_resent_lines(deliveries), "resent-lines")
+    with_history = lookup_join(
+        unseen, resent_lines, _LINE, "left", null_safe=True, lookup_size=size, key_source=batches
     )
-    unseen = first_arrivals.where(arrival > _BEFORE_ANY_BATCH)
-    return lookup_join(unseen, revised_lines, _LINE, "left", null_safe=True).select(
+    return with_history.select(
         arrival.cast("int").alias("batch_no"),
         *ORDERS.names,
         F.when(F.col("line_arrival") < arrival, "changed").otherwise("new").alias("change_kind"),
@@ -49,3 +49,14 @@ def order_batches_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_checked(spark, data_dir, "raw_orders")
     rows = new_and_changed_rows(orders, read_checked(spark, data_dir, "order_batches"))
     return stored(rows, fresh_path(spark, "new_order_rows"))
+
+
+def _resent_lines(deliveries: DataFrame) -> DataFrame:
+    """The orders and products that several deliveries hold, with the arrival of the first."""
+    return (
+        deliveries.where(F.isnotnull("order_id"))
+        .groupBy(*_LINE)
+        .agg(F.min("arrival").alias("line_arrival"), F.max("arrival").alias("last_arrival"))
+        .where(F.col("line_arrival") < F.col("last_arrival"))
+        .drop("last_arrival")
+    )

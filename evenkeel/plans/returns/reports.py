@@ -19,16 +19,13 @@ _SALE = ["order_id", "product"]
 def total_by_reason(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per reason code, in any case, the distinct lines that have a header."""
     known_returns = headers.select("return_order_id").distinct()
-    kept = (
-        lookup_join(lines, known_returns, ["return_order_id"], "left_semi")
-        .distinct()
-        .select(
-            ascii_upper(F.trim("reason_code")).alias("reason_code"),
-            F.trim("reason_description").alias("description"),
-            "return_order_id",
-            "quantity",
-        )
+    reasons = lines.distinct().select(
+        ascii_upper(F.trim("reason_code")).alias("reason_code"),
+        F.trim("reason_description").alias("description"),
+        "return_order_id",
+        "quantity",
     )
+    kept = lookup_join(reasons, known_returns, ["return_order_id"], "left_semi", key_source=lines)
     # One code may hold half of all lines. Counting by code and return, and by code and
     # description, spreads it; each of those rows has the other column null.
     by_return, by_description = ["reason_code", "return_order_id"], ["reason_code", "description"]

@@ -56,14 +56,15 @@ def forecast_next_day(daily_counts: DataFrame, key: str) -> DataFrame:
     (6 Σxy - 2 (n - 1) Σy) / (n (n - 1)). Days without rows add nothing to either sum, so they
     never have to be generated.
     """
-    first_day, last_day = daily_counts.agg(F.min("order_day"), F.max("order_day")).collect()[0]
-    days = (last_day - first_day).days + 1 if first_day else 1
+    day_no = F.unix_date("order_day")
+    first_day, last_day = daily_counts.agg(F.min(day_no), F.max(day_no)).fillna(0).collect()[0]
+    days = last_day - first_day + 1
     rows = F.col("row_count").cast("double")
     total = F.sum(rows)
-    moment = F.sum(rows * F.date_diff("order_day", F.lit(first_day)))
+    moment = F.sum(rows * (day_no - first_day))
     on_the_line = (6 * moment - 2 * (days - 1) * total) / (days * (days - 1)) if days > 1 else total
     return daily_counts.groupBy(key).agg(
-        F.date_add(F.lit(last_day), 1).alias("forecast_day"),
+        F.date_from_unix_date(F.lit(last_day + 1)).alias("forecast_day"),
         (total / days).alias("mean_daily_rows"),
         F.greatest(on_the_line, F.lit(0.0)).alias("forecast_rows"),
     )

@@ -6,11 +6,14 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField
 
 log = logging.getLogger("evenkeel")
 
 PREVIEW_ROWS = 20
+_PREVIEW_ITEMS = 10
 
 
 class StepFailed(RuntimeError):
@@ -34,7 +37,17 @@ def reported(step: str) -> Iterator[None]:
 
 def show(title: str, df: DataFrame, rows: int = PREVIEW_ROWS) -> None:
     """Log the first rows of a result as an aligned table."""
-    cells = [df.columns, *([str(value) for value in row] for row in df.take(rows))]
+    first_rows = df.limit(rows).select(*map(_previewed, df.schema)).collect()
+    cells = [df.columns, *([str(value) for value in row] for row in first_rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]
     lines = ("  ".join(map(str.ljust, line, widths)).rstrip() for line in cells)
     log.info("%s\n%s", title, "\n".join(lines))
+
+
+def _previewed(field: StructField) -> Column:
+    """A long list is shown by its length, so that a hot group's list stays on the cluster."""
+    value = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, ArrayType):
+        return value
+    length = F.format_string("(%d items)", F.size(value))
+    return F.when(F.size(value) > _PREVIEW_ITEMS, length).otherwise(value.cast("string"))

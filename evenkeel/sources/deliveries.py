@@ -32,7 +32,9 @@ def split_deliveries(df: DataFrame, column: str) -> list[Delivery]:
         raise ValueError(f"{counts[None]} rows have no {column}")
     if len(counts) > 2 and sum(counts.values()) > ROWS_PER_BUCKET.of(df.sparkSession):
         df = materialize(df, "deliveries", partition_by=column)
+    # Labels are passed as text because PySpark cannot make a literal of every date.
+    label_type = df.schema[column].dataType
     return [
-        Delivery(label, row_count, df.where(F.col(column) == F.lit(label)))
+        Delivery(label, row_count, df.where(F.col(column) == F.lit(str(label)).cast(label_type)))
         for label, row_count in sorted(counts.items())
     ]

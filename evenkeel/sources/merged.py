@@ -89,5 +89,5 @@ class MergedTable:
     def _buckets_for(self, snapshot: Snapshot) -> Buckets:
         """The present buckets, unless outgrown by enough to be worth shuffling the whole table."""
         present = snapshot.parts[0].buckets
-        wanted = bucket_count(self.store.spark, sum(part.rows for part in snapshot.parts))
+        wanted = bucket_count(self.store.spark, snapshot.rows)
         return Buckets(wanted if wanted > 2 * present else present, self.keys)

@@ -8,9 +8,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from evenkeel.settings import overridden
+from evenkeel.settings import MIB, bytes_setting, overridden
 from evenkeel.sources import files
 
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SMALLEST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+# A low guess at what a row takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 24
+
 
 def stored(
     df: DataFrame, path: str, *, mode: str = "errorifexists", partition_by: str | None = None
@@ -61,12 +67,15 @@ def write_once(rows: DataFrame, folder: str, name: str) -> None:
 
 
 @contextmanager
-def arranged_by_folder(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+def arranged_by_folder(rows: DataFrame, column: str, most_rows: int) -> Iterator[DataFrame]:
     """The rows arranged for a write, inside the block, with one folder per value of ``column``.
 
-    Small values are gathered into one file each and large ones split over tasks. Creating a file
+    Small values are gathered into one file each. Adaptive execution splits a large one over tasks
+    once it exceeds the session's task size or one core's share of ``most_rows``. Creating a file
     takes time however little it holds, so even a small result is shared among all cores.
     """
-    no_size_too_small = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-    with overridden(rows.sparkSession, no_size_too_small):
+    spark = rows.sparkSession
+    per_core = most_rows * _SHUFFLED_ROW_BYTES // spark.sparkContext.defaultParallelism
+    task_bytes = min(bytes_setting(spark, _TASK_BYTES), max(MIB, per_core))
+    with overridden(spark, {_TASK_BYTES: task_bytes, _SMALLEST_TASK_BYTES: 1}):
         yield rows.hint("rebalance", column)

@@ -42,6 +42,10 @@ class Snapshot:
     parts: Sequence[Part] = ()
     applied: Sequence[str] = ()
 
+    @property
+    def rows(self) -> int:
+        return sum(part.rows for part in self.parts)
+
 
 class SnapshotTable:
     """A table with one writer at a time and any number of readers.

@@ -88,10 +88,10 @@ def test_files_are_balanced_although_one_outlet_has_most_rows(spark, table):
     assert load.records_per_key().first().partition_key == "web_main"
 
 
-def test_a_hot_outlet_is_written_by_several_tasks(spark, table):
-    orders = sample_orders(spark, 40_000, hot_share=0.8, other_keys=20, customers=5_000)
-    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "150k"}
-    with overridden(spark, small_tasks):
+@pytest.mark.parametrize("rows, task_size", [(40_000, "150k"), (600_000, "1GB")])
+def test_a_hot_outlet_is_written_by_several_tasks(spark, table, rows, task_size):
+    orders = sample_orders(spark, rows, hot_share=0.8, other_keys=20, customers=rows // 8)
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size}):
         loads.append_partitioned(orders, table)
     folder = Path(table.path)
     assert len(list(folder.glob("partition_key=*"))) == 21
@@ -117,6 +117,13 @@ def test_a_load_reports_its_time_a_preview_and_the_rows_per_outlet(spark, table,
     assert per_outlet.splitlines()[2].startswith("web_main")
 
 
+def test_the_preview_of_a_long_list_shows_only_its_length(spark, reports):
+    one_group = sample_orders(spark, 5_000, hot_share=1, customers=1, products=1)
+    assert len(rollup.report_rollup_with_lists(one_group).first().order_list) == 5_000
+    preview, row_count = reports.messages
+    assert "(5000 items)" in preview and "has 1 rows" in row_count
+
+
 def test_a_failed_load_is_reported_with_its_cause_and_stores_nothing(spark, table, reports):
     orders = sample_orders(spark, 10).withColumn("amount", F.raise_error("bad disk").cast("double"))
     with pytest.raises(StepFailed, match="balanced rollup load"):

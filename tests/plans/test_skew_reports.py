@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 
 from evenkeel.plans.skew import diagnostics, estimates, handling
 from evenkeel.plans.skew import sql as expected
 from evenkeel.plans.sql_parts import ALL_ORDERS
-from tests.comparing import query_cases, rows_of
+from tests.comparing import assert_same_rows, query_cases, rows_of
 
 KEY_COLUMNS = ["partition_key", "customer_id", "product"]
 
@@ -32,6 +33,17 @@ def test_query_returns_what_its_sql_states(spark, tables, query, sql):
     tables.assert_matches(query(spark, tables.folder), sql)
 
 
+def test_a_forecast_extends_the_trend_but_not_below_zero(spark):
+    rising = [("rising", date(1, 1, day), 2 * day) for day in (1, 2, 3)]
+    counts = spark.createDataFrame(
+        [*rising, ("gone", date(1, 1, 1), 9)], "key string, order_day date, row_count long"
+    )
+    assert_same_rows(
+        diagnostics.forecast_next_day(counts, "key"),
+        [("rising", date(1, 1, 4), 4.0, 8.0), ("gone", date(1, 1, 4), 3.0, 0.0)],
+    )
+
+
 def test_skew_stats_shows_the_twenty_busiest_outlets(spark, sample, reports):
     diagnostics.skew_stats(spark, sample.folder)
     listed = reports.messages[0].splitlines()[2:]

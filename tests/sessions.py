@@ -26,12 +26,14 @@ def local_session(folder: Path) -> SparkSession:
     return build_session(
         "evenkeel-tests",
         {
-            "spark.master": "local[*,2]",
+            "spark.master": "local[8,2]",
             "spark.sql.shuffle.partitions": 8,
             "spark.checkpoint.dir": folder / "shared",
             "spark.sql.warehouse.dir": folder / "warehouse",
             "spark.sql.session.timeZone": "Europe/London",
             "spark.driver.memory": "4g",
+            # Tests end before the JVM's optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.log.level": "ERROR",
         },
     )

@@ -1,5 +1,6 @@
 """Reading inputs, generating samples and finding the shared folder."""
 
+from datetime import date
 from unittest import mock
 
 import pytest
@@ -29,6 +30,13 @@ def test_a_load_refuses_files_that_lack_a_declared_column(spark, tmp_path):
         read_checked(spark, str(tmp_path), "raw_orders")
 
 
+def test_deliveries_come_oldest_first_whatever_their_date(spark):
+    days = [date.min, date(1582, 10, 10), date(2025, 1, 1), date.max]
+    deliveries = split_deliveries(spark.createDataFrame(zip(days[::-1] * 2), "day date"), "day")
+    found = [(each.label, each.row_count, rows_of(each.rows)) for each in deliveries]
+    assert found == [(day, 2, [(day,)] * 2) for day in days]
+
+
 def test_rows_that_belong_to_no_delivery_are_refused(spark):
     with pytest.raises(ValueError, match="2 rows have no batch_no"):
         split_deliveries(spark.range(6).selectExpr("nullif(id % 3, 0) AS batch_no"), "batch_no")

@@ -42,7 +42,7 @@ def test_the_order_load_reports_its_total(run, awkward, tmp_path, reports):
 @pytest.mark.parametrize(
     "command, options, folder, sql",
     [
-        ("merge-orders", [], "", MERGED_ROLLUP),
+        ("merge-orders", ["--compact"], "", MERGED_ROLLUP),
         ("update-dimensions", ["--only", "products"], "products", LATEST_PRODUCTS),
     ],
     ids=["orders", "products"],
