@@ -30,6 +30,8 @@ _STREAMS = {
     "distinct-events": events.start_distinct_events,
 }
 
+_DISTRICT_STREAM = "district-totals"
+
 _DIMENSIONS = {
     "products": products.product_upsert,
     "product_history": products.product_change_history,
@@ -41,7 +43,7 @@ _DIMENSIONS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command in a session of its own, which is stopped however the command ends."""
     args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     with build_session(f"evenkeel {args.command}") as spark:
         return run(spark, args)
@@ -73,7 +75,7 @@ def build_parser() -> ArgumentParser:
     add = command(_load_orders)
     add("data_dir", help="folder of the input tables")
     add("output_dir", help="folder of the target tables; a second run appends to them")
-    add("--hot-keys", nargs="*", default=loads.DEFAULT_HOT_KEYS, help="outlets to salt")
+    add("--hot-keys", nargs="+", default=(), help="outlets to roll up in two salted phases")
     add("--prefix", default="orders", help="start of the table names")
     add("--run-time", type=datetime.fromisoformat, help="stamp the rows with this time")
 
@@ -97,11 +99,12 @@ def build_parser() -> ArgumentParser:
     add("--only", nargs="+", choices=_DIMENSIONS, default=_DIMENSIONS)
 
     add = command(_stream)
-    add("job", choices=_STREAMS)
+    add("job", choices=[*_STREAMS, _DISTRICT_STREAM])
     add("source", help="the watched folder")
     add("target", help="folder of the result")
     add("checkpoint", help="folder of the job's progress")
     add("--interval", default=StreamJob.interval, help="how often to look for new files")
+    add("--lookup", help=f"the Parquet table of outlets and districts, for {_DISTRICT_STREAM}")
     add("--once", action="store_true", help="consume the files that are there, then stop")
 
     add = command(_profile)
@@ -162,7 +165,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over a folder of arriving Parquet files."""
     interval = None if args.once else args.interval
     job = StreamJob(spark, args.source, args.target, args.checkpoint, interval)
-    query = _STREAMS[args.job](job)
+    if args.job in _STREAMS:
+        query = _STREAMS[args.job](job)
+    elif args.lookup:
+        query = running.start_district_totals(job, spark.read.parquet(args.lookup))
+    else:
+        raise ValueError(f"{args.job} needs --lookup")
     try:
         query.awaitTermination()
     finally:

@@ -79,13 +79,14 @@ class SkewHandler:
         order_by: Sequence[SortKey | str],
         calculation: Calculation | Column,
         result: str = "window_result",
+        from_parquet: bool = False,
     ) -> Outcome:
         """Add ``result``. Spark's own window functions are accepted, but need whole groups."""
         ratio = _statistics(df, partition_by).skew_ratio
         skewed = self._decide("window", partition_by, ratio, must_exceed=True)
         if isinstance(calculation, Calculation):
-            wanted = {result: calculation}
-            rows = with_windows(df, partition_by, order_by, wanted, split_hot_groups=skewed)
+            options = {"split_hot_groups": skewed, "from_parquet": from_parquet}
+            rows = with_windows(df, partition_by, order_by, {result: calculation}, **options)
             return Outcome(rows, ratio, skewed)
         if skewed:
             log.warning("%s cannot be split, so each group takes a single task", calculation)

@@ -48,6 +48,7 @@ def slice_hot_groups(
     partition_by: Sequence[str],
     order_by: Sequence[SortKey],
     tie_break: Sequence[SortKey],
+    from_parquet: bool = False,
 ) -> DataFrame | None:
     """Add ``HOT_GROUP``, ``RUN`` and ``SLICE`` to ``df``; ``None`` if it has no hot group."""
     peers = sort_tuple(df.schema, order_by).alias("peers")
@@ -55,17 +56,14 @@ def slice_hot_groups(
     sample = planning_sample(df)
     if sample is None:
         return None
-    sampled_place = F.struct(peers, ties, F.rand(_DRAW_SEED).alias("draw"))
+    sampled_place = F.struct(peers, ties, F.xxhash64(F.rand(_DRAW_SEED)).alias("draw"))
     groups = _cut_points(sample, partition_by, sampled_place).toArrow()
     if not groups.num_rows:
         return None
 
-    draw = F.lit(0.0)
+    draw = F.lit(0).cast("long")
     if pc.any(groups["_cuts_copies"]).as_py():
-        # Only chance can part rows that tie in everything. The draw is stored so that every
-        # pass over the rows, and every retried task, puts a row into the same slice.
-        df, draw = materialize(df.withColumn(_DRAW, F.rand()), "drawn-rows"), F.col(_DRAW)
-
+        df, draw = _with_lasting_draw(df, from_parquet), F.col(_DRAW)
     rows = _locate(df, groups, partition_by, F.struct(peers, ties, draw.alias("draw")))
     # Neither term ever falls along the window order, so their sum tells all slices apart.
     slice_no = F.col(_POSITION) + F.col(RUN)
@@ -103,6 +101,17 @@ def _cut_points(sample: PlanningSample, partition_by: Sequence[str], place: Colu
     )
 
 
+def _with_lasting_draw(df: DataFrame, from_parquet: bool) -> DataFrame:
+    """Add a random number, which alone can part rows that tie in everything.
+
+    Every pass over the rows, and every retried task, must put a row into the same slice. The
+    number therefore comes from the row's position in its file, or else is stored with the row.
+    """
+    if from_parquet:
+        return df.withColumn(_DRAW, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    return materialize(df.withColumn(_DRAW, F.xxhash64(F.rand())), "drawn-rows")
+
+
 def _locate(
     df: DataFrame, groups: pa.Table, partition_by: Sequence[str], place: Column
 ) -> DataFrame:

@@ -49,6 +49,7 @@ def with_windows(
     *,
     tie_break: Sequence[SortKey | str] = (),
     split_hot_groups: bool = True,
+    from_parquet: bool = False,
 ) -> DataFrame:
     """Add one column per calculation, shuffling the rows once.
 
@@ -59,6 +60,8 @@ def with_windows(
         order_by: Rows equal in these columns are peers: they share ranks and running totals.
         tie_break: Orders peers for row numbers, tiles, first values and neighbours.
         split_hot_groups: Pass false if the groups are known to be small, to skip the planning.
+        from_parquet: Pass true if ``df`` only selects and filters from Parquet files. That spares
+            the copy of it which is otherwise stored when a great many rows tie.
     """
     if not order_by:
         raise ValueError("a window needs an order; see with_group_measures for whole groups")
@@ -71,7 +74,9 @@ def with_windows(
     reads = {name for calculation in calculations.values() for name in calculation.reads}
     ties += sort_keys(sorted(reads - sorted_names))
 
-    sliced = slice_hot_groups(df, partition_by, order, ties) if split_hot_groups else None
+    sliced = None
+    if split_hot_groups:
+        sliced = slice_hot_groups(df, partition_by, order, ties, from_parquet)
     frame = Frame(df if sliced is None else sliced, partition_by, order, ties)
     results = [calculation.build(frame).alias(name) for name, calculation in calculations.items()]
     return frame.rows().select(*(name for name in df.columns if name not in calculations), *results)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.dates import iso_day
-from evenkeel.functions.ordering import asc, desc
+from evenkeel.functions.ordering import SortKey, asc, desc
 from evenkeel.operators import measures, windows
 from evenkeel.sources.tables import read_orders
 
 _OUTLET = ["partition_key"]
+_BY_ID = [asc("order_id", nulls_last=True)]
 
 
 def window_amount_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +24,7 @@ def window_amount_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
         "amount_rank": windows.rank(),
         "amount_dense_rank": windows.dense_rank(),
     }
-    by_id = [asc("order_id", nulls_last=True)]
-    return windows.with_windows(orders, _OUTLET, [desc("amount")], ranks, tie_break=by_id)
+    return _per_outlet(orders, [desc("amount")], ranks, tie_break=_BY_ID)
 
 
 def window_amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +35,9 @@ def window_amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "cumulative_share": windows.cume_dist(),
         "decile": windows.ntile(10),
     }
-    return windows.with_windows(
-        orders.where(F.isnotnull("amount")),
-        _OUTLET,
-        ["amount"],
-        {"row_no": windows.row_number(), **places},
-        tie_break=[asc("order_id", nulls_last=True)],
-    ).select("partition_key", "row_no", "order_id", "amount", *places)
+    priced = orders.where(F.isnotnull("amount"))
+    placed = _per_outlet(priced, ["amount"], {"row_no": windows.row_number(), **places}, _BY_ID)
+    return placed.select("partition_key", "row_no", "order_id", "amount", *places)
 
 
 def window_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,20 +46,16 @@ def window_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "running_amount": windows.running_sum("amount"),
         "running_count": windows.running_count(),
     }
-    orders = _dated_amounts(spark, data_dir)
-    return windows.with_windows(orders, _OUTLET, ["order_day", "order_id"], so_far)
+    return _per_outlet(_dated_amounts(spark, data_dir), ["order_day", "order_id"], so_far)
 
 
 def window_neighbour_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with the amounts just before and after it in its outlet's timeline."""
     neighbours = {"previous_amount": windows.lag("amount"), "next_amount": windows.lead("amount")}
     timeline = ["order_day", "order_id", "amount"]
-    return windows.with_windows(
-        _dated_amounts(spark, data_dir),
-        _OUTLET,
-        timeline,
-        {"row_no": windows.row_number(), **neighbours},
-    ).select("partition_key", "row_no", *timeline, *neighbours)
+    orders = _dated_amounts(spark, data_dir)
+    placed = _per_outlet(orders, timeline, {"row_no": windows.row_number(), **neighbours})
+    return placed.select("partition_key", "row_no", *timeline, *neighbours)
 
 
 def window_key_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +66,17 @@ def window_key_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_totals.withColumn("amount_share", F.try_divide("amount", "key_amount"))
 
 
+def _per_outlet(
+    orders: DataFrame,
+    order_by: Sequence[SortKey | str],
+    calculations: Mapping[str, windows.Calculation],
+    tie_break: Sequence[SortKey] = (),
+) -> DataFrame:
+    return windows.with_windows(
+        orders, _OUTLET, order_by, calculations, tie_break=tie_break, from_parquet=True
+    )
+
+
 def _dated_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     order_day = iso_day("order_date").alias("order_day")
     return read_orders(spark, data_dir).select("partition_key", order_day, "order_id", "amount")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +62,10 @@ def key_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_percentiles(read_orders(spark, data_dir), ["partition_key"], "amount", percents)
 
 
-def isolated_hot_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per outlet, with the two busiest outlets salted apart from all others."""
-    hot_keys = ["web_main", "app_phone"]
+def isolated_hot_key_totals(
+    spark: SparkSession, data_dir: str, hot_keys: Collection[str] = ("web_main", "app_phone")
+) -> DataFrame:
+    """Totals per outlet, with the hot outlets salted apart from all others."""
     totals = {"total_amount": measures.total("amount"), "order_count": measures.count()}
     per_key = isolated_aggregate(read_orders(spark, data_dir), "partition_key", totals, hot_keys)
     is_hot = is_among("partition_key", hot_keys).alias("is_hot")

@@ -21,7 +21,7 @@ from evenkeel.sources.parquet import arranged_by_folder, overwritten
 from evenkeel.sources.schemas import ORDERS, declare, require_schema
 from evenkeel.sources.tables import read_checked
 
-DEFAULT_HOT_KEYS = ("web_main",)
+HOT_OUTLETS = ("web_main",)
 
 STAMPED_ORDERS = declare(*ORDERS, processed_timestamp=TimestampType())
 
@@ -68,7 +68,8 @@ def append_balanced(
     """Append the rollup to an unpartitioned table, in files of about equal size.
 
     The rollup leaves its shuffle evenly spread by group. Repartitioning it by outlet for the
-    write would cost another shuffle only to gather the hot outlet into one file.
+    write would cost another shuffle only to gather the hot outlet into one file. For ``hot_keys``
+    see :func:`~evenkeel.plans.orders.rollup.rollup`.
     """
     with reported("balanced rollup load"):
         appended = table.append(stamped(rollup(orders, hot_keys), run_time))
@@ -124,11 +125,20 @@ def order_target_stamped_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return append_stamped(view, NamedTable.fresh(spark, "order_target")).rows
 
 
-def order_rollup_balanced_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main load: the rollup of the staged orders in a new table of balanced files."""
+def order_rollup_balanced_append(
+    spark: SparkSession, data_dir: str, hot_keys: Collection[str] = ()
+) -> DataFrame:
+    """The main load: the rollup of the staged orders in a new table of balanced files.
+
+    A hot outlet is spread over all files whether or not it is among ``hot_keys``.
+    """
     orders = read_checked(spark, data_dir, "raw_orders")
-    table = NamedTable.fresh(spark, "rollup_balanced")
-    return append_balanced(orders, table, DEFAULT_HOT_KEYS).rows
+    return append_balanced(orders, NamedTable.fresh(spark, "rollup_balanced"), hot_keys).rows
+
+
+def order_rollup_salted_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main load with the busiest outlet salted ten ways and rolled up in two phases."""
+    return order_rollup_balanced_append(spark, data_dir, HOT_OUTLETS)
 
 
 def order_rollup_partitioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +154,7 @@ def rollup_write_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = read_checked(spark, data_dir, "raw_orders")
     partitioned = append_partitioned(orders, NamedTable.fresh(spark, "rollup_partitioned"))
-    balanced = append_balanced(orders, NamedTable.fresh(spark, "rollup_balanced"), DEFAULT_HOT_KEYS)
+    balanced = append_balanced(orders, NamedTable.fresh(spark, "rollup_balanced"))
     return _layout_summary("partitioned", partitioned).union(_layout_summary("balanced", balanced))
 
 

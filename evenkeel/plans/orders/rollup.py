@@ -22,9 +22,11 @@ GROUP = ("partition_key", "customer_id", "product")
 def rollup(orders: DataFrame, hot_keys: Collection[str] = (), salts: int = 10) -> DataFrame:
     """Each group's ``total_amount``, ``order_count``, ``avg_amount`` and ``first_date``.
 
-    The rows of ``hot_keys`` are first folded in ``salts`` sub-groups; all other rows are shuffled
-    once. The last shuffle is on the whole group, so the result is spread evenly over partitions
-    however many rows one outlet has. The rows are the same with or without ``hot_keys``.
+    The shuffle is on the whole group, so customer and product split a hot outlet over all
+    partitions, and each task folds a hot group into one row before it is shuffled.
+
+    The rows of ``hot_keys`` are first merged in ``salts`` sub-groups. That shuffles them twice,
+    and pays only if even one row per task is too many for a group. The result is the same.
     """
     partials = _single_order_rollups(orders)
     if hot_keys:
@@ -62,18 +64,21 @@ def rollup_with_lists(orders: DataFrame) -> DataFrame:
     return sorted_aggregate(_single_order_rollups(orders, "order_id"), GROUP, with_list)
 
 
-def order_id_pages(orders: DataFrame, page_size: int = 10_000) -> DataFrame:
+def order_id_pages(
+    orders: DataFrame, page_size: int = 10_000, *, from_parquet: bool = False
+) -> DataFrame:
     """Each group's ascending order ids, cut into numbered pages of at most ``page_size``.
 
     The pages of a group, chained by ``page_no``, are its whole list. No row or task ever holds
-    more than a page or a slice of it, so this works for groups of any size.
+    more than a page or a slice of it, so this works for groups of any size. For ``from_parquet``
+    see :func:`~evenkeel.operators.windows.with_windows`.
     """
     ids = orders.where(F.isnotnull("order_id")).select(*GROUP, "order_id")
-    numbered = windows.with_windows(ids, GROUP, ["order_id"], {"row_no": windows.row_number()})
-    page_no = F.ceil(F.col("row_no") / page_size).alias("page_no")
-    return numbered.groupBy(*GROUP, page_no).agg(
-        F.sort_array(F.collect_list("order_id")).alias("order_list")
-    )
+    row_no = {"row_no": windows.row_number()}
+    numbered = windows.with_windows(ids, GROUP, ["order_id"], row_no, from_parquet=from_parquet)
+    paged = numbered.withColumn("page_no", F.ceil(F.col("row_no") / page_size))
+    page = {"order_list": measures.sorted_list("order_id")}
+    return sorted_aggregate(paged, [*GROUP, "page_no"], page)
 
 
 def report_rollup_with_lists(orders: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -103,7 +108,7 @@ def order_rollup_with_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every group's order ids in pages of 100, for groups too large for a single list."""
-    return order_id_pages(read_orders(spark, data_dir), page_size=100)
+    return order_id_pages(read_orders(spark, data_dir), page_size=100, from_parquet=True)
 
 
 def _single_order_rollups(orders: DataFrame, *kept: str) -> DataFrame:

@@ -48,6 +48,7 @@ def skew_handler_window(spark: SparkSession, data_dir: str) -> DataFrame:
         partition_by=["partition_key", "product"],
         order_by=["amount"],
         calculation=windows.rank(),
+        from_parquet=True,
     )
     return outcome.rows.withColumn("skewed", F.lit(outcome.skewed))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,16 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators import partitioning
 from evenkeel.operators.salting import salt_by_size, salt_hot_keys
+from evenkeel.plans.orders.loads import HOT_OUTLETS
 from evenkeel.sources.tables import read_orders
 
 
-def hot_key_salting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders with the main web shop split into ten sub-keys."""
+def hot_key_salting(
+    spark: SparkSession, data_dir: str, hot_keys: Collection[str] = HOT_OUTLETS
+) -> DataFrame:
+    """The orders with each hot outlet split into ten sub-keys."""
     orders = read_orders(spark, data_dir)
-    return salt_hot_keys(orders, "partition_key", ["web_main"], salts=10, stable_order=True)
+    return salt_hot_keys(orders, "partition_key", hot_keys, salts=10, stable_order=True)
 
 
 def adaptive_salting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +34,18 @@ def adaptive_salting(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, settings)
 
 
-def salting_effect(spark: SparkSession, data_dir: str, partitions: int = 200) -> DataFrame:
+def salting_effect(
+    spark: SparkSession,
+    data_dir: str,
+    hot_keys: Collection[str] = HOT_OUTLETS,
+    partitions: int = 200,
+) -> DataFrame:
     """How even a shuffle by outlet gets under each kind of salting, to choose one beforehand."""
     key = "partition_key"
     outlets = read_orders(spark, data_dir).select(key)
     quarter_share = max(1, outlets.count() // (4 * partitions))
     salted = {
-        "named_hot_key": salt_hot_keys(outlets, key, ["web_main"], stable_order=True),
+        "named_hot_key": salt_hot_keys(outlets, key, hot_keys, stable_order=True),
         "by_key_size": salt_by_size(outlets, key, quarter_share, stable_order=True),
     }
 

@@ -9,6 +9,7 @@ from evenkeel.operators import measures, windows
 from evenkeel.operators.slicing import HOT_GROUP, SLICE, slice_hot_groups
 from evenkeel.operators.window_frame import END, START
 from evenkeel.settings import overridden
+from evenkeel.sources.parquet import stored
 from tests.comparing import assert_same_rows, partition_rows, plan_of
 from tests.faults import failing_once
 
@@ -114,6 +115,15 @@ def test_row_numbers_stay_whole_when_tasks_are_retried(rows):
     assert sorted(row.n for row in numbered.collect()) == list(range(1, ROWS + 1))
 
 
+def test_copies_in_parquet_files_are_numbered_without_storing_them_again(spark, rows, tmp_path):
+    copies = stored(rows.select("constant"), f"{tmp_path}/copies")
+    wanted = {"n": windows.row_number()}
+    numbered = windows.with_windows(copies, [], ["constant"], wanted, from_parquet=True)
+    assert set(numbered.inputFiles()) == set(copies.inputFiles())
+    assert sorted(row.n for row in numbered.collect()) == list(range(1, ROWS + 1))
+    assert max(partition_rows(numbered)) < ROWS / 4
+
+
 def test_evenly_spread_groups_get_the_plain_plan(rows):
     rows = rows.withColumn("key", F.col("id") % 600)
     plan = plan_of(windows.with_windows(rows, ["key"], ["value"], {"rank": windows.rank()}))

@@ -37,6 +37,7 @@ def test_query_returns_what_its_sql_states(spark, tables, query, sql):
 @query_cases(
     (rollup.order_rollup_with_lists, expected.ROLLUP_WITH_LISTS),
     (loads.order_rollup_balanced_append, expected.ROLLUP),
+    (loads.order_rollup_salted_append, expected.ROLLUP),
     (loads.order_rollup_partitioned_append, expected.ROLLUP_BY_FOLDER_KEY),
     (loads.order_target_stamped_load, expected.STAGED_ORDERS),
 )
@@ -79,10 +80,11 @@ def test_rollup_is_one_hash_aggregation_that_skips_the_order_ids(spark, sample):
     assert "Sort" not in plan and "order_id" not in plan
 
 
-def test_files_are_balanced_although_one_outlet_has_most_rows(spark, table):
+@pytest.mark.parametrize("hot_keys", [[], ["web_main"]])
+def test_files_are_balanced_although_one_outlet_has_most_rows(spark, table, hot_keys):
     orders = sample_orders(spark, 40_000, hot_share=0.8, customers=5_000)
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        load = loads.append_balanced(orders, table, ["web_main"])
+        load = loads.append_balanced(orders, table, hot_keys)
     sizes = [pq.read_metadata(path).num_rows for path in Path(table.path).glob("*.parquet")]
     assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
     assert load.records_per_key().first().partition_key == "web_main"

@@ -34,7 +34,8 @@ def test_a_query_is_written_to_a_new_folder_only(spark, run, awkward, tmp_path):
 
 
 def test_the_order_load_reports_its_total(run, awkward, tmp_path, reports):
-    assert run("load-orders", awkward.folder, tmp_path, "--prefix", "by_command") == 0
+    options = ["--prefix", "by_command", "--hot-keys", "web_main"]
+    assert run("load-orders", awkward.folder, tmp_path, *options) == 0
     total = len(awkward.rows(ROLLUP_PER_BATCH))
     assert f"by_command_balanced holds {total} rows" in reports.messages[-1]
 
