@@ -104,6 +104,7 @@ def build_parser() -> ArgumentParser:
     add("target", help="folder of the result")
     add("checkpoint", help="folder of the job's progress")
     add("--interval", default=StreamJob.interval, help="how often to look for new files")
+    add("--max-files", type=int, help="files per micro-batch; for closed-days, those of one drop")
     add("--lookup", help=f"the Parquet table of outlets and districts, for {_DISTRICT_STREAM}")
     add("--once", action="store_true", help="consume the files that are there, then stop")
 
@@ -164,7 +165,7 @@ def _update_dimensions(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over a folder of arriving Parquet files."""
     interval = None if args.once else args.interval
-    job = StreamJob(spark, args.source, args.target, args.checkpoint, interval)
+    job = StreamJob(spark, args.source, args.target, args.checkpoint, interval, args.max_files)
     if args.job in _STREAMS:
         query = _STREAMS[args.job](job)
     elif args.lookup:

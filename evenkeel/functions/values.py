@@ -30,6 +30,8 @@ def is_among(value: ColumnOrName, candidates: Collection) -> Column:
 
     ``None`` among the candidates matches null.
     """
+    if isinstance(candidates, str):
+        raise TypeError(f"pass a collection of values, not the text {candidates!r}")
     value = as_column(value)
     known = [candidate for candidate in candidates if candidate is not None]
     if len(known) < len(candidates):

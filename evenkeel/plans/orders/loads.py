@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -25,6 +25,8 @@ HOT_OUTLETS = ("web_main",)
 
 STAMPED_ORDERS = declare(*ORDERS, processed_timestamp=TimestampType())
 
+_DIGEST_BITS = 256
+
 
 @dataclass(frozen=True)
 class Load:
@@ -95,7 +97,7 @@ def append_partitioned(
         filed = rows.withColumns(
             {
                 "full_partition_key": F.when(~fits, key),
-                "partition_key": F.when(fits, key).otherwise(F.sha2(key, 256)),
+                "partition_key": F.when(fits, key).otherwise(F.sha2(key, _DIGEST_BITS)),
             }
         )
         with arranged_by_folder(filed, "partition_key", orders.count()) as arranged:
@@ -106,10 +108,15 @@ def append_partitioned(
 
 
 def read_partitioned(table: NamedTable) -> DataFrame:
-    """A table written by :func:`append_partitioned`, with every key as it came."""
-    key = F.coalesce("full_partition_key", "partition_key").alias("partition_key")
+    """A table written by :func:`append_partitioned`, with every key as it came.
+
+    Keys filed under a digest are read apart, so that a filter by outlet still skips folders.
+    """
     rows = table.read()
-    return rows.select(key, *rows.drop("full_partition_key", "partition_key").columns)
+    others = rows.drop("full_partition_key", "partition_key").columns
+    is_digest = (F.length("partition_key") == _DIGEST_BITS // 4) & F.isnotnull("full_partition_key")
+    by_name = rows.where(F.isnull("full_partition_key")).select("partition_key", *others)
+    return by_name.union(rows.where(is_digest).select("full_partition_key", *others))
 
 
 def overwrite_typed(orders: DataFrame, folder: str) -> DataFrame:
@@ -153,13 +160,16 @@ def rollup_write_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     ``file_balance`` is the rows of the largest file over the mean; 1 is perfectly even.
     """
     orders = read_checked(spark, data_dir, "raw_orders")
-    partitioned = append_partitioned(orders, NamedTable.fresh(spark, "rollup_partitioned"))
-    balanced = append_balanced(orders, NamedTable.fresh(spark, "rollup_balanced"))
-    return _layout_summary("partitioned", partitioned).union(_layout_summary("balanced", balanced))
+    partitioned = _timed_load(orders, "partitioned", append_partitioned)
+    return partitioned.union(_timed_load(orders, "balanced", append_balanced))
 
 
-def _layout_summary(layout: str, load: Load) -> DataFrame:
-    per_file = load.rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
+def _timed_load(
+    orders: DataFrame, layout: str, append: Callable[[DataFrame, NamedTable], Load]
+) -> DataFrame:
+    table = NamedTable.fresh(orders.sparkSession, f"rollup_{layout}")
+    load = append(orders, table)
+    per_file = table.read().groupBy("_metadata.file_path", "_metadata.file_size").count()
     return per_file.agg(
         F.lit(layout).alias("layout"),
         F.lit(load.seconds).alias("write_seconds"),

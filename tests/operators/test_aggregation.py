@@ -82,6 +82,11 @@ def test_hot_and_regular_rows_together_are_the_input(orders):
     assert_same_rows(hot.union(regular), orders)
 
 
+def test_a_single_hot_key_is_not_taken_for_a_list_of_letters(orders):
+    with pytest.raises(TypeError, match="collection of values"):
+        aggregation.split_hot(orders, KEY, "web_main")
+
+
 def test_an_aggregate_without_a_merge_rule_is_not_salted(orders):
     with pytest.raises(TypeError, match="no merge rule for middle"):
         aggregation.salted_aggregate(orders, [KEY], {"middle": F.median("amount")})

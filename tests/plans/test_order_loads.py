@@ -100,6 +100,14 @@ def test_a_hot_outlet_is_written_by_several_tasks(spark, table, rows, task_size)
     assert len(list(folder.glob("partition_key=web_main/*.parquet"))) > 2
 
 
+def test_reading_one_outlet_opens_no_other_outlets_files(spark, table):
+    loads.append_partitioned(sample_orders(spark, 300, other_keys=3), table)
+    for path in Path(table.path).glob("partition_key=web_main/*.parquet"):
+        path.write_text("damaged on purpose for this test")
+    one_outlet = loads.read_partitioned(table).where("partition_key = 'store_1'")
+    assert {row.partition_key for row in one_outlet.collect()} == {"store_1"}
+
+
 @pytest.mark.parametrize("append", [loads.append_balanced, loads.append_partitioned])
 def test_a_later_session_appends_without_touching_earlier_rows(spark, table, append):
     orders = sample_orders(spark, 300, other_keys=3)

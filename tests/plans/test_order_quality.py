@@ -1,4 +1,4 @@
-"""Faults, repeats and broken links of the orders."""
+"""Faults, repeats and broken links of the orders. The faulty rows are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -32,8 +32,6 @@ def local_session(folder: Path) -> SparkSession:
             "spark.sql.warehouse.dir": folder / "warehouse",
             "spark.sql.session.timeZone": "Europe/London",
             "spark.driver.memory": "4g",
-            # Tests end before the JVM's optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.log.level": "ERROR",
         },
     )

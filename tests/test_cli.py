@@ -1,4 +1,4 @@
-"""The commands, run in the tests' own session."""
+"""The commands, run in the tests' own session. The faulty CSV line is made up for its test."""
 
 import pytest
 
@@ -7,8 +7,8 @@ from evenkeel.plans.feeds.sql import LATEST_PRODUCTS
 from evenkeel.plans.orders.sql import MERGED_ROLLUP, ROLLUP_PER_BATCH
 from evenkeel.plans.skew.sql import TOP_CUSTOMERS
 from evenkeel.sources.snapshots import SnapshotTable
-from evenkeel.sources.tables import table_pattern
-from evenkeel.streaming.sql import OUTLET_TOTALS
+from evenkeel.sources.tables import table_path, table_pattern
+from evenkeel.streaming.sql import DISTRICT_TOTALS, OUTLET_TOTALS
 from tests.comparing import stored_files
 
 
@@ -62,7 +62,18 @@ def test_csv_files_are_loaded(run, tmp_path, reports):
     assert "1 rows accepted, 1 quarantined" in reports.text
 
 
-def test_a_stream_can_be_run_once(spark, run, awkward, tmp_path):
+def test_rewriting_the_orders_twice_leaves_one_copy(spark, run, awkward, tmp_path):
+    assert [run("rewrite-orders", awkward.folder, tmp_path) for _ in range(2)] == [0, 0]
+    assert spark.read.parquet(str(tmp_path)).count() == awkward.order_counts("product").total()
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [("key-totals", OUTLET_TOTALS), ("district-totals", DISTRICT_TOTALS)],
+    ids=["outlets", "districts"],
+)
+def test_a_stream_can_be_run_once(spark, run, awkward, tmp_path, job, sql):
     source, target = table_pattern(awkward.folder, "order_stream"), f"{tmp_path}/totals"
-    assert run("stream", "key-totals", source, target, tmp_path / "progress", "--once") == 0
-    awkward.assert_matches(SnapshotTable(spark, target).read(), OUTLET_TOTALS)
+    options = ["--once", "--max-files", 2, "--lookup", table_path(awkward.folder, "key_lookup")]
+    assert run("stream", job, source, target, tmp_path / "progress", *options) == 0
+    awkward.assert_matches(SnapshotTable(spark, target).read(), sql)
