@@ -63,10 +63,15 @@ def connected_components(edges: DataFrame) -> Labels:
 
 
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that has the smallest hash."""
+    """For each node, the one among itself and its neighbours that has the smallest hash.
+
+    The first pass goes by the nodes themselves. Edges often form stars around a group's smallest
+    member, and those then collapse at once.
+    """
 
     def hashed(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(str(seed)), end).alias("hash"), F.col(end).alias("id"))
+        order = F.xxhash64(F.lit(str(seed)), end) if seed else F.lit(0)
+        return F.struct(order.alias("hash"), F.col(end).alias("id"))
 
     smaller = F.least(hashed("a"), hashed("b")).alias("smaller")
     return (
