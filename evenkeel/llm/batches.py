@@ -37,20 +37,28 @@ def map_slices(
     return df.mapInArrow(run, fields)
 
 
-def columns_of(rows: pa.RecordBatch) -> dict[str, pa.Array]:
-    return dict(zip(rows.column_names, rows.columns))
-
-
 def slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Non-empty runs of rows with at most ``slice_bytes`` of text, plus one whole document."""
+    # Having once freed a block this large, the C allocator keeps its heap from slice to slice.
+    np.empty(30 * 1024 * 1024, np.uint8)
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1, dtype=np.int64)
         for first, end in pairwise(run_bounds(filled // slice_bytes)):
             yield batch.slice(first, end - first)
 
 
+def valid_utf8(strings: pa.Array) -> pa.Array:
+    """The texts with U+FFFD in place of bytes that are not UTF-8, which Spark lets through."""
+    try:
+        strings.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = strings.cast(pa.binary()).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in raw])
+    return strings
+
+
 def flat_bytes(strings: pa.Array) -> tuple[bytes, np.ndarray]:
     """The values of a text or binary array end to end, and their bounds."""
     _, offsets, data = (wide := strings.cast(pa.large_binary())).buffers()

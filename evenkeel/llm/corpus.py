@@ -20,8 +20,7 @@ def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFr
 
 
 def whole_text() -> Column:
-    """The text, never null, with U+FFFD in place of any bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -49,6 +48,16 @@ def join_stored(rows: DataFrame, lookup: DataFrame, *on: str, how: str = "inner"
     return lookup_join(rows, stored, on, how, lookup_size=size)
 
 
+def once_per_text(rows: DataFrame) -> DataFrame:
+    """One of the rows for each ``text_key``, with their number of ``copies`` and ``first_id``."""
+    derived = [name for name in rows.columns if name not in ("doc_id", "text_key")]
+    return rows.groupBy("text_key").agg(
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in derived),
+    )
+
+
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``text`` to ``wanted``, which has one row per ``text_key``."""
     found = join_stored(texts(docs, text_key()).drop("doc_id"), wanted, "text_key")

@@ -19,13 +19,12 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm import corpus
 from evenkeel.llm.batches import PerWorker, expand, map_slices, run_bounds
-from evenkeel.llm.words import Words, folding
+from evenkeel.llm.words import Words
 from evenkeel.operators.sizing import materialize_measured
 from evenkeel.settings import MIB
 from evenkeel.sources.workspace import materialize
@@ -36,7 +35,6 @@ BLOCK_BYTES = 16 * MIB
 
 # Longer pieces are looked for by their beginning, which bounds the passes over a document.
 _LONGEST_PROBE = 8
-_AT_PUNCTUATION = folding("".join(sign for sign in map(chr, range(128)) if not sign.isalnum()))
 _LEAKS = """doc_id long, text_key binary, item_id long, item_words long, distance long,
     first_word long, end_word long"""
 
@@ -126,7 +124,7 @@ class _Matcher:
 
     def __init__(self, items: pa.Table, error_rate: float, min_words: int):
         self._ids = items["item_id"].combine_chunks()
-        self._words = _plain_words(items["text"].combine_chunks())
+        self._words = Words.plain(items["text"].combine_chunks())
         self._sizes = np.diff(self._words.bounds)
         self._is_short = self._sizes < min_words
         rate = Fraction(error_rate).limit_denominator()
@@ -144,7 +142,7 @@ class _Matcher:
         self._probes = pd.Index(probes[order][self._probe_bounds[:-1]])
 
     def leaks(self, rows: pa.RecordBatch) -> dict:
-        words, best = _plain_words(rows["text"]), {}
+        words, best = Words.plain(rows["text"]), {}
         for row, item, low, high in self._places(words):
             first, end = self._words.bounds[item : item + 2]
             pattern, text = self._words.hashes[first:end].tolist(), words.hashes[low:high].tolist()
@@ -193,8 +191,3 @@ class _Matcher:
         first, end = (self._probe_bounds[probes[widths, at] + step] for step in (0, 1))
         hit, place = expand(end - first)
         return at[hit], first[hit] + place
-
-
-def _plain_words(texts: pa.Array) -> Words:
-    without_wide_signs = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
-    return Words.of(pc.utf8_lower(without_wide_signs), _AT_PUNCTUATION)

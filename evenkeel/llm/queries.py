@@ -13,7 +13,12 @@ from pyspark.sql.types import LongType
 from evenkeel.llm import corpus, decontamination, packing, sharding, token_files
 from evenkeel.llm.encoding import TOKEN_ID, tokenizer_file
 from evenkeel.llm.exact_dedup import ExactIndex
+from evenkeel.llm.jaccard_join import JaccardJoin
+from evenkeel.llm.lm_scoring import LanguageModel
+from evenkeel.llm.substring_dedup import remove_repeats
+from evenkeel.llm.tiles import Similarity
 from evenkeel.llm.token_counts import count_tokens
+from evenkeel.llm.toxicity import THRESHOLD, ToxicityModel
 from evenkeel.sources.workspace import fresh_path
 
 END_ID = 2
@@ -27,6 +32,33 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ExactIndex.build(corpus.read(spark, data_dir)).groups().drop("text_key")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component, where links need 85% of the 4-word shingles in common."""
+    similarity = Similarity(width=4, threshold=0.85)
+    return JaccardJoin.of(corpus.read(spark, data_dir), similarity).components()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the paragraphs and passages of 50 words that an earlier one holds."""
+    return remove_repeats(corpus.read(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen a third of them."""
+    docs, held_out = corpus.read(spark, data_dir), corpus.in_fold(1, 3)
+    labels = corpus.read(spark, data_dir, "labels")
+    model = ToxicityModel.from_labels(docs.where(~held_out), labels.where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability, from models that have not seen a seventh of them."""
+    docs, held_out = corpus.read(spark, data_dir), corpus.in_fold(2, 7)
+    scores = LanguageModel.train(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item with at most a fifth of its words edited."""
     docs, benchmark = corpus.read(spark, data_dir), corpus.read(spark, data_dir, "benchmark")

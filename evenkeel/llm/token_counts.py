@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from evenkeel.llm import corpus
-from evenkeel.llm.batches import PerWorker, bounds_of, map_slices
+from evenkeel.llm.batches import PerWorker, bounds_of, map_slices, valid_utf8
 from evenkeel.settings import MIB
 
 _CHUNK_CHARS = 128
@@ -53,7 +53,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
         return {
             "doc_id": rows["doc_id"],
             "n_bytes": pc.binary_length(rows["text"]),
-            "n_tokens": transducer.get().count(rows["text"].to_pylist()),
+            "n_tokens": transducer.get().count(valid_utf8(rows["text"]).to_pylist()),
         }
 
     return map_slices(corpus.texts(docs), count, "doc_id long, n_bytes long, n_tokens long", 2 * MIB)

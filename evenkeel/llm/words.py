@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from evenkeel.llm.batches import bounds_of, expand, flat_bytes, run_bounds
+from evenkeel.llm.batches import bounds_of, expand, flat_bytes, run_bounds, valid_utf8
 
 SPACE = ord(" ")
 
@@ -19,13 +19,14 @@ _GOLDEN = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def folding(separators: str) -> bytes:
+def _folding(separators: str) -> bytes:
     """A table for ``bytes.translate`` that lower-cases A-Z and makes spaces of ``separators``."""
     before = string.ascii_uppercase + separators
     return bytes.maketrans(before.encode(), string.ascii_lowercase.ljust(len(before)).encode())
 
 
-AT_WHITE_SPACE = folding(string.whitespace)
+AT_WHITE_SPACE = _folding(string.whitespace)
+_AT_PUNCTUATION = _folding("".join(sign for sign in map(chr, range(128)) if not sign.isalnum()))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -35,18 +36,37 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def eight_bytes(data: bytes) -> np.ndarray:
+    """The little-endian 64-bit integer that begins at each byte, with zeros beyond the end."""
+    return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values. For hashes this is several times faster than ``np.unique``."""
     ordered = np.sort(values)
     return ordered[run_bounds(ordered)[:-1]]
 
 
+def shingle_places(
+    first: np.ndarray, end: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word and the width of the shingles in stretches of words, and their bounds.
+
+    A stretch shorter than ``width`` is a single shingle, and an empty one has none.
+    """
+    widths = np.clip(end - first, 1, width)
+    counts = end - first - widths + 1
+    stretch, place = expand(counts)
+    return first[stretch] + place, widths[stretch], bounds_of(counts)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, end to end.
 
     Attributes:
         data: The bytes of the texts, each text followed by a line feed.
+        folded: The same bytes with A-Z lower-cased and a space for each separator.
         offsets: Where each text begins in ``data``, and where the last ends.
         starts: Where each word begins in ``data``.
         ends: Where each word ends in ``data``.
@@ -55,6 +75,7 @@ class Words:
     """
 
     data: bytes
+    folded: bytes
     offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -68,8 +89,19 @@ class Words:
         in_word = np.frombuffer(folded, np.uint8) != SPACE
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         starts, ends = edges[::2], edges[1::2]
-        hashes = _hash_spans(folded, starts, ends)
-        return cls(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+        hashes = hash_spans(folded, starts, ends)
+        return cls(data, folded, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+
+    @classmethod
+    def plain(cls, texts: pa.Array) -> Words:
+        """Runs of letters and digits, lower-cased in every script. ``data`` is altered to match."""
+        spaced = pc.replace_substring_regex(valid_utf8(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
+        return cls.of(pc.utf8_lower(spaced), _AT_PUNCTUATION)
+
+    def beginnings(self) -> np.ndarray:
+        """Up to eight bytes of each word and the space after it, as a little-endian integer."""
+        lengths = np.minimum(self.ends - self.starts + 1, 8)
+        return eight_bytes(self.folded)[self.starts] & _LOW_BYTES[lengths]
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The text that each of these words belongs to."""
@@ -83,14 +115,9 @@ class Words:
     def shingles(
         self, first: np.ndarray, end: np.ndarray, width: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The shingles of stretches of words, repeats included, and the bounds of the stretches.
-
-        A stretch shorter than ``width`` is a single shingle, and an empty one has none.
-        """
-        widths = np.clip(end - first, 1, width)
-        counts = end - first - widths + 1
-        stretch, place = expand(counts)
-        return self.fingerprints(first[stretch] + place, widths[stretch]), bounds_of(counts)
+        """The shingles of stretches of words, repeats included, and the bounds of the stretches."""
+        starts, widths, bounds = shingle_places(first, end, width)
+        return self.fingerprints(starts, widths), bounds
 
     def shingle_sets(self, width: int) -> list[np.ndarray]:
         """The sorted distinct shingles of each text."""
@@ -107,13 +134,12 @@ class Words:
         return np.cumulative_sum(self.hashes * powers, include_initial=True), inverse_powers
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash spans eight bytes at a time, each block together with its distance from the end."""
-    blocks = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
     counts = (ends - starts + 7) >> 3
     span, place = expand(counts)
     at = starts[span] + 8 * place
     left = ends[span] - at
-    values = blocks[at] & _LOW_BYTES[np.minimum(left, 8)]
+    values = eight_bytes(data)[at] & _LOW_BYTES[np.minimum(left, 8)]
     mixed = mix(values ^ (left.view(np.uint64) * np.uint64(_GOLDEN)))
     return np.diff(np.cumulative_sum(mixed, include_initial=True)[bounds_of(counts)])
