@@ -5,23 +5,25 @@ from __future__ import annotations
 import json
 import os
 import string
-from array import array
-from itertools import islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from evenkeel.llm.batches import PerWorker, binaries, flat_bytes
-from evenkeel.llm.words import SPACE
+from evenkeel.llm.batches import PerWorker, binaries, bounds_of, flat_bytes, valid_utf8
+from evenkeel.llm.words import SPACE, hash_spans
 
 TOKEN_ID = np.dtype("<u4")
 
-# About 150 MB in each Python worker.
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 32
+# The cache takes up to 130 MB in each Python worker, and starts anew when it is full.
+_SLOT_BITS = 22
+_CACHED_PARTS = 2**_SLOT_BITS * 2 // 3
+_CACHED_IDS = 2**24
+_PARTS_PER_LOOKUP = 2**18
 
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 
@@ -49,7 +51,7 @@ class Encoder:
     """Encodes without added special tokens, truncation or padding.
 
     Texts are cut where the tokenizer would cut them anyway, and the library sees only the parts
-    that it has not seen before. A tokenizer not known to work word by word gets whole texts.
+    whose 64-bit hash is new. A tokenizer not known to work word by word gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -57,46 +59,77 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_wordwise = _is_wordwise(json.loads(definition))
-        self._spelling = self._plain_spelling() if self._is_wordwise else {}
-        self._cache: dict[str, bytes] = {}
+        self._spelling = self._plain_spelling() if self._is_wordwise else []
+        self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of the texts."""
-        data, offsets = flat_bytes(texts)
-        raw = np.frombuffer(data, np.uint8)
-        is_cut = np.zeros(len(raw) + 1, bool)
+        data, offsets = flat_bytes(valid_utf8(texts))
+        is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         if self._is_wordwise:
             is_cut[_word_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
-        parts = binaries(raw, cuts).view(pa.string()).dictionary_encode()
-        vocabulary = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, ends = flat_bytes(pa.array(self._lookup(vocabulary), pa.binary()).take(parts.indices))
-        bounds = ends[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
-        with_ends = np.insert(np.frombuffer(ids, TOKEN_ID), bounds[1:], end_id)
-        return with_ends, bounds + np.arange(len(bounds))
-
-    def _lookup(self, parts: list[str]) -> list[bytes]:
-        if len(self._cache) > _CACHED_WORDS:
-            # Frequent words are met early, so the older entries are the ones worth keeping.
-            self._cache = dict(islice(self._cache.items(), _CACHED_WORDS * 2 // 3))
-        known = map(self._cache.get, parts)
-        return [self._encode_part(part) if ids is None else ids for part, ids in zip(parts, known)]
-
-    def _encode_part(self, part: str) -> bytes:
-        letters = part.removeprefix(" ")
-        if self._is_wordwise and letters and not letters.strip(_PLAIN_LETTERS):
-            # Such a word reaches the model in one piece, and the way there is most of the cost.
-            tokens = self._tokenizer.model.tokenize(part.translate(self._spelling))
-            ids = [token.id for token in tokens]
-        else:
-            ids = self._tokenizer.encode(part, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(part) <= _LONGEST_CACHED_WORD:
-            self._cache[part] = packed
-        return packed
-
-    def _plain_spelling(self) -> dict[int, str]:
+        lookups = [
+            self._lookup(data, cuts[first : first + _PARTS_PER_LOOKUP + 1])
+            for first in range(0, len(cuts), _PARTS_PER_LOOKUP)
+        ]
+        ids, counts = map(np.concatenate, zip(*lookups))
+        bounds = bounds_of(counts)[np.searchsorted(cuts, offsets)]
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _lookup(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the parts between the cuts, end to end, and their number in each part."""
+        if self._part_count > _CACHED_PARTS or self._id_count > _CACHED_IDS:
+            self._forget()
+        slots = self._claim_slots(hash_spans(data, cuts[:-1], cuts[1:]))
+        unknown = np.flatnonzero(self._counts[slots] < 0)
+        new_slots, first_seen = np.unique(slots[unknown], return_index=True)
+        parts = binaries(np.frombuffer(data, np.uint8), cuts).view(pa.string())
+        self._store(new_slots, self._encode_parts(parts.take(unknown[first_seen])))
+        counts = self._counts[slots]
+        bounds = bounds_of(counts)
+        shifts = np.repeat(self._firsts[slots] - bounds[:-1], counts)
+        return self._ids[shifts + np.arange(bounds[-1])], counts
+
+    def _claim_slots(self, hashes: np.ndarray) -> np.ndarray:
+        """Find or take a slot for every hash, by linear probing. A free slot holds 0."""
+        hashes = np.maximum(hashes, 1)
+        slots = (hashes >> 64 - _SLOT_BITS).view(np.int64)
+        seeking = np.flatnonzero(self._hashes[slots] != hashes)
+        while seeking.size:
+            at_free = seeking[self._hashes[slots[seeking]] == 0]
+            self._hashes[slots[at_free]] = hashes[at_free]
+            seeking = seeking[self._hashes[slots[seeking]] != hashes[seeking]]
+            slots[seeking] = (slots[seeking] + 1) % 2**_SLOT_BITS
+        return slots
+
+    def _store(self, slots: np.ndarray, id_lists: list[list[int]]) -> None:
+        bounds = self._id_count + bounds_of(list(map(len, id_lists)))
+        if bounds[-1] > len(self._ids):
+            self._ids = np.resize(self._ids, bounds[-1] * 5 // 4)
+        self._ids[bounds[0] : bounds[-1]] = list(chain.from_iterable(id_lists))
+        self._firsts[slots], self._counts[slots] = bounds[:-1], np.diff(bounds)
+        self._part_count, self._id_count = self._part_count + len(slots), bounds[-1]
+
+    def _forget(self) -> None:
+        self._hashes = np.zeros(2**_SLOT_BITS, np.uint64)
+        self._firsts, self._counts = np.full((2**_SLOT_BITS, 2), -1, np.int32).T
+        self._ids = np.zeros(0, TOKEN_ID)
+        self._part_count = self._id_count = 0
+
+    def _encode_parts(self, parts: pa.Array) -> list[list[int]]:
+        """A plain word reaches the model in one piece, so it is spared the costly way there."""
+        are_plain = pc.match_substring_regex(parts, f"^ ?[{_PLAIN_LETTERS}]+$").to_numpy(False)
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        return [
+            [token.id for token in tokenize(part.translate(self._spelling))]
+            if is_plain
+            else encode(part, add_special_tokens=False).ids
+            for part, is_plain in zip(parts.to_numpy(False), are_plain & self._is_wordwise)
+        ]
+
+    def _plain_spelling(self) -> list[str | None]:
         """What the tokenizer hands its model for each plain letter, and for a space before one."""
 
         def spelled(text: str) -> str:
@@ -104,8 +137,9 @@ class Encoder:
                 text = self._tokenizer.normalizer.normalize_str(text)
             return self._tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
 
-        letters = {ord(letter): spelled(letter) for letter in _PLAIN_LETTERS}
-        return letters | {SPACE: spelled(" a").removesuffix(spelled("a"))}
+        spellings = {letter: spelled(letter) for letter in _PLAIN_LETTERS}
+        spellings[" "] = spelled(" a").removesuffix(spellings["a"])
+        return [spellings.get(chr(code)) for code in range(256)]
 
 
 def _word_cuts(data: bytes) -> np.ndarray:

@@ -23,7 +23,6 @@ from evenkeel.llm import corpus
 from evenkeel.llm.batches import binaries, bounds_of, expand, map_slices
 from evenkeel.llm.encoding import shipped_encoder
 from evenkeel.operators.windows import row_number, with_windows
-from evenkeel.settings import MIB
 from evenkeel.sources.workspace import materialize
 
 _PLAN_COLUMNS = ["length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
@@ -62,7 +61,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_slices(corpus.texts(docs), cut, schema, slice_bytes=4 * MIB)
+    return map_slices(corpus.texts(docs), cut, schema)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -45,7 +45,7 @@ def write_token_files(
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for rows in slices(batches, 4 * MIB):
+        for rows in slices(batches):
             ids, bounds = encoder.get().encode(rows["text"], end_id)
             yield pa.record_batch(
                 {
@@ -63,6 +63,7 @@ def write_token_files(
         "orc.rows.between.memory.checks": _ROWS_PER_INDEX_ENTRY,
         "orc.row.index.stride": _ROWS_PER_INDEX_ENTRY,
         "orc.bloom.filter.columns": "doc_id",
+        "orc.compression.zstd.level": 1,
     }
     (
         corpus.texts(docs)
