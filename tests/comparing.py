@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -22,11 +22,11 @@ from evenkeel.sources.schemas import TABLES
 class Tables:
     """The input tables of a folder, also loaded into an in-process DuckDB."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, names: Iterable[str] = TABLES):
         self.folder = folder
         # With this optimizer, DuckDB fails on some joins of empty tables.
         self._database = duckdb.connect(config={"disabled_optimizers": "statistics_propagation"})
-        for table in TABLES:
+        for table in names:
             self._database.from_arrow(pq.read_table(Path(folder, f"{table}.parquet"))).create(table)
 
     def rows(self, sql: str) -> list[tuple]:
