@@ -39,7 +39,7 @@ _END, _PADDING = 0xFE, 0xFF
 
 # Grams and words share one column of keys, in which words are negative.
 _END_WORD = -(2**63)
-_MOST_TALLIED_KEYS = 4_000_000
+_MOST_TALLIED_KEYS = 1_600_000
 
 
 @dataclass(frozen=True)
@@ -160,20 +160,21 @@ def _tallies(rows: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> Data
 
 def _tally(key_arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Count keys in bounded memory. A key may recur in several of the batches."""
-    held, size = [], 0
+    held = []
     for keys in key_arrays:
         ordered = np.sort(keys)
         bounds = run_bounds(ordered)
-        held.append((ordered[bounds[:-1]], np.diff(bounds)))
-        size += len(bounds)
-        if size > _MOST_TALLIED_KEYS:
-            yield _merged(held)
-            held, size = [], 0
+        held.append([ordered[bounds[:-1]], np.diff(bounds)])
+        if sum(len(counts) for _, counts in held) > _MOST_TALLIED_KEYS:
+            held = [_merged(held)]
+            if len(held[0][0]) > _MOST_TALLIED_KEYS // 2:
+                yield pa.record_batch(held.pop(), ["key", "count"])
     if held:
-        yield _merged(held)
+        yield pa.record_batch(_merged(held), ["key", "count"])
 
 
-def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _merged(tallies: list[list[np.ndarray]]) -> list[np.ndarray]:
     keys, counts = map(np.concatenate, zip(*tallies))
-    numbers, different = pd.factorize(keys)
-    return pa.record_batch({"key": different, "count": np.bincount(numbers, counts).astype(np.int64)})
+    order = np.argsort(keys, kind="stable")
+    firsts = run_bounds(keys[order])[:-1]
+    return [keys[order[firsts]], np.add.reduceat(counts[order], firsts)]

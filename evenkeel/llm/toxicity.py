@@ -2,8 +2,8 @@
 
 Unlabelled text is a mixture of clean and toxic documents in a known proportion, the prior. The loss
 on clean documents is estimated as that on the mixture less the toxic share of it. A model that
-overfits drives this estimate below zero, and is then pushed back instead of forward: the
-non-negative risk estimator of Kiryo, Niu, du Plessis and Sugiyama (2017).
+overfits would drive this estimate below zero, so it is cut off there: the non-negative risk
+estimator of Kiryo, Niu, du Plessis and Sugiyama (2017).
 
 The model is linear in word stems, which lets inflected insults share their evidence. It sees only
 the text. Stems are chosen by how much more often confirmed documents have them than the corpus
@@ -35,13 +35,13 @@ MAX_STEMS = 1024
 
 _STEM_BYTES = range(4, 9)
 _CANDIDATE_STEMS = 2**16
-_LEAST_SURPRISE = 5
+_LEAST_SURPRISE = 4
 _ROWS_PER_PART = 100_000
 
 # A stem's strength levels off once about one word in this many has it.
 _SATURATING_WORDS = 100
 
-_STEPS, _STEP_SIZE, _SPARSITY = 400, 0.1, 0.01
+_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 300, 0.2, 0.003
 
 
 @dataclass(frozen=True)
@@ -169,16 +169,17 @@ class _Evidence:
 def _minimise_risk(toxic: _Evidence, mixture: _Evidence, prior: float, stems: int) -> np.ndarray:
     """Adam on the non-negative risk with the sigmoid loss: a clean text's loss is its score."""
     weights = np.append(np.zeros(stems), _log_odds(prior))
-    penalty = np.append(np.full(stems, _SPARSITY * prior / math.sqrt(toxic.rows)), 0)
+    decay = np.append(np.full(stems, _WEIGHT_DECAY * prior / toxic.rows), 0)
     drift, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         toxic_score, toxic_slope = toxic.mean_score(weights)
         mixture_score, mixture_slope = mixture.mean_score(weights)
-        clean_risk = mixture_score - prior * toxic_score
-        clean_slope = mixture_slope - prior * toxic_slope
-        slope = clean_slope - prior * toxic_slope + penalty if clean_risk >= 0 else -clean_slope
+        # The risk is prior * (1 - toxic_score) + max(0, mixture_score - prior * toxic_score).
+        slope = decay * weights - prior * toxic_slope
+        if mixture_score > prior * toxic_score:
+            slope += mixture_slope - prior * toxic_slope
         drift += (slope - drift) / min(step, 10)
-        spread += (slope**2 - spread) / min(step, 100)
+        spread += (slope**2 - spread) / min(step, 30)
         weights -= _STEP_SIZE * drift / (np.sqrt(spread) + 1e-12)
         weights[:-1] = np.maximum(weights[:-1], 0)
     return weights

@@ -5,9 +5,10 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from evenkeel.llm import corpus, queries
+from evenkeel.llm import corpus, lm_scoring, queries
 from evenkeel.llm.lm_scoring import LanguageModel
 from tests.comparing import assert_same_rows
 from tests.faults import failing_once
@@ -88,3 +89,11 @@ def test_query_learns_nothing_from_its_held_out_documents(spark, sample):
     scores = queries.language_model_scores(spark, sample.folder).collect()
     assert_same_rows([row[:6] for row in scores], expected)
     assert sum(row.bits_per_byte for row in scores if row.held_out) < 3 * len(held_out)
+
+
+def test_counts_are_whole_however_often_the_tally_is_flushed(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_MOST_TALLIED_KEYS", 100)
+    keys, totals = np.random.default_rng(1).zipf(1.3, (40, 50)), Counter()
+    for tally in lm_scoring._tally(keys):
+        totals.update(dict(zip(*tally.to_pydict().values())))
+    assert totals == Counter(keys.ravel().tolist())
