@@ -59,9 +59,12 @@ def once_per_text(rows: DataFrame) -> DataFrame:
 
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add ``text`` to ``wanted``, which has one row per ``text_key``."""
+    """Add ``text`` to ``wanted``, which has one row per ``text_key`` and says how many ``copies``.
+
+    Only texts with several copies need the shuffle that leaves one of them.
+    """
     found = join_stored(texts(docs, text_key()).drop("doc_id"), wanted, "text_key")
-    return found.dropDuplicates(["text_key"])
+    return found.where("copies = 1").union(found.where("copies > 1").dropDuplicates(["text_key"]))
 
 
 def without_texts(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

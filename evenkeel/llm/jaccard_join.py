@@ -33,6 +33,9 @@ from evenkeel.sources.workspace import materialize
 _COUNTERS = 2**22
 _STRIPES = 256
 
+# With n more keys, similar sets share n more. That rules out long texts with one common passage.
+_SHINGLES_PER_EXTRA_KEY = 32
+
 # A shingle's place in the order: its frequency class, then its shortness, then its hash.
 _CLASS_BITS = 5
 _TOP_CLASS = 2**_CLASS_BITS - 1
@@ -51,8 +54,8 @@ class JaccardJoin:
         cls, docs: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT
     ) -> JaccardJoin:
         def texts_of(nodes: DataFrame) -> DataFrame:
-            found = corpus.fetch_texts(docs, nodes.toDF("text_key"))
-            return found.selectExpr("text_key AS node", "text")
+            wanted = texts.join(nodes, "node").selectExpr("node AS text_key", "copies")
+            return corpus.fetch_texts(docs, wanted).selectExpr("text_key AS node", "text")
 
         texts = materialize(corpus.once_per_text(_prefixes(docs, similarity)), "prefixes")
         texts = texts.where("size > 0").withColumnRenamed("text_key", "node")
@@ -103,7 +106,7 @@ class JaccardJoin:
 
 
 def _prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set ``size``, and as ``keys`` the shingles of which a similar set must have one."""
+    """Each row's set ``size``, and ``keys`` of which any similar set has ``least_shared`` too."""
     classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(docs, similarity.width))
     width, (part, whole) = similarity.width, similarity.ratio
 
@@ -116,16 +119,18 @@ def _prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         places = rank.view(np.uint64) << 64 - 2 * _CLASS_BITS | hashes >> 2 * _CLASS_BITS
         sets = [distinct(places[start:end]) for start, end in pairwise(bounds)]
         sizes = np.array([len(each) for each in sets])
-        lengths = np.minimum(sizes * (whole - part) // whole + 1, sizes)
+        may_lack, smallest_partner = sizes * (whole - part) // whole, sizes * part // whole
+        lengths = np.minimum(may_lack + 1 + sizes // _SHINGLES_PER_EXTRA_KEY, sizes)
         keys = np.concatenate([each[:length] for each, length in zip(sets, lengths)])
         return {
             "doc_id": rows["doc_id"],
             "text_key": rows["text_key"],
             "size": sizes,
+            "least_shared": 1 + smallest_partner // _SHINGLES_PER_EXTRA_KEY,
             "keys": lists(keys.view(np.int64), bounds_of(lengths)),
         }
 
-    schema = "doc_id long, text_key binary, size long, keys array<long>"
+    schema = "doc_id long, text_key binary, size long, least_shared long, keys array<long>"
     return map_slices(corpus.texts(docs, corpus.text_key()), sign, schema)
 
 

@@ -111,18 +111,18 @@ def remove_repeats(
 
 def _repeated_paragraphs(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The paragraphs whose component has a member in an earlier document, ``source_id``."""
-    places = texts.select("text_no", "text_key", "first_id", F.inline("paragraphs"))
+    places = texts.select("text_no", "text_key", "first_id", "copies", F.inline("paragraphs"))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        spans = places.select("node", "text_key", "start", "length")
+        spans = places.select("node", "text_key", "copies", "start", "length")
         chosen = corpus.join_stored(spans, nodes, "node", how="left_semi").dropDuplicates(["node"])
         listed = F.collect_list(F.struct("node", "start", "length")).alias("spans")
-        found = corpus.fetch_texts(docs, chosen.groupBy("text_key").agg(listed))
+        found = corpus.fetch_texts(docs, chosen.groupBy("text_key", "copies").agg(listed))
         excerpt = "string(substring(binary(text), int(span.start) + 1, int(span.length))) AS text"
         return found.selectExpr(f"inline(transform(spans, span -> struct(span.node, {excerpt})))")
 
-    items = materialize(places.select("node", "size", "keys").dropDuplicates(["node"]), "paragraphs")
-    labels = Candidates.gather(items, texts_of, similarity).components()
+    items = places.selectExpr("node", "size", "keys", "1 AS least_shared").dropDuplicates(["node"])
+    labels = Candidates.gather(materialize(items, "paragraphs"), texts_of, similarity).components()
     spans = places.select("node", "text_no", "first_id", "first_word", "end_word")
     labelled = corpus.join_stored(spans, labels, "node", how="left")
     labelled = labelled.withColumn("label", F.coalesce("label", "node"))
@@ -140,7 +140,7 @@ def _repeated_windows(docs: DataFrame, texts: DataFrame, min_words: int) -> Data
         .where("first != text_no OR next IS NOT NULL")
         .groupBy("text_no")
         .agg(F.collect_list("key").alias("keys"))
-        .join(texts.select("text_no", "text_key", "first_id"), "text_no")
+        .join(texts.select("text_no", "text_key", "first_id", "copies"), "text_no")
     )
 
     def fingerprint(rows: pa.RecordBatch) -> dict:

@@ -24,7 +24,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.llm.batches import slices
@@ -83,12 +83,12 @@ class Candidates:
         """Form the blocks, and fetch the texts that have a partner of fitting size in one.
 
         Args:
-            items: A stored table of distinct binary ``node``, set ``size`` and array of ``keys``.
+            items: A stored table with a distinct binary ``node``, its set's ``size``, an array of
+                ``keys``, and the number of them, ``least_shared``, that a similar node must have.
             texts_of: Adds the ``text`` to a table of distinct nodes.
         """
-        sized = _blocks(items).join(items.select("node", "size"), "node")
         neighbours = {"below": windows.lag("size"), "above": windows.lead("size")}
-        tiled = _tiled(materialize(sized, "blocks"), ["block"], tile_weight, **neighbours)
+        tiled = _tiled(materialize(_blocks(items), "blocks"), ["block"], tile_weight, **neighbours)
         has_partner = similarity.can_reach("below", "size") | similarity.can_reach("size", "above")
         members = materialize(tiled.where(has_partner).drop(*neighbours), "tiles")
         texts = materialize(texts_of(members.select("node").distinct()), "candidate-texts")
@@ -158,16 +158,25 @@ class Candidates:
 
 
 def _blocks(items: DataFrame) -> DataFrame:
-    """``block`` and ``node``, such that any two nodes with a common key have a common block."""
+    """``block``, ``node`` and ``size``, such that any two similar nodes have a common block."""
     postings = items.select(F.explode("keys").alias("key"), "node")
-    named = windows.with_windows(postings, ["key"], ["node"], {"block": windows.first_value("node")})
-    joiners = materialize(named.where("block != node").select("block", "node").distinct(), "joiners")
-    members = joiners.select("block", F.explode(F.array("node", "block")).alias("node"))
+    others = {"block": windows.first_value("node"), "next": windows.lead("node")}
+    shares_enough = F.sum("count").over(Window.partitionBy("node")) >= F.col("least_shared")
+    members = materialize(
+        windows.with_windows(postings, ["key"], ["node"], others)
+        .where("block != node OR next IS NOT NULL")
+        .groupBy("block", "node")
+        .count()
+        .join(items.drop("keys"), "node")
+        .select("block", "node", "size", shares_enough.alias("shares_enough")),
+        "shared-keys",
+    )
     # A block follows its namesake into the first block of that, or each near copy that lacks a key
     # of the smallest one would have the whole group meet once more.
-    moves = joiners.groupBy(F.col("node").alias("block")).agg(F.min("block").alias("target"))
-    moved = join_stored(members, moves, "block", how="left")
-    return moved.select(F.coalesce("target", "block").alias("block"), "node").distinct()
+    joined = members.where("block != node").groupBy(F.col("node").alias("block"))
+    moves = joined.agg(F.min("block").alias("target"))
+    moved = join_stored(members.where("shares_enough"), moves, "block", how="left")
+    return moved.select(F.coalesce("target", "block").alias("block"), "node", "size").distinct()
 
 
 def _tiled(
