@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from evenkeel.functions import csv_cells
 from evenkeel.functions.dates import slashed_day
-from evenkeel.operators.quarantine import Screened, write_apart
+from evenkeel.operators.quarantine import ACCEPTED, QUARANTINED, SKIPPED, Screened, write_apart
 
 # What a line below the header can be, in the order in which the kinds are tried.
 LINE_KINDS = ("bad_quote", "blank", "control", "wrong_width", "record")
@@ -80,24 +80,22 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
-def load_lines(
-    lines: DataFrame, layout: CsvLayout, table_path: str, quarantine_path: str
-) -> Screened:
+def load_lines(lines: DataFrame, layout: CsvLayout, path: str) -> Screened:
     """Append the good records to a table and the rejected lines, with reasons, to a quarantine.
 
-    ``lines`` has ``file_name`` and ``line_text``. Blank lines and control lines go to neither.
+    ``lines`` has ``file_name`` and ``line_text``. Blank lines and control lines go to neither, but
+    are kept as skipped. For the folders see :func:`~evenkeel.operators.quarantine.write_apart`.
     """
-    is_rejected = F.isnotnull("reason")
+    verdict = (
+        F.when(F.isnotnull("reason"), QUARANTINED)
+        .when(F.col("kind") == "record", ACCEPTED)
+        .otherwise(SKIPPED)
+    )
     parsed = parse_lines(lines.select("file_name", "line_text"), layout)
-    # Cached so that the two writes parse each line once between them.
-    parsed = parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text"))).persist()
-    try:
-        records = parsed.where((F.col("kind") == "record") & ~is_rejected)
-        return write_apart(
-            records.select("file_name", *layout.schema.names),
-            parsed.where(is_rejected).select("file_name", "reason", "line_text"),
-            table_path,
-            quarantine_path,
-        )
-    finally:
-        parsed.unpersist()
+    return write_apart(
+        parsed.withColumn("line_text", F.when(verdict != ACCEPTED, F.col("line_text"))),
+        verdict,
+        path,
+        accepted_columns=["file_name", *layout.schema.names],
+        quarantined_columns=["file_name", "reason", "line_text"],
+    )

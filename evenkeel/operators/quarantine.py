@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from evenkeel.reporting import log
-from evenkeel.sources.parquet import count_while
+from evenkeel.sources import files
+
+ACCEPTED, QUARANTINED, SKIPPED = "accepted", "quarantined", "skipped"
 
 
 @dataclass(frozen=True)
@@ -21,15 +25,28 @@ class Screened:
 
 
 def write_apart(
-    accepted: DataFrame, rejected: DataFrame, table_path: str, quarantine_path: str
+    rows: DataFrame,
+    verdict: Column,
+    path: str,
+    accepted_columns: Sequence[str],
+    quarantined_columns: Sequence[str],
 ) -> Screened:
-    """Append ``accepted`` to the table and ``rejected`` to the quarantine."""
-    table, accepted_rows = _append(accepted, table_path)
-    quarantine, quarantined_rows = _append(rejected, quarantine_path)
-    log.info("%s: %d rows accepted, %d quarantined", table_path, accepted_rows, quarantined_rows)
-    return Screened(table, quarantine, accepted_rows, quarantined_rows)
-
-
-def _append(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    added = count_while(rows, lambda df: df.write.parquet(path, mode="append"))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), added
+    """Append each row to the table ``<path>/verdict=<its verdict>``.
+
+    It is one write, so every row is judged once and a failure adds to neither table.
+    """
+    spark, added = rows.sparkSession, Observation()
+    stored_columns = dict.fromkeys([*accepted_columns, *quarantined_columns])
+    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in (ACCEPTED, QUARANTINED)]
+    judged = rows.select(*stored_columns, verdict.alias("verdict")).observe(added, *counts)
+    judged.write.parquet(path, mode="append", partitionBy="verdict")
+
+    def read(name: str, columns: Sequence[str]) -> DataFrame:
+        folder = files.join(path, f"verdict={name}")
+        files.make_folder(spark, folder)
+        return spark.read.schema(rows.select(*columns).schema).parquet(folder)
+
+    row_counts = added.get[ACCEPTED], added.get[QUARANTINED]
+    log.info("%s: %d rows accepted, %d quarantined", path, *row_counts)
+    tables = read(ACCEPTED, accepted_columns), read(QUARANTINED, quarantined_columns)
+    return Screened(*tables, *row_counts)

@@ -36,13 +36,12 @@ FEEDS = {
 
 
 def load_feed(lines: DataFrame, feed: str, output_dir: str) -> Screened:
-    """Load lines into the typed table ``<output_dir>/<feed>`` and into ``<feed>_quarantine``.
+    """Load lines into the typed table and the quarantine under ``<output_dir>/<feed>``.
 
     They come from :func:`~evenkeel.sources.csv_files.read_csv_lines` or :func:`archived_lines`.
     """
     with reported(f"{feed} CSV load"):
-        table_path = files.join(output_dir, feed)
-        return load_lines(lines, FEEDS[feed], table_path, f"{table_path}_quarantine")
+        return load_lines(lines, FEEDS[feed], files.join(output_dir, feed))
 
 
 def archived_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.dates import iso_day
 from evenkeel.functions.values import any_of, is_blank, is_positive, sum_or_zero
-from evenkeel.operators.quarantine import Screened, write_apart
+from evenkeel.operators.quarantine import ACCEPTED, QUARANTINED, Screened, write_apart
 from evenkeel.sources.schemas import ORDERS, require_schema
 from evenkeel.sources.tables import read_all_orders, read_checked, read_table
 from evenkeel.sources.workspace import fresh_path
@@ -47,14 +47,14 @@ def order_faults() -> dict[str, Column]:
     }
 
 
-def screen_orders(orders: DataFrame, clean_path: str, quarantine_path: str) -> Screened:
+def screen_orders(orders: DataFrame, path: str) -> Screened:
     """Append faultless orders to a clean table and the rest, with ``faults``, to a quarantine."""
     require_schema(orders.schema, ORDERS, "orders to screen")
     faults = order_faults()
-    is_faulty = any_of(faults.values())
+    verdict = F.when(any_of(faults.values()), QUARANTINED).otherwise(ACCEPTED)
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in faults.items())))
-    rejected = orders.where(is_faulty).withColumn("faults", found)
-    return write_apart(orders.where(~is_faulty), rejected, clean_path, quarantine_path)
+    judged = orders.withColumn("faults", found)
+    return write_apart(judged, verdict, path, orders.columns, judged.columns)
 
 
 def fault_counts(orders: DataFrame, delivery: str) -> DataFrame:
@@ -96,11 +96,8 @@ def link_counts(children: DataFrame, parents: DataFrame) -> DataFrame:
 
 def order_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the staged orders, and return both stored halves with ``faults`` and ``accepted``."""
-    screened = screen_orders(
-        read_checked(spark, data_dir, "raw_orders"),
-        fresh_path(spark, "clean_orders"),
-        fresh_path(spark, "order_quarantine"),
-    )
+    orders = read_checked(spark, data_dir, "raw_orders")
+    screened = screen_orders(orders, fresh_path(spark, "screened_orders"))
     clean = screened.accepted.withColumn("faults", F.array().cast("array<string>"))
     return clean.unionByName(screened.quarantined).withColumn("accepted", F.size("faults") == 0)
 

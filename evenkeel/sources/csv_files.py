@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-# Unicode reserves this code point as no character of any text.
-_NO_CHARACTER = chr(0xFFFF)
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Without separators and quotes, each line is a single cell. Should one hold the code point after
-# all, it arrives whole in the column for corrupt records.
-_WHOLE_LINES = {
-    "schema": "line string, corrupt_line string",
-    "columnNameOfCorruptRecord": "corrupt_line",
-    "sep": _NO_CHARACTER,
-    "quote": _NO_CHARACTER,
-    "escape": _NO_CHARACTER,
-    "lineSep": "\n",
-}
 
+def read_csv_lines(spark: SparkSession, path: str, file_name: Column | None = None) -> DataFrame:
+    """Every line but the first of all files under ``path``, as ``file_name`` and ``line_text``.
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files under ``path``, as ``file_name`` and ``line_text``.
+    Lines end in LF or CRLF; the CR stays on the text. Large files are split between tasks, and
+    nothing is shuffled. Spark's CSV reader would not do: it drops lines of white space, and takes
+    the first other line for the header.
 
-    Each file's header is left out, as are lines of nothing but white space. Lines end in LF or
-    CRLF; the CR stays on the text. Large files are split between tasks, and nothing is shuffled.
+    Args:
+        file_name: Names a file from its ``_metadata``, in place of the last part of its path.
     """
-    # Spark reports names with escapes such as %20. Unlike in a web form, a plus sign is no space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.csv(path, header=True, recursiveFileLookup=True, **_WHOLE_LINES).select(
-        file_name.alias("file_name"), F.coalesce("corrupt_line", "line").alias("line_text")
+    if file_name is None:
+        # Names come with escapes such as %20. Unlike in a web form, a plus sign is no space.
+        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        file_name.alias("file_name"),
+        F.col("value").alias("line_text"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
     )
+
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in filter(len, batches):
+            splits = batch["split"].to_numpy()
+            opens_split = np.append(splits[0] != previous, splits[1:] != splits[:-1])
+            is_header = opens_split & batch["opens_file"].to_numpy(zero_copy_only=False)
+            yield batch.select(["file_name", "line_text"]).filter(~is_header)
+            previous = splits[-1]
+
+    return lines.mapInArrow(without_headers, "file_name string, line_text string")

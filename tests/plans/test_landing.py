@@ -78,3 +78,15 @@ def test_lines_are_read_exactly_as_written(spark, tmp_path):
     lines = ['"open', " padded ", "#hash", "a\rb", "back\\", "nul\0", f"a{chr(0xFFFF)}b", '""']
     (tmp_path / "odd.csv").write_bytes("\n".join(["header", *lines]).encode())
     assert_same_rows(read_csv_lines(spark, str(tmp_path)), [("odd.csv", line) for line in lines])
+
+
+def test_only_the_first_line_of_each_file_goes_unjudged(spark, tmp_path):
+    contents = {"tab.csv": "id\n\t\n1,2,\n  \n", "no_header.csv": "\n3,4,\n", "empty.csv": ""}
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_text(content)
+    with overridden(spark, {"spark.sql.files.minPartitionNum": 1}):
+        lines = read_csv_lines(spark, f"{tmp_path}/in")
+        loaded = landing.load_feed(lines, "return_order", str(tmp_path))
+    assert_same_rows(loaded.accepted, [("tab.csv", 1, 2, None), ("no_header.csv", 3, 4, None)])
+    assert_same_rows(loaded.quarantined, [("tab.csv", "wrong_width", "\t")])

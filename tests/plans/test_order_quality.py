@@ -1,6 +1,7 @@
 """Faults, repeats and broken links of the orders. The faulty rows are made up for the tests."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from evenkeel.plans.orders import quality
@@ -23,14 +24,22 @@ def test_query_returns_what_its_sql_states(spark, tables, query, sql):
 
 def test_screening_counts_both_halves_and_lists_every_fault(spark, tmp_path, reports):
     orders = spark.createDataFrame([GOOD, GOOD, ALL_WRONG], ORDERS)
-    screened = quality.screen_orders(orders, f"{tmp_path}/clean", f"{tmp_path}/quarantine")
+    screened = quality.screen_orders(orders, f"{tmp_path}/screened")
     assert_same_rows(screened.accepted, [GOOD, GOOD])
     assert_same_rows(screened.quarantined, [(*ALL_WRONG, list(quality.order_faults()))])
     assert "2 rows accepted, 1 quarantined" in reports.text
 
 
+def test_a_failure_among_the_rejected_rows_stores_no_accepted_ones(spark, tmp_path):
+    orders = spark.createDataFrame([GOOD, ALL_WRONG], ORDERS)
+    product = F.when(F.isnull("order_id"), F.raise_error("unreadable")).otherwise(orders.product)
+    with pytest.raises(PySparkException, match="unreadable"):
+        quality.screen_orders(orders.withColumn("product", product), str(tmp_path))
+    assert not list(tmp_path.glob("verdict=*"))
+
+
 def test_orders_of_another_schema_are_refused_before_anything_is_written(spark, tmp_path):
     orders = spark.createDataFrame([GOOD], ORDERS).drop("product").withColumn("amount", F.lit("1"))
     with pytest.raises(SchemaMismatch, match="product is missing; amount is string, not double"):
-        quality.screen_orders(orders, f"{tmp_path}/clean", f"{tmp_path}/quarantine")
+        quality.screen_orders(orders, f"{tmp_path}/screened")
     assert not list(tmp_path.iterdir())
