@@ -36,7 +36,9 @@ class CurrentRecords:
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         first_seen = F.min("first_seen").alias("first_seen")
-        return latest_per_key(rows.drop(DELIVERED_ON), [self.key], ["last_seen"], first_seen)
+        # A stored row has no record id, so a change of the same day comes after it.
+        latest = latest_per_key(rows, [self.key], ["last_seen", RECORD_ID], first_seen)
+        return latest.drop(DELIVERED_ON, RECORD_ID)
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ class VersionedRecords:
             "is_tracked": F.col(self.flag).eqNullSafe(self.tracked),
         }
         winners = _winners(records, self.key, (*self.attributes, self.flag))
-        return winners.withColumns(as_history).drop(self.flag)
+        return winners.withColumns(as_history).drop(self.flag, RECORD_ID)
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         # A key has at most one row per delivery here, which bounds these windows.
@@ -90,4 +92,4 @@ Dimension = CurrentRecords | VersionedRecords
 
 def _winners(records: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     narrowed = records.select(key, DELIVERED_ON, RECORD_ID, *columns)
-    return latest_per_key(narrowed, [key, DELIVERED_ON], [RECORD_ID]).drop(RECORD_ID)
+    return latest_per_key(narrowed, [key, DELIVERED_ON], [RECORD_ID])

@@ -24,8 +24,8 @@ CUSTOMER_HISTORY = VersionedRecords("customer_id", ATTRIBUTES)
 
 
 def customer_records(feed: DataFrame) -> DataFrame:
-    """The feed without rows that lack an id, with all text but the id trimmed."""
-    trimmed = {name: F.trim(name) for name in CUSTOMER_TABLE.attributes}
+    """The feed without rows that lack an id, with its attributes trimmed but not its flag."""
+    trimmed = {name: F.trim(name) for name in ATTRIBUTES}
     return feed.where(F.isnotnull("customer_id")).withColumns(trimmed)
 
 
@@ -58,7 +58,9 @@ def cluster_duplicates(customers: DataFrame) -> DataFrame:
 def customer_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Bring the typed table of current customers up to date, delivery by delivery."""
     records = customer_records(read_checked(spark, data_dir, "customer_feed"))
-    typed = records.withColumn("onboard_date", long_year_day("onboard_date"))
+    typed = records.withColumns(
+        {"onboard_date": long_year_day("onboard_date"), "track_changes": F.trim("track_changes")}
+    )
     return apply_deliveries(typed, CUSTOMER_TABLE, path or fresh_path(spark, "customers"))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.dimensions import DELIVERED_ON, RECORD_ID, Dimension
@@ -14,6 +16,23 @@ from evenkeel.sources.merged import MergedTable
 from evenkeel.sources.snapshots import SnapshotTable
 
 
+class _Step(NamedTuple):
+    """What one commit applied: a day's records up to ``last_id``, and a checksum of their ids."""
+
+    day: str
+    last_id: int
+    checksum: int
+
+    @classmethod
+    def parse(cls, label: str) -> _Step:
+        day, last_id, checksum = label.split()
+        return cls(day, int(last_id), int(checksum))
+
+    @property
+    def label(self) -> str:
+        return " ".join(map(str, self))
+
+
 def latest_records(feed: DataFrame, key: str, *columns: str) -> DataFrame:
     """The named columns of each non-null key's latest record, straight from its feed."""
     arrival = [DELIVERED_ON, RECORD_ID]
@@ -21,30 +40,74 @@ def latest_records(feed: DataFrame, key: str, *columns: str) -> DataFrame:
     return latest_per_key(records, [key], arrival).drop(*arrival)
 
 
-def apply_deliveries(records: DataFrame, dimension: Dimension, path: str) -> DataFrame:
+def apply_deliveries(
+    records: DataFrame, dimension: Dimension, path: str, *, compact: bool = False
+) -> DataFrame:
     """Apply the deliveries in ``records``, oldest first, to the table at ``path`` and return it.
 
-    Each delivery is committed on its own, and those that the table has seen are skipped, so this
-    can be run on a growing feed or after a failure. A dimension is joined far more often than it
-    changes, so the run ends by compacting it.
+    Each delivery is committed on its own, and records that the table has seen are skipped, so this
+    can be run on a growing feed or after a failure. A file that lands after its day was applied is
+    merged too. What cannot be applied rightly is refused, never left out.
+
+    Args:
+        compact: Rewrite the table afterwards, so that reading it is a plain scan. A new table is
+            always left that way; an existing one otherwise waits until its updates add up.
     """
     spark = records.sparkSession
     store = SnapshotTable(spark, path)
-    applied = store.snapshot().applied
-    unseen = records.where(~F.col(DELIVERED_ON).isin(*applied)) if applied else records
+    applied = sorted(map(_Step.parse, store.snapshot().applied))
+    unseen, offered_again = _unseen(records, applied) if applied else (records, set())
     changes = dimension.changes(unseen)
     deliveries = split_deliveries(changes, DELIVERED_ON)
     if not (applied or deliveries):
         return dimension.resolve(changes)
 
+    steps = {step.day: step for step in _steps(unseen)}
     buckets = bucket_count(spark, sum(delivery.row_count for delivery in deliveries))
     table = MergedTable(store, (dimension.key,), dimension.resolve, buckets)
     for delivery in deliveries:
-        step = str(delivery.label)
-        with reported(f"delivery of {step} to {path}"):
-            if step < max(applied, default="") and not dimension.takes_late_deliveries:
-                raise ValueError(f"the later delivery of {max(applied)} was applied already")
-            table.merge(delivery.rows, step)
-        log.info("delivery of %s: %d keys updated or inserted", step, delivery.row_count)
-    table.compact()
+        day = str(delivery.label)
+        with reported(f"delivery of {day} to {path}"):
+            if applied and day <= applied[-1].day and not dimension.takes_late_deliveries:
+                if day < applied[-1].day:
+                    raise ValueError(f"the later delivery of {applied[-1].day} was applied already")
+                if not offered_again.issuperset(step for step in applied if step.day == day):
+                    raise ValueError("a further file of a day must come with the earlier ones")
+                _require_other_keys(delivery.rows, records, applied[-1], dimension.key)
+            table.merge(delivery.rows, steps[day].label)
+        log.info("delivery of %s: %d keys updated or inserted", day, delivery.row_count)
+    if compact or not applied:
+        table.compact()
     return table.read()
+
+
+def _day() -> Column:
+    return F.col(DELIVERED_ON).cast("string")
+
+
+def _steps(records: DataFrame, *parted_by: str) -> set[_Step]:
+    sums = F.max(RECORD_ID), F.bit_xor(F.xxhash64(RECORD_ID))
+    per_step = records.groupBy(_day(), *parted_by).agg(*sums).drop(*parted_by)
+    return {_Step(*row) for row in per_step.collect()}
+
+
+def _unseen(records: DataFrame, applied: list[_Step]) -> tuple[DataFrame, set[_Step]]:
+    """The records beyond the applied steps, and the steps whose records are all offered again."""
+    ranges = [
+        (step.day, before.last_id if before and before.day == step.day else None, step.last_id)
+        for before, step in zip([None, *applied], applied)
+    ]
+    known = records.sparkSession.createDataFrame(ranges, "_day string, _after long, _last long")
+    in_range = F.expr(f"{RECORD_ID} <= _last AND ({RECORD_ID} > _after OR _after IS NULL)")
+    placed = records.join(F.broadcast(known), (_day() == F.col("_day")) & in_range, "left")
+    offered_again = _steps(placed.where(F.isnotnull("_last")), "_last")
+    if altered := offered_again.difference(applied):
+        raise ValueError(f"the early records of {min(altered).day} differ from those applied")
+    return placed.where(F.isnull("_last")).select(*records.columns), offered_again
+
+
+def _require_other_keys(changes: DataFrame, records: DataFrame, applied: _Step, key: str) -> None:
+    """A history cannot take back a record that a later one of the same day supersedes."""
+    earlier = records.where((_day() == applied.day) & (F.col(RECORD_ID) <= applied.last_id))
+    if clash := changes.join(earlier.select(key).distinct(), key).first():
+        raise ValueError(f"{clash[key]} was applied for this day already; build the history anew")

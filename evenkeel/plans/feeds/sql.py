@@ -109,8 +109,8 @@ _CUSTOMER_ATTRIBUTES = """
     contact_number"""
 
 _CUSTOMER_RECORDS = """(
-    SELECT record_id, delivered_on, customer_id,
-        trim(COLUMNS(* EXCLUDE (record_id, delivered_on, customer_id)), ' ')
+    SELECT record_id, delivered_on, customer_id, track_changes,
+        trim(COLUMNS(* EXCLUDE (record_id, delivered_on, customer_id, track_changes)), ' ')
     FROM customer_feed WHERE customer_id IS NOT NULL
 )"""
 
@@ -160,7 +160,10 @@ LATEST_PRODUCTS = _latest(_PRODUCT_RECORDS, "product_id")
 PRODUCT_VERSIONS = _history(_PRODUCT_RECORDS, "product_id", _PRODUCT_ATTRIBUTES)
 
 LATEST_CUSTOMERS = f"""
-SELECT * REPLACE ({slashed_day("onboard_date", short_years=False)} AS onboard_date)
+SELECT customer_id, title, first_name, last_name, email, address1,
+    trim(track_changes, ' ') AS track_changes, city, postcode, country,
+    {slashed_day("onboard_date", short_years=False)} AS onboard_date,
+    contact_number, first_seen, last_seen
 FROM ({_latest(_CUSTOMER_RECORDS, "customer_id")})
 """
 

@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.settings import ROWS_PER_BUCKET
 from evenkeel.sources.workspace import materialize
 
+_FOLDER = "delivery_folder"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -24,17 +25,15 @@ class Delivery:
 def split_deliveries(df: DataFrame, column: str) -> list[Delivery]:
     """The deliveries of ``df`` by ascending ``column``. Only their labels leave the cluster.
 
-    A large table is first laid out in one folder per delivery, so that working through all of
-    them reads it once more instead of once per delivery.
+    ``df`` is computed once, into one folder per delivery.
     """
-    counts = dict(df.groupBy(column).count().collect())
-    if None in counts:
-        raise ValueError(f"{counts[None]} rows have no {column}")
-    if len(counts) > 2 and sum(counts.values()) > ROWS_PER_BUCKET.of(df.sparkSession):
-        df = materialize(df, "deliveries", partition_by=column)
-    # Labels are passed as text because PySpark cannot make a literal of every date.
-    label_type = df.schema[column].dataType
+    # Folders are named by text, because PySpark cannot make a literal of every date.
+    named = df.withColumn(_FOLDER, F.col(column).cast("string"))
+    stored = materialize(named, "deliveries", partition_by=_FOLDER)
+    found = stored.groupBy(column, _FOLDER).count().collect()
+    if unlabelled := [row_count for label, _, row_count in found if label is None]:
+        raise ValueError(f"{unlabelled[0]} rows have no {column}")
     return [
-        Delivery(label, row_count, df.where(F.col(column) == F.lit(str(label)).cast(label_type)))
-        for label, row_count in sorted(counts.items())
+        Delivery(label, row_count, stored.where(F.col(_FOLDER) == folder).drop(_FOLDER))
+        for label, folder, row_count in sorted(found)
     ]

@@ -11,8 +11,9 @@ from evenkeel.plans.feeds import sql as expected
 from evenkeel.plans.feeds.maintenance import apply_deliveries
 from evenkeel.reporting import StepFailed
 from evenkeel.sources.merged import MergedTable
+from evenkeel.sources.schemas import TABLES
 from evenkeel.sources.snapshots import SnapshotTable
-from evenkeel.sources.tables import read_table
+from evenkeel.sources.tables import read_table, table_path
 from tests.comparing import assert_same_rows, query_cases, stored_files
 from tests.faults import Crash, crash_before_commit
 
@@ -95,3 +96,38 @@ def test_a_late_delivery_is_refused_by_the_history_only(price_changes, tmp_path)
     )
     with pytest.raises(StepFailed, match="later delivery"):
         apply_deliveries(price_changes, HISTORY, str(tmp_path / "history"))
+
+
+def test_a_later_file_of_an_applied_day_is_merged(spark, tmp_path):
+    day, current = JANUARY[1], CurrentRecords("id", ("price",))
+    feed = [(1, day, "A", 10, "Y"), (2, day, "B", 20, "Y"), (3, day, "A", 9, "Y")]
+
+    def run(dimension, records):
+        path = f"{tmp_path}/{type(dimension).__name__}"
+        return apply_deliveries(spark.createDataFrame(records, RECORD), dimension, path)
+
+    for dimension in (current, HISTORY):
+        run(dimension, feed[:1])
+        assert_same_rows(run(dimension, feed[:2]).select("id", "price"), [("A", 10), ("B", 20)])
+    assert_same_rows(run(current, feed[2:]), [("A", 9, day, day), ("B", 20, day, day)])
+    with pytest.raises(StepFailed, match="A was applied for this day already"):
+        run(HISTORY, feed)
+    with pytest.raises(ValueError, match="differ from those applied"):
+        run(current, [(0, day, "C", 30, "Y"), *feed])
+
+
+def test_only_an_exact_flag_opens_a_customer_version(spark, tmp_path):
+    flags = ["Y", "Y ", " Y", "y"]
+    records = [
+        dict(record_id=10 * day + number, delivered_on=JANUARY[day], city=f"town {day}")
+        | dict(customer_id=flag, track_changes=flag)
+        for day in (1, 2)
+        for number, flag in enumerate(flags)
+    ]
+    feed = spark.createDataFrame(records, TABLES["customer_feed"])
+    feed.write.parquet(table_path(str(tmp_path), "customer_feed"))
+    history = customers.customer_change_history(spark, str(tmp_path))
+    assert_same_rows(
+        history.select("customer_id", "version", "city"),
+        [("Y", 1, "town 1"), ("Y", 2, "town 2"), *((flag, 1, "town 2") for flag in flags[1:])],
+    )
