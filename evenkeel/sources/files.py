@@ -78,6 +78,15 @@ class OwnFolder:
         """Give the finished folder its lasting name, which must be free."""
         _rename(self._spark, self.path, path)
 
+    def publish_file(self, draft: str, path: str) -> None:
+        """Make a finished file of this folder the new content of ``path``, in a single rename."""
+        hadoop, context = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext
+        source, target = (hadoop.Path(qualified(self._spark, each)) for each in (draft, path))
+        options = context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        settings = self._spark._jsc.hadoopConfiguration()
+        hadoop.FileContext.getFileContext(target.toUri(), settings).rename(source, target, options)
+
     def remove(self) -> None:
         file_system, target = _locate(self._spark, self.path)
         file_system.delete(target, True)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from evenkeel.settings import MIB, bytes_setting, overridden
@@ -66,6 +67,42 @@ def write_once(rows: DataFrame, folder: str, name: str) -> None:
         draft.publish_as(path)
 
 
+def update_files(rows: DataFrame, folder: str, number: Column) -> set[int]:
+    """Make the rows of each ``number`` the content of ``part-<number>.parquet``; return the numbers.
+
+    Each file changes in one step and the others stay, so any Parquet reader can open the folder,
+    also after a crash, and no earlier versions pile up in it.
+    """
+    spark = rows.sparkSession
+    draft = files.OwnFolder(spark, folder, "_draft")
+    numbered = rows.withColumn("file_no", number).repartition("file_no")
+    try:
+        numbered.write.parquet(draft.path, partitionBy="file_no")
+        written = _by_number(files.find(spark, draft.path, "*/*.parquet"), r".*file_no=(-?\d+)/")
+        for file_no, file in written.items():
+            draft.publish_file(file, _part_path(folder, file_no))
+    finally:
+        draft.remove()
+    return set(written)
+
+
+def keep_current(rows: DataFrame, folder: str, key: str, file_count: int) -> None:
+    """Make ``rows`` the whole content of a folder of :func:`update_files`.
+
+    A ``key`` always goes to the same file, so even a half-updated folder holds it only once.
+    """
+    spark = rows.sparkSession
+    earlier = _by_number(files.find(spark, folder, "part-*.parquet"), r".*/part-(\d+)\.parquet")
+    updated = update_files(rows, folder, F.pmod(F.xxhash64(key), file_count))
+    # An empty result still gets one file, from which readers take the schema.
+    for file_no in (earlier.keys() | updated or {0}) - updated:
+        draft = files.OwnFolder(spark, folder, "_draft")
+        rows.limit(0).write.parquet(draft.path)
+        [no_rows] = files.find(spark, draft.path, "*.parquet")
+        draft.publish_file(no_rows, _part_path(folder, file_no))
+        draft.remove()
+
+
 @contextmanager
 def arranged_by_folder(rows: DataFrame, column: str, most_rows: int) -> Iterator[DataFrame]:
     """The rows arranged for a write, inside the block, with one folder per value of ``column``.
@@ -79,3 +116,11 @@ def arranged_by_folder(rows: DataFrame, column: str, most_rows: int) -> Iterator
     task_bytes = min(bytes_setting(spark, _TASK_BYTES), max(MIB, per_core))
     with overridden(spark, {_TASK_BYTES: task_bytes, _SMALLEST_TASK_BYTES: 1}):
         yield rows.hint("rebalance", column)
+
+
+def _part_path(folder: str, file_no: int) -> str:
+    return files.join(folder, f"part-{file_no:05d}.parquet")
+
+
+def _by_number(paths: list[str], pattern: str) -> dict[int, str]:
+    return {int(found[1]): path for path in paths if (found := re.match(pattern, path))}

@@ -8,9 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.functions.skew import alert_level, skew_ratio, standing
 from evenkeel.operators.profiling import key_counts
+from evenkeel.sources import files
+from evenkeel.sources.parquet import keep_current, update_files
 from evenkeel.sources.schemas import ORDER_EVENTS
 from evenkeel.streaming.jobs import StreamJob
 
+SKEW_LOG = """drop_no int, row_count bigint, key_count bigint, top_key string, max_count bigint,
+    skew_ratio double, level string"""
+
 
 def cumulative_skew(counts: DataFrame) -> DataFrame:
     """From ``row_count`` per drop and outlet, the skew over each drop and all before it.
@@ -44,14 +49,43 @@ def cumulative_skew(counts: DataFrame) -> DataFrame:
     )
 
 
-def start_skew_alerts(job: StreamJob) -> StreamingQuery:
-    """Keep a log with one row and alert level per drop, however drops fall into micro-batches."""
-    counts = key_counts(job.read(ORDER_EVENTS), ["drop_no", "partition_key"])
-    return job.publish(counts, cumulative_skew)
+def start_skew_alerts(job: StreamJob, open_drops: int = 8) -> StreamingQuery:
+    """Keep a plain Parquet log with one file, row and alert level per drop.
+
+    The job remembers a count per outlet for each of the latest ``open_drops`` drops, the oldest of
+    which stands for all before it. Their rows may arrive in any order. A row of a still earlier drop
+    counts from the oldest open one on, and the log rows before that stay as they are.
+    """
+    if open_drops < 1:
+        raise ValueError(f"at least one drop must be open, not {open_drops}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Batches take turns at two folders, so one that is repeated finds its input unchanged.
+        before, after = (_counts_folder(job, turn) for turn in (batch_id - 1, batch_id))
+        counts = key_counts(batch, ["drop_no", "partition_key"])
+        reader = batch.sparkSession.read.schema(counts.schema)
+        if batch_id:
+            counts = _carried_on(reader.parquet(before), counts, open_drops)
+        keep_current(counts, after, "partition_key", job.partition_count)
+        update_files(cumulative_skew(reader.parquet(after)), job.target, F.col("drop_no"))
+
+    return job.start(job.read(ORDER_EVENTS).writeStream.foreachBatch(write))
 
 
 def stream_skew_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order events and return the skew log, one row per drop."""
     job = StreamJob.over_table(spark, data_dir, "order_stream")
     start_skew_alerts(job).awaitTermination()
-    return job.target_table().read()
+    return spark.read.schema(SKEW_LOG).parquet(job.target)
+
+
+def _counts_folder(job: StreamJob, batch_id: int) -> str:
+    return files.join(job.checkpoint, f"outlet-counts-{batch_id % 2}")
+
+
+def _carried_on(earlier: DataFrame, added: DataFrame, open_drops: int) -> DataFrame:
+    """Both sets of counts together, with the closed drops folded into the oldest open one."""
+    latest = earlier.select("drop_no").distinct().orderBy(F.desc("drop_no")).limit(open_drops)
+    drop_no = F.greatest("drop_no", latest.select(F.min("drop_no")).scalar())
+    both = earlier.union(added).withColumn("drop_no", drop_no)
+    return both.groupBy("drop_no", "partition_key").agg(F.sum("row_count").alias("row_count"))

@@ -13,6 +13,7 @@ from evenkeel.settings import overridden, shuffle_partitions
 from evenkeel.sources import files
 from evenkeel.sources.catalog import bucket_count
 from evenkeel.sources.merged import MergedTable
+from evenkeel.sources.parquet import keep_current
 from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.tables import read_table, table_pattern
 from evenkeel.sources.workspace import fresh_path
@@ -88,16 +89,18 @@ class StreamJob:
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def publish(
-        self, totals: DataFrame, report: Callable[[DataFrame], DataFrame] = lambda totals: totals
+        self,
+        totals: DataFrame,
+        key: str,
+        report: Callable[[DataFrame], DataFrame] = lambda totals: totals,
     ) -> StreamingQuery:
-        """Keep a ``report`` on a running aggregation in the target, as a snapshot table.
+        """Keep a ``report`` on a running aggregation, one row per ``key``, as plain Parquet.
 
         Every micro-batch publishes the whole report, so repeating one after a crash is harmless.
         """
-        table = self.target_table()
 
         def write(state: DataFrame, batch_id: int) -> None:
-            table.replace(report(state), str(batch_id))
+            keep_current(report(state), self.target, key, self.partition_count)
 
         return self.start(totals.writeStream.outputMode("complete").foreachBatch(write))
 

@@ -17,7 +17,7 @@ def start_key_totals(job: StreamJob) -> StreamingQuery:
     """Keep each outlet's total amount. There is no watermark, so no event is too late."""
     events = job.read(ORDER_EVENTS)
     totals = events.groupBy("partition_key").agg(F.sum("amount").alias("total_amount"))
-    return job.publish(totals)
+    return job.publish(totals, "partition_key")
 
 
 def start_district_totals(job: StreamJob, key_lookup: DataFrame) -> StreamingQuery:
@@ -44,7 +44,7 @@ def start_district_totals(job: StreamJob, key_lookup: DataFrame) -> StreamingQue
             .agg(F.sum("amount").alias("total_amount"), F.sum("events").alias("order_count"))
         )
 
-    return job.publish(per_outlet, per_district)
+    return job.publish(per_outlet, "district", per_district)
 
 
 def start_rollup_upsert(job: StreamJob) -> StreamingQuery:
@@ -65,14 +65,14 @@ def stream_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order events into a running total per outlet."""
     job = StreamJob.over_table(spark, data_dir, "order_stream")
     start_key_totals(job).awaitTermination()
-    return job.target_table().read()
+    return spark.read.parquet(job.target)
 
 
 def stream_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order events into running totals per sales district."""
     job = StreamJob.over_table(spark, data_dir, "order_stream")
     start_district_totals(job, read_table(spark, data_dir, "key_lookup")).awaitTermination()
-    return job.target_table().read()
+    return spark.read.parquet(job.target)
 
 
 def stream_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

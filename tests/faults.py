@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -18,18 +17,25 @@ class Crash(Exception):
     """Stands for the loss of the application."""
 
 
-@contextmanager
-def crash_before_commit(number: int = 1) -> Iterator[None]:
+def crash_before_commit(number: int = 1) -> AbstractContextManager:
     """Fail the given update inside the block after its rows are written, before it is committed."""
-    publish, calls = files.publish_text, count(1)
+    return _crashing(files, "publish_text", number)
+
+
+def crash_while_publishing(file: int) -> AbstractContextManager:
+    """Fail inside the block when the given file of a plain folder is about to be updated."""
+    return _crashing(files.OwnFolder, "publish_file", file)
+
+
+def _crashing(owner: object, function: str, number: int) -> AbstractContextManager:
+    publish, calls = getattr(owner, function), count(1)
 
     def publish_or_crash(*arguments) -> None:
         if next(calls) == number:
             raise Crash("stopped before the commit")
         publish(*arguments)
 
-    with mock.patch.object(files, "publish_text", publish_or_crash):
-        yield
+    return mock.patch.object(owner, function, publish_or_crash)
 
 
 def forget_last_batch(checkpoint: str) -> None:

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from evenkeel.streaming import alerts, closing, events, running
 from evenkeel.streaming import sql as expected
 from evenkeel.streaming.jobs import ForeignTarget, StreamJob
 from tests.comparing import assert_same_rows, query_cases, stored_files
-from tests.faults import crash_before_commit, forget_last_batch
+from tests.faults import crash_while_publishing, forget_last_batch
 
 
 @pytest.fixture
@@ -71,14 +72,32 @@ def test_query_returns_what_its_sql_states(spark, tables, query, sql):
 )
 def test_published_reports_survive_a_restart(awkward, job, order_events, start, sql):
     run_with_stops(job, start, halves(order_events))
-    awkward.assert_matches(job.target_table().read(), sql)
+    awkward.assert_matches(job.spark.read.parquet(job.target), sql)
+
+
+def test_totals_stay_a_plain_folder_of_one_version_through_many_runs(spark, job):
+    event = spark.createDataFrame([(1, "web", 2.0, None, 1)], ORDER_EVENTS)
+    run_with_stops(job, running.start_key_totals, [event] * 6)
+    assert_same_rows(pq.read_table(job.target), [("web", 12.0)])
+    assert len(stored_files(Path(job.target), "*.parquet")) == 1
+
+
+def test_alerts_forget_closed_drops_and_leave_their_rows_alone(spark, job):
+    for drop_no in (1, 2, 3, 4):
+        arrive(job, spark.createDataFrame([(1, "web", 2.0, None, drop_no)], ORDER_EVENTS))
+        closed = stored_files(Path(job.target), "part-0000[12].parquet")
+        alerts.start_skew_alerts(job, open_drops=1).awaitTermination()
+    log = spark.read.parquet(job.target)
+    assert_same_rows(log, [(drop_no, drop_no, 1, "web", drop_no, 1.0, "OK") for drop_no in range(1, 5)])
+    assert closed.items() < stored_files(Path(job.target)).items()
+    assert spark.read.parquet(f"{job.checkpoint}/outlet-counts-*").count() == 4
 
 
 def test_district_totals_survive_a_restart(spark, awkward, job, order_events):
     lookup = read_table(spark, awkward.folder, "key_lookup")
     pieces = halves(order_events)
     run_with_stops(job, lambda job: running.start_district_totals(job, lookup), pieces)
-    awkward.assert_matches(job.target_table().read(), expected.DISTRICT_TOTALS)
+    awkward.assert_matches(job.spark.read.parquet(job.target), expected.DISTRICT_TOTALS)
 
 
 def test_rollup_survives_a_restart(spark, awkward, job):
@@ -121,11 +140,11 @@ def test_a_batch_that_failed_while_writing_is_made_up_for(awkward, job, order_ev
     for piece in halves(order_events):
         arrive(job, piece)
     job = replace(job, files_per_trigger=1)
-    with crash_before_commit(number=2), pytest.raises(StreamingQueryException):
+    with crash_while_publishing(file=4), pytest.raises(StreamingQueryException):
         running.start_key_totals(job).awaitTermination()
-    assert not job.target_table().read().isEmpty()
+    assert not job.spark.read.parquet(job.target).isEmpty()
     running.start_key_totals(job).awaitTermination()
-    awkward.assert_matches(job.target_table().read(), expected.OUTLET_TOTALS)
+    awkward.assert_matches(job.spark.read.parquet(job.target), expected.OUTLET_TOTALS)
 
 
 def test_a_running_job_picks_up_new_files(awkward, job, order_events):
@@ -137,7 +156,7 @@ def test_a_running_job_picks_up_new_files(awkward, job, order_events):
             arrive(job, piece)
             query.processAllAvailable()
         assert query.isActive
-        awkward.assert_matches(job.target_table().read(), expected.OUTLET_TOTALS)
+        awkward.assert_matches(job.spark.read.parquet(job.target), expected.OUTLET_TOTALS)
     finally:
         query.stop()
 
