@@ -1,7 +1,7 @@
 """Parquet tables that take every update exactly once and are never unreadable.
 
 Parquet cannot be changed in place, so an update writes a new folder and then publishes a small
-commit file in it, which names the folders that now make up the table. Readers follow the newest
+commit file, which names the folders that now make up the table. Readers follow the newest
 commit, and so never see an update that failed or is still running.
 """
 
@@ -18,7 +18,7 @@ from evenkeel.sources import files
 from evenkeel.sources.catalog import Buckets, write_buckets
 from evenkeel.sources.parquet import count_while
 
-_COMMIT_FILE = "_commit.json"
+_COMMITS = "_commits"
 
 # Replaced folders outlive this many further rewrites, for readers that are still at work.
 _GRACE_REWRITES = 2
@@ -54,7 +54,7 @@ class SnapshotTable:
     together with the rows, which is what lets a step be offered twice and applied once.
 
     The writer removes the folders that it wrote itself and later replaced. What earlier runs
-    replaced or left half-written is ignored, and never removed.
+    replaced or left half-written is ignored, and listed by :meth:`expired` for its owner to remove.
 
     Args:
         remembered_steps: How many of the latest labels to keep; all of them by default.
@@ -68,7 +68,7 @@ class SnapshotTable:
         self._replaced: deque[list[files.OwnFolder]] = deque()
 
     def snapshot(self) -> Snapshot:
-        commits = files.find(self.spark, self.path, f"v*/{_COMMIT_FILE}")
+        commits = files.find(self.spark, self.path, f"{_COMMITS}/v*.json")
         if not commits:
             return Snapshot()
         record = json.loads(files.read_text(self.spark, commits[-1]))
@@ -89,6 +89,13 @@ class SnapshotTable:
     def folder_of(self, part: Part) -> str:
         return files.join(self.path, part.name)
 
+    def expired(self) -> list[str]:
+        """The folders that neither the table as it is nor any update still under way can need."""
+        current = self.snapshot()
+        in_use, next_version = {part.name for part in current.parts}, f"v{current.number + 1:010d}"
+        names = {path: path.rpartition("/")[2] for path in files.find(self.spark, self.path, "v*-*")}
+        return [path for path, name in names.items() if name < next_version and name not in in_use]
+
     def append(self, rows: DataFrame, step: str) -> bool:
         """Add ``rows`` unless ``step`` was applied before. Returns whether it did."""
         current = self.snapshot()
@@ -120,13 +127,17 @@ class SnapshotTable:
             row_count = count_while(rows, lambda df: write_buckets(df, folder.path, buckets))
         else:
             row_count = count_while(rows, lambda df: df.write.parquet(folder.path))
-        if files.find(self.spark, self.path, f"v{number:010d}-*/{_COMMIT_FILE}"):
-            raise RuntimeError(f"another writer has updated {self.path} in the meantime")
 
         part = Part(folder.name, rows.schema.toDDL(), row_count, buckets and buckets.count)
         applied = deque(current.applied, maxlen=self._remembered_steps)
         if step is not None:
             applied.append(step)
         record = json.dumps(asdict(Snapshot(number, [*kept, part], list(applied))))
-        files.publish_text(self.spark, files.join(folder.path, _COMMIT_FILE), record)
+        # Rival writers rename onto the same name, which the file system grants to one of them.
+        commit_file = files.join(self.path, _COMMITS, f"v{number:010d}.json")
+        try:
+            files.publish_text(self.spark, commit_file, record)
+        except FileExistsError as taken:
+            folder.remove()
+            raise RuntimeError(f"another writer has updated {self.path} in the meantime") from taken
         return folder

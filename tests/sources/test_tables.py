@@ -1,5 +1,7 @@
 """Named tables, tables that take each update once, and tables that merge updates by key."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,15 @@ def test_a_table_that_outgrows_its_buckets_is_rewritten_with_more(spark, merged)
     [part] = merged.store.snapshot().parts
     assert part.buckets == 10
     assert_same_rows(merged.read(), [(number, 1 + (number < 100)) for number in range(400)])
+
+
+def test_of_two_writers_of_one_version_the_second_is_refused(spark, store, tmp_path):
+    rival = SnapshotTable(spark, str(tmp_path))
+    with mock.patch.object(rival, "snapshot", return_value=rival.snapshot()):
+        store.append(spark.range(2), "first")
+        with pytest.raises(RuntimeError, match="another writer"):
+            rival.append(spark.range(5), "rival")
+    assert_same_rows(store.read(), spark.range(2))
+    [first] = tmp_path.glob("v*")
+    rival.replace(spark.range(3), "second")
+    assert store.expired() == [f"file:{first}"]
