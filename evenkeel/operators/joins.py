@@ -17,14 +17,9 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.salts import key_hash, row_salt
 from evenkeel.functions.values import all_of
-from evenkeel.operators.sizing import Size, measure
-from evenkeel.operators.task_share import (
-    MAX_HOT_KEYS,
-    planning_sample,
-    share_count,
-    slices_per_share,
-)
-from evenkeel.settings import MIN_HOT_ROWS
+from evenkeel.operators.sizing import Size, materialize_measured, measure
+from evenkeel.operators.task_share import planning_sample, slices_per_share
+from evenkeel.settings import MIN_HOT_ROWS, shuffle_partitions
 from evenkeel.sources.schemas import require_schema
 
 # Copying right rows to several salts would repeat the unmatched ones in a right or full join.
@@ -88,13 +83,13 @@ def salted_join(
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join on a key that may repeat heavily on both sides. Pass the smaller as ``right``.
 
-    A key can be unremarkable in either input and still produce most of the output, so keys are
-    weighed by exact counts of what they read and write.
+    A key can be unremarkable in either input and still produce most of the output, so the most
+    frequent keys of both are weighed by exact counts of what they read and write.
     """
     _require_joinable(left, right, on, "inner")
     if measure(right).fits_broadcast(left.sparkSession):
         return plain_join(left, F.broadcast(right), on)
-    grid = _balanced_grid(left, right, on, share_count(left.sparkSession))
+    grid = _balanced_grid(left, right, on, shuffle_partitions(left.sparkSession))
     return _grid_join(left, right, on, "inner", False, grid)
 
 
@@ -130,17 +125,9 @@ def flag_known(
 
 
 def narrow_to_keys(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop rows whose key is not in ``other``, as far as that is possible without a shuffle.
-
-    Every row with a match stays, null matching null, and others may. Use it to thin out a large
-    table before it is shuffled to meet a much smaller one.
-    """
-    _require_joinable(rows, other, on, "left_semi")
-    row_count = other.count()
-    if not Size(row_count, 8 * row_count).fits_broadcast(rows.sparkSession):
-        return rows
-    hashes = F.broadcast(other.select(key_hash(other.schema, on).alias(_KEY_HASH)))
-    return rows.join(hashes, key_hash(rows.schema, on) == F.col(_KEY_HASH), "left_semi")
+    """The rows whose key occurs in ``other``, null matching null. They are shuffled once at most."""
+    keys, size = materialize_measured(other.select(*on).distinct(), "wanted-keys")
+    return lookup_join(rows, keys, on, "left_semi", null_safe=True, lookup_size=size)
 
 
 def join_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -148,19 +135,12 @@ def join_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     sides = left.select(*on, F.lit(True).alias("is_left")).unionByName(
         right.select(*on, F.lit(False).alias("is_left"))
     )
-    return (
-        _keyed(sides, on)
-        .groupBy(*on)
-        .agg(
-            F.count_if("is_left").alias("left_rows"),
-            F.count_if(~F.col("is_left")).alias("right_rows"),
-        )
-    )
+    return _keyed(sides, on).groupBy(*on).agg(*_rows_per_side())
 
 
 def heavy_key_hashes(left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
     """The hash of each key that is more than one task's share of an inner join."""
-    grid = _balanced_grid(left, right, on, min(tasks, MAX_HOT_KEYS))
+    grid = _balanced_grid(left, right, on, tasks)
     return [row[_KEY_HASH] for row in grid.collect()]
 
 
@@ -171,16 +151,17 @@ def _balanced_grid(left: DataFrame, right: DataFrame, on: Sequence[str], tasks:
     in proportion to the sides' rows.
     """
     m, n = F.col("left_rows").cast("double"), F.col("right_rows").cast("double")
-    hashed = key_hash(left.schema, on).alias(_KEY_HASH)
-    hashes = [_keyed(side, on).select(hashed) for side in (left, right)]
-    keys = join_sizes(*hashes, [_KEY_HASH]).withColumn("work", m * n + m + n)
+    is_counted = F.isnotnull(_KEY_HASH)
+    work = m + n + F.when(is_counted, m * n).otherwise(0)
+    sizes = _frequent_key_sizes(left, right, on, tasks * slices_per_share(tasks))
+    keys = left.sparkSession.createDataFrame(sizes.toArrow()).withColumn("work", work)
     fair_share = keys.select(F.sum("work") / tasks).scalar()
     shares = F.col("work") / F.greatest(fair_share, F.lit(MIN_HOT_ROWS.of(left.sparkSession)))
     cells = F.ceil(F.col("shares") * slices_per_share(tasks))
     left_salts = F.least(cells, F.ceil(F.sqrt(cells * (m + 1) / (n + 1))))
     return (
         keys.withColumn("shares", shares)
-        .where(F.col("shares") > 1)
+        .where(is_counted & (F.col("shares") > 1))
         .select(
             _KEY_HASH,
             left_salts.cast("int").alias(_LEFT),
@@ -189,6 +170,35 @@ def _balanced_grid(left: DataFrame, right: DataFrame, on: Sequence[str], tasks:
     )
 
 
+def _frequent_key_sizes(
+    left: DataFrame, right: DataFrame, on: Sequence[str], keys_per_side: int
+) -> DataFrame:
+    """``left_rows`` and ``right_rows`` of each side's most frequent key hashes.
+
+    All other keys are counted together under null, so the large left side shuffles no key of its
+    own: its frequent ones are taken from the planning sample.
+    """
+    hashed = key_hash(left.schema, on).alias(_KEY_HASH)
+    left_keys, right_keys = (_keyed(side, on).select(hashed) for side in (left, right))
+    sample = planning_sample(left_keys)
+    leaders = [
+        keys.groupBy(_KEY_HASH).count().orderBy(F.desc("count"), _KEY_HASH).limit(keys_per_side)
+        for keys in (sample.rows if sample else left_keys, right_keys)
+    ]
+    counted = DataFrame.union(*leaders).select(F.col(_KEY_HASH).alias("counted")).distinct()
+    sides = left_keys.withColumn("is_left", F.lit(True)).union(right_keys.select("*", F.lit(False)))
+    return (
+        sides.join(F.broadcast(counted), F.col(_KEY_HASH) == F.col("counted"), "left")
+        .groupBy(F.col("counted").alias(_KEY_HASH))
+        .agg(*_rows_per_side())
+    )
+
+
+def _rows_per_side() -> list[Column]:
+    is_left = F.col("is_left")
+    return [F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows")]
+
+
 def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(all_of(F.isnotnull(key) for key in keys))
 

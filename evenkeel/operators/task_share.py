@@ -13,23 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.settings import MIN_HOT_ROWS, shuffle_partitions
 
-MAX_HOT_KEYS = 16_384
-_MAX_SLICES = 65_536
-
-# Slices are hashed to partitions, which come out even only if each gets many small ones.
-_FINEST_SLICES_PER_SHARE = 16
+# Slices are hashed to partitions, which come out even only if each gets many small ones. With very
+# many partitions a core works through several anyway, and fewer slices keep the plan small.
+_MOST_SLICES_PER_SHARE, _FEWEST_SLICES_PER_SHARE = 16, 2
+_AMPLE_SLICES = 65_536
 
 _SAMPLED_ROWS_PER_SLICE = 48
 _SAMPLE_SEED = 1
 
 
-def share_count(spark: SparkSession) -> int:
-    """Into how many fair shares a shuffle is divided."""
-    return min(shuffle_partitions(spark), MAX_HOT_KEYS)
-
-
 def slices_per_share(shares: int) -> int:
-    return min(_FINEST_SLICES_PER_SHARE, _MAX_SLICES // shares)
+    return max(_FEWEST_SLICES_PER_SHARE, min(_MOST_SLICES_PER_SHARE, _AMPLE_SLICES // shares))
 
 
 @dataclass(frozen=True)
@@ -49,7 +43,7 @@ class PlanningSample:
 
 def planning_sample(df: DataFrame) -> PlanningSample | None:
     """Count ``df`` and size a sample for it; ``None`` if no key of it can be hot."""
-    row_count, shares = df.count(), share_count(df.sparkSession)
+    row_count, shares = df.count(), shuffle_partitions(df.sparkSession)
     share = max(1, MIN_HOT_ROWS.of(df.sparkSession), row_count // shares)
     if row_count <= share:
         return None

@@ -73,6 +73,9 @@ class CurrentRollup:
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self._table = MergedTable(SnapshotTable(spark, path), GROUP, self._resolve, buckets)
 
+    def exists(self) -> bool:
+        return bool(self._table.store.snapshot().parts)
+
     def load(self, orders: DataFrame) -> bool:
         """Start the table from the staged orders. False, changing nothing, if it exists."""
         return self._table.create(self._changes(orders, None), "initial")
@@ -99,9 +102,11 @@ class CurrentRollup:
 
 def merge_new_batches(spark: SparkSession, data_dir: str, path: str) -> CurrentRollup:
     """Merge the batches that the table at ``path`` has not seen, starting it if it is absent."""
-    orders = read_checked(spark, data_dir, "raw_orders")
-    target = CurrentRollup(spark, path, bucket_count(spark, orders.count()))
-    target.load(orders)
+    target = CurrentRollup(spark, path)
+    if not target.exists():
+        orders = read_checked(spark, data_dir, "raw_orders")
+        target = CurrentRollup(spark, path, bucket_count(spark, orders.count()))
+        target.load(orders)
     for batch in read_batches(spark, data_dir):
         target.merge(batch)
     return target

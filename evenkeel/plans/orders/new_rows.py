@@ -10,7 +10,7 @@ from evenkeel.operators.sizing import materialize_measured
 from evenkeel.sources.parquet import stored
 from evenkeel.sources.schemas import ORDERS
 from evenkeel.sources.tables import read_checked
-from evenkeel.sources.workspace import fresh_path
+from evenkeel.sources.workspace import fresh_path, materialize
 
 _LINE = ["order_id", "product"]
 
@@ -21,10 +21,11 @@ _BEFORE_ANY_BATCH = -(2**32)
 def new_and_changed_rows(loaded_orders: DataFrame, batches: DataFrame) -> DataFrame:
     """The distinct batch rows that were not loaded before, each under its first ``batch_no``.
 
-    A row is ``changed`` if an earlier delivery had the same order and product, else ``new``.
+    A row is ``changed`` if an earlier delivery had the same order and product, else ``new``. The
+    loaded orders are first cut down to such lines, and all further work is the size of the batches.
     """
     arrival = F.col("arrival")
-    loaded = narrow_to_keys(loaded_orders, batches, _LINE)
+    loaded = materialize(narrow_to_keys(loaded_orders, batches, _LINE), "touched-orders")
     deliveries = loaded.select(*ORDERS.names, F.lit(_BEFORE_ANY_BATCH).alias("arrival")).union(
         batches.select(*ORDERS.names, "batch_no")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -11,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -78,6 +79,21 @@ def partition_rows(df: DataFrame) -> list[int]:
     return ids.value_counts().field("counts").to_pylist()
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the jobs of ``action`` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(inner.statusStore().lastStageAttempt(each).shuffleWriteRecords() for each in stages)
+
+
 def stored_files(folder: Path, pattern: str = "*") -> dict[Path, int]:
     """When each file below a folder was last changed."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}

@@ -1,14 +1,17 @@
 """The joins give the rows of a plain join, without overloading a task or a broadcast."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from evenkeel import settings
 from evenkeel.operators import joins
 from evenkeel.operators.bucketing import BucketedPair
+from evenkeel.operators.task_share import planning_sample
 from evenkeel.sources.catalog import Buckets, NamedTable
 from evenkeel.sources.schemas import SchemaMismatch
-from tests.comparing import assert_same_rows, partition_rows, plan_of
+from tests.comparing import assert_same_rows, partition_rows, plan_of, shuffled_rows
 from tests.faults import failing_once
 
 ROWS = 3000
@@ -62,6 +65,10 @@ class TestLargeSides:
         assert max(sizes) < sum(sizes) / 6
         assert_same_rows(joined, facts.join(other, KEYS))
 
+    def test_weighing_the_keys_does_not_shuffle_the_large_side(self, spark):
+        large, small = spark.range(200_000), spark.range(1000)
+        assert shuffled_rows(spark, lambda: joins.many_to_many_join(large, small, ["id"])) < 10_000
+
     def test_retried_tasks_neither_lose_nor_double_rows(self, facts, lookup):
         joined = joins.salted_join(failing_once(facts.coalesce(4)), lookup, KEYS, key_source=facts)
         assert_same_rows(joined, facts.join(lookup, KEYS))
@@ -90,6 +97,15 @@ def test_a_lookup_is_broadcast_only_below_both_limits(
     assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
+def test_the_hot_threshold_follows_any_number_of_partitions(spark):
+    rows = mock.Mock(sparkSession=spark, count=lambda: 10**12)
+    for partitions in (1000, 20_000, 500_000):
+        with settings.overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+            sample = planning_sample(rows)
+        sampled_part = rows.sample.call_args.args[0]
+        assert sample.per_share / sampled_part == pytest.approx(10**12 / partitions)
+
+
 def test_bucketed_tables_join_without_a_shuffle_and_are_written_once(facts, lookup, pair):
     pair.store(facts, lookup)
     assert "Exchange" not in plan_of(pair.join())

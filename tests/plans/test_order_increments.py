@@ -8,9 +8,10 @@ from evenkeel.plans.orders import sql as expected
 from evenkeel.reporting import StepFailed
 from evenkeel.sources.catalog import NamedTable
 from evenkeel.sources.deliveries import Delivery
+from evenkeel.sources.schemas import ORDERS
 from evenkeel.sources.snapshots import SnapshotTable
-from evenkeel.sources.tables import read_orders, read_table
-from tests.comparing import assert_same_rows, query_cases, rows_of, stored_files
+from evenkeel.sources.tables import read_orders, read_table, table_path
+from tests.comparing import assert_same_rows, query_cases, rows_of, shuffled_rows, stored_files
 from tests.faults import crash_before_commit
 
 LATER_ROLLUPS = f"SELECT * FROM ({expected.ROLLUP_PER_BATCH}) WHERE batch_no IS NOT NULL"
@@ -79,6 +80,27 @@ def test_a_batch_is_merged_once_and_a_failed_merge_leaves_no_trace(
     awkward.assert_matches(reopened.read(), expected.MERGED_ROLLUP)
 
 
+def test_an_existing_rollup_is_updated_without_the_earlier_orders(spark, awkward, tmp_path):
+    target, only_batches = f"{tmp_path}/rollup", str(tmp_path)
+    increments.CurrentRollup(spark, target, buckets=2).load(read_orders(spark, awkward.folder))
+    later = read_table(spark, awkward.folder, "order_batches")
+    later.write.parquet(table_path(only_batches, "order_batches"))
+    merged = increments.merge_new_batches(spark, only_batches, target)
+    awkward.assert_matches(merged.read(), expected.MERGED_ROLLUP)
+
+
+def test_finding_new_rows_shuffles_the_history_once(spark, as_if_large):
+    history = spark.range(50_000).selectExpr("'web'", "'K'", "id", "1D", "'P'", "'2025-01-01'")
+    history = history.toDF(*ORDERS.names)
+    batch = history.where("order_id < 10").withColumns({"amount": F.lit(2.0), "batch_no": F.lit(1)})
+
+    def find():
+        found = new_rows.new_and_changed_rows(history, batch)
+        assert [row.change_kind for row in found.collect()] == ["changed"] * 10
+
+    assert 50_000 < shuffled_rows(spark, find) < 60_000
+
+
 def test_restating_spares_untouched_days_and_can_be_repeated(spark, awkward, tmp_path):
     totals = daily_totals.DailyTotals(spark, str(tmp_path))
     totals.load(read_orders(spark, awkward.folder))
