@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from evenkeel.functions.salts import key_hash, task_salt
 from evenkeel.functions.values import is_among
-from evenkeel.operators.measures import Measure
+from evenkeel.operators.measures import Measure, recognised
 
 
 def aggregate(
@@ -44,7 +44,7 @@ def sorted_aggregate(
 def salted_aggregate(
     df: DataFrame,
     keys: Sequence[str],
-    measures: Mapping[str, Measure],
+    measures: Mapping[str, Measure | Column],
     salts: int = 100,
     *,
     salt_column: str | None = None,
@@ -52,9 +52,11 @@ def salted_aggregate(
     """Group by ``keys`` and a salt, then merge the at most ``salts`` parts of each group.
 
     Args:
+        measures: Spark's own sum, count, min, max, avg and stddev can stand for a measure.
         salt_column: Use the salt that the rows were given by :mod:`evenkeel.operators.salting`.
     """
-    if names := without_merge_rule(measures):
+    measures = {name: recognised(df, measure) for name, measure in measures.items()}
+    if names := without_merge_rule(df, measures):
         raise TypeError(f"no merge rule for {', '.join(names)}; see evenkeel.operators.measures")
     plain = aggregate(df, keys, measures).schema
     merged = (
@@ -76,7 +78,11 @@ def split_hot(df: DataFrame, key: str, hot_keys: Collection) -> tuple[DataFrame,
 
 
 def isolated_aggregate(
-    df: DataFrame, key: str, measures: Mapping[str, Measure], hot_keys: Collection, salts: int = 50
+    df: DataFrame,
+    key: str,
+    measures: Mapping[str, Measure | Column],
+    hot_keys: Collection,
+    salts: int = 50,
 ) -> DataFrame:
     """Salt only the named keys, so that all others are spared the second shuffle."""
     hot, regular = split_hot(df, key, hot_keys)
@@ -84,6 +90,6 @@ def isolated_aggregate(
     return aggregate(regular, [key], measures).unionByName(hot_totals)
 
 
-def without_merge_rule(measures: Mapping[str, Measure | Column]) -> list[str]:
+def without_merge_rule(df: DataFrame, measures: Mapping[str, Measure | Column]) -> list[str]:
     """The names of the aggregates that cannot be computed in salted parts."""
-    return [name for name, measure in measures.items() if not isinstance(measure, Measure)]
+    return [name for name, each in measures.items() if isinstance(recognised(df, each), Column)]

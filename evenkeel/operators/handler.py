@@ -14,17 +14,24 @@ from evenkeel.operators.joins import lookup_join, plain_join
 from evenkeel.operators.measures import Measure
 from evenkeel.operators.profiling import count_statistics, key_counts, top_key
 from evenkeel.operators.salting import salt_hot_keys
-from evenkeel.operators.windows import Calculation, with_windows
+from evenkeel.operators.windows import Calculation, recognised, with_windows
 from evenkeel.reporting import log
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """An operation's rows and the decision behind their plan. ``ratio`` is None without rows."""
+    """An operation's rows and the decision behind their plan.
+
+    Attributes:
+        ratio: The measured skew; None without rows.
+        skewed: Whether that calls for treatment.
+        treated: Whether the rows come from the skew-resistant plan. Not every function has one.
+    """
 
     rows: DataFrame
     ratio: float | None
     skewed: bool
+    treated: bool
 
 
 @dataclass(frozen=True)
@@ -55,22 +62,23 @@ class SkewHandler:
     def aggregation(
         self, df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure | Column]
     ) -> Outcome:
-        """Group by ``keys``. Spark's own aggregates are accepted, but cannot be salted."""
+        """Group by ``keys``. One aggregate without a merge rule leaves all of them unsalted."""
         ratio = _statistics(df, keys).skew_ratio
-        skewed = self._decide("aggregation", keys, ratio)
-        if skewed and (names := without_merge_rule(measures)):
-            log.warning("no merge rule for %s; aggregating without salt", ", ".join(names))
-        elif skewed:
-            return Outcome(salted_aggregate(df, keys, measures, self.salts), ratio, skewed)
-        return Outcome(aggregate(df, keys, measures), ratio, skewed)
+        unmergeable = ", ".join(without_merge_rule(df, measures))
+        obstacle = unmergeable and f"no merge rule for {unmergeable}; aggregating without salt"
+        skewed, treated = self._decide("aggregation", keys, ratio, obstacle)
+        if treated:
+            return Outcome(salted_aggregate(df, keys, measures, self.salts), ratio, skewed, treated)
+        return Outcome(aggregate(df, keys, measures), ratio, skewed, treated)
 
     def join(
         self, df: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> Outcome:
         """Join with ``other``, which under skew is broadcast if small and salted if not."""
         ratio = _statistics(df, on).skew_ratio
-        skewed = self._decide("join", on, ratio)
-        return Outcome((lookup_join if skewed else plain_join)(df, other, on, how), ratio, skewed)
+        skewed, treated = self._decide("join", on, ratio)
+        rows = (lookup_join if treated else plain_join)(df, other, on, how)
+        return Outcome(rows, ratio, skewed, treated)
 
     def window(
         self,
@@ -81,43 +89,52 @@ class SkewHandler:
         result: str = "window_result",
         from_parquet: bool = False,
     ) -> Outcome:
-        """Add ``result``. Spark's own window functions are accepted, but need whole groups."""
+        """Add ``result``. Of Spark's own functions, ranks and running totals can be split."""
+        calculation = recognised(df, calculation)
         ratio = _statistics(df, partition_by).skew_ratio
-        skewed = self._decide("window", partition_by, ratio, must_exceed=True)
-        if isinstance(calculation, Calculation):
-            options = {"split_hot_groups": skewed, "from_parquet": from_parquet}
+        can_split = isinstance(calculation, Calculation)
+        obstacle = "" if can_split else f"{calculation} cannot be split, so each group takes one task"
+        skewed, treated = self._decide("window", partition_by, ratio, obstacle, must_exceed=True)
+        if can_split:
+            options = {"split_hot_groups": treated, "from_parquet": from_parquet}
             rows = with_windows(df, partition_by, order_by, {result: calculation}, **options)
-            return Outcome(rows, ratio, skewed)
-        if skewed:
-            log.warning("%s cannot be split, so each group takes a single task", calculation)
+            return Outcome(rows, ratio, skewed, treated)
         order = [key.sort_column() for key in sort_keys(order_by)]
         whole_group = Window.partitionBy(*partition_by).orderBy(*order)
-        return Outcome(df.withColumn(result, calculation.over(whole_group)), ratio, skewed)
+        rows = df.withColumn(result, calculation.over(whole_group))
+        return Outcome(rows, ratio, skewed, treated)
 
     def split_hottest_key(self, df: DataFrame, key: str, stable_order: bool = False) -> Outcome:
         """Add ``salt`` and ``salted_key``, splitting the most frequent key if it is skewed."""
         found = _statistics(df, [key], top_key(key))
-        skewed = self._decide("salting", [key], found.skew_ratio)
+        skewed, treated = self._decide("salting", [key], found.skew_ratio)
         hot_keys = [found.top_key] if skewed else []
         rows = salt_hot_keys(df, key, hot_keys, self.salts, stable_order=stable_order)
-        return Outcome(rows, found.skew_ratio, skewed)
+        return Outcome(rows, found.skew_ratio, skewed, treated)
 
     def _decide(
-        self, operation: str, keys: Sequence[str], ratio: float | None, must_exceed: bool = False
-    ) -> bool:
+        self,
+        operation: str,
+        keys: Sequence[str],
+        ratio: float | None,
+        obstacle: str = "",
+        must_exceed: bool = False,
+    ) -> tuple[bool, bool]:
+        """Whether the keys are skewed, and whether no ``obstacle`` keeps that from being treated."""
         if ratio is None:
             skewed = False
         else:
             skewed = ratio > self.threshold if must_exceed else ratio >= self.threshold
-        log.info(
+        report = log.warning if skewed and obstacle else log.info
+        report(
             "%s on %s: skew ratio %s against threshold %s, %s",
             operation,
             ", ".join(keys),
             ratio,
             self.threshold,
-            "treating the skew" if skewed else "no treatment",
+            (obstacle or "treating the skew") if skewed else "no treatment",
         )
-        return skewed
+        return skewed, skewed and not obstacle
 
 
 def _statistics(df: DataFrame, keys: Sequence[str], *extra: Column) -> Row:

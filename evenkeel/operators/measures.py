@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.calls import function_call
 from evenkeel.functions.values import ColumnOrName, as_column, sum_or_zero
 
 
@@ -112,5 +113,20 @@ def totals_and_counts(columns: Sequence[str]) -> dict[str, Measure]:
     }
 
 
+def recognised(df: DataFrame, aggregate: Measure | Column) -> Measure | Column:
+    """The measure that equals one of Spark's own aggregates over ``df``; else ``aggregate``."""
+    if isinstance(aggregate, Measure):
+        return aggregate
+    name, arguments = function_call(aggregate)
+    if name in ("sum", "min", "max", "bool_and", "bool_or", "bit_and", "bit_or", "bit_xor"):
+        return Measure(aggregate, aggregate, getattr(F, name))
+    if name in ("count", "count_if"):
+        return Measure(aggregate, aggregate, sum_or_zero)
+    in_doubles = {"avg": mean, "mean": mean, "std": stddev, "stddev": stddev, "stddev_samp": stddev}
+    if name in in_doubles and df.agg(aggregate).dtypes[0][1] == "double":
+        return in_doubles[name](*arguments)
+    return aggregate
+
+
 def _chained(arrays: Column) -> Column:
     return F.flatten(F.collect_list(arrays))

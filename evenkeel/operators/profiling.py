@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.ordering import SortKey, asc, desc
-from evenkeel.functions.skew import alert_level, severity, skew_ratio, standing
+from evenkeel.functions.skew import HIGH_RATIO, alert_level, severity, skew_ratio, standing
 from evenkeel.functions.values import sum_or_zero
 from evenkeel.operators import windows
 from evenkeel.reporting import log, show
@@ -37,6 +37,14 @@ def most_frequent(counts: DataFrame, key: str, limit: int = 20) -> DataFrame:
     return counts.orderBy(*order).limit(limit).select(position, key, "row_count")
 
 
+def dominant_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
+    """The keys that make ``df`` highly skewed and hold ``min_share`` of its rows, so are few."""
+    counts = key_counts(df, [key])
+    least = F.greatest(HIGH_RATIO * F.avg("row_count"), min_share * F.sum("row_count"))
+    dominant = counts.where(F.col("row_count") > counts.select(least).scalar())
+    return [row[key] for row in dominant.collect()]
+
+
 def count_statistics(counts: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
     """Summarise :func:`key_counts` in one row, or in one row per value of ``by``."""
     return (

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.calls import function_call
 from evenkeel.functions.ordering import SortKey, sort_keys
 from evenkeel.functions.values import ColumnOrName, as_column, sum_of
 from evenkeel.operators.aggregation import aggregate
@@ -184,6 +185,19 @@ def lead(column: str, offset: int = 1) -> Calculation:
     return _neighbour(column, offset, earlier=False)
 
 
+def recognised(df: DataFrame, function: Calculation | Column) -> Calculation | Column:
+    """The calculation that equals one of Spark's own window functions; else ``function``."""
+    if isinstance(function, Calculation):
+        return function
+    name, arguments = function_call(function)
+    rankings = (row_number, rank, dense_rank, percent_rank, cume_dist)
+    known = {ranking.__name__: ranking for ranking in rankings}
+    known |= {"sum": running_sum, "count": running_count, "min": running_min, "max": running_max}
+    if name in ("avg", "mean") and df.agg(function).dtypes[0][1] == "double":
+        return running_mean(*arguments)
+    return known[name](*arguments) if name in known else function
+
+
 def _running(
     summary: Column,
     merge: Callable[[Column], Column],

@@ -82,6 +82,34 @@ def test_sparks_own_functions_are_answered_unsplit_with_a_warning(ratio_five, re
     windowed = handler.window(ratio_five, ["key"], ["id"], third)
     assert_same_rows(windowed.rows, ratio_five.select("*", third.over(by_id)))
     assert "without salt" in reports.text and "cannot be split" in reports.text
+    assert grouped.skewed and windowed.skewed and not (grouped.treated or windowed.treated)
+    assert "treating the skew" not in reports.text
+
+
+def test_sparks_own_aggregates_are_salted(ratio_five):
+    functions = [F.sum, F.count, F.min, F.max, F.avg, F.stddev]
+    wanted = {function.__name__: function("id") for function in functions}
+    wanted["rows"] = F.count("*").alias("ignored")
+    outcome = SkewHandler().aggregation(ratio_five, ["key"], wanted)
+    assert outcome.treated and "_salt" in plan_of(outcome.rows)
+    assert_same_rows(outcome.rows, ratio_five.groupBy("key").agg(*wanted.values()))
+    for unmergeable in (F.count_distinct("id"), F.sum_distinct("id"), F.sum("id") + 1):
+        assert not SkewHandler().aggregation(ratio_five, ["key"], {"n": unmergeable}).treated
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sparks_own_window_functions_are_split(ratio_five):
+    by_id = Window.partitionBy("key").orderBy("id")
+    for function in (F.rank(), F.row_number(), F.sum("id"), F.count("*"), F.avg("id")):
+        outcome = SkewHandler(threshold=2).window(ratio_five, ["key"], ["id"], function)
+        assert outcome.treated and "slice" in plan_of(outcome.rows)
+        assert_same_rows(outcome.rows, ratio_five.select("*", function.over(by_id)))
+
+
+def test_only_a_highly_skewed_key_is_dominant(spark, ratio_five):
+    assert profiling.dominant_keys(ratio_five, "key") == []
+    lopsided = spark.range(100).selectExpr("if(id < 60, null, id) AS key")
+    assert profiling.dominant_keys(lopsided, "key") == [None]
 
 
 @pytest.mark.parametrize("threshold, split_keys", [(5, {None}), (6, set())])
