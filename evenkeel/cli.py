@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from evenkeel.operators import profiling
+from evenkeel.operators import partitioning, profiling
 from evenkeel.plans.feeds import customers, landing, products
 from evenkeel.plans.orders import full_run, increments, loads
 from evenkeel.queries import ready_made_queries
@@ -179,8 +179,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _profile(spark: SparkSession, args: Namespace) -> None:
-    """Grade the skew of key columns and raise alerts."""
-    report = profiling.monitor_skew(spark.read.parquet(args.source), args.columns)
+    """Report a table's size and partitions, grade the skew of key columns and raise alerts."""
+    table = spark.read.parquet(args.source)
+    show(f"Size of {args.source}", partitioning.memory_report(table))
+    report = profiling.monitor_skew(table, args.columns)
     show(f"Skew in {args.source}", report, rows=len(args.columns))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.ordering import asc
 from evenkeel.functions.salts import row_salt
 from evenkeel.functions.skew import skew_ratio
+from evenkeel.functions.values import sum_or_zero
 from evenkeel.operators import windows
 from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.profiling import key_counts
@@ -33,6 +34,32 @@ def partition_sizes(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return _with_empty_partitions(sizes, partitions)
 
 
+def file_sizes(scan: DataFrame) -> DataFrame:
+    """For each file that gives ``scan`` rows: its bytes on disk, its rows and their bytes in memory.
+
+    ``split_count`` is the number of pieces it is read in. A large file with one is a slow task.
+    """
+    origin = scan.metadataColumn("_metadata")
+    file = [origin.file_path.alias("file_path"), origin.file_size.alias("file_bytes")]
+    return scan.groupBy(*file).agg(
+        F.count_distinct(origin.file_block_start).alias("split_count"),
+        F.count("*").alias("row_count"),
+        F.sum(row_bytes(scan)).alias("size_bytes"),
+    )
+
+
+def memory_report(df: DataFrame) -> DataFrame:
+    """One row on any table: its partitions, rows and bytes, and how uneven the partitions are."""
+    return partition_sizes(df).agg(
+        F.count("*").alias("partition_count"),
+        sum_or_zero("row_count").alias("row_count"),
+        sum_or_zero("size_bytes").alias("size_bytes"),
+        F.min("row_count").alias("min_partition_rows"),
+        F.max("row_count").alias("max_partition_rows"),
+        F.max("size_bytes").alias("max_partition_bytes"),
+    )
+
+
 def key_placement(df: DataFrame, key: str, partitions: int) -> DataFrame:
     """The keys and rows that ``df.repartition(partitions, key)`` would put in each partition.
 

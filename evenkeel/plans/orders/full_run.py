@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.plans.orders import increments, loads
-from evenkeel.plans.orders.rollup import rollup_with_lists, summarize_rollups
+from evenkeel.plans.orders.rollup import order_id_pages, rollup, summarize_rollups
 from evenkeel.reporting import StepFailed, log, reported
 from evenkeel.sources import files
 from evenkeel.sources.catalog import NamedTable, unique_name
-from evenkeel.sources.parquet import count_while
 from evenkeel.sources.tables import read_checked
 from evenkeel.sources.workspace import fresh_path
 
@@ -92,10 +91,10 @@ def order_load_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_list_rollup(orders: DataFrame) -> None:
-    """Compute every list without storing any. A plain count would leave the lists out."""
+    """Compute every list without storing any: in pages, so that no group is too large for it."""
     with reported("rollup with order lists"):
-        lists = rollup_with_lists(orders)
-        rows = count_while(lists, lambda df: df.write.save(format="noop", mode="append"))
+        order_id_pages(orders).write.save(format="noop", mode="append")
+        rows = rollup(orders).count()
     log.info("the rollup with order lists has %d rows", rows)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,6 +14,7 @@ from pyspark.sql.types import TimestampType
 from evenkeel.functions.dates import iso_day
 from evenkeel.functions.folders import fits_folder_name
 from evenkeel.functions.values import sum_or_zero
+from evenkeel.operators.profiling import dominant_keys
 from evenkeel.plans.orders.rollup import rollup, stamped
 from evenkeel.reporting import log, reported, show
 from evenkeel.sources.catalog import NamedTable, unique_name
@@ -133,19 +134,21 @@ def order_target_stamped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_rollup_balanced_append(
-    spark: SparkSession, data_dir: str, hot_keys: Collection[str] = ()
+    spark: SparkSession, data_dir: str, hot_keys: Collection[str] = HOT_OUTLETS
 ) -> DataFrame:
     """The main load: the rollup of the staged orders in a new table of balanced files.
 
-    A hot outlet is spread over all files whether or not it is among ``hot_keys``.
+    The ``hot_keys`` are salted and rolled up in two phases. The rows do not depend on them.
     """
     orders = read_checked(spark, data_dir, "raw_orders")
     return append_balanced(orders, NamedTable.fresh(spark, "rollup_balanced"), hot_keys).rows
 
 
 def order_rollup_salted_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main load with the busiest outlet salted ten ways and rolled up in two phases."""
-    return order_rollup_balanced_append(spark, data_dir, HOT_OUTLETS)
+    """The main load for a day whose hot outlets are not known: it measures which to salt."""
+    hot_keys = dominant_keys(read_checked(spark, data_dir, "raw_orders"), "partition_key")
+    log.info("salting the outlets %s", hot_keys)
+    return order_rollup_balanced_append(spark, data_dir, hot_keys)
 
 
 def order_rollup_partitioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,22 +160,25 @@ def order_rollup_partitioned_append(spark: SparkSession, data_dir: str) -> DataF
 def rollup_write_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the same orders in both layouts and compare their time and files, to choose one.
 
-    ``file_balance`` is the rows of the largest file over the mean; 1 is perfectly even.
+    Each layout is loaded twice, once before and once after the other, and its quicker load counts,
+    so that neither pays for a cold start. ``file_balance`` is the rows of the largest file over the
+    mean; 1 is perfectly even.
     """
     orders = read_checked(spark, data_dir, "raw_orders")
-    partitioned = _timed_load(orders, "partitioned", append_partitioned)
-    return partitioned.union(_timed_load(orders, "balanced", append_balanced))
+    appends = {"partitioned": append_partitioned, "balanced": append_balanced}
+    tables, seconds = {}, {layout: [] for layout in appends}
+    for layout in [*appends, *reversed(appends)]:
+        tables[layout] = NamedTable.fresh(spark, f"rollup_{layout}")
+        seconds[layout].append(appends[layout](orders, tables[layout]).seconds)
+    reports = (_layout_report(layout, tables[layout], min(seconds[layout])) for layout in appends)
+    return DataFrame.union(*reports)
 
 
-def _timed_load(
-    orders: DataFrame, layout: str, append: Callable[[DataFrame, NamedTable], Load]
-) -> DataFrame:
-    table = NamedTable.fresh(orders.sparkSession, f"rollup_{layout}")
-    load = append(orders, table)
+def _layout_report(layout: str, table: NamedTable, seconds: float) -> DataFrame:
     per_file = table.read().groupBy("_metadata.file_path", "_metadata.file_size").count()
     return per_file.agg(
         F.lit(layout).alias("layout"),
-        F.lit(load.seconds).alias("write_seconds"),
+        F.lit(seconds).alias("write_seconds"),
         sum_or_zero("count").alias("record_count"),
         F.count("*").alias("file_count"),
         sum_or_zero("file_size").alias("stored_bytes"),

@@ -10,7 +10,7 @@ from evenkeel.functions.ordering import asc, desc
 from evenkeel.functions.skew import TREATMENT_RATIO, alert_level
 from evenkeel.operators import profiling
 from evenkeel.operators.joins import join_sizes, plain_join
-from evenkeel.operators.partitioning import key_placement, partition_sizes
+from evenkeel.operators.partitioning import file_sizes, key_placement
 from evenkeel.operators.records import top_per_group
 from evenkeel.operators.sizing import column_sizes
 from evenkeel.sources.tables import read_all_orders, read_orders, read_table
@@ -153,8 +153,8 @@ def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and bytes in each input split of the orders, to find uneven files."""
-    return partition_sizes(read_orders(spark, data_dir))
+    """The rows and bytes in each file of the orders, and its splits, to find uneven files."""
+    return file_sizes(read_orders(spark, data_dir))
 
 
 def memory_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -173,6 +174,20 @@ def test_write_timing_describes_both_layouts(spark, awkward):
     assert all(row.write_seconds > 0 and row.file_balance >= 1 for row in layouts.values())
 
 
+def test_write_timing_charges_a_cold_start_to_neither_layout(spark, empty, monkeypatch):
+    seconds = iter([60.0, 1.0, 1.0, 1.0])
+    monkeypatch.setattr(loads, "Load", lambda rows, _, load=loads.Load: load(rows, next(seconds)))
+    timing = loads.rollup_write_timing(spark, empty.folder)
+    assert [row.write_seconds for row in timing.collect()] == [1.0, 1.0]
+
+
+def test_full_run_builds_its_lists_in_pages(spark, awkward, monkeypatch, reports):
+    paging = mock.Mock(wraps=full_run.order_id_pages)
+    monkeypatch.setattr(full_run, "order_id_pages", paging)
+    full_run._count_list_rollup(read_orders(spark, awkward.folder))
+    assert paging.called and f"has {len(awkward.rows(expected.ROLLUP))} rows" in reports.text
+
+
 def test_full_run_goes_on_after_a_failed_stage(spark, awkward, tmp_path):
     (tmp_path / "partitioned").write_text("a file where the table's folder should be")
     prefix = unique_name("orders")

@@ -4,6 +4,8 @@ import math
 from collections import Counter, defaultdict
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from evenkeel.plans.skew import diagnostics, estimates, handling
@@ -60,10 +62,19 @@ def test_every_outlet_is_listed_in_one_of_the_200_partitions(spark, tables):
         assert row_count == sum(counts[key] for key in keys)
 
 
-def test_input_splits_account_for_every_order(spark, tables):
-    sizes = dict(rows_of(diagnostics.scan_partition_sizes(spark, tables.folder).drop("size_bytes")))
-    assert sorted(sizes) == list(range(len(sizes)))
-    assert sum(sizes.values()) == tables.order_counts("partition_key").total()
+def test_input_files_account_for_every_order(spark, tables):
+    sizes = diagnostics.scan_partition_sizes(spark, tables.folder).collect()
+    assert sum(size.row_count for size in sizes) == tables.order_counts("partition_key").total()
+
+
+def test_uneven_files_are_named_even_if_one_task_reads_several(spark, tmp_path):
+    folder, expected_sizes = tmp_path / "raw_orders.parquet", []
+    folder.mkdir()
+    for number in range(1, 13):
+        file = folder / f"{number}.parquet"
+        pq.write_table(pa.table({"product": ["abc"] * number**2}), file)
+        expected_sizes.append((f"file:{file}", file.stat().st_size, 1, number**2, 19 * number**2))
+    assert_same_rows(diagnostics.scan_partition_sizes(spark, str(tmp_path)), expected_sizes)
 
 
 @pytest.mark.parametrize("tables", ["larger_sample", "awkward", "empty"], indirect=True)

@@ -24,6 +24,7 @@ def test_sample_orders_can_be_profiled(run, tmp_path, reports):
     assert run("sample", tmp_path / "orders", "--rows", 2000) == 0
     assert run("profile", tmp_path / "orders", "partition_key", "product") == 0
     assert "CRITICAL skew on partition_key" in reports.text
+    assert "max_partition_rows" in reports.text
     assert "skew on product" not in reports.text
 
 
@@ -76,4 +77,4 @@ def test_a_stream_can_be_run_once(spark, run, awkward, tmp_path, job, sql):
     source, target = table_pattern(awkward.folder, "order_stream"), f"{tmp_path}/totals"
     options = ["--once", "--max-files", 2, "--lookup", table_path(awkward.folder, "key_lookup")]
     assert run("stream", job, source, target, tmp_path / "progress", *options) == 0
-    awkward.assert_matches(SnapshotTable(spark, target).read(), sql)
+    awkward.assert_matches(spark.read.parquet(target), sql)
