@@ -1,12 +1,15 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py DATA OUT``.
 
 Each stage takes all that the one before it kept. The first four only remove rows and return the
-columns they were given; the last returns the place of every piece in the sequences. Null texts count
-as empty: they are never toxic or contaminated, and one of them survives as the end id alone.
+columns they were given, whatever their names; the last returns the place of every piece in the
+sequences. Rows are judged by their text, so ids may repeat or be null; a null id comes last. Null
+texts count as empty, and one of them survives as the end id alone. No rows give no rows.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.llm import corpus
@@ -16,6 +19,7 @@ from evenkeel.llm.jaccard_join import JaccardJoin
 from evenkeel.llm.queries import packing_plan
 from evenkeel.llm.tiles import Similarity
 from evenkeel.llm.toxicity import ToxicityModel
+from evenkeel.session import build_session
 from evenkeel.sources.workspace import materialize
 
 
@@ -59,3 +63,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    data_dir, output_dir = sys.argv[1:]
+    with build_session("corpus pipeline") as session:
+        run(session, data_dir).write.parquet(output_dir)

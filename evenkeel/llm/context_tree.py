@@ -51,7 +51,8 @@ class ContextTree:
         cores = grams.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, grams.count() // _GRAMS_PER_TASK)
         schema = "node long, zeros double, ones double, weighted double"
-        roots = _subtrees(grams, depth, tasks).applyInArrow(lambda rows: _roots(rows, depth), schema)
+        subtrees = _subtrees(grams, depth, tasks)
+        roots = subtrees.applyInArrow(lambda rows: _roots(rows, depth), schema)
         sums = roots.groupBy("node").sum("zeros", "ones", "weighted").toArrow()
         below = np.zeros((256 * 256, 3))
         below[sums["node"].to_numpy()] = np.column_stack(sums.columns[1:])

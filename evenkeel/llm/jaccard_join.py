@@ -135,7 +135,7 @@ def _prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
-    """Count all shingles in a fixed number of counters, and class each by its excess over others."""
+    """Count all shingles in a fixed number of counters, and class each counter by its excess."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(_COUNTERS, np.int32)
@@ -143,7 +143,7 @@ def _frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
             words = Words.of(rows["text"])
             hashes, _ = words.shingles(words.bounds[:-1], words.bounds[1:], width)
             np.add.at(counters, _counter(hashes), np.int32(1))
-        stripes = [zstandard.compress(stripe.tobytes(), 1) for stripe in np.split(counters, _STRIPES)]
+        stripes = [zstandard.compress(part.tobytes(), 1) for part in np.split(counters, _STRIPES)]
         yield pa.record_batch({"stripe": np.arange(_STRIPES), "counts": stripes})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -86,7 +86,8 @@ class LanguageModel:
             return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
         answers = blocks.applyInArrow(ask, "asker int, key long").join(values, "key")
-        sums = blocks.cogroup(answers.repartitionById(count, "asker").groupBy("asker")).applyInArrow(
+        per_block = answers.repartitionById(count, "asker").groupBy("asker")
+        sums = blocks.cogroup(per_block).applyInArrow(
             lambda block, known: _score_block(block, known, depth),
             "doc_id long, n_tokens long, n_known long, log_counts double, bits double, bytes long",
         )
@@ -103,23 +104,26 @@ class LanguageModel:
 
 
 def _score_block(block: pa.Table, known: pa.Table, depth: int) -> pa.Table:
-    def lookup(part: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
-        index, values = pd.Index(part["key"].to_numpy()), np.append(part["value"].to_numpy(), 0)
+    def lookup(part: pa.Table, if_unknown: float) -> Callable[[np.ndarray], np.ndarray]:
+        index = pd.Index(part["key"].to_numpy())
+        values = np.append(part["value"].to_numpy(), if_unknown)
         return lambda keys: values[index.get_indexer(keys)]
 
     is_word = pc.field("key") < 0
-    count_of, bits_of = lookup(known.filter(is_word)), lookup(known.filter(~is_word))
+    count_of, bits_of = lookup(known.filter(is_word), 0), lookup(known.filter(~is_word), np.nan)
     scored = []
     for rows in slices(block.to_batches()):
         words, word_bounds = _words(rows["text"])
         grams, gram_bounds = _grams(rows["text"], depth)
-        counts = count_of(words)
+        counts, bits = count_of(words), bits_of(grams)
+        if np.isnan(bits).any():
+            raise RuntimeError("the documents changed between two reads; store them first")
         columns = {
             "doc_id": rows["doc_id"],
             "n_tokens": np.diff(word_bounds),
             "n_known": np.add.reduceat(counts > 0, word_bounds[:-1], dtype=np.int64),
             "log_counts": np.add.reduceat(np.log10(counts + 1), word_bounds[:-1]),
-            "bits": np.add.reduceat(bits_of(grams), gram_bounds[:-1]),
+            "bits": np.add.reduceat(bits, gram_bounds[:-1]),
             "bytes": np.diff(gram_bounds),
         }
         scored.append(pa.record_batch(columns))

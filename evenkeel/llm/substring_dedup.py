@@ -114,8 +114,9 @@ def _repeated_paragraphs(docs: DataFrame, texts: DataFrame, similarity: Similari
     places = texts.select("text_no", "text_key", "first_id", "copies", F.inline("paragraphs"))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        spans = places.select("node", "text_key", "copies", "start", "length")
-        chosen = corpus.join_stored(spans, nodes, "node", how="left_semi").dropDuplicates(["node"])
+        spans = places.selectExpr("node", "struct(text_key, copies, start, length) AS span")
+        wanted = corpus.join_stored(spans, nodes, "node", how="left_semi")
+        chosen = wanted.groupBy("node").agg(F.min("span").alias("span")).select("node", "span.*")
         listed = F.collect_list(F.struct("node", "start", "length")).alias("spans")
         found = corpus.fetch_texts(docs, chosen.groupBy("text_key", "copies").agg(listed))
         excerpt = "string(substring(binary(text), int(span.start) + 1, int(span.length))) AS text"
@@ -240,7 +241,8 @@ def _cut(rows: pa.RecordBatch, min_words: int) -> dict:
     for row, finding in enumerate(rows.select(["doc_id", "first_id", "repeats"]).to_pylist()):
         first, end = words.bounds[row : row + 2]
         repeats = [tuple(repeat.values()) for repeat in finding["repeats"] or ()]
-        if finding["first_id"] not in (None, _NO_ID, finding["doc_id"]) and end - first >= min_words:
+        is_later_copy = finding["first_id"] not in (None, _NO_ID, finding["doc_id"])
+        if is_later_copy and end - first >= min_words:
             repeats.append((0, end - first, finding["first_id"]))
         is_removed = np.zeros(end - first + 2, bool)
         for first_word, end_word, _ in repeats:
@@ -258,4 +260,5 @@ def _cut(rows: pa.RecordBatch, min_words: int) -> dict:
                 "source_ids": sorted({source_id for _, _, source_id in repeats}),
             }
         )
-    return {"doc_id": rows["doc_id"]} | {name: [each[name] for each in results] for name in results[0]}
+    columns = {name: [result[name] for result in results] for name in results[0]}
+    return {"doc_id": rows["doc_id"], **columns}

@@ -56,7 +56,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
             "n_tokens": transducer.get().count(valid_utf8(rows["text"]).to_pylist()),
         }
 
-    return map_slices(corpus.texts(docs), count, "doc_id long, n_bytes long, n_tokens long", 2 * MIB)
+    schema = "doc_id long, n_bytes long, n_tokens long"
+    return map_slices(corpus.texts(docs), count, schema, slice_bytes=2 * MIB)
 
 
 class Transducer:
@@ -64,10 +65,11 @@ class Transducer:
 
     def __init__(self, model: bytes):
         self._library = library = SentencePieceProcessor(model_proto=model)
+        reserved = (library.is_byte, library.is_control, library.is_unknown)
         self._scores = {
             library.id_to_piece(piece): library.get_score(piece)
             for piece in range(library.vocab_size())
-            if not (library.is_byte(piece) or library.is_control(piece) or library.is_unknown(piece))
+            if not any(is_reserved(piece) for is_reserved in reserved)
         }
         cuts = [(piece, cut) for piece in self._scores for cut in range(1, len(piece))]
         self._beginnings = {piece[:cut] for piece, cut in cuts}

@@ -83,8 +83,8 @@ class ToxicityModel:
         """
         if not 0 <= prior <= 1:
             raise ValueError(f"the prior must lie between 0 and 1, not {prior}")
-        sample = corpus.texts(confirmed).orderBy(F.xxhash64("doc_id", "text")).limit(max_confirmed)
-        positives, mixture = materialize(sample, "confirmed"), corpus.texts(unlabelled)
+        positives = _stored_sample(corpus.texts(confirmed), max_confirmed)
+        mixture = corpus.texts(unlabelled)
         mixture_rows = mixture.count()
         stems = _telling_stems(positives, mixture, mixture_rows)[:max_stems]
         if not len(stems):
@@ -125,7 +125,7 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class _Evidence:
-    """A sparse matrix with ``rows`` rows: the ``strength`` of a ``stem`` in the text of a ``row``."""
+    """A sparse matrix of so many ``rows``: the ``strength`` of a ``stem`` in a ``row``."""
 
     rows: int
     row: np.ndarray
@@ -150,6 +150,8 @@ class _Evidence:
 
     @classmethod
     def of(cls, table: pa.Table) -> _Evidence:
+        """From rows of :func:`_evidence`, put in an order that makes training repeatable."""
+        table = table.sort_by("text_hash")
         stems, strengths = (table[name].combine_chunks() for name in ("stems", "strengths"))
         columns = stems.value_parent_indices(), stems.flatten(), strengths.flatten()
         return cls(len(table), *(column.to_numpy() for column in columns))
@@ -166,6 +168,13 @@ class _Evidence:
         return scores.mean(), np.append(by_stem, slopes.sum())
 
 
+def _stored_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows. Most others are filtered out before they could meet in one task."""
+    draw, cores = F.xxhash64("doc_id", "text"), rows.sparkSession.sparkContext.defaultParallelism
+    likely = rows.where(F.pmod(draw, max(1, rows.count())) < 2 * size)
+    return materialize(likely.orderBy(draw).limit(size).repartition(cores, draw), "confirmed")
+
+
 def _minimise_risk(toxic: _Evidence, mixture: _Evidence, prior: float, stems: int) -> np.ndarray:
     """Adam on the non-negative risk with the sigmoid loss: a clean text's loss is its score."""
     weights = np.append(np.zeros(stems), _log_odds(prior))
@@ -225,12 +234,13 @@ def _evidence(rows: DataFrame, stems: np.ndarray) -> DataFrame:
         found = _Evidence.find(some["text"], index)
         bounds = np.searchsorted(found.row, np.arange(len(some) + 1))
         return {
-            "doc_id": some["doc_id"],
+            "text_hash": some["text_hash"],
             "stems": lists(found.stem, bounds),
             "strengths": lists(found.strength, bounds),
         }
 
-    return map_slices(rows, find, "doc_id long, stems array<long>, strengths array<double>")
+    hashed = rows.select("text", F.xxhash64("text").alias("text_hash"))
+    return map_slices(hashed, find, "text_hash long, stems array<long>, strengths array<double>")
 
 
 def _stems(beginnings: np.ndarray) -> list[np.ndarray]:

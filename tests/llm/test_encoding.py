@@ -23,7 +23,8 @@ def definition(name):
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def both(request):
-    return encoding.Encoder(definition(request.param)), Tokenizer.from_str(definition(request.param))
+    text = definition(request.param)
+    return encoding.Encoder(text), Tokenizer.from_str(text)
 
 
 def assert_same_ids(encoder, library, some_texts):

@@ -15,7 +15,7 @@ from tests.llm.corpora import assert_rows_kept, odd_rows, prose, smallest, table
 ROWS = [
     *odd_rows(),
     *((number, prose(number % 40, 8)) for number in range(100)),
-    *((number, "hot" + " \n"[number % 2] * (1 + number % 3) + "text") for number in range(100, 400)),
+    *((n, "hot" + " \n"[n % 2] * (1 + n % 3) + "text") for n in range(100, 400)),
     *[(100, "hot  text")] * 30,
     (400, " hot text"),
     (401, "Hot text"),

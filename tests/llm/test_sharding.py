@@ -47,7 +47,8 @@ def test_only_groups_too_large_for_even_shards_are_scattered(spark, hot_texts):
     assert_even(rows, 8)
     for row in rows:
         shards_of[row.text].add(row.shard)
-    assert all((len(shards) > 1) == ("hot 0 hot" <= text < "hot 9") for text, shards in shards_of.items())
+    scattered = {text for text, shards in shards_of.items() if len(shards) > 1}
+    assert scattered == {text for _, text in copies}
 
 
 def test_another_shard_takes_about_its_share_and_leaves_the_rest_in_place(spark, tmp_path):

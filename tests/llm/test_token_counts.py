@@ -48,6 +48,7 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
 
 
 def test_query_marks_the_documents_beyond_the_context(spark, sample):
-    expected = [(*row, row[2] > 4096) for row in counted(corpus.read(spark, sample.folder).collect())]
+    docs = corpus.read(spark, sample.folder).collect()
+    expected = [(*row, row[2] > 4096) for row in counted(docs)]
     assert any(over_limit for *_, over_limit in expected)
     assert_same_rows(queries.token_counts(spark, sample.folder), expected)

@@ -53,7 +53,8 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_indexes(spark, tmp_pa
 
     # The odd id lies within the range of a row group, so only the Bloom filter can rule it out.
     assert 0 == rows_scanned(4321) < rows_scanned(4320) <= 1024
-    assert "EqualTo(doc_id,8)" in plan_of(read_token_files(spark, str(tmp_path)).where("doc_id = 8"))
+    one_document = read_token_files(spark, str(tmp_path)).where("doc_id = 8")
+    assert "EqualTo(doc_id,8)" in plan_of(one_document)
 
 
 def test_query_gives_each_documents_place_and_checksum(spark, sample):
