@@ -93,7 +93,7 @@ class SkewHandler:
         calculation = recognised(df, calculation)
         ratio = _statistics(df, partition_by).skew_ratio
         can_split = isinstance(calculation, Calculation)
-        obstacle = "" if can_split else f"{calculation} cannot be split, so each group takes one task"
+        obstacle = "" if can_split else f"{calculation} cannot be split; each group takes one task"
         skewed, treated = self._decide("window", partition_by, ratio, obstacle, must_exceed=True)
         if can_split:
             options = {"split_hot_groups": treated, "from_parquet": from_parquet}
@@ -120,7 +120,7 @@ class SkewHandler:
         obstacle: str = "",
         must_exceed: bool = False,
     ) -> tuple[bool, bool]:
-        """Whether the keys are skewed, and whether no ``obstacle`` keeps that from being treated."""
+        """Whether the keys are skewed, and whether they are also treated."""
         if ratio is None:
             skewed = False
         else:

@@ -125,7 +125,7 @@ def flag_known(
 
 
 def narrow_to_keys(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``, null matching null. They are shuffled once at most."""
+    """The rows whose key occurs in ``other``, null matching null, with one shuffle at most."""
     keys, size = materialize_measured(other.select(*on).distinct(), "wanted-keys")
     return lookup_join(rows, keys, on, "left_semi", null_safe=True, lookup_size=size)
 

@@ -35,7 +35,7 @@ def partition_sizes(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def file_sizes(scan: DataFrame) -> DataFrame:
-    """For each file that gives ``scan`` rows: its bytes on disk, its rows and their bytes in memory.
+    """Per file that gives ``scan`` rows: its bytes on disk, its rows and their bytes in memory.
 
     ``split_count`` is the number of pieces it is read in. A large file with one is a slow task.
     """

@@ -68,7 +68,7 @@ def write_once(rows: DataFrame, folder: str, name: str) -> None:
 
 
 def update_files(rows: DataFrame, folder: str, number: Column) -> set[int]:
-    """Make the rows of each ``number`` the content of ``part-<number>.parquet``; return the numbers.
+    """Make the rows of each ``number`` the content of ``part-<number>.parquet``; return those.
 
     Each file changes in one step and the others stay, so any Parquet reader can open the folder,
     also after a crash, and no earlier versions pile up in it.

@@ -93,7 +93,8 @@ class SnapshotTable:
         """The folders that neither the table as it is nor any update still under way can need."""
         current = self.snapshot()
         in_use, next_version = {part.name for part in current.parts}, f"v{current.number + 1:010d}"
-        names = {path: path.rpartition("/")[2] for path in files.find(self.spark, self.path, "v*-*")}
+        folders = files.find(self.spark, self.path, "v*-*")
+        names = {path: path.rpartition("/")[2] for path in folders}
         return [path for path, name in names.items() if name < next_version and name not in in_use]
 
     def append(self, rows: DataFrame, step: str) -> bool:

@@ -88,7 +88,7 @@ def test_alerts_forget_closed_drops_and_leave_their_rows_alone(spark, job):
         closed = stored_files(Path(job.target), "part-0000[12].parquet")
         alerts.start_skew_alerts(job, open_drops=1).awaitTermination()
     log = spark.read.parquet(job.target)
-    assert_same_rows(log, [(drop_no, drop_no, 1, "web", drop_no, 1.0, "OK") for drop_no in range(1, 5)])
+    assert_same_rows(log, [(n, n, 1, "web", n, 1.0, "OK") for n in range(1, 5)])
     assert closed.items() < stored_files(Path(job.target)).items()
     assert spark.read.parquet(f"{job.checkpoint}/outlet-counts-*").count() == 4
 
