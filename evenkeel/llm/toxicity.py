@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.salts import row_salt
 from evenkeel.llm import corpus
-from evenkeel.llm.batches import lists, map_slices, run_bounds, slices
+from evenkeel.llm.batches import expand, lists, map_slices, run_bounds, slices
 from evenkeel.llm.words import Words
 from evenkeel.sources.workspace import materialize
 
@@ -36,6 +36,7 @@ MAX_STEMS = 1024
 _STEM_BYTES = range(4, 9)
 _CANDIDATE_STEMS = 2**16
 _LEAST_SURPRISE = 4
+_STEMS_PER_EXAMPLE = 12
 _ROWS_PER_PART = 100_000
 
 # A stem's strength levels off once about one word in this many has it.
@@ -210,16 +211,20 @@ def _telling_stems(positives: DataFrame, mixture: DataFrame, mixture_rows: int)
     # The log likelihood ratio of a Poisson count.
     surprise = np.where(found > expected, found * np.log(found / expected) - found + expected, 0)
     order = np.argsort(-surprise, kind="stable")
-    return candidates[order[surprise[order] > _LEAST_SURPRISE]]
+    ranked = candidates[order[surprise[order] > _LEAST_SURPRISE]]
+    # Every word of a much-copied toxic text looks telling, so each example names only its best.
+    return ranked[_document_counts(positives, ranked, _STEMS_PER_EXAMPLE) > 0]
 
 
-def _document_counts(rows: DataFrame, stems: np.ndarray) -> np.ndarray:
-    """In how many rows each of the stems occurs."""
+def _document_counts(rows: DataFrame, stems: np.ndarray, per_row: float = math.inf) -> np.ndarray:
+    """In how many rows each of the stems occurs, counting a row's first ``per_row`` of the list."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, counts = pd.Index(stems), np.zeros(len(stems), np.int64)
         for some in slices(batches):
-            counts += np.bincount(_Evidence.find(some["text"], index).stem, minlength=len(stems))
+            found = _Evidence.find(some["text"], index)
+            _, place = expand(np.bincount(found.row))
+            counts += np.bincount(found.stem[place < per_row], minlength=len(stems))
         yield pa.record_batch({"number": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial = rows.select("text").mapInArrow(count, "number long, count long")

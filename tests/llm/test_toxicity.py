@@ -32,6 +32,14 @@ def test_unlabelled_toxic_documents_do_not_teach_that_insults_are_clean(spark):
     assert_rows_kept(model.drop_toxic(table(spark, unseen + odd_rows())), clean)
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_other_insults(spark):
+    copies = [(5 * n, f"{prose('copied', 300)} {'zorg ' * 8} {n}") for n in range(1000, 1300)]
+    docs = table(spark, [document(number) for number in range(600)] + copies)
+    model = ToxicityModel.from_labels(docs, docs.selectExpr("doc_id", "doc_id % 5 = 0 AS toxic"))
+    unseen = [document(number) for number in range(2000, 2300)]
+    assert_rows_kept(model.drop_toxic(table(spark, unseen)), [row for row in unseen if row[0] % 5])
+
+
 @pytest.mark.parametrize(
     "labels, prior",
     [([], 0), ([(9000, 1), (9000, 0), (9001, 0), (9002, None), (None, 1), (5, 1)], 0.5)],
