@@ -81,14 +81,20 @@ def salted_join(
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join on a key that may repeat heavily on both sides. Pass the smaller as ``right``.
+    """Inner join on a key that may repeat heavily on both sides. Pass the smaller as ``right``."""
+    _require_joinable(left, right, on, "inner")
+    if measure(right).fits_broadcast(left.sparkSession):
+        return plain_join(left, F.broadcast(right), on)
+    return weighed_join(left, right, on)
+
+
+def weighed_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The shuffle form of :func:`many_to_many_join`, for sides that are known to be large.
 
     A key can be unremarkable in either input and still produce most of the output, so the most
     frequent keys of both are weighed by exact counts of what they read and write.
     """
     _require_joinable(left, right, on, "inner")
-    if measure(right).fits_broadcast(left.sparkSession):
-        return plain_join(left, F.broadcast(right), on)
     grid = _balanced_grid(left, right, on, shuffle_partitions(left.sparkSession))
     return _grid_join(left, right, on, "inner", False, grid)
 

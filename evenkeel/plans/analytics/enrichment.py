@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import lookup_join, many_to_many_join, salted_join
+from evenkeel.operators.joins import lookup_join, many_to_many_join, salted_join, weighed_join
 from evenkeel.operators.sizing import measure
 from evenkeel.plans.feeds.customers import current_customers
 from evenkeel.plans.feeds.products import current_products
@@ -29,7 +29,7 @@ def active_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_returns_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of an order paired with every return line of that order."""
+    """Every line of an order paired with every return line of that order, by a shuffle join."""
     orders = read_orders(spark, data_dir).select("order_id", "partition_key", "product", "amount")
     returns = read_table(spark, data_dir, "return_lines").select(
         F.col("sales_order_id").alias("order_id"),
@@ -38,7 +38,7 @@ def orders_returns_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "quantity",
         "reason_code",
     )
-    return many_to_many_join(orders, returns, ["order_id"])
+    return weighed_join(orders, returns, ["order_id"])
 
 
 def size_adaptive_join(spark: SparkSession, data_dir: str) -> DataFrame:
