@@ -1,7 +1,7 @@
 """Decide exactly which candidate texts have similar shingle sets, without listing their pairs.
 
 The caller gives each text keys such that similar texts share one. Texts with a common key fall
-into a common *block*, named after the smallest of them, so near copies that share hundreds of keys
+into a common *block*, named after the first of them, so near copies that share hundreds of keys
 still meet about once. A block is ordered by set size and cut into *tiles* of bounded weight, and a
 task never holds more than two tiles.
 
@@ -32,7 +32,7 @@ from evenkeel.llm.corpus import join_stored
 from evenkeel.llm.words import Words
 from evenkeel.operators import windows
 from evenkeel.operators.components import Labels, connected_components
-from evenkeel.operators.joins import many_to_many_join
+from evenkeel.operators.joins import lookup_join, many_to_many_join
 from evenkeel.sources.workspace import materialize
 
 # A text weighs its shingles and a little more, so a tile holds at most 16 MB or 4,096 texts.
@@ -122,7 +122,7 @@ class Candidates:
         """Meetings of each tile with the next. They settle a block of one or two tiles."""
         first_tile = F.explode(F.sequence(F.greatest(F.col("tile") - 1, F.lit(0)), "tile"))
         return (
-            self.members.join(self.texts, "node")
+            lookup_join(self.texts, self.members, ["node"])
             .withColumn("first_tile", first_tile)
             .selectExpr("block", "array(first_tile) AS meeting", "node AS label", "size", "text")
         )
@@ -152,28 +152,30 @@ class Candidates:
             .selectExpr("block", "array(tile, other) AS meeting")
             .withColumn("tile", F.explode(F.array_distinct("meeting")))
         )
-        with_texts = tiled.join(self.texts, "node")
+        with_texts = lookup_join(self.texts, tiled, ["node"])
         seated = many_to_many_join(with_texts, materialize(seats, "meetings"), ["block", "tile"])
         return seated.select("block", "meeting", "label", "size", "text")
 
 
 def _blocks(items: DataFrame) -> DataFrame:
     """``block``, ``node`` and ``size``, such that any two similar nodes have a common block."""
-    postings = items.select(F.explode("keys").alias("key"), "node")
-    others = {"block": windows.first_value("node"), "next": windows.lead("node")}
-    shares_enough = F.sum("count").over(Window.partitionBy("node")) >= F.col("least_shared")
+    # A short tag stands for the node. Two nodes with one tag would only add candidates.
+    items = items.withColumn("tag", F.xxhash64("node"))
+    postings = items.select(F.explode("keys").alias("key"), "tag")
+    others = {"block": windows.first_value("tag"), "next": windows.lead("tag")}
+    shares_enough = F.sum("count").over(Window.partitionBy("tag")) >= F.col("least_shared")
     members = materialize(
-        windows.with_windows(postings, ["key"], ["node"], others)
-        .where("block != node OR next IS NOT NULL")
-        .groupBy("block", "node")
+        windows.with_windows(postings, ["key"], ["tag"], others)
+        .where("block != tag OR next IS NOT NULL")
+        .groupBy("block", "tag")
         .count()
-        .join(items.drop("keys"), "node")
-        .select("block", "node", "size", shares_enough.alias("shares_enough")),
+        .join(items.drop("keys"), "tag")
+        .select("block", "tag", "node", "size", shares_enough.alias("shares_enough")),
         "shared-keys",
     )
     # A block follows its namesake into the first block of that, or each near copy that lacks a key
-    # of the smallest one would have the whole group meet once more.
-    joined = members.where("block != node").groupBy(F.col("node").alias("block"))
+    # of the first one would have the whole group meet once more.
+    joined = members.where("block != tag").groupBy(F.col("tag").alias("block"))
     moves = joined.agg(F.min("block").alias("target"))
     moved = join_stored(members.where("shares_enough"), moves, "block", how="left")
     return moved.select(F.coalesce("target", "block").alias("block"), "node", "size").distinct()
