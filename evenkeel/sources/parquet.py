@@ -77,7 +77,7 @@ def update_files(rows: DataFrame, folder: str, number: Column) -> set[int]:
     draft = files.OwnFolder(spark, folder, "_draft")
     numbered = rows.withColumn("file_no", number).repartition("file_no")
     try:
-        numbered.write.parquet(draft.path, partitionBy="file_no")
+        numbered.write.option("maxRecordsPerFile", 0).parquet(draft.path, partitionBy="file_no")
         written = _by_number(files.find(spark, draft.path, "*/*.parquet"), r".*file_no=(-?\d+)/")
         for file_no, file in written.items():
             draft.publish_file(file, _part_path(folder, file_no))

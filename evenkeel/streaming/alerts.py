@@ -53,8 +53,8 @@ def start_skew_alerts(job: StreamJob, open_drops: int = 8) -> StreamingQuery:
     """Keep a plain Parquet log with one file, row and alert level per drop.
 
     The job remembers a count per outlet for each of the latest ``open_drops`` drops, the oldest of
-    which stands for all before it. Their rows may arrive in any order. A row of an earlier drop
-    counts from the oldest open one on, and the log rows before that stay as they are.
+    which stands for all before it. Their rows may arrive in any order. A row of an earlier drop,
+    or of none, counts from the oldest open one on, and the log rows before that stay as they are.
     """
     if open_drops < 1:
         raise ValueError(f"at least one drop must be open, not {open_drops}")
