@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import string
+from collections.abc import Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from evenkeel.llm.batches import PerWorker, binaries, bounds_of, flat_bytes, valid_utf8
+from evenkeel.llm.merging import WORD_END, Merger
 from evenkeel.llm.words import SPACE, hash_spans
 
 TOKEN_ID = np.dtype("<u4")
@@ -26,6 +28,8 @@ _CACHED_IDS = 2**24
 _PARTS_PER_LOOKUP = 2**18
 
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = f"^ ?[{_PLAIN_LETTERS}]{{1,24}}$"
+_PUNCTUATION = ",.!?;:"
 
 # The split pattern of BPE vocabularies that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -50,16 +54,19 @@ def shipped_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker[Encod
 class Encoder:
     """Encodes without added special tokens, truncation or padding.
 
-    Texts are cut where the tokenizer would cut them anyway, and the library sees only the parts
-    whose 64-bit hash is new. A tokenizer not known to work word by word gets whole texts.
+    Texts are cut where the tokenizer would cut them anyway, and only parts whose 64-bit hash is new
+    are encoded: plain words in bulk, all others by the library. A tokenizer that is not known to
+    work word by word gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._is_wordwise = _is_wordwise(json.loads(definition))
-        self._spelling = self._plain_spelling() if self._is_wordwise else []
+        config = json.loads(definition)
+        self._is_wordwise = _is_wordwise(config)
+        if self._is_wordwise:
+            self._spelling, self._merger = self._plain_spelling(), Merger(config["model"])
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +93,7 @@ class Encoder:
         unknown = np.flatnonzero(self._counts[slots] < 0)
         new_slots, first_seen = np.unique(slots[unknown], return_index=True)
         parts = binaries(np.frombuffer(data, np.uint8), cuts).view(pa.string())
-        self._store(new_slots, self._encode_parts(parts.take(unknown[first_seen])))
+        self._learn(new_slots, parts.take(unknown[first_seen]))
         counts = self._counts[slots]
         bounds = bounds_of(counts)
         shifts = np.repeat(self._firsts[slots] - bounds[:-1], counts)
@@ -104,31 +111,31 @@ class Encoder:
             slots[seeking] = (slots[seeking] + 1) % 2**_SLOT_BITS
         return slots
 
-    def _store(self, slots: np.ndarray, id_lists: list[list[int]]) -> None:
-        bounds = self._id_count + bounds_of(list(map(len, id_lists)))
+    def _learn(self, slots: np.ndarray, parts: pa.Array) -> None:
+        is_plain = pc.match_substring_regex(parts, _PLAIN_WORD).to_numpy(False) & self._is_wordwise
+        texts, encode = parts.to_numpy(False), self._tokenizer.encode
+        if is_plain.any():
+            words = WORD_END.join([*texts[is_plain], ""]).translate(self._spelling)
+            self._store(slots[is_plain], *self._merger.encode(words))
+        others = [encode(text, add_special_tokens=False).ids for text in texts[~is_plain]]
+        self._store(slots[~is_plain], list(chain.from_iterable(others)), list(map(len, others)))
+
+    def _store(self, slots: np.ndarray, ids: Sequence[int], counts: Sequence[int]) -> None:
+        bounds = self._id_count + bounds_of(counts)
         if bounds[-1] > len(self._ids):
-            self._ids = np.resize(self._ids, bounds[-1] * 5 // 4)
-        self._ids[bounds[0] : bounds[-1]] = list(chain.from_iterable(id_lists))
-        self._firsts[slots], self._counts[slots] = bounds[:-1], np.diff(bounds)
+            self._ids = np.pad(self._ids, (0, bounds[-1] * 5 // 4 - len(self._ids)))
+        self._ids[bounds[0] : bounds[-1]] = ids
+        self._firsts[slots], self._counts[slots] = bounds[:-1], counts
         self._part_count, self._id_count = self._part_count + len(slots), bounds[-1]
 
     def _forget(self) -> None:
-        self._hashes = np.zeros(2**_SLOT_BITS, np.uint64)
-        self._firsts, self._counts = np.full((2**_SLOT_BITS, 2), -1, np.int32).T
+        # One record per slot, so that a lookup touches memory in a single place.
+        table = np.zeros(2**_SLOT_BITS, "u8, i4, i4")
+        self._hashes, self._firsts, self._counts = (table[name] for name in table.dtype.names)
+        self._counts[:] = -1
         self._ids = np.zeros(0, TOKEN_ID)
         self._part_count = self._id_count = 0
 
-    def _encode_parts(self, parts: pa.Array) -> list[list[int]]:
-        """A plain word reaches the model in one piece, so it is spared the costly way there."""
-        are_plain = pc.match_substring_regex(parts, f"^ ?[{_PLAIN_LETTERS}]+$").to_numpy(False)
-        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
-        return [
-            [token.id for token in tokenize(part.translate(self._spelling))]
-            if is_plain
-            else encode(part, add_special_tokens=False).ids
-            for part, is_plain in zip(parts.to_numpy(False), are_plain & self._is_wordwise)
-        ]
-
     def _plain_spelling(self) -> list[str | None]:
         """What the tokenizer hands its model for each plain letter, and for a space before one."""
 
@@ -138,20 +145,24 @@ class Encoder:
             return self._tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
 
         spellings = {letter: spelled(letter) for letter in _PLAIN_LETTERS}
-        spellings[" "] = spelled(" a").removesuffix(spellings["a"])
+        spellings |= {" ": spelled(" a").removesuffix(spellings["a"]), WORD_END: WORD_END}
         return [spellings.get(chr(code)) for code in range(256)]
 
 
 def _word_cuts(data: bytes) -> np.ndarray:
-    """Where white space follows anything else, or a comma or full stop follows a letter."""
+    """Before white space, before punctuation that follows a letter, and after a lone line feed."""
     raw = np.frombuffer(data + bytes(3), np.uint8)
-    openers = bytes(chr(byte) in string.whitespace + ",." for byte in range(256))
+    openers = bytes(chr(byte) in string.whitespace + _PUNCTUATION for byte in range(256))
     at = np.flatnonzero(np.frombuffer(data.translate(openers), bool))
     last, second_last, third_last = raw[at - 1], raw[at - 2], raw[at - 3]
     # White space beyond ASCII begins with the byte C2, or with E1, E2 or E3.
     after_space = (last <= SPACE) | (second_last == 0xC2) | (third_last - np.uint8(0xE1) < 3)
-    after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
-    return at[np.where(raw[at] <= SPACE, ~after_space, after_letter)]
+    # All that begins with C3 is a letter, but for the signs of multiplication and division.
+    after_accent = (second_last == 0xC3) & (last | 0x20 != 0xB7)
+    after_letter = after_accent | ((last | 0x20) - np.uint8(ord("a")) < 26)
+    cuts = at[np.where(raw[at] <= SPACE, ~after_space, after_letter)]
+    line_starts = cuts[raw[cuts] == ord("\n")] + 1
+    return np.append(cuts, line_starts[raw[line_starts].view(np.int8) > SPACE])
 
 
 def _is_wordwise(config: dict) -> bool:
@@ -172,6 +183,7 @@ def _is_wordwise(config: dict) -> bool:
             splits_words = False
     return (
         splits_words
+        and Merger.suits(config["model"])
         and all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and all(map(_stands_within_a_part, config["added_tokens"]))
     )
@@ -182,6 +194,6 @@ def _stands_within_a_part(added_token: dict) -> bool:
     characters = set(added_token["content"])
     return (
         not any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
-        and characters.isdisjoint(string.whitespace + ",.")
+        and characters.isdisjoint(string.whitespace + _PUNCTUATION)
         and not characters.issubset(_PLAIN_LETTERS)
     )

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from evenkeel.llm import encoding
 from tests.llm.corpora import ODD_TEXTS, prose
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 　,.'aZéßµªÿ1-́", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"!:×÷ \t\n\r\x0b\x1c\x85\xa0 　,.'aZéßµªÿ1-́", "'s", "'ll", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 
@@ -41,6 +41,12 @@ def test_any_text_gets_the_ids_of_the_library(both, some_texts):
     assert_same_ids(*both, some_texts)
 
 
+@settings(deadline=None, max_examples=200)
+@given(some_texts=st.lists(st.text("aaeeinrsthÉéßº ") | st.text(st.characters(max_codepoint=255))))
+def test_plain_words_are_merged_as_the_library_does(both, some_texts):
+    assert_same_ids(*both, ["a", *some_texts])
+
+
 def test_a_full_cache_changes_nothing(both, monkeypatch):
     monkeypatch.setattr(encoding, "_CACHED_PARTS", 100)
     monkeypatch.setattr(encoding, "_PARTS_PER_LOOKUP", 64)
