@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable
 
 import pyarrow as pa
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,11 @@ from tests.comparing import assert_same_rows
 
 Document = tuple[int | None, str | None]
 
+# The same examples in every run, however busy the machine is.
+repeatable = settings(
+    derandomize=True, max_examples=300, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ["row", "key", "text_key", "group", "keep_id", "size", "score", "block", "count", "a.b"]
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from evenkeel.llm import corpus, queries
 from evenkeel.llm.decontamination import closest_end, drop_contaminated, find_leaks, flag_leaks
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import assert_rows_kept, edited, odd_rows, prose, table
+from tests.llm.corpora import assert_rows_kept, edited, odd_rows, prose, repeatable, table
 
 QUESTIONS = [prose(("item", size), size) for size in (5, 9, 20, 70, 150)]
 ITEMS = [*enumerate(QUESTIONS), (0, QUESTIONS[0]), (7, "One!"), (8, None), (None, "la " * 10)]
@@ -53,6 +53,7 @@ def benchmark(spark, items):
     return table(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
+@repeatable
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=80), st.lists(st.integers(0, 3)))
 def test_the_bit_parallel_distance_equals_the_table(pattern, text):
     row = distances(pattern, text)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from evenkeel.llm import encoding
-from tests.llm.corpora import ODD_TEXTS, prose
+from tests.llm.corpora import ODD_TEXTS, prose, repeatable
 
 FRAGMENTS = [*"!:×÷ \t\n\r\x0b\x1c\x85\xa0 　,.'aZéßµªÿ1-́", "'s", "'ll", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
@@ -33,7 +33,7 @@ def assert_same_ids(encoder, library, some_texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
-@settings(deadline=None, max_examples=300)
+@repeatable
 @given(some_texts=st.lists(texts, min_size=1))
 @example(some_texts=ODD_TEXTS[1:])
 @example(some_texts=["", ""])
@@ -41,7 +41,7 @@ def test_any_text_gets_the_ids_of_the_library(both, some_texts):
     assert_same_ids(*both, some_texts)
 
 
-@settings(deadline=None, max_examples=200)
+@repeatable
 @given(some_texts=st.lists(st.text("aaeeinrsthÉéßº ") | st.text(st.characters(max_codepoint=255))))
 def test_plain_words_are_merged_as_the_library_does(both, some_texts):
     assert_same_ids(*both, ["a", *some_texts])

@@ -5,14 +5,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from evenkeel.llm import corpus, packing, queries
 from evenkeel.llm.encoding import tokenizer_file
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import odd_rows, table
+from tests.llm.corpora import odd_rows, repeatable, table
 
 VOCABULARY = tokenizer_file("byte_bpe_50k.json")
 
@@ -32,7 +32,7 @@ def test_two_pieces_replace_one_where_greedy_filling_needs_another_sequence():
     assert patterns == [([5, 3, 2], 1), ([4, 4, 2], 1)]
 
 
-@settings(deadline=None)
+@repeatable
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 5) | st.integers(1, 10**12)))
 def test_a_plan_is_short_and_holds_every_piece_once(histogram):
     patterns, packed = packing.best_two_fit(histogram, capacity=60), Counter()

@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -11,7 +11,7 @@ from evenkeel.llm import corpus, queries
 from evenkeel.llm.encoding import tokenizer_file
 from evenkeel.llm.token_counts import Transducer, count_tokens
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import odd_rows, table
+from tests.llm.corpora import odd_rows, repeatable, table
 
 MODEL = tokenizer_file("piece_bpe_32k.model")
 LIBRARY = SentencePieceProcessor(model_file=MODEL)
@@ -31,7 +31,7 @@ def counted(rows):
     return [(doc_id, len(text.encode()), len(LIBRARY.encode(text))) for doc_id, text in filled]
 
 
-@settings(deadline=None)
+@repeatable
 @given(st.lists(texts, min_size=1, max_size=5))
 def test_any_text_is_counted_as_the_library_does(transducer, some_texts):
     assert transducer.count(some_texts).tolist() == list(map(len, LIBRARY.encode(some_texts)))
