@@ -31,7 +31,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     " two  words\n",
-    "É é   wide  　space \x85 é, İstanbul. ΟΔΟΣ ß 漢字かな 🙂🙂 \U0010fffd",
+    "É é \u00a0 wide\u2003 \u3000space \x85 e\u0301, İstanbul. ΟΔΟΣ ß 漢字かな 🙂🙂 \U0010fffd",
     "it's 1,234.50... they'll\x00 see\x0b\x0c\x1c, a.b,c ,, x \n y  \n\n",
     "a  <|endoftext|>  b<|startoftext|>. <s></s><unk> <0x41> ▁ ▁▁x",
     "a" * 3001,

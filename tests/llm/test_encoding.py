@@ -6,14 +6,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from evenkeel.llm import encoding
 from tests.llm.corpora import ODD_TEXTS, prose, repeatable
 
-FRAGMENTS = [*"!:×÷ \t\n\r\x0b\x1c\x85\xa0 　,.'aZéßµªÿ1-́", "'s", "'ll", "<|endoftext|>"]
+SIGNS = "!:×÷ \t\n\r\x0b\x1c\x85\xa0\u2003\u3000,.'aZéßµªÿ1-\u0301"
+FRAGMENTS = [*SIGNS, "'s", "'ll", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 
