@@ -37,7 +37,7 @@ _STEM_BYTES = range(4, 9)
 _CANDIDATE_STEMS = 2**16
 _LEAST_SURPRISE = 4
 _STEMS_PER_EXAMPLE = 12
-_ROWS_PER_PART = 100_000
+_ROWS_PER_PART = 20_000
 
 # A stem's strength levels off once about one word in this many has it.
 _SATURATING_WORDS = 100
