@@ -20,3 +20,7 @@ def function_call(column: Column) -> tuple[str | None, list[Column]]:
     arguments = node.arguments()
     columns = [Column(java_column(arguments.apply(at))) for at in range(arguments.size())]
     return node.functionName().lower(), columns
+
+
+def is_literal(column: Column) -> bool:
+    return column._jc.node().productPrefix() == "Literal"

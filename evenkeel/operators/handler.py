@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 
 from evenkeel.functions.ordering import SortKey, sort_keys
 from evenkeel.functions.skew import TREATMENT_RATIO
@@ -60,16 +61,23 @@ class SkewHandler:
         return known.get(operation, self.split_hottest_key)(df, **request)
 
     def aggregation(
-        self, df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure | Column]
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        measures: Mapping[str, Measure | Column],
+        also_by: Sequence[str] = (),
     ) -> Outcome:
-        """Group by ``keys``. One aggregate without a merge rule leaves all of them unsalted."""
-        ratio = _statistics(df, keys).skew_ratio
+        """Group by ``keys``, whose skew decides, and by the further columns ``also_by``.
+
+        One aggregate without a merge rule leaves all of them unsalted.
+        """
+        ratio, group = _statistics(df, keys).skew_ratio, [*keys, *also_by]
         unmergeable = ", ".join(without_merge_rule(df, measures))
         obstacle = unmergeable and f"no merge rule for {unmergeable}; aggregating without salt"
         skewed, treated = self._decide("aggregation", keys, ratio, obstacle)
         if treated:
-            return Outcome(salted_aggregate(df, keys, measures, self.salts), ratio, skewed, treated)
-        return Outcome(aggregate(df, keys, measures), ratio, skewed, treated)
+            return Outcome(salted_aggregate(df, group, measures, self.salts), ratio, skewed, True)
+        return Outcome(aggregate(df, group, measures), ratio, skewed, False)
 
     def join(
         self, df: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
@@ -89,20 +97,40 @@ class SkewHandler:
         result: str = "window_result",
         from_parquet: bool = False,
     ) -> Outcome:
-        """Add ``result``. Of Spark's own functions, ranks and running totals can be split."""
-        calculation = recognised(df, calculation)
-        ratio = _statistics(df, partition_by).skew_ratio
-        can_split = isinstance(calculation, Calculation)
-        obstacle = "" if can_split else f"{calculation} cannot be split; each group takes one task"
+        """:meth:`windows` for a single calculation, which is added as ``result``."""
+        return self.windows(df, partition_by, order_by, {result: calculation}, from_parquet)
+
+    def windows(
+        self,
+        df: DataFrame,
+        partition_by: Sequence[str],
+        order_by: Sequence[SortKey | str],
+        calculations: Mapping[str, Calculation | Column],
+        from_parquet: bool = False,
+    ) -> Outcome:
+        """Add one column per calculation, all over the same window.
+
+        Of Spark's own functions, row numbers, ranks and running totals, counts, extremes and means
+        can be split. One calculation that cannot leaves all of them unsplit.
+        """
+        known = {name: recognised(df, each) for name, each in calculations.items()}
+        plain = {name: each for name, each in known.items() if isinstance(each, Column)}
+        found = _statistics(df, partition_by)
+        ratio, largest = found.skew_ratio, found.max_count
+        obstacle = f"{', '.join(plain)} cannot be split; each group takes one task" if plain else ""
         skewed, treated = self._decide("window", partition_by, ratio, obstacle, must_exceed=True)
-        if can_split:
-            options = {"split_hot_groups": treated, "from_parquet": from_parquet}
-            rows = with_windows(df, partition_by, order_by, {result: calculation}, **options)
-            return Outcome(rows, ratio, skewed, treated)
+
+        # Results get their names last, since one may replace a column that another reads.
+        own = {f"_result_{name}": each for name, each in known.items() if name not in plain}
+        options = {"split_hot_groups": treated, "from_parquet": from_parquet, "hot_rows": largest}
+        rows = with_windows(df, partition_by, order_by, own, **options) if own else df
         order = [key.sort_column() for key in sort_keys(order_by)]
         whole_group = Window.partitionBy(*partition_by).orderBy(*order)
-        rows = df.withColumn(result, calculation.over(whole_group))
-        return Outcome(rows, ratio, skewed, treated)
+        results = {
+            name: plain[name].over(whole_group) if name in plain else F.col(f"`_result_{name}`")
+            for name in known
+        }
+        return Outcome(rows.withColumns(results).drop(*own), ratio, skewed, treated)
 
     def split_hottest_key(self, df: DataFrame, key: str, stable_order: bool = False) -> Outcome:
         """Add ``salt`` and ``salted_key``, splitting the most frequent key if it is skewed."""

@@ -12,9 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.calls import function_call
+from evenkeel.functions.calls import function_call, is_literal
 from evenkeel.functions.values import ColumnOrName, as_column, sum_or_zero
 
+# Functions of single values that may combine aggregates, as in ``F.sum("a") / F.count("*")``.
+_FORMULAS = (
+    *("+", "-", "*", "/", "%", "=", "<", "<=", ">", ">=", "abs", "coalesce", "greatest", "least"),
+    *("negative", "nullif", "power", "round", "sqrt", "try_divide"),
+)
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -114,7 +120,7 @@ def totals_and_counts(columns: Sequence[str]) -> dict[str, Measure]:
 
 
 def recognised(df: DataFrame, aggregate: Measure | Column) -> Measure | Column:
-    """The measure that equals one of Spark's own aggregates over ``df``; else ``aggregate``."""
+    """The measure that equals a Spark aggregate, or a formula of them; else ``aggregate``."""
     if isinstance(aggregate, Measure):
         return aggregate
     name, arguments = function_call(aggregate)
@@ -125,7 +131,24 @@ def recognised(df: DataFrame, aggregate: Measure | Column) -> Measure | Column:
     in_doubles = {"avg": mean, "mean": mean, "std": stddev, "stddev": stddev, "stddev_samp": stddev}
     if name in in_doubles and df.agg(aggregate).dtypes[0][1] == "double":
         return in_doubles[name](*arguments)
-    return aggregate
+    return _formula(df, aggregate, name, arguments) if name in _FORMULAS else aggregate
+
+
+def _formula(df: DataFrame, whole: Column, name: str, operands: list[Column]) -> Measure | Column:
+    """Merge each aggregate among ``operands`` by its own rule, and only then combine them."""
+    parts = {at: recognised(df, each) for at, each in enumerate(operands) if not is_literal(each)}
+    if not parts or not all(isinstance(part, Measure) for part in parts.values()):
+        return whole
+
+    def merge(partials: Column) -> Column:
+        merged = list(operands)
+        for at, part in parts.items():
+            plain_type = df.agg(part.whole).schema[0].dataType
+            merged[at] = part.merge(partials[f"part_{at}"]).cast(plain_type)
+        return F.call_function(f"`{name}`", *merged)
+
+    partials = (part.partial.alias(f"part_{at}") for at, part in parts.items())
+    return Measure(whole, F.struct(*partials), merge)
 
 
 def _chained(arrays: Column) -> Column:

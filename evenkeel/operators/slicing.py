@@ -49,11 +49,12 @@ def slice_hot_groups(
     order_by: Sequence[SortKey],
     tie_break: Sequence[SortKey],
     from_parquet: bool = False,
+    hot_rows: int | None = None,
 ) -> DataFrame | None:
     """Add ``HOT_GROUP``, ``RUN`` and ``SLICE`` to ``df``; ``None`` if it has no hot group."""
     peers = sort_tuple(df.schema, order_by).alias("peers")
     ties = sort_tuple(df.schema, tie_break).alias("ties")
-    sample = planning_sample(df)
+    sample = planning_sample(df, hot_rows)
     if sample is None:
         return None
     sampled_place = F.struct(peers, ties, F.xxhash64(F.rand(_DRAW_SEED)).alias("draw"))

@@ -17,6 +17,7 @@ from evenkeel.settings import MIN_HOT_ROWS, shuffle_partitions
 # many partitions a core works through several anyway, and fewer slices keep the plan small.
 _MOST_SLICES_PER_SHARE, _FEWEST_SLICES_PER_SHARE = 16, 2
 _AMPLE_SLICES = 65_536
+_MOST_REQUESTED_SHARES = 2048
 
 _SAMPLED_ROWS_PER_SLICE = 48
 _SAMPLE_SEED = 1
@@ -41,10 +42,17 @@ class PlanningSample:
     per_share: int
 
 
-def planning_sample(df: DataFrame) -> PlanningSample | None:
-    """Count ``df`` and size a sample for it; ``None`` if no key of it can be hot."""
+def planning_sample(df: DataFrame, hot_rows: int | None = None) -> PlanningSample | None:
+    """Count ``df`` and size a sample for it; ``None`` if no key of it can be hot.
+
+    Args:
+        hot_rows: Make a key of this many rows hot even if one task could hold it, as long as it
+            has about a thousandth of all rows. That limit keeps the plan bounded.
+    """
     row_count, shares = df.count(), shuffle_partitions(df.sparkSession)
     share = max(1, MIN_HOT_ROWS.of(df.sparkSession), row_count // shares)
+    if hot_rows:
+        share = min(share, max(1, hot_rows // 2, row_count // _MOST_REQUESTED_SHARES))
     if row_count <= share:
         return None
     slices = min(share, slices_per_share(shares))

@@ -51,6 +51,7 @@ def with_windows(
     tie_break: Sequence[SortKey | str] = (),
     split_hot_groups: bool = True,
     from_parquet: bool = False,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add one column per calculation, shuffling the rows once.
 
@@ -63,6 +64,7 @@ def with_windows(
         split_hot_groups: Pass false if the groups are known to be small, to skip the planning.
         from_parquet: Pass true if ``df`` only selects and filters from Parquet files. That spares
             the copy of it which is otherwise stored when a great many rows tie.
+        hot_rows: Split a group of this many rows even if one task could hold it.
     """
     if not order_by:
         raise ValueError("a window needs an order; see with_group_measures for whole groups")
@@ -77,7 +79,7 @@ def with_windows(
 
     sliced = None
     if split_hot_groups:
-        sliced = slice_hot_groups(df, partition_by, order, ties, from_parquet)
+        sliced = slice_hot_groups(df, partition_by, order, ties, from_parquet, hot_rows)
     frame = Frame(df if sliced is None else sliced, partition_by, order, ties)
     results = [calculation.build(frame).alias(name) for name, calculation in calculations.items()]
     return frame.rows().select(*(name for name in df.columns if name not in calculations), *results)

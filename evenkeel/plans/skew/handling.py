@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.functions.dates import iso_day
+from evenkeel.functions.values import is_finite, is_positive
 from evenkeel.operators import measures, windows
 from evenkeel.operators.handler import SkewHandler
 from evenkeel.plans.feeds.products import current_products
@@ -57,3 +59,51 @@ def skew_handler_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders readied for an operation the handler does not know: hottest product salted."""
     orders = read_orders(spark, data_dir)
     return SkewHandler().handle(orders, "export", key="product", stable_order=True).rows
+
+
+def caller_defined_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's monthly sales, written as ordinary aggregates and salted if outlets are skewed.
+
+    A sale is an order with a finite amount above zero.
+    """
+    day = iso_day("order_date")
+    orders = read_orders(spark, data_dir).withColumn("order_day", day)
+    is_sale = is_positive("amount")
+    sale = F.when(is_sale, F.col("amount"))
+    outcome = SkewHandler().aggregation(
+        orders.withColumn("order_month", F.trunc("order_day", "month")),
+        keys=["partition_key"],
+        also_by=["order_month"],
+        measures={
+            "order_count": F.count("*"),
+            "sale_count": F.count(sale),
+            "sales_amount": F.sum(sale),
+            "mean_sale": F.avg(sale),
+            "largest_sale": F.max(sale),
+            "first_sale_day": F.min(F.when(is_sale, F.col("order_day"))),
+            "anonymous_share": F.count_if(F.isnull("customer_id")) / F.count("*"),
+        },
+    )
+    return outcome.rows.withColumn("treated", F.lit(outcome.treated))
+
+
+def caller_defined_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's orders in sequence, with the lowest, highest and mean finite amount so far."""
+    sequence = ["order_day", "order_id", "amount"]
+    orders = read_orders(spark, data_dir).withColumn("order_day", iso_day("order_date"))
+    amount = F.when(is_finite("amount"), F.col("amount"))
+    so_far = {
+        "order_rank": F.rank(),
+        "lowest_so_far": F.min(amount),
+        "highest_so_far": F.max(amount),
+        "mean_so_far": F.avg(amount),
+    }
+    outcome = SkewHandler().windows(
+        orders.select("partition_key", *sequence),
+        partition_by=["partition_key"],
+        order_by=sequence,
+        calculations={"row_no": F.row_number(), **so_far},
+        from_parquet=True,
+    )
+    treated = F.lit(outcome.treated).alias("treated")
+    return outcome.rows.select("partition_key", "row_no", *sequence, *so_far, treated)

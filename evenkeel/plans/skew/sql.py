@@ -1,6 +1,14 @@
 """What the exact skew reports return, in DuckDB SQL."""
 
-from evenkeel.plans.sql_parts import ALL_ORDERS, CURRENT_PRODUCTS, ORDER_DAY, alert_level, union_all
+from evenkeel.plans.sql_parts import (
+    ALL_ORDERS,
+    CURRENT_PRODUCTS,
+    ORDER_DAY,
+    alert_level,
+    iso_day,
+    union_all,
+)
+from evenkeel.sources.schemas import TABLES
 
 _RATIO = "max(n) * count(*) / sum(n)"
 
@@ -164,3 +172,48 @@ SELECT partition_key, product, order_id, amount,
     (SELECT {_RATIO} > 5 FROM {_counts("partition_key, product")}) AS skewed
 FROM raw_orders
 """
+
+MONTHLY_OUTLET_SALES = f"""
+SELECT partition_key, date_trunc('month', order_day)::DATE AS order_month, count(*) AS order_count,
+    count(sale) AS sale_count, sum(sale) AS sales_amount, avg(sale) AS mean_sale,
+    max(sale) AS largest_sale, min(order_day) FILTER (sale IS NOT NULL) AS first_sale_day,
+    count(*) FILTER (customer_id IS NULL) / count(*) AS anonymous_share,
+    (SELECT {_RATIO} >= 5 FROM {_counts("partition_key")}) AS treated
+FROM (
+    SELECT *, {ORDER_DAY} AS order_day, if(isfinite(amount) AND amount > 0, amount, NULL) AS sale
+    FROM raw_orders
+) GROUP BY partition_key, order_month
+"""
+
+OUTLET_ORDER_SEQUENCE = f"""
+SELECT partition_key, row_number() OVER so_far AS row_no, order_day, order_id, amount,
+    rank() OVER so_far AS order_rank, min(finite) OVER so_far AS lowest_so_far,
+    max(finite) OVER so_far AS highest_so_far, avg(finite) OVER so_far AS mean_so_far,
+    (SELECT {_RATIO} > 5 FROM {_counts("partition_key")}) AS treated
+FROM (
+    SELECT *, {ORDER_DAY} AS order_day, if(isfinite(amount), amount, NULL) AS finite FROM raw_orders
+) WINDOW so_far AS (
+    PARTITION BY partition_key
+    ORDER BY order_day NULLS FIRST, order_id NULLS FIRST, amount NULLS FIRST)
+"""
+
+TYPE_ADVICE = union_all(
+    f"""
+    SELECT '{table}' AS table_name, '{field.name}' AS column_name,
+        '{field.dataType.simpleString()}' AS current_type, count(v) AS filled_values,
+        count(try_cast(v AS INT)) FILTER (is_number AND NOT contains(v, '.')) AS int_values,
+        count(try_cast(v AS BIGINT)) FILTER (is_number AND NOT contains(v, '.')) AS bigint_values,
+        count(*) FILTER (is_number AND length(translate(v, '-.', '')) <= 15) AS double_values,
+        count({iso_day("v")}) AS date_values,
+        CASE filled_values WHEN 0 THEN current_type WHEN int_values THEN 'int'
+            WHEN bigint_values THEN 'bigint' WHEN double_values THEN 'double'
+            WHEN date_values THEN 'date' ELSE current_type END AS advised_type
+    FROM (
+        SELECT {field.name}::VARCHAR AS v,
+            regexp_full_match(v, '-?(0|[1-9][0-9]*)([.][0-9]+)?') AS is_number
+        FROM {table}
+    )"""
+    for table in ("raw_orders", "product_feed", "customer_feed")
+    for field in TABLES[table]
+    if field.dataType.simpleString() in ("string", "int", "bigint")
+)

@@ -93,7 +93,7 @@ def test_sparks_own_aggregates_are_salted(ratio_five):
     outcome = SkewHandler().aggregation(ratio_five, ["key"], wanted)
     assert outcome.treated and "_salt" in plan_of(outcome.rows)
     assert_same_rows(outcome.rows, ratio_five.groupBy("key").agg(*wanted.values()))
-    for unmergeable in (F.count_distinct("id"), F.sum_distinct("id"), F.sum("id") + 1):
+    for unmergeable in (F.count_distinct("id"), F.sum_distinct("id"), F.median("id") + 1):
         assert not SkewHandler().aggregation(ratio_five, ["key"], {"n": unmergeable}).treated
 
 
@@ -116,3 +116,37 @@ def test_only_a_highly_skewed_key_is_dominant(spark, ratio_five):
 def test_the_fallback_splits_even_a_null_key_but_only_if_skewed(ratio_five, threshold, split_keys):
     salted = SkewHandler(threshold).handle(ratio_five, "export", key="key").rows
     assert {row.key for row in salted.collect() if row.salt} == split_keys
+
+
+def test_formulas_of_aggregates_are_salted(ratio_five):
+    price = F.col("id").cast("decimal(12,2)")
+    wanted = {
+        "next": F.sum("id") + 1,
+        "spread": F.max("id") - F.min("id"),
+        "share": F.round(100 * F.count_if(F.col("id") > 3) / F.count("*"), 1),
+        "price": F.sum(price) / F.count(price),
+    }
+    rows = ratio_five.withColumn("parity", F.col("id") % 2)
+    outcome = SkewHandler().aggregation(rows, ["key"], wanted, also_by=["parity"])
+    plain = rows.groupBy("key", "parity").agg(*(each.alias(name) for name, each in wanted.items()))
+    assert outcome.treated and "_salt" in plan_of(outcome.rows)
+    assert outcome.rows.dtypes == plain.dtypes
+    assert_same_rows(outcome.rows, plain)
+
+
+def test_a_treated_window_is_sliced_even_if_one_task_could_hold_it(ratio_five):
+    wanted = {"id": F.sum("id"), "highest": F.max("id")}
+    outcome = SkewHandler(threshold=2).windows(ratio_five, ["key"], ["id"], wanted)
+    assert outcome.treated and "slice" in plan_of(outcome.rows)
+    by_id = Window.partitionBy("key").orderBy("id")
+    plain = ratio_five.withColumns({name: each.over(by_id) for name, each in wanted.items()})
+    assert_same_rows(outcome.rows, plain)
+
+
+def test_one_calculation_that_cannot_be_split_leaves_all_untreated(ratio_five):
+    wanted = {"rank": F.rank(), "third": F.nth_value("id", 3)}
+    outcome = SkewHandler(threshold=2).windows(ratio_five, ["key"], ["id"], wanted)
+    assert outcome.skewed and not outcome.treated
+    by_id = Window.partitionBy("key").orderBy("id")
+    plain = ratio_five.select("*", *(each.over(by_id) for each in wanted.values()))
+    assert_same_rows(outcome.rows, plain)
