@@ -19,6 +19,8 @@ from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.profiling import key_counts
 from evenkeel.operators.salting import with_even_draw
 from evenkeel.operators.sizing import Size, measure, row_bytes
+from evenkeel.reporting import log
+from evenkeel.settings import MIB
 from evenkeel.sources.workspace import materialize
 
 
@@ -27,7 +29,8 @@ def partition_sizes(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
     Pass the number of ``partitions`` if it is known; finding it out runs the shuffles of ``df``.
     """
-    partitions = df.rdd.getNumPartitions() if partitions is None else partitions
+    if partitions is None:
+        df, partitions = _pinned(df)
     sizes = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(
         F.count("*").alias("row_count"), F.sum(row_bytes(df)).alias("size_bytes")
     )
@@ -60,6 +63,27 @@ def memory_report(df: DataFrame) -> DataFrame:
     )
 
 
+def named_memory_report(df: DataFrame, name: str) -> DataFrame:
+    """Log and return one row on ``df``: its size, and the rows of each partition in their order."""
+    in_order = F.sort_array(F.collect_list(F.struct("partition_id", "row_count"))).row_count
+    size = sum_or_zero("size_bytes")
+    measured = partition_sizes(df).select(
+        F.lit(name).alias("table_name"),
+        sum_or_zero("row_count").alias("row_count"),
+        size.alias("size_bytes"),
+        (size / MIB).alias("size_mb"),
+        F.count("*").cast("int").alias("partition_count"),
+        in_order.alias("partition_rows"),
+    )
+    report = measured.toArrow()
+    log.info(
+        "%(table_name)s: %(size_mb).2f MB in %(partition_count)d partitions"
+        " of %(partition_rows)s rows",
+        report.to_pylist()[0],
+    )
+    return df.sparkSession.createDataFrame(report)
+
+
 def key_placement(df: DataFrame, key: str, partitions: int) -> DataFrame:
     """The keys and rows that ``df.repartition(partitions, key)`` would put in each partition.
 
@@ -186,6 +210,17 @@ def _pack(key_sizes: np.ndarray, keys: np.ndarray, bins: int) -> tuple[list[int]
     return last_positions, bin_rows
 
 
+def _pinned(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` with its plan closed to the optimizer, and the number of its partitions.
+
+    A report reads only some columns. Pruned to those, a shuffle in ``df`` would be smaller and end
+    in fewer partitions than the caller gets. The rows stay in the JVM.
+    """
+    spark, rows = df.sparkSession, df._jdf.rdd()
+    pinned = spark._jsparkSession.createDataFrame(rows, df._jdf.schema())
+    return DataFrame(pinned, spark), rows.getNumPartitions()
+
+
 def _longs(values: list[int]) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>")
 
