@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.dates import slashed_day
 from evenkeel.functions.skew import standing
-from evenkeel.functions.values import ascii_upper, sum_or_zero
+from evenkeel.functions.values import any_of, ascii_upper, sum_or_zero
 from evenkeel.operators.joins import flag_known, join_sizes, lookup_join
 from evenkeel.operators.records import as_of_join, latest_per_key
 from evenkeel.sources.tables import read_orders, read_table
@@ -75,6 +75,42 @@ def value_by_supplier(lines: DataFrame, product_feed: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order and product: what was sold, what came back, and whether both sides have it.
+
+    This is a full outer join written as one aggregation, so neither side needs to be small, and
+    each task folds a hot pair into one row. A pair that holds a null is kept apart by its side,
+    and so matches nothing. Identical return lines count once.
+    """
+    sold = orders.select(*_SALE, "amount", F.lit(True).alias("is_sale"))
+    returned = (
+        lines.distinct()
+        .select("sales_order_id", "product_id", "quantity", F.lit(False))
+        .toDF(*_SALE, "quantity", "is_sale")
+    )
+    is_sale = F.col("is_sale")
+    own_side = F.when(any_of(map(F.isnull, _SALE)), is_sale).alias("own_side")
+    order_count, line_count = F.count_if(is_sale), F.count_if(~is_sale)
+    status = F.when(line_count == 0, "sale_only").when(order_count == 0, "return_only")
+    return (
+        sold.unionByName(returned, allowMissingColumns=True)
+        .groupBy(*_SALE, own_side)
+        .agg(
+            status.otherwise("matched").alias("status"),
+            order_count.alias("order_count"),
+            F.sum("amount").alias("sold_amount"),
+            line_count.alias("line_count"),
+            F.sum("quantity").alias("returned_quantity"),
+        )
+        .drop("own_side")
+    )
+
+
+def sales_returns_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sales against all returns, keeping what is unmatched on either side."""
+    return reconcile(read_orders(spark, data_dir), read_table(spark, data_dir, "return_lines"))
+
+
 def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, returns and units per return reason, with its most usual description."""
     lines = read_table(spark, data_dir, "return_lines")

@@ -90,3 +90,18 @@ SELECT partition_key, count(*) AS order_count, count(*) FILTER (is_returned) AS
     coalesce(sum(amount) FILTER (NOT is_returned), 0) AS kept_amount
 FROM (SELECT *, {_IS_RETURNED} AS is_returned FROM raw_orders) GROUP BY partition_key
 """
+
+RECONCILED_SALES = """
+SELECT coalesce(order_id, sales_order_id) AS order_id, coalesce(product, product_id) AS product,
+    CASE WHEN lines IS NULL THEN 'sale_only' WHEN orders IS NULL THEN 'return_only'
+        ELSE 'matched' END AS status,
+    coalesce(orders, 0) AS order_count, sold_amount, coalesce(lines, 0) AS line_count,
+    units::BIGINT AS returned_quantity
+FROM (
+    SELECT order_id, product, count(*) AS orders, sum(amount) AS sold_amount
+    FROM raw_orders GROUP BY ALL
+) FULL JOIN (
+    SELECT sales_order_id, product_id, count(*) AS lines, sum(quantity) AS units
+    FROM (SELECT DISTINCT * FROM return_lines) GROUP BY ALL
+) ON order_id = sales_order_id AND product = product_id
+"""

@@ -7,7 +7,7 @@ import pytest
 
 from evenkeel.plans.returns import checks, reports
 from evenkeel.plans.returns import sql as expected
-from tests.comparing import assert_same_rows, query_cases
+from tests.comparing import assert_same_rows, plan_of, query_cases
 
 
 @query_cases(
@@ -19,6 +19,7 @@ from tests.comparing import assert_same_rows, query_cases
     (reports.supplier_return_value, expected.VALUE_BY_SUPPLIER),
     (reports.product_return_rates, expected.RETURN_RATES),
     (reports.key_revenue_after_returns, expected.REVENUE_AFTER_RETURNS),
+    (reports.sales_returns_reconciliation, expected.RECONCILED_SALES),
 )
 def test_query_returns_what_its_sql_states(spark, tables, query, sql):
     tables.assert_matches(query(spark, tables.folder), sql)
@@ -49,3 +50,24 @@ def test_a_price_applies_from_the_day_of_its_delivery(spark):
         reports.value_by_supplier(lines, feed),
         [(january, None, 1, 1, None, None), (january, 7, 3, 0, Decimal("86.00"), Decimal("3.00"))],
     )
+
+
+def test_a_pair_with_a_null_is_reconciled_with_nothing(spark):
+    orders = spark.createDataFrame(
+        [(1, "P1", 2.0), (1, "P1", 2.0), (1, None, 5.0)],
+        "order_id long, product string, amount double",
+    )
+    lines = spark.createDataFrame(
+        [(1, "P1", 3), (1, "P1", 3), (1, None, None)],
+        "sales_order_id long, product_id string, quantity int",
+    )
+    reconciled = reports.reconcile(orders, lines)
+    assert "Join" not in plan_of(reconciled)
+    assert_same_rows(
+        reconciled,
+        [
+            (1, "P1", "matched", 2, 4.0, 1, 3),
+            (1, None, "sale_only", 1, 5.0, 0, None),
+            (1, None, "return_only", 0, None, 1, None),
+        ],
+    )
