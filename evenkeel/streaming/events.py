@@ -10,19 +10,10 @@ from pyspark.sql.types import StructType
 from evenkeel.sources import files
 from evenkeel.sources.parquet import write_once
 from evenkeel.sources.schemas import ORDER_EVENTS
-from evenkeel.streaming.jobs import StreamJob
+from evenkeel.streaming.jobs import STATE_ON_DISK, StreamJob
 
 EVENT = StructType([field for field in ORDER_EVENTS if field.name != "drop_no"])
 
-# A repeat may come at any time, so every event stays in the state: keep it on disk, not the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_distinct_events(job: StreamJob) -> StreamingQuery:
     """Add each micro-batch's first arrivals to the target, in a folder of their own.
@@ -30,6 +21,7 @@ def start_distinct_events(job: StreamJob) -> StreamingQuery:
     ``dropDuplicates`` would send all copies of an event to one task. An aggregation folds them
     where they are read. It notes the first and last micro-batch that held each event by the
     batch's timestamp, which Spark keeps in the checkpoint and reuses when it repeats a batch.
+    A repeat may come at any time, so every event stays in the state.
     """
     first_arrivals = (
         job.read(EVENT)
@@ -45,7 +37,7 @@ def start_distinct_events(job: StreamJob) -> StreamingQuery:
 
     files.make_folder(job.spark, job.target)
     writer = first_arrivals.writeStream.outputMode("update").foreachBatch(write)
-    return job.start(writer, _STATE_ON_DISK)
+    return job.start(writer, STATE_ON_DISK)
 
 
 def read_distinct_events(spark: SparkSession, target: str) -> DataFrame:

@@ -18,6 +18,15 @@ from evenkeel.sources.snapshots import SnapshotTable
 from evenkeel.sources.tables import read_table, table_pattern
 from evenkeel.sources.workspace import fresh_path
 
+# For state that never expires: keep it on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class ForeignTarget(RuntimeError):
     """A job's target and checkpoint do not belong together, so going on would lose rows."""
@@ -93,16 +102,20 @@ class StreamJob:
         totals: DataFrame,
         key: str,
         report: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+        *,
+        file_count: int | None = None,
+        settings: Mapping[str, object] | None = None,
     ) -> StreamingQuery:
         """Keep a ``report`` on a running aggregation, one row per ``key``, as plain Parquet.
 
         Every micro-batch publishes the whole report, so repeating one after a crash is harmless.
+        It takes ``file_count`` files, by default one per partition.
         """
 
         def write(state: DataFrame, batch_id: int) -> None:
-            keep_current(report(state), self.target, key, self.partition_count)
+            keep_current(report(state), self.target, key, file_count or self.partition_count)
 
-        return self.start(totals.writeStream.outputMode("complete").foreachBatch(write))
+        return self.start(totals.writeStream.outputMode("complete").foreachBatch(write), settings)
 
     def merge(
         self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: MergedTable

@@ -1,7 +1,7 @@
 """What the streaming jobs have written once their input is consumed, in DuckDB SQL."""
 
 from evenkeel.plans.orders.sql import ROLLUP_MEASURES
-from evenkeel.plans.sql_parts import alert_level
+from evenkeel.plans.sql_parts import alert_level, slashed_day
 
 OUTLET_TOTALS = """
 SELECT partition_key, sum(amount) AS total_amount FROM order_stream GROUP BY partition_key
@@ -54,3 +54,13 @@ FROM so_far GROUP BY drop_no
 """
 
 DISTINCT_EVENTS = "SELECT DISTINCT event_id, partition_key, amount, event_time FROM order_stream"
+
+DAILY_RETURN_TOTALS = f"""
+SELECT headers.return_order_id IS NOT NULL AS has_header, created_on, count(*) AS line_count,
+    sum(quantity)::BIGINT AS total_quantity
+FROM (SELECT DISTINCT * FROM return_lines) lines LEFT JOIN (
+    SELECT return_order_id, min({slashed_day("creation_date")}) AS created_on
+    FROM return_orders GROUP BY return_order_id
+) headers ON lines.return_order_id = headers.return_order_id
+GROUP BY ALL
+"""

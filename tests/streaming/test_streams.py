@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from evenkeel.settings import overridden
-from evenkeel.sources.schemas import ORDER_EVENTS
+from evenkeel.sources.schemas import ORDER_EVENTS, RETURN_LINES, RETURN_ORDERS
 from evenkeel.sources.tables import read_table
-from evenkeel.streaming import alerts, closing, events, running
+from evenkeel.streaming import alerts, closing, events, returns, running
 from evenkeel.streaming import sql as expected
 from evenkeel.streaming.jobs import ForeignTarget, StreamJob
 from tests.comparing import assert_same_rows, query_cases, stored_files
@@ -56,6 +56,7 @@ def halves(rows):
     (closing.stream_closed_daily_totals, expected.CLOSED_DAILY_TOTALS),
     (alerts.stream_skew_alerts, expected.SKEW_AFTER_EACH_DROP),
     (events.stream_distinct_events, expected.DISTINCT_EVENTS),
+    (returns.stream_return_totals, expected.DAILY_RETURN_TOTALS),
 )
 def test_query_returns_what_its_sql_states(spark, tables, query, sql):
     tables.assert_matches(query(spark, tables.folder), sql)
@@ -170,3 +171,23 @@ def test_target_and_checkpoint_must_belong_together(spark, awkward, job, tmp_pat
         running.start_rollup_upsert(replace(job, checkpoint=f"{tmp_path}/new"))
     with pytest.raises(StreamingQueryException, match="was not written from"):
         running.start_rollup_upsert(replace(job, target=f"{tmp_path}/new")).awaitTermination()
+
+
+def test_a_late_header_moves_its_lines_across_restarts(spark, job, tmp_path):
+    header_job = replace(job, source=str(tmp_path / "headers"))
+
+    def totals_after(lines, headers):
+        rows = [(name, units, "P1", header, *[None] * 5) for name, units, header in lines]
+        arrive(job, spark.createDataFrame(rows, RETURN_LINES))
+        arrive(header_job, spark.createDataFrame(headers, RETURN_ORDERS))
+        returns.start_return_totals(job, header_job.source).awaitTermination()
+        forget_last_batch(job.checkpoint)
+        assert len(stored_files(Path(job.target), "*.parquet")) == 1
+        return pq.read_table(job.target)
+
+    first = totals_after([("a", 2, 7), ("b", 3, 7), ("c", None, None)], [(None, 1, "1/1/25")])
+    assert_same_rows(first, [(False, None, 3, 5)])
+    second = totals_after([("a", 2, 7)], [(7, 1, "9/2/25"), (7, 1, "9/2/25"), (8, 2, "1/1/25")])
+    assert_same_rows(second, [(False, None, 1, None), (True, date(2025, 2, 9), 2, 5)])
+    third = totals_after([("d", -1, 7)], [(7, 1, " 03/02/2025")])
+    assert_same_rows(third, [(False, None, 1, None), (True, date(2025, 2, 3), 3, 4)])
