@@ -80,17 +80,22 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
+def line_verdict() -> Column:
+    """Whether a line from :func:`parse_lines` is accepted, quarantined or skipped."""
+    return (
+        F.when(F.isnotnull("reason"), QUARANTINED)
+        .when(F.col("kind") == "record", ACCEPTED)
+        .otherwise(SKIPPED)
+    )
+
+
 def load_lines(lines: DataFrame, layout: CsvLayout, path: str) -> Screened:
     """Append the good records to a table and the rejected lines, with reasons, to a quarantine.
 
     ``lines`` has ``file_name`` and ``line_text``. Blank lines and control lines go to neither, but
     are kept as skipped. For the folders see :func:`~evenkeel.operators.quarantine.write_apart`.
     """
-    verdict = (
-        F.when(F.isnotnull("reason"), QUARANTINED)
-        .when(F.col("kind") == "record", ACCEPTED)
-        .otherwise(SKIPPED)
-    )
+    verdict = line_verdict()
     parsed = parse_lines(lines.select("file_name", "line_text"), layout)
     return write_apart(
         parsed.withColumn("line_text", F.when(verdict != ACCEPTED, F.col("line_text"))),

@@ -224,3 +224,24 @@ SELECT customer_id, min(origin) AS cluster_id,
     count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reached GROUP BY customer_id
 """
+
+
+def _origins(feed: str, key: str, earlier_rows: str, stored_rows: str) -> str:
+    last_first = "ORDER BY file_name DESC NULLS LAST, line_no DESC"
+    return f"""
+    SELECT '{feed}' AS feed, {key}::VARCHAR AS business_id, {stored_rows}::BIGINT AS stored_rows,
+        first(file_name {last_first}) AS file_name, first(line_no {last_first}) AS line_no
+    FROM (
+        SELECT {key}, file_name, line_no FROM {_parsed(feed)} WHERE reason IS NULL
+        UNION ALL SELECT {key}, NULL, NULL FROM {earlier_rows}
+    ) GROUP BY {key}"""
+
+
+ORIGINS_OF_STORED_IDS = union_all(
+    [
+        _origins("product", "product_id", _PRODUCT_RECORDS, "1"),
+        _origins("customer", "customer_id", _CUSTOMER_RECORDS, "1"),
+        _origins("return_order", "return_order_id", "return_orders", "count(*)"),
+        _origins("return_line", "return_line_id", "return_lines", "count(*)"),
+    ]
+)

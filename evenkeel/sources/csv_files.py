@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from evenkeel.operators.joins import lookup_join
+from evenkeel.operators.sizing import materialize_measured
+from evenkeel.sources.files import literal_pattern
+from evenkeel.sources.workspace import materialize
+
 
 def read_csv_lines(spark: SparkSession, path: str, file_name: Column | None = None) -> DataFrame:
     """Every line but the first of all files under ``path``, as ``file_name`` and ``line_text``.
@@ -21,8 +26,7 @@ def read_csv_lines(spark: SparkSession, path: str, file_name: Column | None = No
         file_name: Names a file from its ``_metadata``, in place of the last part of its path.
     """
     if file_name is None:
-        # Names come with escapes such as %20. Unlike in a web form, a plus sign is no space.
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        file_name = _file_name()
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         file_name.alias("file_name"),
         F.col("value").alias("line_text"),
@@ -40,3 +44,32 @@ def read_csv_lines(spark: SparkSession, path: str, file_name: Column | None = No
             previous = splits[-1]
 
     return lines.mapInArrow(without_headers, "file_name string, line_text string")
+
+
+def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line of the given files, as ``file_name``, ``line_no`` from 1 and ``line_text``.
+
+    Large files are split between tasks. Each task numbers its own lines, and only the line count
+    of each split is shuffled to find where it starts.
+    """
+    if not paths:
+        return spark.createDataFrame([], "file_name string, line_no bigint, line_text string")
+    lines = spark.read.text([literal_pattern(path) for path in paths], lineSep="\n").select(
+        _file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("first_byte"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+    lines, split = materialize(lines, "landed-lines"), ["file_name", "first_byte"]
+    per_split = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
+    last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("first_byte"))
+    shifts = per_split.select(*split, (last_line_no - F.col("last")).alias("shift"))
+    shifts, size = materialize_measured(shifts, "split-shifts")
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    placed = lookup_join(lines, shifts, split, lookup_size=size)
+    return placed.select("file_name", line_no, "line_text")
+
+
+def _file_name() -> Column:
+    """Names come with escapes such as %20. Unlike in a web form, a plus sign is no space."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
