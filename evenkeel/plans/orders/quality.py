@@ -47,13 +47,17 @@ def order_faults() -> dict[str, Column]:
     }
 
 
+def fault_names() -> Column:
+    """The list of an order's faults, which is empty for a good order."""
+    named = (F.when(applies, name) for name, applies in order_faults().items())
+    return F.array_compact(F.array(*named))
+
+
 def screen_orders(orders: DataFrame, path: str) -> Screened:
     """Append faultless orders to a clean table and the rest, with ``faults``, to a quarantine."""
     require_schema(orders.schema, ORDERS, "orders to screen")
-    faults = order_faults()
-    verdict = F.when(any_of(faults.values()), QUARANTINED).otherwise(ACCEPTED)
-    found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in faults.items())))
-    judged = orders.withColumn("faults", found)
+    verdict = F.when(any_of(order_faults().values()), QUARANTINED).otherwise(ACCEPTED)
+    judged = orders.withColumn("faults", fault_names())
     return write_apart(judged, verdict, path, orders.columns, judged.columns)
 
 

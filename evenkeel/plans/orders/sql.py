@@ -1,5 +1,6 @@
 """What the order loads return, in DuckDB SQL. Processing timestamps are left out."""
 
+from evenkeel.plans.feeds.sql import CUSTOMER_VERSIONS, PRODUCT_VERSIONS
 from evenkeel.plans.sql_parts import ALL_ORDERS, ORDER_COLUMNS, ORDER_DAY, union_all
 
 ROLLUP_MEASURES = f"""
@@ -135,3 +136,39 @@ LINK_COUNTS = union_all(
         ("line_order", "sales_order_id FROM return_lines", "order_id FROM raw_orders"),
     ]
 )
+
+_IS_FAULTY = """(
+    missing_key OR missing_customer OR missing_product OR missing_order_id
+    OR bad_amount OR bad_date)"""
+
+FAULTY_DELIVERED_ORDERS = f"""
+SELECT batch_no, {ORDER_COLUMNS} FROM (SELECT *, {_FAULTS} FROM {ALL_ORDERS}) WHERE {_IS_FAULTY}
+"""
+
+ORDERS_IN_FORCE = f"""
+SELECT DISTINCT batch_no, {ORDER_COLUMNS} FROM (SELECT *, {_FAULTS} FROM {ALL_ORDERS})
+WHERE NOT {_IS_FAULTY}
+QUALIFY rank() OVER (PARTITION BY order_id, product ORDER BY batch_no DESC NULLS LAST) = 1
+"""
+
+CORRECTED_ROLLUP = f"""
+SELECT partition_key, customer_id, product, {ROLLUP_MEASURES}
+FROM ({ORDERS_IN_FORCE}) GROUP BY partition_key, customer_id, product
+"""
+
+ORDER_FACTS = f"""
+SELECT orders.* EXCLUDE (order_date), buyer.version AS customer_version,
+    item.version AS product_version, country, product_group, selling_price, cost_price
+FROM (SELECT {ORDER_COLUMNS}, {ORDER_DAY} AS order_day FROM raw_orders) orders
+LEFT JOIN ({CUSTOMER_VERSIONS}) buyer ON buyer.customer_id = orders.customer_id
+    AND buyer.valid_from <= order_day AND order_day < coalesce(buyer.valid_to, 'infinity'::DATE)
+LEFT JOIN ({PRODUCT_VERSIONS}) item ON item.product_id = orders.product
+    AND item.valid_from <= order_day AND order_day < coalesce(item.valid_to, 'infinity'::DATE)
+"""
+
+COMPACTED_OUTLET_FILES = f"""
+SELECT nullif(partition_key, '') AS partition_key, count(*) AS row_count,
+    sum(amount) AS total_amount, greatest(1, row_count // min(target))::INT AS file_count,
+    (row_count + file_count - 1) // file_count AS largest_file_rows
+FROM (SELECT *, greatest(1000, count(*) OVER () // 100) AS target FROM {ALL_ORDERS}) GROUP BY 1
+"""

@@ -22,6 +22,13 @@ _MOST_PENDING_BATCHES = 20
 _MOST_PENDING_SHARE = 0.25
 
 
+def is_due_for_rewrite(store: SnapshotTable) -> bool:
+    """Whether the batches committed beside a table have grown too many or too large."""
+    base, *pending = store.snapshot().parts
+    most_rows = max(base.rows * _MOST_PENDING_SHARE, ROWS_PER_BUCKET.of(store.spark))
+    return len(pending) > _MOST_PENDING_BATCHES or sum(part.rows for part in pending) > most_rows
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A snapshot table together with the rule by which changes update its rows.
@@ -57,9 +64,7 @@ class MergedTable:
         if not self.store.snapshot().parts:
             return self.create(self.resolve(changes), step)
         was_new = self.store.append(changes, step)
-        base, *pending = self.store.snapshot().parts
-        most_rows = max(base.rows * _MOST_PENDING_SHARE, ROWS_PER_BUCKET.of(self.store.spark))
-        if len(pending) > _MOST_PENDING_BATCHES or sum(part.rows for part in pending) > most_rows:
+        if is_due_for_rewrite(self.store):
             self.compact()
         return was_new
 
