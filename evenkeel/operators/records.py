@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.ordering import SortKey
+from evenkeel.operators.joins import lookup_join
+from evenkeel.operators.sizing import materialize_measured
 
 
 def latest_per_key(
@@ -66,3 +68,22 @@ def as_of_join(
         .where(is_event)
         .select(*events.columns, "_in_force.*")
     )
+
+
+def version_join(
+    rows: DataFrame, history: DataFrame, key: str, day: str, *, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Give each row the other columns of its key's last version with ``valid_from`` <= ``day``.
+
+    Rows without such a version, key or day get nulls. Unlike in :func:`as_of_join`, a key may have
+    any number of rows: its versions, one per day at most, are folded into a single lookup row, so
+    the join is an equi-join that can be broadcast or salted and multiplies nothing.
+    """
+    attributes = [name for name in history.columns if name not in (key, "valid_from")]
+    newest_first = F.sort_array(F.collect_list(F.struct("valid_from", *attributes)), asc=False)
+    versions = history.groupBy(key).agg(newest_first.alias("_versions"))
+    versions, size = materialize_measured(versions, "versions")
+    joined = lookup_join(rows, versions, [key], "left", lookup_size=size, key_source=key_source)
+    opened = F.filter("_versions", lambda version: version.valid_from <= F.col(day))
+    in_force = joined.withColumn("_in_force", F.get(opened, 0))
+    return in_force.select(*rows.columns, *(f"_in_force.{name}" for name in attributes))
