@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DIGEST_BITS = 256
+
 # The longest file name on HDFS and on common local file systems.
 _MAX_NAME_BYTES = 255
 
@@ -22,3 +24,20 @@ def fits_folder_name(column: str) -> Column:
     surely_short = F.octet_length(value) * 3 <= room
     short_enough = F.octet_length(F.regexp_replace(value, _ESCAPED, "%00")) <= room
     return (surely_short | short_enough) & (value != _NULL_FOLDER) & ~value.contains("\0")
+
+
+def full_name(column: str) -> str:
+    """The column that keeps those values of ``column`` which no folder can be named after."""
+    return f"full_{column}"
+
+
+def filed_by(rows: DataFrame, column: str) -> DataFrame:
+    """Ready ``rows`` for one folder per ``column``: a digest stands in for an unfit value."""
+    value, fits = F.col(column), fits_folder_name(column)
+    folder = F.when(fits, value).otherwise(F.sha2(value, DIGEST_BITS))
+    return rows.withColumns({full_name(column): F.when(~fits, value), column: folder})
+
+
+def unfiled(rows: DataFrame, column: str) -> DataFrame:
+    """Undo :func:`filed_by`."""
+    return rows.withColumn(column, F.coalesce(full_name(column), column)).drop(full_name(column))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from evenkeel.functions.dates import iso_day
-from evenkeel.functions.folders import fits_folder_name
+from evenkeel.functions.folders import DIGEST_BITS, filed_by
 from evenkeel.functions.values import sum_or_zero
 from evenkeel.operators.profiling import dominant_keys
 from evenkeel.plans.orders.rollup import rollup, stamped
@@ -26,8 +26,6 @@ HOT_OUTLETS = ("web_main",)
 
 STAMPED_ORDERS = declare(*ORDERS, processed_timestamp=TimestampType())
 
-_DIGEST_BITS = 256
-
 
 @dataclass(frozen=True)
 class Load:
@@ -93,14 +91,8 @@ def append_partitioned(
     """
     with reported("partitioned rollup load"):
         key = F.col("partition_key")
-        fits = fits_folder_name("partition_key")
         rows = stamped(rollup(orders.withColumn("partition_key", F.when(key != "", key))), run_time)
-        filed = rows.withColumns(
-            {
-                "full_partition_key": F.when(~fits, key),
-                "partition_key": F.when(fits, key).otherwise(F.sha2(key, _DIGEST_BITS)),
-            }
-        )
+        filed = filed_by(rows, "partition_key")
         with arranged_by_folder(filed, "partition_key", orders.count()) as arranged:
             appended = table.append(arranged, ["partition_key"])
         load = Load(read_partitioned(table), appended.seconds)
@@ -115,7 +107,7 @@ def read_partitioned(table: NamedTable) -> DataFrame:
     """
     rows = table.read()
     others = rows.drop("full_partition_key", "partition_key").columns
-    is_digest = (F.length("partition_key") == _DIGEST_BITS // 4) & F.isnotnull("full_partition_key")
+    is_digest = (F.length("partition_key") == DIGEST_BITS // 4) & F.isnotnull("full_partition_key")
     by_name = rows.where(F.isnull("full_partition_key")).select("partition_key", *others)
     return by_name.union(rows.where(is_digest).select("full_partition_key", *others))
 

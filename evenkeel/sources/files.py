@@ -66,6 +66,14 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     _rename(spark, draft, path)
 
 
+def publish_partitions(spark: SparkSession, draft: str, table: str) -> None:
+    """Move the data files of a finished, partitioned draft into the same folders of ``table``."""
+    for path in find(spark, draft, "*=*/*.parquet"):
+        _, folder, name = path.rsplit("/", 2)
+        make_folder(spark, join(table, folder))
+        _rename(spark, path, join(table, folder, name))
+
+
 class OwnFolder:
     """A freshly named folder. Only folders named this way are ever removed by the library."""
 
