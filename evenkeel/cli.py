@@ -9,9 +9,10 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from evenkeel.operators import partitioning, profiling
+from evenkeel.operators import partitioning, profiling, type_advice
 from evenkeel.plans.feeds import customers, landing, products
-from evenkeel.plans.orders import full_run, increments, loads
+from evenkeel.plans.feeds.full_run import load_landing_folder
+from evenkeel.plans.orders import compaction, corrections, facts, full_run, increments, loads
 from evenkeel.queries import ready_made_queries
 from evenkeel.reporting import log, show
 from evenkeel.session import build_session
@@ -19,7 +20,7 @@ from evenkeel.sources import files
 from evenkeel.sources.csv_files import read_csv_lines
 from evenkeel.sources.samples import sample_orders
 from evenkeel.sources.tables import read_checked
-from evenkeel.streaming import alerts, closing, events, running
+from evenkeel.streaming import alerts, closing, events, returns, running
 from evenkeel.streaming.jobs import StreamJob
 
 _STREAMS = {
@@ -31,6 +32,7 @@ _STREAMS = {
 }
 
 _DISTRICT_STREAM = "district-totals"
+_RETURN_STREAM = "return-totals"
 
 _DIMENSIONS = {
     "products": products.product_upsert,
@@ -88,6 +90,24 @@ def build_parser() -> ArgumentParser:
     add("data_dir", help="folder of the input tables")
     add("target", help="a new folder, or one that holds an earlier copy")
 
+    add = command(_correct_orders)
+    add("data_dir", help="folder of the input tables")
+    add("output_dir", help="folder of the clean orders, their rollup and the quarantine")
+
+    add = command(_compact_orders)
+    add("table", help="an order table with one folder per outlet")
+    add("--rows-per-file", type=int, default=4_000_000)
+
+    add = command(_load_facts)
+    add("data_dir", help="folder of the input tables")
+    add("output_dir", help="folder of the facts and the two histories")
+    add("--name", default="order_facts", help="name of the fact table")
+
+    add = command(_load_feeds)
+    add("landing_dir", help=f"holds CSV files in the subfolders {', '.join(landing.FEEDS)}")
+    add("output_dir", help="folder of the four tables and their quarantines")
+    add("--start-from", help="folder of input tables from which absent tables are filled first")
+
     add = command(_load_csv)
     add("feed", choices=landing.FEEDS)
     add("source", help="a CSV file, or a folder of them")
@@ -99,19 +119,23 @@ def build_parser() -> ArgumentParser:
     add("--only", nargs="+", choices=_DIMENSIONS, default=_DIMENSIONS)
 
     add = command(_stream)
-    add("job", choices=[*_STREAMS, _DISTRICT_STREAM])
+    add("job", choices=[*_STREAMS, _DISTRICT_STREAM, _RETURN_STREAM])
     add("source", help="the watched folder")
     add("target", help="folder of the result")
     add("checkpoint", help="folder of the job's progress")
     add("--interval", default=StreamJob.interval, help="how often to look for new files")
     add("--max-files", type=int, help="files per micro-batch; for closed-days, those of one drop")
     add("--lookup", help=f"the Parquet table of outlets and districts, for {_DISTRICT_STREAM}")
+    add("--headers", help=f"the watched folder of return headers, for {_RETURN_STREAM}")
     add("--once", action="store_true", help="consume the files that are there, then stop")
 
     add = command(_profile)
     add("source", help="any Parquet file or folder")
     add("columns", nargs="+", help="the key columns to grade")
 
+    add = command(_advise_types)
+    add("source", help="any Parquet file or folder")
+
     add = command(_query)
     add("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")
     add("data_dir", help="folder of the input tables")
@@ -151,6 +175,26 @@ def _rewrite_orders(spark: SparkSession, args: Namespace) -> None:
     loads.overwrite_typed(read_checked(spark, args.data_dir, "raw_orders"), args.target)
 
 
+def _correct_orders(spark: SparkSession, args: Namespace) -> None:
+    """Apply new batches to the clean orders and their rollup, replacing corrected lines."""
+    corrections.order_corrections_load(spark, args.data_dir, args.output_dir)
+
+
+def _compact_orders(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of rare outlets, and cut hot outlets into files of even size."""
+    compaction.orders_by_outlet(spark, args.table).compact(args.rows_per_file)
+
+
+def _load_facts(spark: SparkSession, args: Namespace) -> None:
+    """Build the sales facts: each order with the customer and product versions of its day."""
+    facts.order_fact_load(spark, args.data_dir, args.output_dir, args.name)
+
+
+def _load_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Load the newly landed files of all four feeds into their tables, each file once."""
+    load_landing_folder(spark, args.landing_dir, args.output_dir, args.start_from)
+
+
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load a feed's CSV files into a typed table, quarantining bad lines."""
     landing.load_feed(read_csv_lines(spark, args.source), args.feed, args.output_dir)
@@ -168,10 +212,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job = StreamJob(spark, args.source, args.target, args.checkpoint, interval, args.max_files)
     if args.job in _STREAMS:
         query = _STREAMS[args.job](job)
-    elif args.lookup:
+    elif args.job == _DISTRICT_STREAM and args.lookup:
         query = running.start_district_totals(job, spark.read.parquet(args.lookup))
+    elif args.job == _RETURN_STREAM and args.headers:
+        query = returns.start_return_totals(job, args.headers)
     else:
-        raise ValueError(f"{args.job} needs --lookup")
+        needed = "--lookup" if args.job == _DISTRICT_STREAM else "--headers"
+        raise ValueError(f"{args.job} needs {needed}")
     try:
         query.awaitTermination()
     finally:
@@ -186,6 +233,12 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
     show(f"Skew in {args.source}", report, rows=len(args.columns))
 
 
+def _advise_types(spark: SparkSession, args: Namespace) -> None:
+    """Find the text and integer columns of a table that would fit a more compact type."""
+    table = spark.read.parquet(args.source)
+    show(f"Types in {args.source}", type_advice.advise_types(table), rows=len(table.columns))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
     result = ready_made_queries()[args.name](spark, args.data_dir)

@@ -78,3 +78,17 @@ def test_a_stream_can_be_run_once(spark, run, awkward, tmp_path, job, sql):
     options = ["--once", "--max-files", 2, "--lookup", table_path(awkward.folder, "key_lookup")]
     assert run("stream", job, source, target, tmp_path / "progress", *options) == 0
     awkward.assert_matches(spark.read.parquet(target), sql)
+
+
+def test_landed_feeds_are_loaded_once(run, tmp_path, reports):
+    (tmp_path / "in" / "return_order").mkdir(parents=True)
+    (tmp_path / "in" / "return_order" / "a.csv").write_text("id,no,date\n1,1,3/2/25\n\nx,1,\n")
+    for counts in ("1 lines accepted, 1 skipped, 1 rejected", "0 lines accepted, 0 skipped"):
+        reports.clear()
+        assert run("load-feeds", tmp_path / "in", tmp_path / "out") == 0
+        assert f"return_order: {counts}" in reports.text
+
+
+def test_types_are_advised_for_any_table(run, awkward, reports):
+    assert run("advise-types", table_path(awkward.folder, "return_lines")) == 0
+    assert "advised_type" in reports.text and "sales_order_id" in reports.text
