@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +25,7 @@ def start_return_totals(job: StreamJob, header_source: str) -> StreamingQuery:
     published as a single file, so that no reader sees a line under two days.
     """
     lines = (
-        job.read(RETURN_LINES)
+        _with_fewer_copies(job.read(RETURN_LINES))
         .dropDuplicates()
         .select("return_order_id", "quantity", F.lit(False).alias("is_header"))
     )
@@ -54,6 +56,17 @@ def stream_return_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(job.target)
 
 
+def _with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch. A stream would shuffle them all to a single task."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def _per_day(returns: DataFrame) -> DataFrame:
     return (
         returns.where(F.col("lines") > 0)

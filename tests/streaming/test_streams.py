@@ -191,3 +191,15 @@ def test_a_late_header_moves_its_lines_across_restarts(spark, job, tmp_path):
     assert_same_rows(second, [(False, None, 1, None), (True, date(2025, 2, 9), 2, 5)])
     third = totals_after([("d", -1, 7)], [(7, 1, " 03/02/2025")])
     assert_same_rows(third, [(False, None, 1, None), (True, date(2025, 2, 3), 3, 4)])
+
+
+def test_copies_of_a_return_line_are_dropped_before_they_reach_the_state(spark, job, tmp_path):
+    header_job = replace(job, source=str(tmp_path / "headers"))
+    arrive(job, spark.createDataFrame([("a", 2, "P1", 7, *[None] * 5)] * 5000, RETURN_LINES))
+    arrive(header_job, spark.createDataFrame([(7, 1, "31/2/25")], RETURN_ORDERS))
+    query = returns.start_return_totals(job, header_job.source)
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    [seen_lines] = [state for state in states if state.operatorName == "dedupe"]
+    assert seen_lines.customMetrics["numDroppedDuplicateRows"] == 0
+    assert_same_rows(pq.read_table(job.target), [(True, None, 1, 2)])
