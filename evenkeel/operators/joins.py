@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.salts import key_hash, row_salt
 from evenkeel.functions.values import all_of
+from evenkeel.operators.key_filter import KeyFilter
 from evenkeel.operators.sizing import Size, materialize_measured, measure
 from evenkeel.operators.task_share import planning_sample, slices_per_share
 from evenkeel.settings import MIN_HOT_ROWS, shuffle_partitions
@@ -53,6 +54,36 @@ def lookup_join(
     return salted_join(rows, lookup, on, how, null_safe=null_safe, key_source=key_source)
 
 
+def sparse_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    lookup_size: Size | None = None,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`lookup_join` for a ``lookup`` that few of the ``rows`` match.
+
+    If it is too large to broadcast, a filter of its keys is broadcast instead, and only the rows
+    that pass are shuffled. A join that keeps the unmatched rows then reads ``rows`` twice.
+    """
+    _require_joinable(rows, lookup, on, how)
+    size = lookup_size or measure(lookup)
+    key_source = rows if key_source is None else key_source
+    options = {"null_safe": null_safe, "lookup_size": size, "key_source": key_source}
+    is_small = size.fits_broadcast(rows.sparkSession)
+    key_filter = None if is_small else KeyFilter.of(lookup, on, size.rows)
+    if key_filter is None:
+        return lookup_join(rows, lookup, on, how, **options)
+    candidates, unmatched = key_filter.split(rows)
+    joined = lookup_join(candidates, lookup, on, how, **options)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -133,7 +164,7 @@ def flag_known(
 def narrow_to_keys(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, null matching null, with one shuffle at most."""
     keys, size = materialize_measured(other.select(*on).distinct(), "wanted-keys")
-    return lookup_join(rows, keys, on, "left_semi", null_safe=True, lookup_size=size)
+    return sparse_join(rows, keys, on, "left_semi", null_safe=True, lookup_size=size)
 
 
 def join_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

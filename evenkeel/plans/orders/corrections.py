@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.dates import iso_day
 from evenkeel.functions.values import any_of
-from evenkeel.operators.joins import lookup_join, narrow_to_keys
+from evenkeel.operators.grouping import Grouping
+from evenkeel.operators.joins import narrow_to_keys, sparse_join
 from evenkeel.operators.records import latest_per_key
 from evenkeel.operators.sizing import Size, materialize_measured
 from evenkeel.plans.orders.increments import read_batches
@@ -15,7 +16,7 @@ from evenkeel.plans.orders.quality import fault_names, order_faults
 from evenkeel.plans.orders.rollup import GROUP
 from evenkeel.reporting import reported
 from evenkeel.sources import files
-from evenkeel.sources.catalog import bucket_count
+from evenkeel.sources.catalog import Buckets, grouping_tasks, read_buckets
 from evenkeel.sources.merged import MergedTable, is_due_for_rewrite
 from evenkeel.sources.schemas import ORDERS, require_schema
 from evenkeel.sources.snapshots import SnapshotTable
@@ -61,7 +62,7 @@ class CorrectedOrders:
         is_faulty = any_of(order_faults().values())
         with reported(f"corrections of delivery {step}"):
             self._quarantine.append(rows.where(is_faulty).withColumn("faults", fault_names()), step)
-            self._orders.append(rows.where(~is_faulty).distinct(), step)
+            self._add_orders(rows.where(~is_faulty), step)
             self._update_rollup()
             if is_due_for_rewrite(self._orders):
                 self._orders.replace(self.orders(), None)
@@ -89,6 +90,19 @@ class CorrectedOrders:
         """The faulty rows with their ``batch_no`` and ``faults``."""
         return self._quarantine.read()
 
+    def _add_orders(self, rows: DataFrame, step: str) -> None:
+        """Commit a delivery's good rows, identical ones once.
+
+        A large first delivery is stored in the buckets in which its copies were dropped, so that
+        its rollup needs no shuffle. One with a group too large for a bucket is not.
+        """
+        grouping = Grouping.plan(rows, GROUP)
+        distinct = grouping.apply(rows, lambda some: some.distinct())
+        if self._orders.snapshot().parts or grouping.hot_hashes:
+            self._orders.append(distinct, step)
+        else:
+            self._orders.replace(distinct, step, grouping.buckets)
+
     def _update_rollup(self) -> None:
         """Roll up the groups that the last delivery added to or took from, unless that is done."""
         orders = self._orders.snapshot()
@@ -96,14 +110,27 @@ class CorrectedOrders:
             return
         step, stored, table = orders.applied[-1], self._orders.read(), self._merged_rollup()
         if len(orders.applied) == 1:
-            table.create(_totals(stored.withColumn("in_force", F.lit(True)), orders.number), step)
+            table.create(self._first_totals(), step)
             return
         lines, size = self._resent_lines()
-        delivered = lines.where(F.col("last_batch_no") == int(step))
-        changed = lookup_join(stored, delivered, _LINE, "left_semi", lookup_size=size)
+        changed = narrow_to_keys(stored, lines.where(F.col("last_batch_no") == int(step)), _LINE)
         touched = _with_standing(narrow_to_keys(stored, changed, GROUP), lines, size, stored)
         table.merge(_totals(touched, orders.number), step)
 
+    def _first_totals(self) -> DataFrame:
+        """The rollup of a table that holds a single delivery, all of whose rows are in force."""
+        orders = self._orders.snapshot()
+        [part] = orders.parts
+
+        def totals(rows: DataFrame) -> DataFrame:
+            return _totals(rows.withColumn("in_force", F.lit(True)), orders.number)
+
+        if part.buckets:
+            folder, layout = self._orders.folder_of(part), Buckets(part.buckets, GROUP)
+            return totals(read_buckets(self._spark, folder, part.schema, layout))
+        stored = self._orders.read()
+        return Grouping.plan(stored, GROUP, part.rows).apply(stored, totals)
+
     def _resent_lines(self) -> tuple[DataFrame, Size]:
         """The ``last_batch_no`` of each order line that came since the table was last rewritten."""
         batches = self._orders.read_parts(self._orders.snapshot().parts[1:])
@@ -111,7 +138,9 @@ class CorrectedOrders:
         return materialize_measured(lines, "resent-lines")
 
     def _merged_rollup(self) -> MergedTable:
-        buckets = bucket_count(self._spark, self._orders.snapshot().rows)
+        orders = self._orders.snapshot()
+        order_buckets = orders.parts[0].buckets if orders.parts else None
+        buckets = order_buckets or grouping_tasks(self._spark, orders.rows)
         return MergedTable(self._rollup, GROUP, _latest_totals, buckets)
 
 
@@ -139,7 +168,7 @@ def _with_standing(
 ) -> DataFrame:
     """Add ``in_force``, which is false if a later batch holds the row's order and product."""
     last = F.col("last_batch_no")
-    found = lookup_join(orders, resent, _LINE, "left", lookup_size=size, key_source=key_source)
+    found = sparse_join(orders, resent, _LINE, "left", lookup_size=size, key_source=key_source)
     in_force = last.isNull() | last.eqNullSafe(F.col("batch_no"))
     return found.select(*orders.columns, in_force.alias("in_force"))
 

@@ -33,6 +33,14 @@ MIN_HOT_ROWS = Limit("spark.evenkeel.hotKey.minRows", 10_000)
 # Rows aimed at per table bucket, replayed file or partition of streaming state.
 ROWS_PER_BUCKET = Limit("spark.evenkeel.bucket.rows", 4_000_000)
 
+# Rows aimed at per task that groups them in memory.
+ROWS_PER_AGGREGATION = Limit("spark.evenkeel.aggregation.rows", 1_000_000)
+
+
+def rows_per_grouping(spark: SparkSession) -> int:
+    """The most rows that a task should group. Its result may be stored as one bucket."""
+    return min(ROWS_PER_AGGREGATION.of(spark), ROWS_PER_BUCKET.of(spark))
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""

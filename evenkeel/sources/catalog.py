@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from evenkeel.settings import ROWS_PER_BUCKET
+from evenkeel.settings import ROWS_PER_BUCKET, rows_per_grouping
 from evenkeel.sources import files
-from evenkeel.sources.parquet import count_while
+from evenkeel.sources.parquet import TABLE_COMPRESSION, count_while
 from evenkeel.sources.schemas import require_schema
 from evenkeel.sources.workspace import fresh_path
 
@@ -69,6 +69,7 @@ class NamedTable:
         files.make_folder(self.spark, self.path)
         columns = schema.toNullable().toDDL()
         clauses = [f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet LOCATION :path"]
+        clauses.append(f"OPTIONS (compression '{TABLE_COMPRESSION}')")
         if partition_by:
             clauses.append(f"PARTITIONED BY ({_quoted(partition_by)})")
         if buckets:
@@ -109,14 +110,19 @@ class NamedTable:
         return files.qualified(self.spark, self.path)
 
 
-def bucket_count(spark: SparkSession, rows: int) -> int:
+def bucket_count(spark: SparkSession, rows: int, rows_each: int | None = None) -> int:
     """Enough buckets to bound their size and, while they stay worthwhile, to fill the cluster."""
-    bounded = math.ceil(rows / ROWS_PER_BUCKET.of(spark))
+    bounded = math.ceil(rows / (rows_each or ROWS_PER_BUCKET.of(spark)))
     parallel = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_BUCKET)
     allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     return min(max(1, bounded, parallel), allowed)
 
 
+def grouping_tasks(spark: SparkSession, rows: int) -> int:
+    """:func:`bucket_count` where a task holds all groups of its bucket in memory."""
+    return bucket_count(spark, rows, rows_per_grouping(spark))
+
+
 def write_buckets(rows: DataFrame, folder: str, buckets: Buckets) -> None:
     """Store rows that are distributed by ``buckets`` so that :func:`read_buckets` finds them so."""
     with _briefly_named(rows.sparkSession, folder) as table:

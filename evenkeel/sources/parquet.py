@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from evenkeel.settings import MIB, bytes_setting, overridden
 from evenkeel.sources import files
 
+# Ids soon outgrow Parquet's dictionaries, and Snappy makes little of them as plain text.
+TABLE_COMPRESSION = "zstd"
+
 _TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SMALLEST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 

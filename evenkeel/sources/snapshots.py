@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.sources import files
 from evenkeel.sources.catalog import Buckets, write_buckets
-from evenkeel.sources.parquet import count_while
+from evenkeel.sources.parquet import TABLE_COMPRESSION, count_while
 
 _COMMITS = "_commits"
 
@@ -127,7 +127,9 @@ class SnapshotTable:
         if buckets:
             row_count = count_while(rows, lambda df: write_buckets(df, folder.path, buckets))
         else:
-            row_count = count_while(rows, lambda df: df.write.parquet(folder.path))
+            row_count = count_while(
+                rows, lambda df: df.write.parquet(folder.path, compression=TABLE_COMPRESSION)
+            )
 
         part = Part(folder.name, rows.schema.toDDL(), row_count, buckets and buckets.count)
         applied = deque(current.applied, maxlen=self._remembered_steps)

@@ -124,6 +124,15 @@ def test_narrowing_keeps_the_rows_that_have_a_match(facts, lookup):
     assert_same_rows(narrowed, joins.plain_join(facts, lookup, KEYS, "left_semi", null_safe=True))
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", joins.JOIN_TYPES)
+def test_a_key_filter_changes_no_row_of_a_join(spark, facts, lookup, how, null_safe):
+    with settings.overridden(spark, {settings.BROADCAST_ROWS.key: 6}):
+        joined = joins.sparse_join(facts, lookup, KEYS, how, null_safe=null_safe)
+    assert "_filter_block" in plan_of(joined)
+    assert_same_rows(joined, joins.plain_join(facts, lookup, KEYS, how, null_safe=null_safe))
+
+
 def test_joins_that_salting_would_falsify_are_refused(facts, lookup):
     with pytest.raises(ValueError, match="join type"):
         joins.salted_join(facts, lookup, KEYS, "full")

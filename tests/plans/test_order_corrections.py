@@ -4,12 +4,14 @@ from datetime import date
 
 import pytest
 
+from evenkeel import settings
 from evenkeel.plans.orders import sql as expected
 from evenkeel.plans.orders.corrections import CorrectedOrders, order_corrections_load
 from evenkeel.reporting import StepFailed
 from evenkeel.sources.schemas import ORDERS
+from evenkeel.sources.workspace import materialize
 from tests.awkward_tables import arrow_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shuffled_rows
 from tests.faults import crash_before_commit
 
 STAGED = [
@@ -62,3 +64,20 @@ def test_a_batch_that_comes_after_a_later_one_is_refused(spark, tmp_path):
     stored.apply(delivery(spark, STAGED), 10)
     with pytest.raises(ValueError, match="later delivery 10"):
         stored.apply(delivery(spark, CORRECTIONS), 9)
+
+
+def test_stored_orders_are_shuffled_only_to_drop_their_copies(spark, tmp_path):
+    orders = spark.range(20_000).selectExpr("'web'", "'K' || id", "id", "1D", "'P'", "'2025-01-01'")
+    orders = materialize(orders.toDF(*ORDERS.names), "orders")
+    batch = orders.where("order_id < 200").withColumn("amount", orders.amount * 3)
+    stored = CorrectedOrders(spark, str(tmp_path))
+    limits = {
+        settings.BROADCAST_ROWS.key: 100,
+        settings.ROWS_PER_BUCKET.key: 15_000,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with settings.overridden(spark, limits):
+        assert shuffled_rows(spark, lambda: stored.apply(orders)) < 25_000
+        assert shuffled_rows(spark, lambda: stored.apply(batch, 1)) < 10_000
+        assert shuffled_rows(spark, stored.compact) < 5_000
+    assert_same_rows(stored.rollup().groupBy("total_amount").count(), [(1.0, 19_800), (3.0, 200)])
