@@ -22,7 +22,7 @@ from evenkeel.plans.feeds.landing import FEEDS
 from evenkeel.plans.feeds.maintenance import latest_records
 from evenkeel.reporting import log, reported
 from evenkeel.sources import files
-from evenkeel.sources.catalog import bucket_count
+from evenkeel.sources.catalog import grouping_tasks
 from evenkeel.sources.csv_files import read_numbered_lines
 from evenkeel.sources.merged import MergedTable
 from evenkeel.sources.snapshots import SnapshotTable
@@ -154,7 +154,7 @@ class FeedTable:
             self._files.append(lines.groupBy("file_name").agg(*counts), entry.name)
 
     def _merged(self, first_rows: int = 0) -> MergedTable:
-        buckets = bucket_count(self._spark, first_rows)
+        buckets = grouping_tasks(self._spark, first_rows)
         return MergedTable(self._table, (self.key,), self._last_lines, buckets)
 
     def _last_lines(self, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators.dimensions import DELIVERED_ON, RECORD_ID, Dimension
 from evenkeel.operators.records import latest_per_key
 from evenkeel.reporting import log, reported
-from evenkeel.sources.catalog import bucket_count
+from evenkeel.sources.catalog import grouping_tasks
 from evenkeel.sources.deliveries import split_deliveries
 from evenkeel.sources.merged import MergedTable
 from evenkeel.sources.snapshots import SnapshotTable
@@ -63,7 +63,7 @@ def apply_deliveries(
         return dimension.resolve(changes)
 
     steps = {step.day: step for step in _steps(unseen)}
-    buckets = bucket_count(spark, sum(delivery.row_count for delivery in deliveries))
+    buckets = grouping_tasks(spark, sum(delivery.row_count for delivery in deliveries))
     table = MergedTable(store, (dimension.key,), dimension.resolve, buckets)
     for delivery in deliveries:
         day = str(delivery.label)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.plans.orders.rollup import GROUP, merge_rollups, rollup, stamped, summarize_rollups
 from evenkeel.reporting import log, reported
-from evenkeel.sources.catalog import NamedTable, bucket_count
+from evenkeel.sources.catalog import NamedTable, grouping_tasks
 from evenkeel.sources.deliveries import Delivery, split_deliveries
 from evenkeel.sources.merged import MergedTable
 from evenkeel.sources.schemas import ORDER_BATCHES, require_schema
@@ -40,7 +40,7 @@ def append_batches(
     for batch in batches:
         with reported(f"append of batch {batch.label}"):
             require_schema(batch.rows.schema, ORDER_BATCHES, f"batch {batch.label}")
-            rows = stamped(rollup(batch.rows, hot_keys), run_time)
+            rows = stamped(rollup(batch.rows, hot_keys, row_count=batch.row_count), run_time)
             added = table.append(_under_batch_no(rows, batch.label) if keep_batch_no else rows)
             totals.append(totals[-1] + added.rows if totals else table.read().count())
         log.info("%s holds %d rows after batch %s", table.name, totals[-1], batch.label)
@@ -62,7 +62,8 @@ def load_batches(
     pending = [batch for batch in batches if str(batch.label) not in finished][:max_batches]
     for batch in pending:
         with reported(f"load of batch {batch.label}"):
-            table.append(_under_batch_no(rollup(batch.rows), batch.label), str(batch.label))
+            rows = rollup(batch.rows, row_count=batch.row_count)
+            table.append(_under_batch_no(rows, batch.label), str(batch.label))
     log.info("loaded %d batches; %d were finished before", len(pending), len(finished))
     return [batch.label for batch in pending]
 
@@ -78,12 +79,13 @@ class CurrentRollup:
 
     def load(self, orders: DataFrame) -> bool:
         """Start the table from the staged orders. False, changing nothing, if it exists."""
-        return self._table.create(self._changes(orders, None), "initial")
+        return self._table.create(self._changes(rollup(orders), None), "initial")
 
     def merge(self, batch: Delivery) -> bool:
         """Update and insert the batch's groups. False, changing nothing, if merged before."""
         with reported(f"merge of batch {batch.label}"):
-            return self._table.merge(self._changes(batch.rows, batch.label), str(batch.label))
+            totals = rollup(batch.rows, row_count=batch.row_count)
+            return self._table.merge(self._changes(totals, batch.label), str(batch.label))
 
     def compact(self) -> None:
         self._table.compact()
@@ -92,8 +94,8 @@ class CurrentRollup:
         return self._table.read()
 
     @staticmethod
-    def _changes(orders: DataFrame, batch_no: int | None) -> DataFrame:
-        return rollup(orders).withColumn("last_batch_no", F.lit(batch_no).cast("int"))
+    def _changes(totals: DataFrame, batch_no: int | None) -> DataFrame:
+        return totals.withColumn("last_batch_no", F.lit(batch_no).cast("int"))
 
     @staticmethod
     def _resolve(rows: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def merge_new_batches(spark: SparkSession, data_dir: str, path: str) -> CurrentR
     target = CurrentRollup(spark, path)
     if not target.exists():
         orders = read_checked(spark, data_dir, "raw_orders")
-        target = CurrentRollup(spark, path, bucket_count(spark, orders.count()))
+        target = CurrentRollup(spark, path, grouping_tasks(spark, orders.count()))
         target.load(orders)
     for batch in read_batches(spark, data_dir):
         target.merge(batch)

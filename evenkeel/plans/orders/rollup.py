@@ -12,6 +12,7 @@ from evenkeel.functions.dates import iso_day
 from evenkeel.functions.salts import task_salt
 from evenkeel.operators import measures, windows
 from evenkeel.operators.aggregation import aggregate, sorted_aggregate, split_hot
+from evenkeel.operators.grouping import Grouping
 from evenkeel.reporting import log, reported, show
 from evenkeel.sources.tables import read_checked, read_orders
 from evenkeel.sources.workspace import materialize
@@ -19,11 +20,18 @@ from evenkeel.sources.workspace import materialize
 GROUP = ("partition_key", "customer_id", "product")
 
 
-def rollup(orders: DataFrame, hot_keys: Collection[str] = (), salts: int = 10) -> DataFrame:
+def rollup(
+    orders: DataFrame,
+    hot_keys: Collection[str] = (),
+    salts: int = 10,
+    *,
+    row_count: int | None = None,
+) -> DataFrame:
     """Each group's ``total_amount``, ``order_count``, ``avg_amount`` and ``first_date``.
 
     The shuffle is on the whole group, so customer and product split a hot outlet over all
-    partitions, and each task folds a hot group into one row before it is shuffled.
+    partitions, and each task folds a hot group into one row before it is shuffled. The number of
+    partitions follows the orders, which are counted unless their ``row_count`` is given.
 
     The rows of ``hot_keys`` are first merged in ``salts`` sub-groups. That shuffles them twice,
     and pays only if even one row per task is too many for a group. The result is the same.
@@ -33,7 +41,7 @@ def rollup(orders: DataFrame, hot_keys: Collection[str] = (), salts: int = 10) -
         hot, regular = split_hot(partials, "partition_key", hot_keys)
         folded = aggregate(hot.withColumn("salt", task_salt(salts)), [*GROUP, "salt"], _merged())
         partials = regular.union(folded.select(*regular.columns))
-    return merge_rollups(partials)
+    return Grouping.plan(orders, GROUP, row_count).apply(partials, merge_rollups)
 
 
 def merge_rollups(rollups: DataFrame, **extra: Column) -> DataFrame:

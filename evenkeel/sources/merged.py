@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from evenkeel.settings import ROWS_PER_BUCKET, overridden, shuffle_partitions
-from evenkeel.sources.catalog import Buckets, bucket_count, read_buckets
+from evenkeel.sources.catalog import Buckets, grouping_tasks, read_buckets
 from evenkeel.sources.snapshots import Snapshot, SnapshotTable
 
 # The table is rewritten when the batches beside it are more than this many, or this share of it.
@@ -94,5 +94,5 @@ class MergedTable:
     def _buckets_for(self, snapshot: Snapshot) -> Buckets:
         """The present buckets, unless outgrown by enough to be worth shuffling the whole table."""
         present = snapshot.parts[0].buckets
-        wanted = bucket_count(self.store.spark, snapshot.rows)
+        wanted = grouping_tasks(self.store.spark, snapshot.rows)
         return Buckets(wanted if wanted > 2 * present else present, self.keys)

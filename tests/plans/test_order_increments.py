@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel.plans.orders import daily_totals, increments, new_rows
 from evenkeel.plans.orders import sql as expected
 from evenkeel.reporting import StepFailed
+from evenkeel.settings import overridden
 from evenkeel.sources.catalog import NamedTable
 from evenkeel.sources.deliveries import Delivery
 from evenkeel.sources.schemas import ORDERS
@@ -89,6 +90,15 @@ def test_an_existing_rollup_is_updated_without_the_earlier_orders(spark, awkward
     awkward.assert_matches(merged.read(), expected.MERGED_ROLLUP)
 
 
+def test_no_bucket_of_a_merged_rollup_outgrows_an_aggregation(spark, sample, tmp_path):
+    with overridden(spark, {"spark.evenkeel.aggregation.rows": 1000}):
+        merged = increments.merge_new_batches(spark, sample.folder, str(tmp_path))
+        merged.compact()
+    per_file = merged.read().groupBy("_metadata.file_path").count()
+    assert max(rows for _, rows in per_file.collect()) <= 1000
+    sample.assert_matches(merged.read(), expected.MERGED_ROLLUP)
+
+
 def test_finding_new_rows_shuffles_the_history_once(spark, as_if_large):
     history = spark.range(50_000).selectExpr("'web'", "'K'", "id", "1D", "'P'", "'2025-01-01'")
     history = history.toDF(*ORDERS.names)
