@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,10 +16,10 @@ from evenkeel.functions.dates import iso_day
 from evenkeel.functions.folders import DIGEST_BITS, filed_by
 from evenkeel.functions.values import sum_or_zero
 from evenkeel.operators.profiling import dominant_keys
-from evenkeel.plans.orders.rollup import rollup, stamped
+from evenkeel.plans.orders.rollup import rollup, rollup_by_outlet, stamped
 from evenkeel.reporting import log, reported, show
 from evenkeel.sources.catalog import NamedTable, unique_name
-from evenkeel.sources.parquet import arranged_by_folder, overwritten
+from evenkeel.sources.parquet import overwritten
 from evenkeel.sources.schemas import ORDERS, declare, require_schema
 from evenkeel.sources.tables import read_checked
 
@@ -73,8 +74,9 @@ def append_balanced(
     see :func:`~evenkeel.plans.orders.rollup.rollup`.
     """
     with reported("balanced rollup load"):
-        appended = table.append(stamped(rollup(orders, hot_keys), run_time))
-        load = Load(table.read(), appended.seconds)
+        started = time.perf_counter()
+        table.append(stamped(rollup(orders, hot_keys), run_time))
+        load = Load(table.read(), time.perf_counter() - started)
         show(f"Preview of {table.name}", load.rows)
         _report(table, load)
     return load
@@ -90,12 +92,11 @@ def append_partitioned(
     which :func:`read_partitioned` restores it.
     """
     with reported("partitioned rollup load"):
-        key = F.col("partition_key")
-        rows = stamped(rollup(orders.withColumn("partition_key", F.when(key != "", key))), run_time)
-        filed = filed_by(rows, "partition_key")
-        with arranged_by_folder(filed, "partition_key", orders.count()) as arranged:
-            appended = table.append(arranged, ["partition_key"])
-        load = Load(read_partitioned(table), appended.seconds)
+        started, key = time.perf_counter(), F.col("partition_key")
+        rows = rollup_by_outlet(orders.withColumn("partition_key", F.when(key != "", key)))
+        table.append(filed_by(stamped(rows, run_time), "partition_key"), ["partition_key"])
+        seconds = time.perf_counter() - started
+        load = Load(read_partitioned(table), seconds)
         _report(table, load)
     return load
 

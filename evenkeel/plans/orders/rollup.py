@@ -14,6 +14,7 @@ from evenkeel.operators import measures, windows
 from evenkeel.operators.aggregation import aggregate, sorted_aggregate, split_hot
 from evenkeel.operators.grouping import Grouping
 from evenkeel.reporting import log, reported, show
+from evenkeel.sources.parquet import groups_by_folder
 from evenkeel.sources.tables import read_checked, read_orders
 from evenkeel.sources.workspace import materialize
 
@@ -44,6 +45,17 @@ def rollup(
     return Grouping.plan(orders, GROUP, row_count).apply(partials, merge_rollups)
 
 
+def rollup_by_outlet(orders: DataFrame) -> DataFrame:
+    """:func:`rollup`, left by its one shuffle as a write with a folder per outlet needs it."""
+    row_count, partials = orders.count(), _single_order_rollups(orders)
+    grouping = Grouping.plan(orders, GROUP, row_count)
+    if grouping.hot_hashes:
+        hot, regular = grouping.split(partials)
+        partials = regular.union(merge_rollups(hot).select(*regular.columns))
+    arranged = groups_by_folder(partials, "partition_key", GROUP, row_count, task="_task")
+    return aggregate(arranged, ["_task", *GROUP], _merged()).drop("_task")
+
+
 def merge_rollups(rollups: DataFrame, **extra: Column) -> DataFrame:
     """Fold rollup rows of the same group into one, with any ``extra`` aggregates at the end."""
     return aggregate(rollups, GROUP, _merged() | extra)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.settings import MIB, bytes_setting, overridden
+from evenkeel.functions.salts import key_hash
+from evenkeel.settings import MIB, bytes_setting, overridden, rows_per_grouping
 from evenkeel.sources import files
 
 # Ids soon outgrow Parquet's dictionaries, and Snappy makes little of them as plain text.
@@ -21,6 +23,8 @@ _SMALLEST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # A low guess at what a row takes in a compressed shuffle.
 _SHUFFLED_ROW_BYTES = 24
 
+_FILES_PER_TASK = 4
+
 
 def stored(
     df: DataFrame, path: str, *, mode: str = "errorifexists", partition_by: str | None = None
@@ -115,12 +119,40 @@ def arranged_by_folder(rows: DataFrame, column: str, most_rows: int) -> Iterator
     takes time however little it holds, so even a small result is shared among all cores.
     """
     spark = rows.sparkSession
-    per_core = most_rows * _SHUFFLED_ROW_BYTES // spark.sparkContext.defaultParallelism
-    task_bytes = min(bytes_setting(spark, _TASK_BYTES), max(MIB, per_core))
-    with overridden(spark, {_TASK_BYTES: task_bytes, _SMALLEST_TASK_BYTES: 1}):
+    with overridden(spark, {_TASK_BYTES: _task_bytes(spark, most_rows), _SMALLEST_TASK_BYTES: 1}):
         yield rows.hint("rebalance", column)
 
 
+def groups_by_folder(
+    rows: DataFrame, column: str, keys: Sequence[str], most_rows: int, task: str
+) -> DataFrame:
+    """:func:`arranged_by_folder` for rows yet to be grouped by ``keys``, which include ``column``.
+
+    A large value is split between its groups, never within one. Grouping the result by ``keys``
+    and the added column ``task`` therefore takes no further shuffle, and neither does the write.
+    """
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+    task_rows = min(_task_bytes(spark, most_rows) // _SHUFFLED_ROW_BYTES, rows_per_grouping(spark))
+    tasks = max(cores, math.ceil(most_rows / max(1, task_rows)))
+    # Values meet in a task by chance, so the tasks come out even only if each takes several files.
+    file_rows = max(1, task_rows // _FILES_PER_TASK)
+    hashed = rows.withColumn("_folder", key_hash(rows.schema, [column]))
+    spans = hashed.groupBy("_folder").agg(F.ceil(F.count("*") / file_rows).alias("_span"))
+    large = spark.createDataFrame(spans.where("_span > 1").toArrow())
+    span = F.least(F.coalesce("_span", F.lit(1)), F.lit(tasks))
+    place = F.pmod("_folder", F.lit(tasks)) + F.pmod(key_hash(rows.schema, keys), span)
+    return (
+        hashed.join(F.broadcast(large), "_folder", "left")
+        .select(*rows.columns, (place % tasks).cast("int").alias(task))
+        .repartitionById(tasks, task)
+    )
+
+
+def _task_bytes(spark: SparkSession, most_rows: int) -> int:
+    per_core = most_rows * _SHUFFLED_ROW_BYTES // spark.sparkContext.defaultParallelism
+    return min(bytes_setting(spark, _TASK_BYTES), max(MIB, per_core))
+
+
 def _part_path(folder: str, file_no: int) -> str:
     return files.join(folder, f"part-{file_no:05d}.parquet")
 

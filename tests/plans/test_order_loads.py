@@ -16,7 +16,14 @@ from evenkeel.sources.catalog import NamedTable, unique_name
 from evenkeel.sources.samples import sample_orders
 from evenkeel.sources.schemas import ORDERS
 from evenkeel.sources.tables import read_orders
-from tests.comparing import assert_same_rows, plan_of, query_cases, rows_of, stored_files
+from tests.comparing import (
+    assert_same_rows,
+    plan_of,
+    query_cases,
+    rows_of,
+    shuffled_rows,
+    stored_files,
+)
 
 RUN_TIME = datetime(2025, 4, 1, 6, 30, tzinfo=timezone.utc)
 
@@ -101,6 +108,11 @@ def test_a_hot_outlet_is_written_by_several_tasks(spark, table, rows, task_size)
     assert len(list(folder.glob("partition_key=web_main/*.parquet"))) > 2
 
 
+def test_a_partitioned_load_shuffles_its_rows_once(spark, table):
+    orders = sample_orders(spark, 20_000, hot_share=0.8, other_keys=3, customers=20_000)
+    assert shuffled_rows(spark, lambda: loads.append_partitioned(orders, table)) < 21_000
+
+
 def test_reading_one_outlet_opens_no_other_outlets_files(spark, table):
     loads.append_partitioned(sample_orders(spark, 300, other_keys=3), table)
     for path in Path(table.path).glob("partition_key=web_main/*.parquet"):
