@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from evenkeel.functions.salts import key_hash, task_salt
 from evenkeel.functions.values import is_among
+from evenkeel.operators.grouping import Grouping
 from evenkeel.operators.measures import Measure, recognised
 
 
@@ -36,9 +37,16 @@ def sorted_aggregate(
 
     A sort is quick only where the first eight bytes of the first key differ, which on a skewed key
     they seldom do. Grouping by a hash of all keys first makes them differ.
+
+    A large table is dealt to tasks that can sort their rows in memory, and hashed only there, so
+    that the hash is not shuffled.
     """
-    hashed = df.withColumn("_hash", key_hash(df.schema, keys))
-    return aggregate(hashed, ["_hash", *keys], measures).drop("_hash")
+    hashed = key_hash(df.schema, keys)
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return aggregate(rows.withColumn("_hash", hashed), ["_hash", *keys], measures).drop("_hash")
+
+    return Grouping.plan(df, keys).apply(df, fold)
 
 
 def salted_aggregate(

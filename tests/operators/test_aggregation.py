@@ -9,7 +9,7 @@ from evenkeel.operators import aggregation, measures
 from evenkeel.operators.percentiles import exact_percentiles
 from evenkeel.operators.salting import salt_by_size
 from evenkeel.sources.tables import read_orders
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, partition_rows
 from tests.faults import failing_once
 
 KEY = "partition_key"
@@ -90,3 +90,10 @@ def test_a_single_hot_key_is_not_taken_for_a_list_of_letters(orders):
 def test_an_aggregate_without_a_merge_rule_is_not_salted(orders):
     with pytest.raises(TypeError, match="no merge rule for middle"):
         aggregation.salted_aggregate(orders, [KEY], {"middle": F.median("amount")})
+
+
+def test_lists_are_collected_in_as_many_tasks_as_the_rows_need(spark, as_if_large):
+    rows = spark.range(6000).selectExpr("id % 3000 AS key", "id")
+    lists = aggregation.sorted_aggregate(rows, ["key"], {"ids": measures.sorted_list("id")})
+    assert max(partition_rows(lists)) < 200
+    assert_same_rows(lists, [(key, [key, key + 3000]) for key in range(3000)])
