@@ -12,6 +12,7 @@ from evenkeel.functions.ordering import asc, sort_tuple
 from evenkeel.functions.values import is_among, is_positive
 from evenkeel.operators import measures
 from evenkeel.operators.aggregation import aggregate, isolated_aggregate, salted_aggregate
+from evenkeel.operators.distinct import distinct_counts
 from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.percentiles import exact_percentiles
 from evenkeel.operators.sizing import cached_if_large
@@ -95,20 +96,13 @@ def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each outlet's exact numbers of customers, products and orders.
-
-    Spark shuffles distinct counts by outlet *and* value, so a hot outlet is spread already.
-    """
-    return (
-        read_orders(spark, data_dir)
-        .groupBy("partition_key")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("customer_id").alias("distinct_customers"),
-            F.count_distinct("product").alias("distinct_products"),
-            F.count_distinct("order_id").alias("distinct_orders"),
-        )
-    )
+    """Each outlet's exact numbers of customers, products and orders."""
+    counted = {
+        "distinct_customers": "customer_id",
+        "distinct_products": "product",
+        "distinct_orders": "order_id",
+    }
+    return distinct_counts(read_orders(spark, data_dir), ["partition_key"], counted)
 
 
 def shared_filter_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,11 @@ def partition_rows(df: DataFrame) -> list[int]:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that the jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The metrics of each stage that ``action`` runs."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -91,7 +96,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(inner.statusStore().lastStageAttempt(each).shuffleWriteRecords() for each in stages)
+    return [inner.statusStore().lastStageAttempt(each) for each in stages]
 
 
 def stored_files(folder: Path, pattern: str = "*") -> dict[Path, int]:
