@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from evenkeel.plans.orders import quality
 from evenkeel.plans.orders import sql as expected
 from evenkeel.sources.schemas import ORDERS, SchemaMismatch
-from tests.comparing import assert_same_rows, query_cases
+from tests.comparing import assert_same_rows, query_cases, stages_of
 
 GOOD = ("web", "K1", 1, 0.01, "P1", "2024-02-29")
 ALL_WRONG = ("  ", "", None, float("inf"), None, "2025-02-29")
@@ -30,6 +30,12 @@ def test_screening_counts_both_halves_and_lists_every_fault(spark, tmp_path, rep
     assert "2 rows accepted, 1 quarantined" in reports.text
 
 
+def test_screening_gathers_no_rows_to_sort_them(spark, tmp_path):
+    orders = spark.createDataFrame([GOOD, ALL_WRONG] * 50, ORDERS)
+    stages = stages_of(spark, lambda: quality.screen_orders(orders, str(tmp_path)))
+    assert [stage.peakExecutionMemory() for stage in stages] == [0]
+
+
 def test_a_failure_among_the_rejected_rows_stores_no_accepted_ones(spark, tmp_path):
     orders = spark.createDataFrame([GOOD, ALL_WRONG], ORDERS)
     product = F.when(F.isnull("order_id"), F.raise_error("unreadable")).otherwise(orders.product)
