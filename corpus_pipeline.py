@@ -13,6 +13,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.llm import corpus
+from evenkeel.llm.batches import small_batches
 from evenkeel.llm.decontamination import drop_contaminated
 from evenkeel.llm.exact_dedup import drop_exact_copies
 from evenkeel.llm.jaccard_join import JaccardJoin
@@ -25,7 +26,9 @@ from evenkeel.sources.workspace import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that is trained on ``docs`` and the table ``labels``."""
-    return ToxicityModel.from_labels(docs, corpus.read(spark, sf_dir, "labels")).drop_toxic(docs)
+    labels = corpus.read(spark, sf_dir, "labels")
+    with small_batches(spark):
+        return ToxicityModel.from_labels(docs, labels).drop_toxic(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,17 +38,20 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 80% of their 5-word shingles, keep one row with the smallest id."""
-    return JaccardJoin.of(docs, Similarity(width=5, threshold=0.8)).representatives()
+    with small_batches(spark):
+        return JaccardJoin.of(docs, Similarity(width=5, threshold=0.8)).representatives()
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``."""
-    return drop_contaminated(docs, corpus.read(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return drop_contaminated(docs, corpus.read(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in sequences of at most 1,024 tokens."""
-    return packing_plan(docs)
+    with small_batches(spark):
+        return packing_plan(docs)
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import Generic, TypeVar
 
@@ -14,11 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from evenkeel.settings import overridden
+
 T = TypeVar("T")
 
 # The arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 512 * 1024
 
+BATCH_BYTES = 4 * SLICE_BYTES
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, hand rows to Python in batches of about ``BATCH_BYTES``.
+
+    By default a batch holds up to 10,000 documents. Each running task keeps several copies of it
+    outside the JVM's heap, although it works on one slice at a time.
+    """
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
+
 
 def map_slices(
     df: DataFrame,
@@ -47,6 +61,13 @@ def slices(
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1, dtype=np.int64)
         for first, end in pairwise(run_bounds(filled // slice_bytes)):
             yield batch.slice(first, end - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def valid_utf8(strings: pa.Array) -> pa.Array:
@@ -109,4 +130,5 @@ class PerWorker(Generic[T]):
         holder = self._holder.value
         if "built" not in holder:
             holder["built"] = cloudpickle.loads(holder["build"])()
+            release_memory()
         return holder["built"]
