order_corrections_load: search the stored orders once for all batches

Symptom: Every batch scanned the whole order table twice to change a few percent of its groups, and each delivery was read once more only to count its good rows.
Evidence: On 5.0 M orders and six batches the load read 110,892,250 rows, with 43 exchanges, 277 MB of shuffle and 1,984 CPU seconds a GB. Twelve scans of the stored orders made over half of those rows.
Fix: CorrectedOrders.apply_all copies the groups that the pending batches can reach into an excerpt, through two bounded key filters, and each batch rolls up from that. Batches are still committed one by one. Good rows are counted during the quarantine write, and the last batch's resent lines are reused by the rewrite. The tests' stage helper no longer fails on skipped stages that Spark has forgotten.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2347 -> 1923 s, shuffle 3.89 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 20.96 -> 9.87 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 10935 -> 9560 s, shuffle 31.15 -> 31.62 GB, spill 0.00 -> 0.00 GB, read 171.88 -> 72.59 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2609 -> 1968 s, shuffle 3.83 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 20.81 -> 9.38 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -31,11 +31,17 @@ class KeyFilter:
     on: Sequence[str]
 
     @classmethod
-    def of(cls, keys: DataFrame, on: Sequence[str], key_count: int) -> KeyFilter | None:
-        """``None`` if no filter within the broadcast limits would hold back enough rows."""
+    def of(
+        cls, keys: DataFrame, on: Sequence[str], key_count: int, load: int = _KEYS_PER_BLOCK
+    ) -> KeyFilter | None:
+        """``None`` if no filter within the broadcast limits would hold back enough rows.
+
+        Args:
+            load: The keys aimed at per block. With fewer, fewer other keys pass.
+        """
         spark = keys.sparkSession
         allowed = min(BROADCAST_ROWS.of(spark), BROADCAST_BYTES.of(spark) // _BLOCK_BYTES) - 1
-        blocks = min(math.ceil(key_count / _KEYS_PER_BLOCK), allowed)
+        blocks = min(math.ceil(key_count / load), allowed)
         if not 0 < key_count <= blocks * _MOST_KEYS_PER_BLOCK:
             return None
         words = [F.bit_or(mask).alias(word) for word, mask in _masks().items()]

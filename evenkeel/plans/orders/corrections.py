@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.dates import iso_day
 from evenkeel.functions.values import any_of
 from evenkeel.operators.grouping import Grouping
 from evenkeel.operators.joins import narrow_to_keys, sparse_join
+from evenkeel.operators.key_filter import KeyFilter
 from evenkeel.operators.records import latest_per_key
 from evenkeel.operators.sizing import Size, materialize_measured
 from evenkeel.plans.orders.increments import read_batches
@@ -17,15 +21,22 @@ from evenkeel.plans.orders.rollup import GROUP
 from evenkeel.reporting import reported
 from evenkeel.sources import files
 from evenkeel.sources.catalog import Buckets, grouping_tasks, read_buckets
+from evenkeel.sources.deliveries import Delivery
 from evenkeel.sources.merged import MergedTable, is_due_for_rewrite
 from evenkeel.sources.schemas import ORDERS, require_schema
-from evenkeel.sources.snapshots import SnapshotTable
+from evenkeel.sources.snapshots import Part, SnapshotTable
 from evenkeel.sources.tables import read_checked
-from evenkeel.sources.workspace import fresh_path
+from evenkeel.sources.workspace import fresh_path, shared_folder
 
 _LINE = ["order_id", "product"]
 _INITIAL = "initial"
 
+# An excerpt is not worth its copy if the batches may reach more than this share of the groups.
+_MOST_EXCERPT_SHARE = 0.25
+
+# A line that passes its filter by chance takes its whole group into the excerpt, so few may.
+_LINE_FILTER_LOAD = 4
+
 
 class CorrectedOrders:
     """The tables ``orders``, ``rollup`` and ``quarantine`` under one folder.
@@ -41,6 +52,8 @@ class CorrectedOrders:
         self._orders = SnapshotTable(spark, files.join(folder, "orders"))
         self._rollup = SnapshotTable(spark, files.join(folder, "rollup"))
         self._quarantine = SnapshotTable(spark, files.join(folder, "quarantine"))
+        self._excerpts: dict[Part, files.OwnFolder] = {}
+        self._resent: dict[tuple[Part, ...], tuple[DataFrame, Size]] = {}
 
     def exists(self) -> bool:
         return bool(self._rollup.snapshot().parts)
@@ -61,13 +74,32 @@ class CorrectedOrders:
         rows = delivery.select(F.lit(batch_no).cast("int").alias("batch_no"), *ORDERS.names)
         is_faulty = any_of(order_faults().values())
         with reported(f"corrections of delivery {step}"):
-            self._quarantine.append(rows.where(is_faulty).withColumn("faults", fault_names()), step)
-            self._add_orders(rows.where(~is_faulty), step)
+            good_rows = self._add_faulty(rows, is_faulty, step)
+            self._add_orders(rows.where(~is_faulty), step, good_rows)
             self._update_rollup()
             if is_due_for_rewrite(self._orders):
                 self._orders.replace(self.orders(), None)
         return True
 
+    def apply_all(self, batches: Sequence[Delivery]) -> None:
+        """:meth:`apply` the batches in turn, searching the stored orders once for all of them.
+
+        Each batch is committed to all three tables before the next. It finds its groups in an
+        excerpt of the stored orders, which is made anew if those are rewritten on the way.
+        """
+        self._update_rollup()
+        applied = self._orders.snapshot().applied
+        pending = [batch for batch in batches if str(batch.label) not in applied]
+        try:
+            for done, batch in enumerate(pending):
+                with reported(f"corrections of delivery {batch.label}"):
+                    self._make_excerpt(pending[done:])
+                self.apply(batch.rows, batch.label)
+        finally:
+            excerpts, self._excerpts = self._excerpts, {}
+            for excerpt in excerpts.values():
+                excerpt.remove()
+
     def compact(self) -> None:
         """Rewrite both tables without their replaced rows, so that reading them is a plain scan."""
         self._update_rollup()
@@ -90,30 +122,72 @@ class CorrectedOrders:
         """The faulty rows with their ``batch_no`` and ``faults``."""
         return self._quarantine.read()
 
-    def _add_orders(self, rows: DataFrame, step: str) -> None:
+    def _add_faulty(self, rows: DataFrame, is_faulty: Column, step: str) -> int | None:
+        """Quarantine the faulty rows and count the others. ``None`` if an earlier attempt did."""
+        delivered = Observation()
+        faulty = rows.observe(delivered, F.count("*").alias("rows")).where(is_faulty)
+        if not self._quarantine.append(faulty.withColumn("faults", fault_names()), step):
+            return None
+        return delivered.get["rows"] - self._quarantine.snapshot().parts[-1].rows
+
+    def _add_orders(self, rows: DataFrame, step: str, row_count: int | None) -> None:
         """Commit a delivery's good rows, identical ones once.
 
         A large first delivery is stored in the buckets in which its copies were dropped, so that
         its rollup needs no shuffle. One with a group too large for a bucket is not.
         """
-        grouping = Grouping.plan(rows, GROUP)
+        grouping = Grouping.plan(rows, GROUP, row_count)
         distinct = grouping.apply(rows, lambda some: some.distinct())
         if self._orders.snapshot().parts or grouping.hot_hashes:
             self._orders.append(distinct, step)
         else:
             self._orders.replace(distinct, step, grouping.buckets)
 
+    def _make_excerpt(self, batches: Sequence[Delivery]) -> None:
+        """Copy the groups that ``batches`` can change out of the table's first, large part.
+
+        Those are their own groups and the ones that now hold their lines. The filters may let
+        further groups pass, but never a part of one, and no stored order is shuffled.
+        """
+        parts, row_count = self._orders.snapshot().parts, sum(each.row_count for each in batches)
+        if len(batches) < 2 or not parts or parts[0] in self._excerpts:
+            return
+        if row_count > self._rollup.snapshot().rows * _MOST_EXCERPT_SHARE:
+            return
+        delivered = reduce(DataFrame.union, (each.rows.select(*ORDERS.names) for each in batches))
+        lines = KeyFilter.of(delivered, _LINE, row_count, _LINE_FILTER_LOAD)
+        if lines is None:
+            return
+        replaced, _ = lines.split(self._orders.read())
+        changed = delivered.select(*GROUP).union(replaced.select(*GROUP))
+        groups = KeyFilter.of(changed, GROUP, row_count)
+        if groups is None:
+            return
+        within_reach, _ = groups.split(self._orders.read_parts(parts[:1]))
+        excerpt = files.OwnFolder(self._spark, shared_folder(self._spark), "order-excerpt")
+        self._excerpts[parts[0]] = excerpt
+        within_reach.write.parquet(excerpt.path)
+
+    def _orders_within_reach(self) -> DataFrame:
+        """The stored rows, with the first part read from its excerpt if there is one."""
+        first, *later = self._orders.snapshot().parts
+        if first not in self._excerpts:
+            return self._orders.read()
+        folders = self._excerpts[first].path, *map(self._orders.folder_of, later)
+        return self._spark.read.schema(first.schema).parquet(*folders)
+
     def _update_rollup(self) -> None:
         """Roll up the groups that the last delivery added to or took from, unless that is done."""
         orders = self._orders.snapshot()
         if not orders.applied or orders.applied[-1] in self._rollup.snapshot().applied:
             return
-        step, stored, table = orders.applied[-1], self._orders.read(), self._merged_rollup()
+        step, table = orders.applied[-1], self._merged_rollup()
         if len(orders.applied) == 1:
             table.create(self._first_totals(), step)
             return
         lines, size = self._resent_lines()
-        changed = narrow_to_keys(stored, lines.where(F.col("last_batch_no") == int(step)), _LINE)
+        stored = self._orders_within_reach()
+        changed = narrow_to_keys(stored, self._orders.read_parts(orders.parts[-1:]), _LINE)
         touched = _with_standing(narrow_to_keys(stored, changed, GROUP), lines, size, stored)
         table.merge(_totals(touched, orders.number), step)
 
@@ -133,9 +207,12 @@ class CorrectedOrders:
 
     def _resent_lines(self) -> tuple[DataFrame, Size]:
         """The ``last_batch_no`` of each order line that came since the table was last rewritten."""
-        batches = self._orders.read_parts(self._orders.snapshot().parts[1:])
-        lines = batches.groupBy(*_LINE).agg(F.max("batch_no").alias("last_batch_no"))
-        return materialize_measured(lines, "resent-lines")
+        parts = tuple(self._orders.snapshot().parts[1:])
+        if parts not in self._resent:
+            batches = self._orders.read_parts(parts)
+            lines = batches.groupBy(*_LINE).agg(F.max("batch_no").alias("last_batch_no"))
+            self._resent = {parts: materialize_measured(lines, "resent-lines")}
+        return self._resent[parts]
 
     def _merged_rollup(self) -> MergedTable:
         orders = self._orders.snapshot()
@@ -152,8 +229,7 @@ def order_corrections_load(
     is_new = not tables.exists()
     if is_new:
         tables.apply(read_checked(spark, data_dir, "raw_orders"))
-    for batch in read_batches(spark, data_dir):
-        tables.apply(batch.rows, batch.label)
+    tables.apply_all(read_batches(spark, data_dir))
     if is_new:
         tables.compact()
     return tables.rollup()

@@ -84,6 +84,11 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the jobs of ``action`` read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     """The metrics of each stage that ``action`` runs."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
@@ -96,7 +101,9 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return [inner.statusStore().lastStageAttempt(each) for each in stages]
+    # In a long session Spark forgets skipped stages first, however recent. They did no work.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return [inner.statusStore().lastStageAttempt(each) for each in known]
 
 
 def stored_files(folder: Path, pattern: str = "*") -> dict[Path, int]:

@@ -8,10 +8,12 @@ from evenkeel import settings
 from evenkeel.plans.orders import sql as expected
 from evenkeel.plans.orders.corrections import CorrectedOrders, order_corrections_load
 from evenkeel.reporting import StepFailed
+from evenkeel.sources import merged
+from evenkeel.sources.deliveries import Delivery
 from evenkeel.sources.schemas import ORDERS
 from evenkeel.sources.workspace import materialize
 from tests.awkward_tables import arrow_table
-from tests.comparing import assert_same_rows, shuffled_rows
+from tests.comparing import assert_same_rows, scanned_rows, shuffled_rows
 from tests.faults import crash_before_commit
 
 STAGED = [
@@ -31,6 +33,16 @@ def delivery(spark, rows):
     return spark.createDataFrame(arrow_table(rows, ORDERS))
 
 
+def batches(spark, rows_by_number):
+    return [Delivery(no, len(rows), delivery(spark, rows)) for no, rows in rows_by_number.items()]
+
+
+def one_order_per_customer(spark, count):
+    ids = spark.range(1000, 1000 + count)
+    orders = ids.selectExpr("'mail'", "'K' || id", "id", "1D", "'P1'", "'2025-01-01'")
+    return materialize(orders.toDF(*ORDERS.names), "orders")
+
+
 def test_the_three_tables_hold_what_their_sql_states(spark, tables, tmp_path):
     rollup = order_corrections_load(spark, tables.folder, str(tmp_path))
     tables.assert_matches(rollup, expected.CORRECTED_ROLLUP)
@@ -81,3 +93,46 @@ def test_stored_orders_are_shuffled_only_to_drop_their_copies(spark, tmp_path):
         assert shuffled_rows(spark, lambda: stored.apply(batch, 1)) < 10_000
         assert shuffled_rows(spark, stored.compact) < 5_000
     assert_same_rows(stored.rollup().groupBy("total_amount").count(), [(1.0, 19_800), (3.0, 200)])
+
+
+def test_stored_orders_are_searched_once_for_all_batches(spark, tmp_path):
+    stored = CorrectedOrders(spark, str(tmp_path))
+    stored.apply(one_order_per_customer(spark, 20_000))
+    moves = {no: [("app", "K1", 1000 + no, 2.0, "P1", "2025-01-02")] for no in (1, 2, 3)}
+    assert scanned_rows(spark, lambda: stored.apply_all(batches(spark, moves))) < 45_000
+    assert_same_rows(stored.rollup().groupBy("total_amount").count(), [(1.0, 19_997), (6.0, 1)])
+
+
+@pytest.mark.parametrize("most_pending", [20, 1], ids=["kept", "rewritten"])
+def test_batches_in_one_run_follow_moved_lines_and_odd_rows_after_a_stop(
+    spark, tmp_path, monkeypatch, most_pending
+):
+    monkeypatch.setattr(merged, "_MOST_PENDING_BATCHES", most_pending)
+    twice = [("shop", "K3", 4, 5.0, "P1", "2025-01-09")] * 2
+    faulty = [(None,) * 6, ("web", None, 2, 9.0, "P1", "2025-01-05")]
+    first, *later = batches(
+        spark,
+        {
+            1: [("app", "K2", 4, 1e18, "P1", "2024-12-01")],
+            2: faulty,
+            3: twice,
+            4: [("shop", "K3", 1, 11.0, "P1", "2025-01-07")],
+            5: [],
+        },
+    )
+    stored = CorrectedOrders(spark, str(tmp_path))
+    stored.apply(delivery(spark, STAGED).union(one_order_per_customer(spark, 100)))
+    stored.apply_all([first])
+    with crash_before_commit(3), pytest.raises(StepFailed):
+        stored.apply_all(later)
+    stored.apply_all([first, *later])
+    assert_same_rows(
+        stored.rollup().where("partition_key != 'mail'"),
+        [
+            ("web", "K1", "P1", 20.0, 1, 20.0, date(2025, 1, 5)),
+            ("app", "K2", "P1", 30.0, 1, 30.0, date(2025, 1, 2)),
+            ("shop", "K3", "P1", 16.0, 2, 8.0, date(2025, 1, 7)),
+        ],
+    )
+    assert stored.orders().count() == 104
+    assert_same_rows(stored.quarantine().drop("faults"), [(2, *row) for row in faulty])
