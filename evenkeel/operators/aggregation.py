order_load_full_run: plan the three rollups once

Symptom: The load scanned the staged orders 20 times. Each rollup counted them twice and sampled them for itself, and the order lists were numbered twice, once only to be sampled.
Evidence: On 5.0 M orders it read 122,547,936 rows, with 34 exchanges, 895 MB of shuffle and 2,506 CPU seconds a GB.
Fix: The orders are counted and sampled once, and the rollups share that Grouping, which hands its row count on to its sample. The pages of order ids are planned from it too: without a hot group, the task that numbers a group also pages it, and hot groups are sliced as before. If the shared plan fails, each stage plans for itself, so the stages stay independent.
Effect: at 1 GB of input CPU 1917 -> 1378 s, shuffle 9.40 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 2.90 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 9016 -> 6715 s, shuffle 58.20 -> 39.51 GB, spill 0.00 -> 0.00 GB, read 31.68 -> 17.66 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1856 -> 1330 s, shuffle 8.91 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 2.72 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -31,7 +31,10 @@ def aggregate(
 
 
 def sorted_aggregate(
-    df: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure | Column]
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Measure | Column],
+    grouping: Grouping | None = None,
 ) -> DataFrame:
     """:func:`aggregate` for measures that Spark computes by sorting, such as lists and sets.
 
@@ -39,14 +42,14 @@ def sorted_aggregate(
     they seldom do. Grouping by a hash of all keys first makes them differ.
 
     A large table is dealt to tasks that can sort their rows in memory, and hashed only there, so
-    that the hash is not shuffled.
+    that the hash is not shuffled. Planning that reads ``df``, unless a ``grouping`` is given.
     """
     hashed = key_hash(df.schema, keys)
 
     def fold(rows: DataFrame) -> DataFrame:
         return aggregate(rows.withColumn("_hash", hashed), ["_hash", *keys], measures).drop("_hash")
 
-    return Grouping.plan(df, keys).apply(df, fold)
+    return (grouping or Grouping.plan(df, keys)).apply(df, fold)
 
 
 def salted_aggregate(

@@ -27,10 +27,12 @@ class Grouping:
     Attributes:
         buckets: The tasks, or ``None`` if a single one could group the whole table.
         hot_hashes: The key hashes of the groups that are too large to be shuffled as they are.
+        row_count: The rows that were planned for.
     """
 
     buckets: Buckets | None = None
     hot_hashes: tuple[int, ...] = ()
+    row_count: int | None = None
 
     @classmethod
     def plan(cls, df: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Grouping:
@@ -40,14 +42,14 @@ class Grouping:
         spark, task_rows = df.sparkSession, rows_per_grouping(df.sparkSession)
         row_count = df.count() if row_count is None else row_count
         if row_count <= task_rows:
-            return cls()
+            return cls(row_count=row_count)
         buckets = Buckets(grouping_tasks(spark, row_count), tuple(keys))
-        sample = planning_sample(df.select(*keys), hot_rows=task_rows)
+        sample = planning_sample(df.select(*keys), hot_rows=task_rows, row_count=row_count)
         if sample is None:
-            return cls(buckets)
+            return cls(buckets, row_count=row_count)
         sizes = sample.rows.groupBy(key_hash(df.schema, keys)).count()
         hot = sizes.where(F.col("count") > sample.per_share).collect()
-        return cls(buckets, tuple(hashed for hashed, _ in hot))
+        return cls(buckets, tuple(hashed for hashed, _ in hot), row_count)
 
     def apply(self, df: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``fold(df)``, for an aggregation that groups by at least the planned keys."""

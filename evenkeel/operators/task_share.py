@@ -42,14 +42,18 @@ class PlanningSample:
     per_share: int
 
 
-def planning_sample(df: DataFrame, hot_rows: int | None = None) -> PlanningSample | None:
+def planning_sample(
+    df: DataFrame, hot_rows: int | None = None, row_count: int | None = None
+) -> PlanningSample | None:
     """Count ``df`` and size a sample for it; ``None`` if no key of it can be hot.
 
     Args:
         hot_rows: Make a key of this many rows hot even if one task could hold it, as long as it
             has about a thousandth of all rows. That limit keeps the plan bounded.
+        row_count: The rows of ``df``, if the caller has counted them already.
     """
-    row_count, shares = df.count(), shuffle_partitions(df.sparkSession)
+    row_count = df.count() if row_count is None else row_count
+    shares = shuffle_partitions(df.sparkSession)
     share = max(1, MIN_HOT_ROWS.of(df.sparkSession), row_count // shares)
     if hot_rows:
         share = min(share, max(1, hot_rows // 2, row_count // _MOST_REQUESTED_SHARES))

@@ -10,8 +10,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.operators.grouping import Grouping
 from evenkeel.plans.orders import increments, loads
-from evenkeel.plans.orders.rollup import order_id_pages, rollup, summarize_rollups
+from evenkeel.plans.orders.rollup import GROUP, order_id_pages, rollup, summarize_rollups
 from evenkeel.reporting import StepFailed, log, reported
 from evenkeel.sources import files
 from evenkeel.sources.catalog import NamedTable, unique_name
@@ -72,11 +73,13 @@ def run_order_load(
     with loads.staged_view(staged, f"{name_prefix}_staged") as view:
         target.create(loads.STAMPED_ORDERS)
         orders = spark.table(view)
-        log.info("staged %d orders as %s", orders.count(), view)
+        row_count = orders.count()
+        log.info("staged %d orders as %s", row_count, view)
+        grouping = _shared_grouping(orders, row_count)
         failures = _run_all(
-            lambda: _count_list_rollup(orders),
-            lambda: loads.append_partitioned(orders, partitioned, run_time),
-            lambda: loads.append_balanced(orders, balanced, hot_keys, run_time),
+            lambda: _count_list_rollup(orders, grouping),
+            lambda: loads.append_partitioned(orders, partitioned, run_time, grouping),
+            lambda: loads.append_balanced(orders, balanced, hot_keys, run_time, grouping),
             append_later_batches,
         )
     return OrderLoadRun(partitioned, balanced, failures)
@@ -90,11 +93,20 @@ def order_load_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.summary()
 
 
-def _count_list_rollup(orders: DataFrame) -> None:
+def _shared_grouping(orders: DataFrame, row_count: int) -> Grouping | None:
+    """One plan for all three rollups. If it fails, each makes its own and reports how that ends."""
+    try:
+        with reported("planning the rollups"):
+            return Grouping.plan(orders, GROUP, row_count)
+    except StepFailed:
+        return None
+
+
+def _count_list_rollup(orders: DataFrame, grouping: Grouping | None = None) -> None:
     """Compute every list without storing any: in pages, so that no group is too large for it."""
     with reported("rollup with order lists"):
-        order_id_pages(orders).write.save(format="noop", mode="append")
-        rows = rollup(orders).count()
+        order_id_pages(orders, grouping=grouping).write.save(format="noop", mode="append")
+        rows = rollup(orders, grouping=grouping).count()
     log.info("the rollup with order lists has %d rows", rows)
 
 

@@ -15,8 +15,9 @@ from pyspark.sql.types import TimestampType
 from evenkeel.functions.dates import iso_day
 from evenkeel.functions.folders import DIGEST_BITS, filed_by
 from evenkeel.functions.values import sum_or_zero
+from evenkeel.operators.grouping import Grouping
 from evenkeel.operators.profiling import dominant_keys
-from evenkeel.plans.orders.rollup import rollup, rollup_by_outlet, stamped
+from evenkeel.plans.orders.rollup import GROUP, rollup, rollup_by_outlet, stamped
 from evenkeel.reporting import log, reported, show
 from evenkeel.sources.catalog import NamedTable, unique_name
 from evenkeel.sources.parquet import overwritten
@@ -66,16 +67,17 @@ def append_balanced(
     table: NamedTable,
     hot_keys: Collection[str] = (),
     run_time: datetime | None = None,
+    grouping: Grouping | None = None,
 ) -> Load:
     """Append the rollup to an unpartitioned table, in files of about equal size.
 
     The rollup leaves its shuffle evenly spread by group. Repartitioning it by outlet for the
     write would cost another shuffle only to gather the hot outlet into one file. For ``hot_keys``
-    see :func:`~evenkeel.plans.orders.rollup.rollup`.
+    and ``grouping`` see :func:`~evenkeel.plans.orders.rollup.rollup`.
     """
     with reported("balanced rollup load"):
         started = time.perf_counter()
-        table.append(stamped(rollup(orders, hot_keys), run_time))
+        table.append(stamped(rollup(orders, hot_keys, grouping=grouping), run_time))
         load = Load(table.read(), time.perf_counter() - started)
         show(f"Preview of {table.name}", load.rows)
         _report(table, load)
@@ -83,7 +85,10 @@ def append_balanced(
 
 
 def append_partitioned(
-    orders: DataFrame, table: NamedTable, run_time: datetime | None = None
+    orders: DataFrame,
+    table: NamedTable,
+    run_time: datetime | None = None,
+    grouping: Grouping | None = None,
 ) -> Load:
     """Append the rollup to a table with one folder per outlet, for readers that filter by outlet.
 
@@ -93,7 +98,11 @@ def append_partitioned(
     """
     with reported("partitioned rollup load"):
         started, key = time.perf_counter(), F.col("partition_key")
-        rows = rollup_by_outlet(orders.withColumn("partition_key", F.when(key != "", key)))
+        rekeyed = orders.withColumn("partition_key", F.when(key != "", key))
+        if grouping and grouping.hot_hashes:
+            # A hot group whose key was empty has another hash now.
+            grouping = Grouping.plan(rekeyed, GROUP, grouping.row_count)
+        rows = rollup_by_outlet(rekeyed, grouping)
         table.append(filed_by(stamped(rows, run_time), "partition_key"), ["partition_key"])
         seconds = time.perf_counter() - started
         load = Load(read_partitioned(table), seconds)

@@ -14,6 +14,7 @@ from evenkeel.operators import measures, windows
 from evenkeel.operators.aggregation import aggregate, sorted_aggregate, split_hot
 from evenkeel.operators.grouping import Grouping
 from evenkeel.reporting import log, reported, show
+from evenkeel.sources.catalog import Buckets
 from evenkeel.sources.parquet import groups_by_folder
 from evenkeel.sources.tables import read_checked, read_orders
 from evenkeel.sources.workspace import materialize
@@ -27,12 +28,14 @@ def rollup(
     salts: int = 10,
     *,
     row_count: int | None = None,
+    grouping: Grouping | None = None,
 ) -> DataFrame:
     """Each group's ``total_amount``, ``order_count``, ``avg_amount`` and ``first_date``.
 
     The shuffle is on the whole group, so customer and product split a hot outlet over all
     partitions, and each task folds a hot group into one row before it is shuffled. The number of
-    partitions follows the orders, which are counted unless their ``row_count`` is given.
+    partitions follows the orders, which are counted unless their ``row_count`` is given. Several
+    rollups of the same orders can share one ``grouping``, planned by ``GROUP``.
 
     The rows of ``hot_keys`` are first merged in ``salts`` sub-groups. That shuffles them twice,
     and pays only if even one row per task is too many for a group. The result is the same.
@@ -42,17 +45,16 @@ def rollup(
         hot, regular = split_hot(partials, "partition_key", hot_keys)
         folded = aggregate(hot.withColumn("salt", task_salt(salts)), [*GROUP, "salt"], _merged())
         partials = regular.union(folded.select(*regular.columns))
-    return Grouping.plan(orders, GROUP, row_count).apply(partials, merge_rollups)
+    return (grouping or Grouping.plan(orders, GROUP, row_count)).apply(partials, merge_rollups)
 
 
-def rollup_by_outlet(orders: DataFrame) -> DataFrame:
+def rollup_by_outlet(orders: DataFrame, grouping: Grouping | None = None) -> DataFrame:
     """:func:`rollup`, left by its one shuffle as a write with a folder per outlet needs it."""
-    row_count, partials = orders.count(), _single_order_rollups(orders)
-    grouping = Grouping.plan(orders, GROUP, row_count)
+    grouping, partials = grouping or Grouping.plan(orders, GROUP), _single_order_rollups(orders)
     if grouping.hot_hashes:
         hot, regular = grouping.split(partials)
         partials = regular.union(merge_rollups(hot).select(*regular.columns))
-    arranged = groups_by_folder(partials, "partition_key", GROUP, row_count, task="_task")
+    arranged = groups_by_folder(partials, "partition_key", GROUP, grouping.row_count, task="_task")
     return aggregate(arranged, ["_task", *GROUP], _merged()).drop("_task")
 
 
@@ -85,20 +87,35 @@ def rollup_with_lists(orders: DataFrame) -> DataFrame:
 
 
 def order_id_pages(
-    orders: DataFrame, page_size: int = 10_000, *, from_parquet: bool = False
+    orders: DataFrame,
+    page_size: int = 10_000,
+    *,
+    from_parquet: bool = False,
+    grouping: Grouping | None = None,
 ) -> DataFrame:
     """Each group's ascending order ids, cut into numbered pages of at most ``page_size``.
 
     The pages of a group, chained by ``page_no``, are its whole list. No row or task ever holds
     more than a page or a slice of it, so this works for groups of any size. For ``from_parquet``
-    see :func:`~evenkeel.operators.windows.with_windows`.
+    see :func:`~evenkeel.operators.windows.with_windows`, and for ``grouping`` :func:`rollup`.
     """
+    grouping = grouping or Grouping.plan(orders, GROUP)
     ids = orders.where(F.isnotnull("order_id")).select(*GROUP, "order_id")
+    page_keys, by_page = (*GROUP, "page_no"), Grouping()
+    is_even = grouping.buckets is not None and not grouping.hot_hashes
+    if is_even:
+        # The task that numbers a group also pages it. It sorts twice, so it gets half the rows.
+        ids = Buckets(2 * grouping.buckets.count, GROUP).distribute(ids)
+    elif grouping.buckets:
+        # No page can be hot, so there is no need to number the rows just to sample them.
+        by_page = Grouping(Buckets(grouping.buckets.count, page_keys))
     row_no = {"row_no": windows.row_number()}
-    numbered = windows.with_windows(ids, GROUP, ["order_id"], row_no, from_parquet=from_parquet)
+    numbered = windows.with_windows(
+        ids, GROUP, ["order_id"], row_no, split_hot_groups=not is_even, from_parquet=from_parquet
+    )
     paged = numbered.withColumn("page_no", F.ceil(F.col("row_no") / page_size))
     page = {"order_list": measures.sorted_list("order_id")}
-    return sorted_aggregate(paged, [*GROUP, "page_no"], page)
+    return sorted_aggregate(paged, page_keys, page, by_page)
 
 
 def report_rollup_with_lists(orders: DataFrame, run_time: datetime | None = None) -> DataFrame:

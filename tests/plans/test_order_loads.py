@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from evenkeel.plans.orders import full_run, loads, rollup
 from evenkeel.plans.orders import sql as expected
 from evenkeel.reporting import StepFailed
-from evenkeel.settings import overridden
+from evenkeel.settings import ROWS_PER_AGGREGATION, overridden
 from evenkeel.sources.catalog import NamedTable, unique_name
 from evenkeel.sources.samples import sample_orders
-from evenkeel.sources.schemas import ORDERS
-from evenkeel.sources.tables import read_orders
+from evenkeel.sources.schemas import ORDER_BATCHES, ORDERS
+from evenkeel.sources.tables import read_orders, table_path
 from tests.comparing import (
+    Tables,
     assert_same_rows,
     plan_of,
     query_cases,
     rows_of,
     shuffled_rows,
+    stages_of,
     stored_files,
 )
 
@@ -200,6 +202,36 @@ def test_full_run_builds_its_lists_in_pages(spark, awkward, monkeypatch, reports
     assert paging.called and f"has {len(awkward.rows(expected.ROLLUP))} rows" in reports.text
 
 
+def test_full_run_plans_once_and_shuffles_once_per_rollup(spark, tmp_path):
+    data, out, name = str(tmp_path / "data"), str(tmp_path / "out"), unique_name("orders")
+    orders = sample_orders(spark, 20_000, other_keys=3, customers=20_000)
+    orders.write.parquet(table_path(data, "raw_orders"))
+    spark.createDataFrame([], ORDER_BATCHES).write.parquet(table_path(data, "order_batches"))
+    with overridden(spark, {ROWS_PER_AGGREGATION.key: 15_000}):
+        ran = stages_of(spark, lambda: full_run.run_order_load(spark, data, out, name_prefix=name))
+    # Seven scans of the orders, a report on each of the two tables, and a preview.
+    assert sum(stage.inputRecords() for stage in ran) < 10 * 20_000
+    assert sum(stage.shuffleWriteRecords() for stage in ran) < 4.5 * 20_000
+
+
+@pytest.mark.parametrize("hot_rows", [0, 600])
+def test_pages_keep_null_keys_and_repeated_ids(spark, tmp_path, as_if_large, hot_rows):
+    customer = f"if(id < {hot_rows}, null, 'K' || id % 71)"
+    columns = "if(id % 2 = 0, null, '')", customer, "nullif(id % 9, 0)", "1D", "'P'", "''"
+    orders = spark.range(1200).selectExpr(*columns).toDF(*ORDERS.names)
+    orders.write.parquet(table_path(str(tmp_path), "raw_orders"))
+    pages = rollup.order_list_pages(spark, str(tmp_path))
+    assert ("_slice" in plan_of(pages)) == bool(hot_rows)
+    Tables(str(tmp_path), ["raw_orders"]).assert_matches(pages, expected.ORDER_ID_PAGES)
+
+
+def test_full_run_goes_on_without_its_shared_plan(spark, empty, tmp_path, monkeypatch, reports):
+    monkeypatch.setattr(full_run, "Grouping", mock.Mock(**{"plan.side_effect": OSError("lost")}))
+    prefix = unique_name("orders")
+    run = full_run.run_order_load(spark, empty.folder, str(tmp_path), name_prefix=prefix)
+    assert not run.failures and "planning the rollups failed: lost" in reports.text
+
+
 def test_full_run_goes_on_after_a_failed_stage(spark, awkward, tmp_path):
     (tmp_path / "partitioned").write_text("a file where the table's folder should be")
     prefix = unique_name("orders")
