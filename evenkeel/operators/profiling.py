composite_key_skew: count the keys in tasks of bounded size

Symptom: Each scan task held the groups of all four keys of its split, and a fixed number of tasks merged them. Two of the keys have nearly as many values as there are rows, so both steps outgrow their memory and spill on large tables.
Evidence: On 5.0 M orders a scan task held 201 MB and a merging task 118 MB. The shuffle wrote and read 290 MB, with 5,031,244 rows read and 336 CPU seconds a GB. That size does not spill yet.
Fix: skew_profile can deal a large table by shared columns, here outlet and product, to as many tasks as its rows call for before it groups anything. Keys that include those columns are complete in their task, and only the other counts are shuffled again. A hot group is spread over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 392 s, shuffle 1.95 -> 2.07 GB, spill 1.46 -> 0.00 GB, read 0.43 -> 0.73 GB, longest task 69 -> 5 s, peak JVM execution memory of a task 638 -> 269 MB; at 6 GB of input CPU 4054 -> 1833 s, shuffle 12.56 -> 13.26 GB, spill 8.86 -> 0.00 GB, read 2.61 -> 4.42 GB, longest task 61 -> 7 s, peak JVM execution memory of a task 1678 -> 705 MB; with hot keys, at 1 GB of input CPU 753 -> 411 s, shuffle 1.79 -> 2.00 GB, spill 1.33 -> 0.00 GB, read 0.40 -> 0.67 GB, longest task 53 -> 6 s, peak JVM execution memory of a task 638 -> 269 MB.

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.ordering import SortKey, asc, desc
+from evenkeel.functions.salts import key_hash, row_salt
 from evenkeel.functions.skew import HIGH_RATIO, alert_level, severity, skew_ratio, standing
 from evenkeel.functions.values import sum_or_zero
 from evenkeel.operators import windows
+from evenkeel.operators.grouping import Grouping
 from evenkeel.reporting import log, show
+from evenkeel.sources.catalog import Buckets, grouping_tasks
 from evenkeel.sources.workspace import materialize
 
 
@@ -74,11 +77,18 @@ def top_key(key: str) -> Column:
     return F.min(standing(key, "row_count")).key.alias("top_key")
 
 
-def skew_profile(df: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFrame:
+def skew_profile(
+    df: DataFrame, key_sets: Mapping[str, Sequence[str]], deal_by: Sequence[str] = ()
+) -> DataFrame:
     """:func:`count_statistics` for several keys from one scan: always one row per ``label``.
 
     Composite keys are grouped column by column, never concatenated, so ("a", "bc") and
     ("ab", "c") stay apart.
+
+    Args:
+        deal_by: If some keys have nearly as many values as there are rows, the columns that they
+            share. A large table is then counted and sampled first, and dealt by these to tasks of
+            bounded size. The result is the same.
     """
     columns = list(dict.fromkeys(name for keys in key_sets.values() for name in keys))
     set_ids = {
@@ -86,11 +96,15 @@ def skew_profile(df: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFr
         for label, keys in key_sets.items()
     }
     distinct_sets = {set_ids[label]: list(keys) for label, keys in key_sets.items()}
-    counts = (
-        df.groupingSets(list(distinct_sets.values()), *columns)
-        .agg(F.grouping_id().alias("set_id"), F.count("*").alias("row_count"))
-        .select("set_id", "row_count")
-    )
+    grouping = Grouping.plan(df, deal_by) if deal_by else Grouping()
+    if grouping.buckets:
+        counts = _dealt_counts(df.select(*columns), distinct_sets, grouping)
+    else:
+        counts = (
+            df.groupingSets(list(distinct_sets.values()), *columns)
+            .agg(F.grouping_id().alias("set_id"), F.count("*").alias("row_count"))
+            .select("set_id", "row_count")
+        )
     # A row without a count per set keeps the set in the result when the input is empty.
     placeholders = df.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(distinct_sets))), F.lit(None)
@@ -130,5 +144,39 @@ def monitor_skew(
     return df.sparkSession.createDataFrame(report)
 
 
+def _dealt_counts(df: DataFrame, sets: Mapping[int, list[str]], grouping: Grouping) -> DataFrame:
+    """``set_id`` and ``row_count`` of every key, with the rows shuffled before they are grouped.
+
+    A key that includes the planned columns is whole in its task. Only the partial counts of the
+    other keys are shuffled again, and those of a hot group, which is spread over all tasks.
+    """
+    deal_by = grouping.buckets.keys
+    whole = [set_id for set_id, keys in sets.items() if set(deal_by) <= set(keys)]
+    scattered = [set_id for set_id in sets if set_id not in whole]
+    # A task makes a key of each row for either kind of set, with room to spare for hot rows.
+    keys_per_row = max(len(whole), len(scattered)) + 1
+    tasks = grouping_tasks(df.sparkSession, grouping.row_count * keys_per_row)
+    hashed = key_hash(df.schema, deal_by)
+    is_hot = hashed.isin(*grouping.hot_hashes)
+    task = F.when(is_hot, row_salt(df.schema, tasks)).otherwise(F.pmod(hashed, F.lit(tasks)))
+    dealt = df.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
+
+    def if_in_set(name: str) -> Column:
+        set_ids = [set_id for set_id, keys in sets.items() if name in keys]
+        return F.when(F.col("set_id").isin(set_ids), F.col(name)).alias(name)
+
+    def counts_per_task(regular_sets: list[int], hot_sets: list[int]) -> DataFrame:
+        set_ids = F.when(is_hot, F.lit(hot_sets)).otherwise(F.lit(regular_sets)).cast("array<long>")
+        per_set = dealt.withColumn("set_id", F.explode(set_ids))
+        keys = per_set.select("_task", "set_id", *map(if_in_set, df.columns))
+        return key_counts(keys, keys.columns)
+
+    by_key = Buckets(tasks, ("set_id", *df.columns))
+    partial = by_key.distribute(counts_per_task(scattered, hot_sets=list(sets)))
+    merged = partial.groupBy(*by_key.keys).agg(F.sum("row_count").alias("row_count"))
+    complete = counts_per_task(whole, hot_sets=[])
+    return complete.select("set_id", "row_count").union(merged.select("set_id", "row_count"))
+
+
 def _by_frequency(key: str) -> list[SortKey]:
     return [desc("row_count"), asc(key, nulls_last=True)]

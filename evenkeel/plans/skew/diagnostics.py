@@ -95,7 +95,8 @@ def skew_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def composite_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether adding columns to the outlet is enough to even out a grouping or window key."""
     key_sets = {",".join(keys): keys for keys in _COMPOSITE_KEYS}
-    return profiling.skew_profile(read_orders(spark, data_dir), key_sets).select(
+    deal_by = ("partition_key", "product")
+    return profiling.skew_profile(read_orders(spark, data_dir), key_sets, deal_by).select(
         F.col("label").alias("key_columns"),
         F.col("key_count").alias("group_count"),
         "max_count",
